@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.session import concurrently, report
+from ardoise.session import report
 from ardoise.sources.scratch import materialize, measure
 from ardoise.sources.store import Store
 
@@ -51,27 +51,16 @@ class Learner:
     def train(self, examples: DataFrame, store: Store) -> DataFrame:
         """Fit on the 'train' examples, save the model and its quality in `store`, and score all examples."""
         examples, seen = measure(examples, training=F.count_if(F.col("split") == "train"))
-        model = Pipeline(stages=self.stages()).fit(examples.where("split = 'train'")) if seen["training"] else None
-
-        def save() -> str | None:
-            if model is None:
-                return None
-            folder = f"_models/{self.name}-{uuid.uuid4().hex}"
-            model.save(f"{store.root}/{folder}")
-            return folder
-
-        def judge() -> tuple[DataFrame, dict[str, Any]]:
-            scored = materialize(self._apply(model, examples))
-            return scored, self.quality(scored)
-
-        folder, (scored, quality) = concurrently(store.spark, [save, judge])
-        store.record(f"{self.name}_model", {"folder": folder, "quality": report(self.name, quality)})
+        folder = f"_models/{self.name}-{uuid.uuid4().hex}" if seen["training"] else None
+        if folder:
+            Pipeline(stages=self.stages()).fit(examples.where("split = 'train'")).save(f"{store.root}/{folder}")
+        scored = materialize(self._apply(store, folder, examples))
+        store.record(f"{self.name}_model", {"folder": folder, "quality": report(self.name, self.quality(scored))})
         return scored
 
     def score(self, examples: DataFrame, store: Store) -> DataFrame:
         """Add `predicted` with the model last saved in `store`, without training."""
-        folder = self._saved(store)["folder"]
-        return self._apply(folder and PipelineModel.load(f"{store.root}/{folder}"), examples)
+        return self._apply(store, self._saved(store)["folder"], examples)
 
     def saved_quality(self, store: Store) -> dict[str, Any]:
         """The figures of the model last saved in `store`."""
@@ -83,9 +72,10 @@ class Learner:
             raise LookupError(f"no {self.name} model has been trained in {store.root}")
         return saved
 
-    def _apply(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-        if model is None:
+    def _apply(self, store: Store, folder: str | None, examples: DataFrame) -> DataFrame:
+        if folder is None:
             return examples.withColumn("predicted", self.default())
+        model = PipelineModel.load(f"{store.root}/{folder}")
         # Labels may be missing or new here, so the pipeline must not see them.
         answered = model.transform(examples.withColumnRenamed("label", "_label"))
         return answered.withColumnRenamed("_label", "label").select(
