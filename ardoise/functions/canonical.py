@@ -7,18 +7,21 @@ of query plans and event logs: it travels only inside the serialised function.
 import hmac
 import re
 import unicodedata
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from ardoise.functions.python import arrow_function
 from ardoise.functions.text import WHITE_SPACE, letter_runs
 
-_MARKS = "".join(filter(unicodedata.combining, map(chr, range(0x20000))))
-# The cheap range comes first, so most characters are never looked up in the long list.
-_COMBINING = re.compile(f"[{_MARKS[0]}-{_MARKS[-1]}](?<=[{_MARKS}])")
-# Any run of white space but a lone space, which needs no replacing.
-_ODD_SPACING = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
+_BASIC_MARKS, _RARE_MARKS = (
+    "".join(filter(unicodedata.combining, map(chr, plane))) for plane in (range(0x10000), range(0x10000, 0x20000))
+)
+# Only the basic plane is matched by a table, so the slow list of rare marks is tried last.
+_COMBINING = re.compile(f"[{_BASIC_MARKS}\U00010000-\U0001ffff](?<=[{_BASIC_MARKS}{_RARE_MARKS}])")
+_SPACING = re.compile(f"[{WHITE_SPACE}]+")
 
 
 def require_secret(secret: str | None) -> bytes:
@@ -32,7 +35,7 @@ def canonical(text: Column | str) -> Column:
     """Text in NFKD, without combining marks, in lower case and single-spaced. Null becomes empty."""
 
     def canonical_text(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_canonical, texts.to_pylist()), pa.string())
+        return pa.array(map(_canonical, _strings(texts)), pa.string())
 
     return arrow_function(canonical_text, "string")(text)
 
@@ -69,14 +72,24 @@ def _canonical(text: str | None) -> str:
         return ""
     if not text.isascii():
         text = _COMBINING.sub("", unicodedata.normalize("NFKD", text))
-    return _ODD_SPACING.sub(" ", text.lower()).strip(" ")
+    # The plain space is the only white space that is printable.
+    if "  " in text or not text.isprintable():
+        text = _SPACING.sub(" ", text)
+    return text.lower().strip(" ")
 
 
 def _review_keys(key: bytes, authors: pa.Array, texts: pa.Array) -> pa.Array:
+    keyed = hmac.new(key, digestmod="sha256")
+
     # A review recurs in every crawl of its place; within a batch it is hashed once.
-    pairs = list(zip(authors.to_pylist(), texts.to_pylist()))
-    keys = {
-        pair: hmac.digest(key, "|".join(map(_canonical, pair)).encode(), "sha256").hex()
-        for pair in set(pairs)
-    }
-    return pa.array([keys[pair] for pair in pairs], pa.string())
+    @cache
+    def hash_of(author: str | None, text: str | None) -> str:
+        hashed = keyed.copy()
+        hashed.update(f"{_canonical(author)}|{_canonical(text)}".encode())
+        return hashed.hexdigest()
+
+    return pa.array(map(hash_of, _strings(authors), _strings(texts)), pa.string())
+
+
+def _strings(texts: pa.Array) -> np.ndarray:
+    return texts.to_numpy(zero_copy_only=False)

@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.python import arrow_function
@@ -16,22 +16,29 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEPARATORS = re.compile(r"[\s,:]*")
 
 
-def whole_object(body: Column, text_fields: Mapping[str, str]) -> Column:
-    """A struct of string fields if `body` is exactly one well-formed JSON object, else null.
+def with_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add `is_object`, whether `body` is exactly one well-formed JSON object, and if so its given fields.
 
     On its own, `from_json` returns the first fields of a cut-off document and ignores whatever follows a
     complete one. So the body is parsed as the first element of an array whose second element holds the
-    body's own hash, and that element is found in its place only after one whole value. Only strings are
-    read here, since any JSON value reads as one and no type error can hide a syntax error.
+    body's own hash, and that element is found in its place only after one whole value.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{ddl({**text_fields, '_seal': 'string'})}>>", STRICT)
-
-    def unsealed(values: Column) -> Column:
-        return F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0))
-
-    return F.transform(F.array(parsed), unsealed)[0]
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit('{"_pair": ['), "body", F.lit(', {"_seal": "'), seal, F.lit('"}]}'))
+
+    def parsed(wanted: Mapping[str, str]) -> Column:
+        schema = f"_pair array<struct<{ddl({**wanted, '_seal': 'string'})}>>, _faulty string"
+        return F.from_json(sealed, schema, {**STRICT, "columnNameOfCorruptRecord": "_faulty"})
+
+    # A fault is a value of another type or bad syntax. A second reading that converts nothing meets only the latter.
+    well_formed = F.col("_faulty").isNull() | parsed({})["_pair"].isNotNull()
+    is_object = F.get("_pair", 1)["_seal"].eqNullSafe(seal) & F.get("_pair", 0).isNotNull() & well_formed
+    # No filter is pushed below a generator, so each body is parsed here and not again for every filter.
+    return (
+        rows.select("*", F.inline(F.array(parsed(fields))))
+        .withColumn("is_object", is_object)
+        .selectExpr(*rows.columns, "is_object", *(f"get(_pair, 0).`{name}` AS `{name}`" for name in fields))
+    )
 
 
 def without_elements(body: Column | str, field: str, positions: Column | str) -> Column:

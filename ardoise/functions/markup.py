@@ -1,13 +1,14 @@
 """Reading businesses and the page counter out of a directory's result pages.
 
-Real pages are not XML, so Spark's XPath functions reject them. The standard library's tolerant HTML
-tokeniser runs instead, on Arrow batches of pages.
+Real pages are not XML, so Spark's XPath functions reject them, and nested elements are beyond its regular
+expressions. A small Python helper pairs up the tags instead, on Arrow batches of pages.
 """
 
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import cache
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,19 +22,33 @@ ITEM = "struct<nom: string, adresse: string, tel: array<string>, description: st
 
 # HTML elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Everything that isn't text. Only whole tags are captured; whatever is cut off runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: !-- .*? (?:-->|\Z)
+           | script[\s>] .*? (?:</script\s*>|\Z)
+           | style[\s>] .*? (?:</style\s*>|\Z)
+           | (/?[a-z] (?:[^>=]++ | =\s*"[^"]*+"? | =\s*'[^']*+'? | =)*+) >
+           | /?[a-z] .*
+           | [!?/] [^>]*+ >?)""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_TAG = re.compile(r"(/?)([^\s/]+)(.*)", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
 
 
 class PageLayout(NamedTuple):
-    """Where a result page keeps its data. The defaults are the ids, classes and words of the directory."""
-
-    results_id: str = "listResults"
-    item_class: str = "bi"
-    name_tag: str = "h3"
-    address_class: str = "bi-address"
+    """Where a result page keeps its data, as selectors of the form `tag`, `.class`, `tag.class` or `tag#id`."""
+
+    results: str = "section#listResults"
+    item: str = "li.bi"
+    name: str = "h3"
+    address: str = ".bi-address"
+    contact: str = ".number-contact"
+    phone: str = "span"
+    description: str = ".bi-description"
+    counter: str = "span#SEL-compteur"
+    # The words of the map link that follows an address.
     address_end: str = "Voir le plan"
-    phones_class: str = "number-contact"
-    description_class: str = "bi-description"
-    counter_id: str = "SEL-compteur"
 
 
 def page_items(html: Column | str, layout: PageLayout = PageLayout()) -> Column:
@@ -42,18 +57,16 @@ def page_items(html: Column | str, layout: PageLayout = PageLayout()) -> Column:
     def read_items(pages: pa.Array) -> pa.Array:
         text = pa.string()
         item = pa.struct({"nom": text, "adresse": text, "tel": pa.list_(text), "description": text})
-        return pa.array([list(_items(_Page(page), layout)) for page in pages.to_pylist()], pa.list_(item))
+        return pa.array([list(_items(page, layout)) for page in _parse(pages, set(layout))], pa.list_(item))
 
     return arrow_function(read_items, f"array<{ITEM}>")(html)
 
 
 def counter_text(html: Column | str, layout: PageLayout = PageLayout()) -> Column:
     """The trimmed text of a page's counter; null if it has none."""
-    counter = ("span", layout.counter_id)
 
     def read_counters(pages: pa.Array) -> pa.Array:
-        parsed = (_Page(page, until=counter) for page in pages.to_pylist())
-        return pa.array([page.text(page.find(*counter)) for page in parsed], pa.string())
+        return pa.array([page.text_of(layout.counter) for page in _parse(pages, {layout.counter})], pa.string())
 
     return arrow_function(read_counters, "string")(html)
 
@@ -64,92 +77,73 @@ def page_count(counter: Column | str) -> Column:
     return F.coalesce(F.try_element_at(numbers, F.lit(-1)).try_cast("bigint"), F.lit(1))
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class _Element:
-    """An element, with the ranges that its descendants take up in the page's elements and texts."""
-
-    tag: str
-    id: str | None
-    classes: list[str]
-    inner_start: int
-    text_start: int
-    inner_end: int | None = None
-    text_end: int | None = None
-
-
-class _Found(Exception):
-    """The one element that was wanted has ended."""
-
-
-class _Page(HTMLParser):
-    """A page's elements and texts in document order. Elements left open end with the page."""
-
-    def __init__(self, html: str | None, until: tuple[str, str] | None = None):
-        super().__init__()
-        self.elements: list[_Element] = []
-        self._texts: list[str] = []
-        self._open: list[_Element] = []
-        self._until = until
-        with suppress(_Found):
-            self.feed(html or "")
-            # Closing flushes pending text, but would also turn a cut-off tag or comment into text.
-            if not self.rawdata.startswith("<"):
-                self.close()
-
-    def handle_starttag(self, tag, attrs):
-        named = dict(attrs)
-        classes = (named.get("class") or "").split()
-        element = _Element(tag, named.get("id"), classes, len(self.elements) + 1, len(self._texts))
-        self.elements.append(element)
-        self._open.append(element)
-        if tag in _VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth].tag == tag:
-                ended, self._open[depth:] = self._open[depth:], []
-                for element in ended:
-                    element.inner_end, element.text_end = len(self.elements), len(self._texts)
-                if (tag, ended[0].id) == self._until and ended[0] is self.find(*self._until):
-                    raise _Found
-                return
-
-    def handle_data(self, data):
-        if not self._open or self._open[-1].tag not in ("script", "style"):
-            self._texts.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Read `<![...` as a comment, as browsers do; the base class fails on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def find(self, tag: str, element_id: str) -> _Element | None:
-        return _first(e for e in self.elements if e.tag == tag and e.id == element_id)
-
-    def inside(self, element: _Element | None) -> list[_Element]:
-        return self.elements[element.inner_start : element.inner_end] if element else []
-
-    def text(self, element: _Element | None) -> str | None:
-        return element and "".join(self._texts[element.text_start : element.text_end]).strip(WHITE_SPACE)
-
-
-def _first(elements: Iterable[_Element]) -> _Element | None:
-    return next(iter(elements), None)
-
-
-def _items(page: _Page, layout: PageLayout) -> Iterator[tuple]:
-    for item in page.inside(page.find("section", layout.results_id)):
-        if item.tag != "li" or layout.item_class not in item.classes:
-            continue
-        parts = page.inside(item)
-        name = _first(part for part in parts if part.tag == layout.name_tag)
-        address = _first(part for part in parts if layout.address_class in part.classes)
-        if name and address:
-            contacts = (part for part in parts if layout.phones_class in part.classes)
-            spans = {e.inner_start: e for box in contacts for e in page.inside(box) if e.tag == "span"}
-            yield (
-                page.text(name),
-                page.text(address).partition(layout.address_end)[0].rstrip(WHITE_SPACE),
-                list(filter(None, map(page.text, spans.values()))) or None,
-                page.text(_first(part for part in parts if layout.description_class in part.classes)),
-            )
+    """A selected element: its range of the page's `texts`, and its descendants by selector in page order."""
+
+    texts: list[str]
+    start: int
+    end: int | None
+    inside: dict[str, list["_Element"]]
+
+    def text(self) -> str:
+        return "".join(map(unescape, self.texts[self.start : self.end])).strip(WHITE_SPACE)
+
+    def select(self, selector: str) -> list["_Element"]:
+        return self.inside.get(selector, [])
+
+    def text_of(self, selector: str) -> str | None:
+        return self.inside[selector][0].text() if selector in self.inside else None
+
+
+def _parse(pages: pa.Array, selectors: set[str]) -> Iterator[_Element]:
+    """Each page as an element. An end tag also ends what is open inside it, and the page ends the rest."""
+
+    @cache
+    def read_tag(tag: str) -> tuple[str, bool, bool, set[str]]:
+        """A tag's name, whether it opens an element, whether it ends one, and the selectors that it meets."""
+        slash, name, rest = _TAG.match(tag).groups()
+        name, attributes = name.lower(), {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(rest)}
+        marks = ["", f"#{attributes.get('id', '')}", *(f".{word}" for word in attributes.get("class", "").split())]
+        ends = bool(slash) or name in _VOID_TAGS or (rest[-1:] == "/" and _ATTRIBUTE.sub("", rest)[-1:] == "/")
+        return name, not slash, ends, selectors & {*marks, *(name + mark for mark in marks)}
+
+    for html in pages:
+        parts = _MARKUP.split(html.as_py() or "")
+        page = _Element(parts[::2], 0, None, {})
+        # The open elements that are selected, and each open tag with how many of those lie around it.
+        around, open_tags, depths = [page], [], []
+        for position, tag in enumerate(parts[1::2], 1):
+            if tag is None:
+                continue
+            name, opens, ends, met = read_tag(tag)
+            if opens:
+                open_tags.append(name)
+                depths.append(len(around))
+                if met:
+                    element = _Element(page.texts, position, None, {})
+                    for selector in met:
+                        for ancestor in around:
+                            ancestor.inside.setdefault(selector, []).append(element)
+                    around.append(element)
+            if ends and name in open_tags:
+                while open_tags.pop() != name:
+                    depths.pop()
+                depth = depths.pop()
+                while len(around) > depth:
+                    around.pop().end = position
+        yield page
+
+
+def _items(page: _Element, layout: PageLayout) -> Iterator[tuple]:
+    for results in page.select(layout.results)[:1]:
+        for item in results.select(layout.item):
+            name, address = item.text_of(layout.name), item.text_of(layout.address)
+            if name is not None and address is not None:
+                phones = {span: span.text() for box in item.select(layout.contact) for span in box.select(layout.phone)}
+                yield (
+                    name,
+                    address.partition(layout.address_end)[0].rstrip(WHITE_SPACE),
+                    list(filter(None, phones.values())) or None,
+                    item.text_of(layout.description),
+                )

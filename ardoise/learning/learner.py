@@ -5,16 +5,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.session import report
-from ardoise.sources.scratch import materialize, measure
+from ardoise.sources.scratch import measure
 from ardoise.sources.store import Store
 
 HELD_OUT_EVERY = 5
+# Fitting runs a job per iteration, so a task should have at least this many rows to be worth starting.
+ROWS_PER_TASK = 20_000
 
 
 def with_split(examples: DataFrame, id_column: str) -> DataFrame:
@@ -24,37 +27,47 @@ def with_split(examples: DataFrame, id_column: str) -> DataFrame:
     return examples.withColumn("split", split)
 
 
+def with_hashed_terms(examples: DataFrame, slots: int) -> DataFrame:
+    """Replace the array `terms` by `features` that count them in so many `slots`, which bound a model's size."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots).transform(examples).drop("terms")
+
+
 def figures(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
     """The values of named SQL aggregates over all rows."""
     return rows.selectExpr(*(f"{value} AS {name}" for name, value in aggregates.items())).first().asDict()
 
 
-def chance_of_true(model: PipelineModel) -> Column:
+def chance_of_true(model: Model) -> Column:
     """The probability that a binary classifier gives to the label 1."""
     return vector_to_array("probability")[1]
 
 
 @dataclass(frozen=True)
 class Learner:
-    """A Spark ML pipeline, how to read its answer, and how to judge it.
+    """A Spark ML estimator, how to read its answer, and how to judge it.
 
-    `answer` turns the pipeline's output into the column `predicted`. Without any training row there is no
-    model, and `default` is predicted. `quality` sums up scored examples in a few figures.
+    `estimator` is set up for the training rows and their number, and fits a `model_type`. `answer` turns the
+    model's output into the column `predicted`. Where there is nothing to learn from, `default` is predicted.
+    `quality` sums up scored examples in a few figures.
     """
 
     name: str
-    stages: Callable[[], list]
-    answer: Callable[[PipelineModel], Column]
+    estimator: Callable[[DataFrame, int], Estimator | None]
+    model_type: type[Model]
+    answer: Callable[[Model], Column]
     default: Callable[[], Column]
     quality: Callable[[DataFrame], dict[str, Any]]
 
     def train(self, examples: DataFrame, store: Store) -> DataFrame:
         """Fit on the 'train' examples, save the model and its quality in `store`, and score all examples."""
         examples, seen = measure(examples, training=F.count_if(F.col("split") == "train"))
-        folder = f"_models/{self.name}-{uuid.uuid4().hex}" if seen["training"] else None
-        if folder:
-            Pipeline(stages=self.stages()).fit(examples.where("split = 'train'")).save(f"{store.root}/{folder}")
-        scored = materialize(self._apply(store, folder, examples))
+        rows, folder = seen["training"], None
+        training = examples.where("split = 'train'").coalesce(1 + rows // ROWS_PER_TASK)
+        if rows and (estimator := self.estimator(training, rows)):
+            folder = f"_models/{self.name}-{uuid.uuid4().hex}"
+            estimator.fit(training).save(f"{store.root}/{folder}")
+        # Scoring uses the saved copy: a model fresh from fitting holds the session, which tasks can't be sent.
+        scored = self._apply(store, folder, examples)
         store.record(f"{self.name}_model", {"folder": folder, "quality": report(self.name, self.quality(scored))})
         return scored
 
@@ -74,10 +87,8 @@ class Learner:
 
     def _apply(self, store: Store, folder: str | None, examples: DataFrame) -> DataFrame:
         if folder is None:
-            return examples.withColumn("predicted", self.default())
-        model = PipelineModel.load(f"{store.root}/{folder}")
-        # Labels may be missing or new here, so the pipeline must not see them.
-        answered = model.transform(examples.withColumnRenamed("label", "_label"))
-        return answered.withColumnRenamed("_label", "label").select(
-            *examples.columns, self.answer(model).alias("predicted")
-        )
+            return examples.withColumn("predicted", self.default()).drop("features")
+        model = self.model_type.load(f"{store.root}/{folder}")
+        # Labels may be missing or new here, so the model must not see them.
+        answered = model.transform(examples.withColumnRenamed("label", "_label")).withColumnRenamed("_label", "label")
+        return answered.select(*examples.columns, self.answer(model).alias("predicted")).drop("features")

@@ -1,6 +1,6 @@
 """Scoring a listing's search candidates by name and address, learnt from the pairs that phones settle."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ardoise.functions.canonical import canonical
 from ardoise.functions.text import area, grams, jaccard, phone_digits
 from ardoise.learning.learner import Learner, chance_of_true, with_split
+from ardoise.operators.joins import lookup
 from ardoise.plans.acquisition import current_answers, with_search_text
 from ardoise.plans.reports import principal_rows
 
@@ -20,13 +21,13 @@ def candidate_examples(listings: DataFrame, searches: DataFrame, etab: DataFrame
     """One example per listing and stored candidate, with `phones_agree` where both sides have a phone."""
     places = F.transform(F.array_distinct("candidates"), lambda candidate: F.concat(F.lit("places/"), candidate))
     stored = principal_rows(etab).withColumn("tel", F.array("international_phone_number"))
-    pairs = (
-        with_search_text(listings)
-        .join(current_answers(searches), "search_text")
+    candidates = (
+        lookup(with_search_text(listings), current_answers(searches), "search_text")
         .select("file_key", "candidates", _comparable().alias("listed"))
         .withColumn("google_place_id", F.explode(places))
-        .join(stored.select("google_place_id", "id_etab", _comparable().alias("stored")), "google_place_id")
     )
+    stored = stored.select("google_place_id", "id_etab", _comparable().alias("stored"))
+    pairs = lookup(candidates, stored, "google_place_id")
     listed, stored = F.col("listed"), F.col("stored")
     likeness = [
         *(jaccard(_trigrams(listed[part]), _trigrams(stored[part])) for part in ("name", "address")),
@@ -71,7 +72,8 @@ def _ranking(scored: DataFrame) -> dict:
 
 MATCH_SCORES = Learner(
     "match_scores",
-    stages=lambda: [LogisticRegression(regParam=0.01, maxIter=15)],
+    estimator=lambda training, rows: LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4),
+    model_type=LogisticRegressionModel,
     answer=chance_of_true,
     default=lambda: F.lit(0.5),
     quality=_ranking,

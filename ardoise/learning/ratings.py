@@ -1,14 +1,12 @@
 """Predicting stars: an establishment's from its reviews and traits, and a review's from its text."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import canonical
-from ardoise.learning.learner import Learner, figures, with_split
+from ardoise.learning.learner import Learner, figures, with_hashed_terms, with_split
 from ardoise.plans.reviews import stars, unblocked
 from ardoise.schemas import FLAGS
 
@@ -17,8 +15,8 @@ MIDDLE_RATING = 3.0
 SHRINKAGES = (1, 4, 16)
 TERM_SLOTS = 2**16
 
-# A word, or in scripts that are written without spaces, a character and the one after it.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+# A term is a word or an emoji, or in Thai, kana and Han, which have no spaces, a character and the one after it.
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff"
 _WORDS = rf"[\p{{L}}&&[^{_UNSPACED}]]+|\p{{So}}"
 _CHARACTER_PAIRS = rf"(?=([{_UNSPACED}]{{1,2}}))."
 
@@ -38,16 +36,18 @@ def establishment_examples(etab: DataFrame, options: DataFrame, reviews: DataFra
 
 def review_examples(reviews: DataFrame, tombstone: DataFrame) -> DataFrame:
     """One example per review that has a text and isn't erased: its stars, and its language and words."""
-    texts = unblocked(reviews.where("original_text IS NOT NULL"), tombstone).withColumn("text", canonical("original_text"))
+    usable = unblocked(reviews.where("original_text IS NOT NULL"), tombstone)
+    texts = usable.withColumn("text", canonical("original_text"))
     terms = F.concat(
         F.array(F.concat_ws(":", F.lit("language"), "original_language_code")),
         F.regexp_extract_all("text", F.lit(_WORDS), 0),
         F.regexp_extract_all("text", F.lit(_CHARACTER_PAIRS), 1),
     )
-    return with_split(texts.select("id_review", stars().alias("label"), F.array_distinct(terms).alias("terms")), "id_review")
+    examples = texts.select("id_review", stars().alias("label"), F.array_distinct(terms).alias("terms"))
+    return with_split(with_hashed_terms(examples, TERM_SLOTS), "id_review")
 
 
-def _within_scale(model: PipelineModel) -> Column:
+def _within_scale(model: LinearRegressionModel) -> Column:
     return F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
 
 
@@ -64,17 +64,16 @@ def _errors(scored: DataFrame) -> dict:
 
 RATING_FILL = Learner(
     "rating_fill",
-    stages=lambda: [LinearRegression(regParam=0.02, solver="normal")],
+    estimator=lambda training, rows: LinearRegression(regParam=0.02, solver="normal"),
+    model_type=LinearRegressionModel,
     answer=_within_scale,
     default=lambda: F.lit(MIDDLE_RATING),
     quality=_errors,
 )
 REVIEW_STARS = Learner(
     "review_stars",
-    stages=lambda: [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True),
-        LinearRegression(regParam=0.02, maxIter=12),
-    ],
+    estimator=lambda training, rows: LinearRegression(regParam=0.02, maxIter=12),
+    model_type=LinearRegressionModel,
     answer=_within_scale,
     default=lambda: F.lit(MIDDLE_RATING),
     quality=_errors,

@@ -1,20 +1,25 @@
 """Learning from how establishments are described: their amenities, their price level and their kind."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import Normalizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import words
-from ardoise.learning.learner import Learner, chance_of_true, figures, with_split
+from ardoise.learning.learner import Learner, chance_of_true, figures, with_hashed_terms, with_split
 from ardoise.plans.profiles import own_text
 from ardoise.schemas import FLAGS
 
 WORD_SLOTS = 2**14
-AMENITY_SLOTS = 2**17
+AMENITY_SLOTS = 2**16
 SEGMENTS = 10
+# The precision of the prior on a term's weight. It stays the same as rows are added, so data outweighs it in time.
+AMENITY_PRIOR = 60
+PRICE_PRIOR = 3
+# Counted this often, an amenity's own term all but escapes the prior and learns the amenity's base rate.
+BASE_RATE_COUNT = 10
 
 
 def amenity_examples(etab: DataFrame, options: DataFrame) -> DataFrame:
@@ -22,35 +27,49 @@ def amenity_examples(etab: DataFrame, options: DataFrame) -> DataFrame:
 
     Every term is tagged with the amenity, so that one model holds separate weights for each of the 13.
     """
-    described = _described(etab, options).withColumn(
-        "terms", F.array_append("terms", F.concat_ws(":", F.lit("price"), "price_level"))
-    )
+    level = F.concat_ws(":", F.lit("price"), "price_level")
+    described = _described(etab, options, own_text()).withColumn("terms", F.array_append("terms", level))
     flags = described.unpivot(["id_etab", "terms"], list(FLAGS), "amenity", "known")
     others = F.array_remove("terms", F.concat_ws("=", "amenity", F.col("known").cast("string")))
-    tagged = F.transform(F.array_append(others, ""), lambda term: F.concat("amenity", F.lit("/"), term))
-    return with_split(flags.withColumns({"terms": tagged, "label": F.col("known").cast("double")}), "id_etab")
+    tagged = F.concat(
+        F.array_repeat(F.xxhash64("amenity"), BASE_RATE_COUNT),
+        F.transform(others, lambda term: F.xxhash64("amenity", term)),
+    )
+    examples = flags.withColumns({"terms": tagged, "label": F.col("known").cast("double")})
+    return with_split(with_hashed_terms(examples, AMENITY_SLOTS), "id_etab")
 
 
 def price_level_examples(etab: DataFrame, options: DataFrame) -> DataFrame:
     """One example per establishment: its price level, and its words and flags. Prices would give it away."""
-    return with_split(_described(etab, options).selectExpr("id_etab", "price_level AS label", "terms"), "id_etab")
+    described = _described(etab, options, F.concat_ws(" ", "nom", own_text()))
+    examples = described.selectExpr("id_etab", "price_level AS label", "terms")
+    return with_split(with_hashed_terms(examples, WORD_SLOTS), "id_etab")
 
 
 def segment_examples(etab: DataFrame) -> DataFrame:
-    """One example per establishment, with the distinct words that describe it. All with words are trained on."""
+    """One example per establishment: the words that describe it, at unit length. All with words are trained on."""
     described = etab.select("id_etab", F.array_distinct(words(own_text())).alias("terms"))
-    return described.selectExpr("*", "size(terms) AS n_words", "if(n_words > 0, 'train', 'missing') AS split")
+    examples = described.selectExpr("*", "size(terms) AS n_words", "if(n_words > 0, 'train', 'missing') AS split")
+    counted = with_hashed_terms(examples, WORD_SLOTS).withColumnRenamed("features", "counts")
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("counts")
 
 
-def _described(etab: DataFrame, options: DataFrame) -> DataFrame:
-    """Establishments with their flags and `terms`: the words of name and description, and the stated flags."""
-    worded = etab.select("id_etab", "price_level", words(F.concat_ws(" ", "nom", own_text())).alias("terms"))
+def _described(etab: DataFrame, options: DataFrame, text: Column) -> DataFrame:
+    """Establishments with their flags and `terms`: the distinct words of `text`, and the stated flags."""
+    worded = etab.select("id_etab", "price_level", words(text).alias("terms"))
     stated = F.array_compact(F.array(*(F.expr(f"'{flag}=' || {flag}") for flag in FLAGS)))
     return worded.join(options, "id_etab", "left").withColumn("terms", F.array_union("terms", stated))
 
 
-def _hashed(slots: int, output: str = "features") -> HashingTF:
-    return HashingTF(inputCol="terms", outputCol=output, numFeatures=slots, binary=True)
+def _regression(prior: float, rows: int, label: str = "label") -> LogisticRegression:
+    # Without standardisation the prior weighs most on rare terms, such as an establishment's own name.
+    return LogisticRegression(labelCol=label, regParam=prior / rows, standardization=False, maxIter=25, tol=1e-4)
+
+
+def _clustering(training: DataFrame, rows: int) -> KMeans | None:
+    # K-means fails if it is asked for more segments than there are distinct descriptions, or for only one.
+    segments = min(SEGMENTS, figures(training, kinds="approx_count_distinct(xxhash64(features))")["kinds"])
+    return KMeans(k=segments, maxIter=12, tol=0.01, seed=1) if segments > 1 else None
 
 
 def _squared_errors(scored: DataFrame) -> dict:
@@ -86,30 +105,26 @@ def _named_level(model: PipelineModel) -> Column:
 
 AMENITY_FILL = Learner(
     "amenity_fill",
-    # Without standardisation the penalty falls hardest on rare terms, such as an establishment's own name.
-    stages=lambda: [_hashed(AMENITY_SLOTS), LogisticRegression(regParam=0.005, standardization=False, maxIter=25)],
+    estimator=lambda training, rows: _regression(AMENITY_PRIOR, rows),
+    model_type=LogisticRegressionModel,
     answer=chance_of_true,
     default=lambda: F.lit(0.5),
     quality=_squared_errors,
 )
 PRICE_LEVEL = Learner(
     "price_level",
-    stages=lambda: [
-        StringIndexer(inputCol="label", outputCol="level"),
-        _hashed(WORD_SLOTS),
-        LogisticRegression(labelCol="level", regParam=0.01, standardization=False, maxIter=25),
-    ],
+    estimator=lambda training, rows: Pipeline(
+        stages=[StringIndexer(inputCol="label", outputCol="level"), _regression(PRICE_PRIOR, rows, "level")]
+    ),
+    model_type=PipelineModel,
     answer=_named_level,
     default=lambda: F.lit(None).cast("string"),
     quality=_accuracy,
 )
 CUISINE_SEGMENTS = Learner(
     "cuisine_segments",
-    stages=lambda: [
-        _hashed(WORD_SLOTS, "present"),
-        Normalizer(inputCol="present", outputCol="features"),
-        KMeans(k=SEGMENTS, maxIter=12, seed=1),
-    ],
+    estimator=_clustering,
+    model_type=KMeansModel,
     answer=lambda model: F.when(F.col("n_words") > 0, F.col("prediction")),
     default=lambda: F.lit(None).cast("int"),
     quality=_segment_sizes,

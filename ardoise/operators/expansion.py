@@ -10,22 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.operators.joins import lookup
 from ardoise.session import shuffle_partitions
 
 NUMBERS_PER_RUN = 10_000
+ROWS_PER_STRIPE = 500
 
 
-def fan_out(requests: DataFrame, answers: DataFrame, key: Sequence[str], request_id: str) -> DataFrame:
-    """Give every request all answer rows with its key, dealing the requests for one key over many tasks.
+def fan_out(requests: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """Give every request all answer rows with its key, however many of either a key has.
 
-    An answer row is copied only for the salts that its key's requests have, so never more often than it
-    appears in the result.
+    Both sides of a key are cut into stripes, as many as their counts call for, and each pair of stripes is a
+    tile that any task may join. Most keys need one tile, and their rows aren't copied at all.
     """
-    tasks = shuffle_partitions(requests.sparkSession)
-    slot = [*key, "_salt"]
-    salted = requests.withColumn("_salt", F.pmod(F.xxhash64(request_id), F.lit(tasks)))
-    copies = answers.join(salted.select(*slot).distinct(), list(key))
-    return salted.repartition(tasks, *slot).join(copies, slot).drop("_salt")
+
+    def stripes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_STRIPE).alias(name))
+
+    grids = stripes(requests, "_rows").join(stripes(answers, "_columns"), key)
+    return _join_in_tiles(lookup(requests, grids, key), lookup(answers, grids, key), [key])
 
 
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
@@ -43,11 +46,18 @@ def combinations(left: DataFrame, right: DataFrame) -> DataFrame:
     The grid is cut into about one tile per task and built by an equi-join on the tile, so neither side has
     to fit in one task.
     """
-    side = math.isqrt(shuffle_partitions(left.sparkSession)) + 1
+    side = F.lit(math.isqrt(shuffle_partitions(left.sparkSession)) + 1).cast("bigint")
+    grid = {"_rows": side, "_columns": side}
+    return _join_in_tiles(left.withColumns(grid), right.withColumns(grid), [])
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join two sides that both state their grid's numbers of `_rows` and `_columns`."""
+    tile = [*key, "_rows", "_columns"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        stripe = F.pmod(F.xxhash64(*rows.columns), F.lit(side)).cast("int")
-        return rows.select("*", stripe.alias(own), F.explode(F.lit(list(range(side)))).alias(other))
+        striped = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    tile = ["_row", "_column"]
-    return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile).drop(*tile)
+    return tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile).drop("_rows", "_columns")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.python import shipped
+from ardoise.operators.joins import lookup
 from ardoise.session import shuffle_partitions
 from ardoise.sources.scratch import materialize, measure
 
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if _are_stars(edges):
             return edges
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        edges = edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        edges = lookup(edges, lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def hops_from_root(members: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -56,7 +57,7 @@ def hops_from_root(members: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     )
     tasks = max(shuffle_partitions(members.sparkSession), math.ceil((seen["rows"] or 0) / edges_per_task))
     part = F.pmod(F.xxhash64("link"), "parts")
-    placed = members.join(sizes, "root").select(
+    placed = lookup(members, sizes, "root").select(
         "node", "link", "parts", F.pmod(F.hash("root") + part, F.lit(tasks)).alias("task")
     )
 

@@ -13,45 +13,49 @@ from ardoise.sources.scratch import materialize
 LANES_PER_TASK = 4
 
 
-def assign_surrogate_ids(rows: DataFrame, in_use: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-    """Add a column `name` of unique positive ids above all values of that column in `in_use`.
+def assign_surrogate_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
+    """Add a column `name` of unique ids that are greater than `above`.
 
     The rows, which must differ in `key`, are hashed into n lanes, and lane i hands out the ids i, i + n,
     i + 2n and so on. That takes one shuffle and no counting pass, and a retried task gives the same ids
     again. Like a database sequence, it leaves a few gaps.
     """
     lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    highest = in_use.agg(F.greatest(F.max(name), F.lit(0))).scalar()
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)) + 1)
-        .withColumn(name, highest + turn * lanes + F.col("_lane"))
+        .withColumn(name, above + turn * lanes + F.col("_lane"))
         .drop("_lane")
     )
 
 
-def running_total(
-    rows: DataFrame, weight: Column, name: str, order: Order, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of `weight` over each row and those before it in its group of non-null `by` values.
+def number_rows(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's position, from 1 and without gaps, in its group of non-null `by` values."""
+    position = F.col("_carried") + F.col("_row") - F.col("_first_row") + 1
+    return _in_ranges(rows, F.lit(1), order, by).select(*rows.columns, position.alias(name))
+
+
+def running_total(rows: DataFrame, weight: Column, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of `weight` over each row and those before it in its group of non-null `by` values."""
+    so_far = Window.partitionBy(*by, "_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_carried") + F.sum(weight).over(so_far)
+    return _in_ranges(rows, weight, order, by).select(*rows.columns, total.alias(name))
+
 
-    The rows are cut into consecutive ranges, which may split a group anywhere, and are written so that the
-    cuts stay put if an executor is lost. Each range is then summed on its own. The only step that sees a
-    whole group handles one subtotal per range.
+def _in_ranges(rows: DataFrame, weight: Column, order: Order, by: Sequence[str]) -> DataFrame:
+    """Cut sorted rows into ranges, which may split a group anywhere, and add the weight `_carried` into each.
+
+    The ranges are written, so that the cuts stay put if an executor is lost. The only step that sees a whole
+    group handles one subtotal per range.
     """
-    ranges = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialize(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).withColumns(places))
     piece = [*by, "_range"]
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
+    pieces = (
         ranges.groupBy(*piece)
-        .agg(F.sum(weight).alias("_subtotal"))
-        .select(*piece, F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0)).alias("_carried"))
+        .agg(F.sum(weight).alias("_subtotal"), F.min("_row").alias("_first_row"))
+        .select(*piece, "_first_row", F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0)).alias("_carried"))
     )
-    total = F.col("_carried") + F.sum(weight).over(so_far)
-    return ranges.join(carried, piece).select(*rows.columns, total.alias(name))
-
-
-def number_rows(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position in its group, from 1 and without gaps."""
-    return running_total(rows, F.lit(1), name, order, by)
+    # Without groups there is one piece per shuffle partition, whatever the number of rows.
+    return ranges.join(pieces if by else F.broadcast(pieces), piece)

@@ -1,4 +1,4 @@
-"""Choosing rows: by rank within a group, or by whether another table has their key."""
+"""Choosing rows by their rank within a group."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,27 +29,12 @@ def keep_first(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return top_rows(rows, by, order, 1, rank="_rank").drop("_rank")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which nulls compare equal, as they do inside a struct."""
+def first_unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each `key` that `stored` lacks. Nulls compare equal.
 
-    def packed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.struct(*key)).drop(*key)
-
-    return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
-
-
-def absent_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of `keys` in its columns. Nulls compare equal."""
-    return _filter_by_keys(rows, keys, "left_anti")
-
-
-def present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of `keys` in its columns. Nulls compare equal."""
-    return _filter_by_keys(rows, keys, "left_semi")
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    # Adaptive execution can split only the left side of such a join, so repeats on the right are collapsed
-    # first. That costs no further shuffle, because both steps partition by the same struct.
-    key = F.struct(*keys.columns).alias("_key")
-    return rows.select("*", key).join(keys.select(key).distinct(), "_key", how).drop("_key")
+    The stored keys compete with the rows and always win. So one shuffle does the work of a de-duplication and an
+    anti join, and copies on either side are collapsed before it.
+    """
+    rivals = stored.selectExpr(*key, "false AS _is_new")
+    both = rows.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+    return keep_first(both, key, ["_is_new", *order]).where("_is_new").drop("_is_new")

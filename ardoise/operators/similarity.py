@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.python import arrow_function, shipped
 from ardoise.functions.text import grams, jaccard
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import top_rows
 from ardoise.sources.scratch import materialize, measure
 
@@ -85,24 +86,29 @@ def most_similar_sets(sets: DataFrame, limit: int, orderings: int = 12) -> DataF
 
     def best_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), SETS_PER_BLOCK):
-                yield _best_neighbours(batch.slice(start, SETS_PER_BLOCK), limit)
+            _, starts, lengths = np.unique(batch["ordering"], return_index=True, return_counts=True)
+            for start, length in zip(starts, lengths):
+                for block in np.array_split(np.arange(start, start + length), math.ceil(length / SETS_PER_BLOCK)):
+                    yield _best_neighbours(batch.take(block), limit)
 
     signatures = minhash_bands(F.col("tokens"), orderings, HASHES_PER_ORDERING)
     neighbours = (
         kinds.select("kind", "tokens", signatures.alias("signatures"))
         .select("kind", "tokens", F.posexplode("signatures").alias("ordering", "signature"))
         .orderBy("ordering", "signature", "kind")
-        .select("kind", "tokens")
+        .drop("signature")
         .mapInArrow(shipped(best_in_blocks), "kind bigint, other_kind bigint, similarity double")
         .union(kinds.select("kind", "kind", F.lit(1.0)))
         .distinct()
     )
     suppliers = kinds.select(F.col("kind").alias("other_kind"), F.explode("holders").alias("other"))
-    offers = top_rows(neighbours.join(suppliers, "other_kind"), ["kind"], [F.desc("similarity"), "other"], limit + 1)
-    best = offers.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("similarity", "other")), False).alias("best"))
+    best = (
+        top_rows(lookup(neighbours, suppliers, "other_kind"), ["kind"], [F.desc("similarity"), "other"], limit + 1)
+        .groupBy("kind")
+        .agg(F.sort_array(F.collect_list(F.struct("similarity", "other")), asc=False).alias("best"))
+    )
     others = F.slice(F.filter("best", lambda offer: offer.other != F.col("id")), 1, limit)
-    return sets.join(kinds.join(best, "kind"), "tokens").select("id", F.inline(others))
+    return lookup(sets, kinds.join(best, "kind"), "tokens").select("id", F.inline(others))
 
 
 def _hashed(items: Column | str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.text import digits
 from ardoise.operators.graph import connected_components, hops_from_root
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
 from ardoise.plans.maintenance import replace_together
 from ardoise.schemas import ETAB, OPTIONS, PERIODS, REVIEWS, Table
@@ -35,7 +36,7 @@ def shared_identifiers(etab: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("first"), F.count("*").alias("n"))
         .where(f"n > 1 AND (kind = 'place' OR n <= {MOST_ROWS_PER_CONTACT})")
     )
-    return held.join(shared, ["kind", "value"]).select("node", "first", F.concat("kind", "first").alias("link"))
+    return lookup(held, shared, ["kind", "value"]).select("node", "first", F.concat("kind", "first").alias("link"))
 
 
 def duplicate_groups(etab: DataFrame) -> DataFrame:
@@ -43,12 +44,9 @@ def duplicate_groups(etab: DataFrame) -> DataFrame:
     links = materialize(shared_identifiers(etab))
     roots = connected_components(links.select("node", "first"))
     hops = hops_from_root(links.join(roots, "node", "left").selectExpr("node", "link", "coalesce(root, node) AS root"))
+    members = etab.selectExpr("id_etab AS node").join(roots, "node", "left").join(hops, "node", "left")
     return (
-        etab.selectExpr("id_etab AS node")
-        .join(roots, "node", "left")
-        .join(hops, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-        .join(roots.groupBy("root").count(), "root", "left")
+        lookup(members.withColumn("root", F.coalesce("root", "node")), roots.groupBy("root").count(), "root", "left")
         .fillna(0)
         .selectExpr("node AS id_etab", "root AS group_id", "count + 1 AS group_size", "hops")
     )
@@ -64,7 +62,7 @@ def merge_duplicates(store: Store) -> DataFrame:
         roots = connected_components(shared_identifiers(store.read(ETAB)).select("node", "first"))
 
         def moved(table: Table) -> DataFrame:
-            rows = store.read(table).join(roots, F.col("id_etab") == F.col("node"), "left")
+            rows = lookup(store.read(table), roots.withColumnRenamed("node", "id_etab"), "id_etab", "left")
             return rows.withColumns({"old_id": F.col("id_etab"), "id_etab": F.coalesce("root", "id_etab")})
 
         def combined(table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ardoise.operators.joins import lookup
 from ardoise.plans.reviews import raw_reviews
 from ardoise.schemas import ETAB, Table
 from ardoise.sources.documents import newest, read_snapshots
@@ -80,7 +81,7 @@ def place_links(place_files: DataFrame) -> DataFrame:
     of_key = Window.partitionBy("file_key")
     best_first = of_key.orderBy(F.desc("n_snapshots"), F.desc("last_date"))
     keys_of_place = links.groupBy("google_place_id").agg(F.count("*").alias("keys_of_place"))
-    return links.join(keys_of_place, "google_place_id").select(
+    return lookup(links, keys_of_place, "google_place_id").select(
         *links.columns,
         F.count("*").over(of_key).alias("places_of_key"),
         "keys_of_place",

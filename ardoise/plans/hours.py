@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ardoise.operators.joins import lookup
 from ardoise.plans.serving import calls_to
 
 DAY = 24 * 60
@@ -41,14 +42,15 @@ def weekly_stretches(periods: DataFrame) -> DataFrame:
 def daily_open_minutes(etab: DataFrame, periods: DataFrame) -> DataFrame:
     """Open minutes, stretches, first opening and last closing for each weekday, from Sunday as 0."""
     midnight = F.col("day") * DAY
-    clipped = F.transform(
-        "stretches", lambda s: _stretch(F.greatest(s.opens - midnight, F.lit(0)), F.least(s.closes - midnight, F.lit(DAY)))
-    )
+
+    def within_day(stretch: Column) -> Column:
+        return _stretch(F.greatest(stretch.opens - midnight, F.lit(0)), F.least(stretch.closes - midnight, F.lit(DAY)))
+
     return (
         weekly_stretches(periods)
         .join(etab, "id_etab", "left_semi")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .withColumn("today", F.filter(clipped, lambda s: s.opens < s.closes))
+        .withColumn("today", F.filter(F.transform("stretches", within_day), lambda s: s.opens < s.closes))
         .select(
             "id_etab",
             "day",
@@ -72,8 +74,7 @@ def open_at_call_time(calls: DataFrame, periods: DataFrame) -> DataFrame:
     change = F.when(is_open, closing).otherwise(F.coalesce(coming.opens, first_opening + WEEK))
     minute = (F.dayofweek("received_at") - 1) * DAY + F.hour("received_at") * 60 + F.minute("received_at")
     return (
-        calls_to(calls, ["hours"], "id_etab", "received_at")
-        .join(weekly_stretches(periods), "id_etab", "left")
+        lookup(calls_to(calls, ["hours"], "id_etab", "received_at"), weekly_stretches(periods), "id_etab", "left")
         .withColumn("minute", minute)
         .withColumn("coming", F.get(F.filter("stretches", lambda s: s.closes > now), 0))
         .select("call_id", "id_etab", is_open.alias("is_open"), (change - now).alias("minutes_to_change"))

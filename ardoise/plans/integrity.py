@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.operators.rows import join_null_safe, union_all
+from ardoise.operators.joins import join_null_safe, lookup, present_in
+from ardoise.operators.rows import union_all
 from ardoise.plans.maintenance import delete_together
 from ardoise.schemas import CHILD_TABLES, DIRECTORY_TABLES, ETAB, LOADED_TABLES, Table
 from ardoise.session import report
@@ -41,23 +42,23 @@ def check_constraints(store: Store) -> DataFrame:
 def _offences(store: Store, table: Table) -> DataFrame:
     rows = store.read(table)
 
-    def breaking(offenders: DataFrame, column: str, rule: str) -> DataFrame:
-        labels = f"'{table.name}' AS table_name", f"{column} AS column_name", f"'{rule}' AS rule"
-        return offenders.selectExpr(*labels, f"string({table.id}) AS row_key")
+    def breaking(rule: str, column: Column, offenders: DataFrame) -> DataFrame:
+        labelled = offenders.select(F.lit(table.name), column, F.lit(rule), F.col(table.id).cast("string"))
+        return labelled.toDF(*VIOLATIONS.columns)
 
     found = []
     for column, rule in declared_rules(table):
         if rule == "foreign_key":
-            orphans = rows.dropna(subset=column).join(store.read(ETAB), column, "left_anti")
-            found.append(breaking(orphans, f"'{column}'", rule))
+            orphans = lookup(rows.dropna(subset=column), store.read(ETAB), column, "left_anti")
+            found.append(breaking(rule, F.lit(column), orphans))
         elif rule != "length":
-            faulty = f"count > 1 OR {column} IS NULL" if rule == "primary_key" else f"count > 1 AND {column} IS NOT NULL"
-            values = rows.groupBy(column).count().where(faulty).selectExpr(f"{column} AS value")
-            found.append(breaking(rows.join(values, F.expr(f"{column} <=> value"), "left_semi"), f"'{column}'", rule))
+            keys = rows if rule == "primary_key" else rows.dropna(subset=column)
+            faulty = keys.groupBy(column).count().where(f"count > 1 OR {column} IS NULL").select(column)
+            found.append(breaking(rule, F.lit(column), present_in(rows, faulty)))
     if table.bounds:
         # One scan tests all of a table's bounds.
-        overlong = (f"if(length({column}) > {bound}, '{column}', NULL)" for column, bound in table.bounds.items())
-        found.append(breaking(rows, f"explode(array_compact(array({', '.join(overlong)})))", "length"))
+        overlong = (F.when(F.length(column) > bound, column) for column, bound in table.bounds.items())
+        found.append(breaking("length", F.explode(F.array(*overlong)), rows).dropna(subset="column_name"))
     return union_all(found)
 
 
@@ -87,9 +88,9 @@ def repair_store(store: Store) -> DataFrame:
 def _faulty_children(rows: DataFrame, table: Table, parents: DataFrame) -> DataFrame:
     keys = rows.select(F.col(table.id).alias("row_id"), *table.natural_key)
     repeated = keys.groupBy(*table.natural_key).agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
+    judged = join_null_safe(keys, repeated.where("copies > 1"), table.natural_key, "left")
     return (
-        join_null_safe(keys, repeated.where("copies > 1"), table.natural_key, "left")
-        .join(parents, "id_etab", "left")
+        lookup(judged, parents, "id_etab", "left")
         .where("has_parent IS NULL OR row_id > first_id")
         .selectExpr(
             f"'{table.name}' AS table_name",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ardoise.functions.canonical import canonical
 from ardoise.functions.text import area, digits, phone_digits, plain_name
 from ardoise.operators.graph import connected_components
+from ardoise.operators.joins import lookup
 from ardoise.operators.matching import contained_texts
 from ardoise.operators.similarity import similar_texts
 from ardoise.plans.acquisition import with_search_text
@@ -38,26 +39,22 @@ def link_to_store(listings: DataFrame, etab: DataFrame) -> DataFrame:
             lambda: materialize(etab.groupBy(*name).agg(*counted).dropna()),
         ],
     )
-    by_phone = (
-        listings.select("file_key", F.explode("phones").alias("phone"))
-        .join(etab.groupBy(digits("international_phone_number").alias("phone")).agg(*counted), "phone")
-        .groupBy("file_key")
-        .agg(together.alias("by_phone"))
-    )
+    phones = listings.select("file_key", F.explode("phones").alias("phone"))
+    stored_phones = etab.groupBy(digits("international_phone_number").alias("phone")).agg(*counted)
+    by_phone = lookup(phones, stored_phones, "phone").groupBy("file_key").agg(together.alias("by_phone"))
     listings = materialize(listings.join(by_phone, "file_key", "left").drop("phones"))
 
     names = listings.where("by_phone IS NULL AND area IS NOT NULL")
     within = contained_texts(names, stored_names, "area").selectExpr("area", "needle AS listed", "haystack AS text")
     around = contained_texts(stored_names, names, "area").selectExpr("area", "haystack AS listed", "needle AS text")
     by_name = (
-        within.union(around.where("listed != text"))
-        .join(stored_names, ["area", "text"])
+        lookup(within.union(around.where("listed != text")), stored_names, ["area", "text"])
         .groupBy("area", F.col("listed").alias("text"))
         .agg(together.alias("by_name"))
     )
-    return listings.join(by_name, ["area", "text"], "left").selectExpr(
+    return lookup(listings, by_name, ["area", "text"], "left").selectExpr(
         "file_key",
-        "CASE WHEN by_phone IS NOT NULL THEN 'phone' WHEN by_name IS NOT NULL THEN 'name' ELSE 'none' END AS match_rule",
+        "nvl2(by_phone, 'phone', nvl2(by_name, 'name', 'none')) AS match_rule",
         "coalesce(by_phone.n_matches, by_name.n_matches, 0) AS n_matches",
         "coalesce(by_phone.id_etab, by_name.id_etab) AS id_etab",
     )
@@ -84,7 +81,7 @@ def listing_networks(listing_files: DataFrame, place_files: DataFrame) -> DataFr
     # All keys that share something are tied to the lowest of them, which connects them without pairing them.
     shared = ties.dropna().groupBy("is_place", "value").agg(F.min("file_key").alias("first"), F.count("*").alias("n"))
     binding = shared.where(f"n > 1 AND (is_place OR n <= {MOST_KEYS_PER_PHONE})")
-    roots = connected_components(ties.join(binding, ["is_place", "value"]).select("file_key", "first"))
+    roots = connected_components(lookup(ties, binding, ["is_place", "value"]).select("file_key", "first"))
 
     # A place lies in one network only, so it is counted once, at its lowest key.
     own_places = shared.where("is_place").selectExpr("first AS node", "1 AS n_places")
@@ -97,4 +94,4 @@ def listing_networks(listing_files: DataFrame, place_files: DataFrame) -> DataFr
         .selectExpr("node AS file_key", "coalesce(root, node) AS network_key", "own_places")
     )
     sizes = keys.groupBy("network_key").agg(F.count("*").alias("n_keys"), F.sum("own_places").alias("n_places"))
-    return keys.join(sizes, "network_key").select("file_key", "network_key", "n_keys", "n_places")
+    return lookup(keys, sizes, "network_key").select("file_key", "network_key", "n_keys", "n_places")

@@ -6,16 +6,16 @@ nothing, and a run that stopped halfway is finished by running it again.
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.operators.rows import absent_from, union_all
+from ardoise.operators.joins import absent_from, lookup
+from ardoise.operators.rows import Order, first_unstored, union_all
 from ardoise.plans.reports import principal_rows, with_counts
-from ardoise.plans.reviews import flatten_reviews, newest_sightings, pseudonymize, unblocked
+from ardoise.plans.reviews import flatten_reviews, pseudonymize, unblocked
 from ardoise.schemas import (
     CHILD_TABLES,
     DIRECTORY_TABLES,
@@ -35,11 +35,12 @@ from ardoise.sources.documents import (
     inspect_place_files,
     loadable,
     newest,
+    newest_first,
     rejected,
 )
 from ardoise.sources.raw_zone import RawZone
-from ardoise.sources.scratch import measure, scratch_scope
-from ardoise.sources.store import Store, Written
+from ardoise.sources.scratch import measure
+from ardoise.sources.store import Written
 
 # Bodies stay in the raw zone: even a broken one may name an author.
 SET_ASIDE = Table("set_aside_files", {"source": "string", "file_path": "string", "reason": "string"})
@@ -82,68 +83,76 @@ def price(units: str) -> Column:
     return F.when(F.col(units).rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), F.col(units).try_cast("double"))
 
 
+def with_prices(snapshots: DataFrame) -> DataFrame:
+    """Add `start_price` and `end_price` as numbers."""
+    return snapshots.withColumns({"start_price": price("start_units"), "end_price": price("end_units")})
+
+
+def with_description(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the `description` of the newest listing with the same file key; `listed` is null if there is none."""
+    descriptions = newest(listings, "file_key").selectExpr("file_key", "description", "true AS listed")
+    return snapshots.join(descriptions, "file_key", "left")
+
+
 def place_ids(etab: DataFrame) -> DataFrame:
     """The establishment that a place's children attach to: the lowest, if the place was stored twice."""
     return etab.groupBy("google_place_id").agg(F.min("id_etab").alias("id_etab"))
 
 
-def as_establishments(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each place's newest snapshot as an establishment without an id.
-
-    The description is that of the newest listing with the snapshot's file key; `listed` is null if there is
-    no such listing.
-    """
-    descriptions = newest(listings, "file_key").select("file_key", "description", F.lit(True).alias("listed"))
-    return (
-        newest(snapshots, "google_place_id")
-        .join(descriptions, "file_key", "left")
-        .withColumns({"start_price": price("start_units"), "end_price": price("end_units")})
-        .select(*ETAB.values, "listed")
-    )
+def stating_flags(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that state any amenity, even as false."""
+    return snapshots.dropna(how="all", subset=list(FLAGS))
 
 
 def flatten_periods(snapshots: DataFrame) -> DataFrame:
-    """The distinct opening periods of each place. A missing closing gives nulls; nights aren't split."""
-    return snapshots.select("google_place_id", F.inline("periods")).distinct()
-
-
-def load_establishments(target: Target, snapshots: DataFrame, listings: DataFrame) -> Written:
-    """Insert the places that aren't stored yet. Stored ones are never refreshed."""
-    stored = target.read(ETAB).select("google_place_id").distinct()
-    unknown = as_establishments(snapshots, listings).join(stored, "google_place_id", "left_anti")
-    return target.insert(ETAB, unknown)
+    """One row per opening period of each snapshot. A missing closing gives nulls; nights aren't split."""
+    return snapshots.select("google_place_id", "ingest_date", F.inline("periods"))
 
 
-def load_options(target: Target, snapshots: DataFrame) -> Written:
-    """Give each establishment without options those of its newest snapshot that states any flag."""
-    stating = snapshots.dropna(how="all", subset=list(FLAGS))
-    return _insert_children(target, OPTIONS, newest(stating, "google_place_id"))
+def new_children(
+    target: Target, table: Table, snapshots: DataFrame, ids: DataFrame, order: Order, among: DataFrame | None = None
+) -> DataFrame:
+    """The rows that pseudonymised snapshots add to a child table, each from its first snapshot in `order`.
 
+    Places that `ids` lacks are dropped, and so are erased reviews. If it is known that the snapshots can only
+    concern the stored establishments `among`, only their children are compared.
+    """
+    flatten, order = {
+        OPTIONS: (stating_flags, order),
+        REVIEWS: (flatten_reviews, [*order, "pos"]),
+        PERIODS: (flatten_periods, ["ingest_date"]),
+    }[table]
+    stored = target.read(table) if among is None else target.read(table).join(among, "id_etab", "left_semi")
+    new = first_unstored(lookup(flatten(snapshots), ids, "google_place_id"), stored, table.natural_key, order)
+    return unblocked(new, target.read(TOMBSTONE)) if table is REVIEWS else new
 
-def load_reviews(target: Target, snapshots: DataFrame) -> Written:
-    """Insert the reviews of pseudonymised snapshots, old ones too, that are neither stored nor erased."""
-    reviews = newest_sightings(flatten_reviews(snapshots))
-    return _insert_children(target, REVIEWS, unblocked(reviews, target.read(TOMBSTONE)))
 
+def load_establishments(target: Target, snapshots: DataFrame, listings: DataFrame) -> Written:
+    """Insert the places that aren't stored yet, as their newest snapshot shows them. Stored ones stay as they are."""
+    unknown = first_unstored(snapshots, target.read(ETAB), ETAB.natural_key, newest_first())
+    return target.insert(ETAB, with_description(with_prices(unknown), listings))
 
-def load_periods(target: Target, snapshots: DataFrame) -> Written:
-    """Insert the opening periods that aren't stored. Changed hours go in beside the old ones."""
-    return _insert_children(target, PERIODS, flatten_periods(snapshots))
 
+def load_children(target: Target, table: Table, snapshots: DataFrame, among: DataFrame | None = None) -> Written:
+    """Insert the options, reviews or periods that stored places lack, from all their snapshots, old ones too.
 
-def _insert_children(target: Target, table: Table, rows: DataFrame) -> Written:
-    attached = rows.join(place_ids(target.read(ETAB)), "google_place_id")
-    return target.insert(table, absent_from(attached, target.read(table).select(*table.natural_key)))
+    A review with an edited text is a new review, and changed hours go in beside the old ones.
+    """
+    ids = place_ids(target.read(ETAB))
+    return target.insert(table, new_children(target, table, snapshots, ids, newest_first(), among))
 
 
 def load_snapshots(
-    target: Target, snapshots: DataFrame, listings: DataFrame, children: Collection[Table] = CHILD_TABLES
+    target: Target,
+    snapshots: DataFrame,
+    listings: DataFrame,
+    children: Collection[Table] = CHILD_TABLES,
+    among: DataFrame | None = None,
 ) -> dict[Table, Written]:
     """Insert establishments, and then, side by side, the `children` that need their ids."""
-    stages = {OPTIONS: load_options, REVIEWS: load_reviews, PERIODS: load_periods}
     parents = load_establishments(target, snapshots, listings)
-    written = concurrently(target.spark, (partial(stages[table], target, snapshots) for table in children))
-    return {ETAB: parents, **dict(zip(children, written))}
+    steps = (partial(load_children, target, table, snapshots, among) for table in children)
+    return {ETAB: parents, **dict(zip(children, concurrently(target.spark, steps)))}
 
 
 def parse_places(place_files: DataFrame, secret: str) -> DataFrame:
@@ -175,31 +184,27 @@ def set_aside(target: Target, files: DataFrame) -> Written:
     return target.insert(SET_ASIDE, absent_from(files, target.read(SET_ASIDE)))
 
 
+def insert_counts(inserted: Mapping[Table, Written]) -> Counts:
+    """The rows that each table gained, as figures to report."""
+    return {f"inserted_{table.name}": written.count for table, written in inserted.items()}
+
+
 def load_batch(target: Target, batch: Batch, children: Collection[Table] = CHILD_TABLES) -> Load:
     """Create whatever tables are missing, load a staged batch, and report."""
     target.create(*DIRECTORY_TABLES, SET_ASIDE)
-    stored, blocked = target.read(ETAB), target.read(TOMBSTONE)
-    before = stored.count()
-    inserted, _, tombstones = concurrently(
+    before, tombstones = concurrently(target.spark, (target.read(table).count for table in (ETAB, TOMBSTONE)))
+    inserted, _ = concurrently(
         target.spark,
         [
             partial(load_snapshots, target, batch.snapshots, batch.listings, children),
             partial(set_aside, target, batch.set_aside),
-            blocked.count,
         ],
     )
-    counts = {
-        **batch.counts,
-        "tombstones": tombstones,
-        **{f"inserted_{table.name}": written.count for table, written in inserted.items()},
-        "establishments": before + inserted[ETAB].count,
-    }
-    return Load(batch, inserted, report("load", counts))
-
-
-def incremental_load(
-    zone: RawZone, target: Target, secret: str, children: Collection[Table] = CHILD_TABLES
-) -> Load:
+    totals = {"tombstones": tombstones, "establishments": before + inserted[ETAB].count}
+    return Load(batch, inserted, report("load", {**batch.counts, **insert_counts(inserted), **totals}))
+
+
+def incremental_load(zone: RawZone, target: Target, secret: str, children: Collection[Table] = CHILD_TABLES) -> Load:
     """Load all dates of the raw zone. With fewer `children`, the other tables are left for a later run."""
     places = parse_places(zone.files(PLACE_SOURCE), secret)
     return load_batch(target, stage_batch(places, zone.files(LISTING_SOURCE)), children)
@@ -210,34 +215,3 @@ def inserts_per_place(etab: DataFrame, snapshots: DataFrame, inserted: Mapping[T
     seen = principal_rows(etab).join(snapshots.select("google_place_id").distinct(), "google_place_id")
     written = {name: inserted[table].rows for name, table in {"is_new": ETAB, **INSERT_COUNTS}.items()}
     return with_counts(seen, written).withColumn("is_new", F.col("is_new") > 0)
-
-
-def backfill(
-    zone: RawZone, store: Store, secret: str, first: date = date.min, last: date = date.max
-) -> dict[str, Counts]:
-    """Replay the raw zone from `first` to `last` as daily loads, each blind to later dates.
-
-    A date's rows are published together with the record that it is complete, and complete dates are passed
-    over, so a restart goes on where the last run stopped. The zone is parsed once for all dates.
-    """
-    store.create(*DIRECTORY_TABLES)
-    counts = {}
-    with scratch_scope():
-        in_range = F.col("ingest_date").between(first.isoformat(), last.isoformat())
-        places = parse_places(zone.files(PLACE_SOURCE), secret).where(in_range)
-        # Rows of one date lie together, so each day's scan skips the other days' row groups.
-        batch = stage_batch(places.sortWithinPartitions("ingest_date"), zone.files(LISTING_SOURCE))
-        dates = batch.snapshots.select("ingest_date").distinct().collect()
-        for day in sorted(row.ingest_date.isoformat() for row in dates):
-            if day not in store.progress("backfilled_dates", []):
-                counts[day] = report(f"backfill {day}", _load_date(store, batch, day))
-    return counts
-
-
-def _load_date(store: Store, batch: Batch, day: str) -> Counts:
-    snapshots = batch.snapshots.where(F.col("ingest_date") == day)
-    listings = batch.listings.where(F.col("ingest_date") <= day)
-    with store.transaction():
-        inserted = load_snapshots(store, snapshots, listings)
-        store.record("backfilled_dates", sorted([*store.progress("backfilled_dates", []), day]))
-    return {f"inserted_{table.name}": written.count for table, written in inserted.items()}

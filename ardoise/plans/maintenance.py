@@ -3,12 +3,23 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.operators.rows import join_null_safe, union_all
-from ardoise.plans.load import as_establishments, flatten_periods, place_ids
-from ardoise.schemas import ETAB, FLAGS, LISTING_SOURCE, LOADED_TABLES, OPTIONS, PERIODS, PLACE_SOURCE, Table
+from ardoise.operators.joins import join_null_safe, lookup
+from ardoise.operators.rows import union_all
+from ardoise.plans.load import flatten_periods, place_ids, with_description, with_prices
+from ardoise.schemas import (
+    DIRECTORY_TABLES,
+    ETAB,
+    FLAGS,
+    LISTING_SOURCE,
+    LOADED_TABLES,
+    OPTIONS,
+    PERIODS,
+    PLACE_SOURCE,
+    Table,
+)
 from ardoise.session import Counts, concurrently, report
 from ardoise.sources.documents import (
     ESTABLISHMENT_COLUMNS,
@@ -42,6 +53,15 @@ def clean_store(store: Store) -> Counts:
     return report("clean", replace_together(store, cleaned))
 
 
+def compact_store(store: Store) -> Counts:
+    """Rewrite the files of many small loads as few, sorted so that a lookup by establishment skips most."""
+
+    def in_order(table: Table) -> DataFrame:
+        return store.read(table).orderBy(*(["id_etab"] if "id_etab" in table.values else []), table.id)
+
+    return report("compact store", replace_together(store, {table: in_order(table) for table in DIRECTORY_TABLES}))
+
+
 def replace_together(store: Store, contents: Mapping[Table, DataFrame]) -> Counts:
     """Replace several tables at once, and return their numbers of rows."""
     with store.transaction():
@@ -76,24 +96,25 @@ def upsert_establishments(store: Store, zone: RawZone) -> DataFrame:
     Incoming nulls overwrite, except that a place without a listing keeps its description. Returns the merged
     table with each row's `action` and its `stored_id` from before.
     """
-    snapshots = read_snapshots(zone.files(PLACE_SOURCE), ESTABLISHMENT_COLUMNS)
-    incoming = as_establishments(snapshots, read_listings(zone.files(LISTING_SOURCE), ["description"]))
+    snapshots = newest(read_snapshots(zone.files(PLACE_SOURCE), ESTABLISHMENT_COLUMNS), "google_place_id")
+    described = with_description(with_prices(snapshots), read_listings(zone.files(LISTING_SOURCE), ["description"]))
     values = F.struct(*ETAB.values)
     stored = store.read(ETAB).select("id_etab", "google_place_id", values.alias("stored"))
-    action = (
-        F.when(F.col("id_etab").isNull(), "inserted").when(values != F.col("stored"), "updated").otherwise("unchanged")
+    steps = [partial(materialize, described.select(*ETAB.values, "listed")), stored.count]
+    incoming, before = concurrently(store.spark, steps)
+
+    updated = (
+        lookup(stored, incoming, "google_place_id")
+        .withColumn("description", F.expr("if(listed, description, stored.description)"))
+        .where(values != F.col("stored"))
     )
+    unknown = incoming.join(stored.select("google_place_id").distinct(), "google_place_id", "left_anti")
+    actions = {"updated": updated, "inserted": store.with_new_ids(ETAB, unknown)}
     changes, counts = measure(
-        incoming.join(stored, "google_place_id", "left")
-        .withColumn("description", F.expr("if(listed, description, stored.description)"))
-        .select(*ETAB.columns, action.alias("action"))
-        .where("action != 'unchanged'"),
-        **{name: F.count_if(F.col("action") == name) for name in ("inserted", "updated")},
+        union_all(rows.select(*ETAB.columns, F.lit(action).alias("action")) for action, rows in actions.items()),
+        **{action: F.count_if(F.col("action") == action) for action in actions},
     )
-    before = stored.count()
-    updated, inserted = changes.where("action = 'updated'"), changes.where("action = 'inserted'")
-    changes = materialize(updated.unionByName(store.with_new_ids(ETAB, inserted)))
-    store.upsert(ETAB, changes, updated.select("id_etab"))
+    store.upsert(ETAB, changes, changes.select("id_etab"))
     report("upsert", {**counts, "unchanged": before - counts["updated"]})
 
     merged = store.read(ETAB).join(changes.select("id_etab", "action"), "id_etab", "left")
@@ -107,7 +128,8 @@ def replace_opening_hours(store: Store, place_files: DataFrame) -> DataFrame:
     Returns each stored or wanted period with its `action` and its lowest stored id.
     """
     stating = read_snapshots(place_files, ["periods"]).where("size(periods) > 0")
-    wanted = flatten_periods(newest(stating, "google_place_id")).join(place_ids(store.read(ETAB)), "google_place_id")
+    wanted = flatten_periods(newest(stating, "google_place_id")).distinct()
+    wanted = wanted.join(place_ids(store.read(ETAB)), "google_place_id")
     wanted = materialize(wanted.select(*PERIODS.natural_key, F.lit(True).alias("wanted")))
     restated = wanted.select("id_etab", F.lit(True).alias("restated")).distinct()
     stored = store.read(PERIODS).groupBy(*PERIODS.natural_key).agg(F.min("id_period").alias("id_period"))
@@ -117,11 +139,8 @@ def replace_opening_hours(store: Store, place_files: DataFrame) -> DataFrame:
         .when(F.col("restated"), "removed")
         .otherwise("untouched")
     )
-    changes = materialize(
-        join_null_safe(stored, wanted, PERIODS.natural_key, "full")
-        .join(restated, "id_etab", "left")
-        .select(*PERIODS.natural_key, action.alias("action"), "id_period")
-    )
+    compared = lookup(join_null_safe(stored, wanted, PERIODS.natural_key, "full"), restated, "id_etab", "left")
+    changes = materialize(compared.select(*PERIODS.natural_key, action.alias("action"), "id_period"))
     added = store.with_new_ids(PERIODS, changes.where("action = 'added'"))
     store.replace(PERIODS, changes.where("action IN ('kept', 'untouched')").unionByName(added))
     return changes

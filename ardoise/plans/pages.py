@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ardoise.functions.markup import PageLayout, counter_text, page_count, page_items
 from ardoise.functions.text import file_key
 from ardoise.operators.expansion import combinations, count_up
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
 from ardoise.sources.scratch import materialize
 
@@ -78,5 +79,5 @@ def listing_churn(items: DataFrame) -> DataFrame:
         .when(before != after, "changed")
         .otherwise("same")
     )
-    compared = shown.join(comparisons, crawl).groupBy(*SEARCH, "crawl_date", "file_key", "previous_date")
+    compared = lookup(shown, comparisons, crawl).groupBy(*SEARCH, "crawl_date", "file_key", "previous_date")
     return compared.agg(change.alias("change"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import words
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import top_rows
 from ardoise.operators.similarity import most_similar_sets
 from ardoise.plans.erasure import rebuild_derived, refresh_derived
@@ -40,9 +41,10 @@ def word_counts(etab: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def build_profiles(store: Store) -> None:
-    """Write the word profiles of all establishments."""
+def build_profiles(store: Store) -> DataFrame:
+    """Write and return the word profiles of all establishments."""
     rebuild_derived(store, PROFILES, word_counts(store.read(ETAB), store.read(REVIEWS)))
+    return store.read(PROFILES)
 
 
 def refresh_profiles(store: Store) -> DataFrame:
@@ -60,7 +62,7 @@ def keywords(etab: DataFrame, reviews: DataFrame, tombstone: DataFrame, limit: i
     counts = materialize(word_counts(etab, remaining_reviews(reviews, tombstone)))
     described = counts.agg(F.count_distinct("id_etab")).scalar()
     rarity = counts.groupBy("word").count().select("word", F.log(described / F.col("count")).alias("rarity"))
-    scored = counts.join(rarity, "word").withColumn("score", F.col("n") * F.col("rarity"))
+    scored = lookup(counts, rarity, "word").withColumn("score", F.col("n") * F.col("rarity"))
     # Scores that differ only by floating-point noise, beyond nine decimals, are ranked by word.
     best = top_rows(scored, ["id_etab"], [F.rint(F.col("score") * 1e9).desc(), "word"], limit)
     return best.select("id_etab", "rank", "word", "n", "score")

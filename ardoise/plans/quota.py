@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.operators.joins import lookup
 from ardoise.operators.numbering import number_rows, running_total
-from ardoise.operators.rows import keep_first, union_all
+from ardoise.operators.rows import keep_first, top_rows, union_all
 from ardoise.plans.acquisition import first_candidates, with_search_text
 from ardoise.plans.serving import ROUTES_BY_ID, calls_to
 from ardoise.schemas import PLACE_SOURCE, QUOTA_COUNTERS, Table
@@ -27,7 +28,8 @@ REQUEST_LEDGER = Table(
 )
 
 REQUESTS_PER_PLACE = 2
-WINDOWS_PER_PASS = 5
+# How many requests a pass looks at per account and period. Further passes handle whatever that leaves open.
+LOOKAHEAD = 200
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,11 @@ def rank_in_windows(requests: DataFrame, counters: DataFrame, quota: Quota = Quo
     period after a window's start opens the next window. Requests without an account are left out.
     """
     requests = requests.select("kind", "call_id", "account", "requested_at").where("account IS NOT NULL")
+    accounts = _window_starts(requests, counters, quota).join(counters, "account", "left")
     begun = F.filter("starts", lambda start: start <= F.col("requested_at"))
     saved = F.when(F.col("window_start") == F.col("last_reset"), F.col("requests_sent"))
     placed = (
-        requests.join(_window_starts(requests, counters, quota), "account")
+        lookup(requests, accounts, "account")
         .withColumn("window_start", F.coalesce(F.array_max(begun), "last_reset"))
         .select(*requests.columns, "window_start", F.coalesce(saved, F.lit(0)).alias("carried"))
     )
@@ -75,8 +78,9 @@ def count_after(turn: Column, quota: Quota) -> Column:
 
 
 def account_requests(requests: DataFrame, store: Store, quota: Quota = Quota()) -> DataFrame:
-    """Admit or deny the requests made since the store's counters were saved, and advance the counters."""
+    """Admit or deny the requests that the store's ledger lacks, add them to it, and advance the counters."""
     counters = store.read(QUOTA_COUNTERS)
+    requests = requests.join(store.read(REQUEST_LEDGER), ["kind", "call_id"], "left_anti")
     verdict = {
         "used": count_after(F.col("turn"), quota),
         "admitted": F.col("carried") + F.col("turn") <= quota.limit,
@@ -90,33 +94,47 @@ def account_requests(requests: DataFrame, store: Store, quota: Quota = Quota())
 
 
 def _window_starts(requests: DataFrame, counters: DataFrame, quota: Quota) -> DataFrame:
-    """Each account's counter and the `starts` of its windows, of which there is at most one per period.
+    """The `starts` of each account's windows, found without bringing a busy account's requests together.
 
-    A start depends on the one before, so they are found in turn, for all accounts at once. Each is a
-    minimum that tasks take over their own rows; a busy account's requests are never brought together.
+    Time after the last known start is cut into periods, in each of which at most one window opens. That happens
+    at one of the period's first requests, since starts drift by about one request per window, so a pass follows
+    the chain through those alone. An account whose next start may lie beyond them goes on in a further pass.
     """
     times = requests.select("account", "requested_at")
-    accounts = times.select("account").distinct().join(counters, "account", "left")
-    accounts = accounts.withColumn("starts", F.array_compact(F.array("last_reset")))
-    within = F.col("requested_at") <= F.try_element_at("starts", F.lit(-1)) + quota.period
+    accounts = (
+        times.groupBy("account")
+        .agg(F.min("requested_at").alias("first"))
+        .join(counters, "account", "left")
+        .selectExpr("account", "array(coalesce(last_reset, first)) AS starts")
+    )
+    period_number = F.expr(f"(requested_at - array_max(starts) - INTERVAL 1 MICROSECOND) DIV INTERVAL {quota.days} DAY")
+
+    def follow(chain: Column, earliest: Column) -> Column:
+        opening = F.array_min(F.filter(earliest, lambda time: time > F.array_max(chain.starts) + quota.period))
+        return (
+            F.when(chain.is_open_ended, chain)
+            .when(opening.isNotNull(), chain.withField("starts", F.array_append(chain.starts, opening)))
+            .otherwise(chain.withField("is_open_ended", F.size(earliest) == LOOKAHEAD))
+        )
+
     finished = []
     while True:
-        for _ in range(WINDOWS_PER_PASS):
-            accounts = (
-                times.join(accounts, "account")
-                .groupBy(*QUOTA_COUNTERS.columns, "starts")
-                .agg(
-                    F.min(F.when(within, None).otherwise(F.col("requested_at"))).alias("next"),
-                    F.max("requested_at").alias("latest"),
-                )
-                .withColumn("starts", F.array_compact(F.array_append("starts", F.col("next"))))
-            )
-        done = F.col("latest") <= F.array_max("starts") + quota.period
-        accounts, seen = measure(accounts, unfinished=F.count_if(~done))
-        finished.append(accounts.where(done))
-        if not seen["unfinished"]:
+        later = lookup(times, accounts, "account").withColumn("period", period_number).where("period > 0")
+        periods = (
+            top_rows(later, ["account", "period"], ["requested_at"], LOOKAHEAD)
+            .groupBy("account", "period")
+            .agg(F.collect_list("requested_at").alias("earliest"))
+            .groupBy("account")
+            .agg(F.sort_array(F.collect_list("earliest")).alias("periods"))
+        )
+        known = F.struct("starts", F.lit(False).alias("is_open_ended"))
+        chain = F.aggregate(F.coalesce("periods", F.array()), known, follow)
+        followed = accounts.join(periods, "account", "left").select("account", chain.alias("chain"))
+        followed, seen = measure(followed.select("account", "chain.*"), open_ended=F.count_if("is_open_ended"))
+        finished.append(followed.where("NOT is_open_ended").drop("is_open_ended"))
+        if not seen["open_ended"]:
             return union_all(finished)
-        accounts = accounts.where(~done)
+        accounts = followed.where("is_open_ended").drop("is_open_ended")
 
 
 def avoidable_calls(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
@@ -141,7 +159,7 @@ def avoidable_calls(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     )
     avoidable = (F.col("first_within") < moment) | (F.col("requested_at") <= F.col("last_before") + quota.period)
     return (
-        calls.join(successes, slot, "left")
+        lookup(calls, successes, slot, "left")
         .groupBy("account", "day", "kind")
         .agg(
             F.count("*").alias("n_calls"),
@@ -158,17 +176,12 @@ def budget_lookups(
 
     A lookup takes a search and a details request, unless the search is known to find nothing.
     """
-    lookup, order = ["ingest_date", "file_key"], ["page_id", "pos"]
+    landing, order = ["ingest_date", "file_key"], ["page_id", "pos"]
     fruitless = first_candidates(searches).where("place_id IS NULL").selectExpr("search_text", "1 AS cost")
-    pending = (
-        with_search_text(keep_first(items, lookup, order))
-        .join(with_file_key(place_files, PLACE_SOURCE), lookup, "left_anti")
-        .join(fruitless, "search_text", "left")
-        .fillna({"cost": REQUESTS_PER_PLACE})
-        .select(*lookup, *order, "cost")
-    )
-    priced = running_total(pending, F.col("cost"), "requests_so_far", order).drop(*order)
-    return priced.withColumn("quota_window", F.ceil(F.col("requests_so_far") / quota.limit))
+    pending = keep_first(items, landing, order).join(with_file_key(place_files, PLACE_SOURCE), landing, "left_anti")
+    costs = lookup(with_search_text(pending), fruitless, "search_text", "left").fillna({"cost": REQUESTS_PER_PLACE})
+    priced = running_total(costs.select(*landing, *order, "cost"), F.col("cost"), "requests_so_far", order)
+    return priced.drop(*order).withColumn("quota_window", F.ceil(F.col("requests_so_far") / quota.limit))
 
 
 def refresh_queue(etab: DataFrame, place_files: DataFrame, calls: DataFrame, quota: Quota = Quota()) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.functions.json_text import STRICT, without_elements
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import union_all
 from ardoise.plans.erasure import keyed_erase_calls
 from ardoise.plans.reviews import pseudonymize
@@ -116,10 +117,11 @@ def scrub(
     """
     requested = keyed_erase_calls(calls, secret).select("review_key")
     erased = tombstone.select("review_key").union(requested).distinct().withColumn("erased", F.lit(True))
+    held = pseudonymize(inspect_place_files(place_files, ["reviews"]), secret).select(
+        "file_path", "reason", F.posexplode_outer("reviews.author").alias("index", "review_key")
+    )
     findings = (
-        pseudonymize(inspect_place_files(place_files, ["reviews"]), secret)
-        .select("file_path", "reason", F.posexplode_outer("reviews.author").alias("index", "review_key"))
-        .join(erased, "review_key", "left")
+        lookup(held, erased, "review_key", "left")
         .where("erased OR reason IS NOT NULL")
         .groupBy("file_path", "reason")
         .agg(F.collect_list(F.when(F.col("reason").isNull(), F.col("index") + 1)).alias("removed"))

@@ -9,6 +9,7 @@ from ardoise.functions.text import area, digits, is_blank, leading_date
 from ardoise.operators.rows import keep_first, top_rows, union_all
 from ardoise.plans.reviews import remaining_reviews, stars
 from ardoise.schemas import FLAGS, REVIEWS
+from ardoise.sources.scratch import materialize
 
 PERCENTS = (10, 25, 50, 75, 90)
 
@@ -44,16 +45,15 @@ def completeness(etab: DataFrame, options: DataFrame, reviews: DataFrame, period
         "rating": F.nanvl("rating", F.lit(None)).isNotNull(),
         **{child: F.col(child) > 0 for child in ("options", "hours", "reviews")},
     }
-    return (
+    tallies = {"n_establishments": F.count("*")} | {f"n_with_{name}": F.count_if(has) for name, has in having.items()}
+    areas = (
         with_counts(etab, {"options": options, "hours": periods, "reviews": reviews})
-        .withColumn("area", area("adresse"))
-        .rollup("area")
-        .agg(
-            (F.grouping("area") == 1).alias("is_total"),
-            F.count("*").alias("n_establishments"),
-            *(F.count_if(test).alias(f"n_with_{name}") for name, test in having.items()),
-        )
+        .groupBy(area("adresse").alias("area"))
+        .agg(F.lit(False).alias("is_total"), *(tally.alias(name) for name, tally in tallies.items()))
     )
+    # Unlike a rollup, this gives an empty store its total row too.
+    areas = materialize(areas)
+    return areas.union(areas.agg(F.lit(None), F.lit(True), *(F.coalesce(F.sum(name), F.lit(0)) for name in tallies)))
 
 
 def review_summary(etab: DataFrame, reviews: DataFrame, tombstone: DataFrame) -> DataFrame:

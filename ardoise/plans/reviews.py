@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import review_keys
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
 from ardoise.schemas import REVIEWS
 from ardoise.sources.documents import newest_first, read_snapshots
@@ -19,13 +20,9 @@ def stars(rating: str = "rating") -> Column:
 
 def pseudonymize(snapshots: DataFrame, secret: str) -> DataFrame:
     """In each element of `reviews`, replace the clear `author_name` by the review key, named `author`."""
-
-    def keyed(review: Column, key: Column) -> Column:
-        kept = ("language_code", "text", "publish_time", "rating", "relative_time")
-        return F.struct(*(review[name].alias(name) for name in kept), key.alias("author"))
-
-    with_keys = snapshots.withColumn("_keys", review_keys("reviews.author_name", "reviews.text", secret))
-    return with_keys.withColumn("reviews", F.zip_with("reviews", "_keys", keyed)).drop("_keys")
+    kept = (F.col(f"reviews.{name}") for name in ("language_code", "text", "publish_time", "rating", "relative_time"))
+    with_keys = snapshots.withColumn("author", review_keys("reviews.author_name", "reviews.text", secret))
+    return with_keys.withColumn("reviews", F.arrays_zip(*kept, "author")).drop("author")
 
 
 def flatten_reviews(snapshots: DataFrame) -> DataFrame:
@@ -58,7 +55,7 @@ def newest_sightings(reviews: DataFrame) -> DataFrame:
 
 def unblocked(reviews: DataFrame, tombstone: DataFrame) -> DataFrame:
     """The reviews whose key isn't erased. Those without a key stay."""
-    return reviews.join(tombstone.selectExpr("review_key AS author"), "author", "left_anti")
+    return lookup(reviews, tombstone.selectExpr("review_key AS author"), "author", "left_anti")
 
 
 def remaining_reviews(reviews: DataFrame, tombstone: DataFrame) -> DataFrame:

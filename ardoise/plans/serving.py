@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.operators.expansion import count_up, fan_out
+from ardoise.operators.joins import lookup
 from ardoise.operators.numbering import number_rows
-from ardoise.operators.rows import top_rows
 from ardoise.schemas import FLAGS, PERIODS, REVIEWS, Table
-from ardoise.sources.scratch import materialize
 
 LISTED_COLUMNS = ["id_etab", "nom", "adresse", "rating"]
 ROUTES_BY_ID = ("detail", "hours", "reviews")
@@ -34,7 +33,7 @@ def page_of(etab: DataFrame, skip: int = 0, limit: int = PAGE_SIZE) -> DataFrame
 def rows_of(table: DataFrame, ids: int | DataFrame) -> DataFrame:
     """The rows of any directory table for one establishment, or for a DataFrame of `id_etab`."""
     if isinstance(ids, DataFrame):
-        return table.join(ids.select("id_etab").distinct(), "id_etab", "left_semi").select(*table.columns)
+        return lookup(table, ids.select("id_etab").distinct(), "id_etab", "left_semi").select(*table.columns)
     return table.where(F.col("id_etab") == ids)
 
 
@@ -53,33 +52,40 @@ def list_calls(calls: DataFrame) -> DataFrame:
 def answer_list_calls(calls: DataFrame, etab: DataFrame) -> DataFrame:
     """One row per valid list call and establishment on its page, at `pos` from 1.
 
-    Establishments are numbered once, and each distinct page is looked up once by position.
+    Establishments are numbered once and cut into blocks, and a call reads the blocks that its page overlaps.
     """
-    paging = ["page_skip", "page_limit"]
-    valid = list_calls(calls).where("valid")
-    length = F.least("page_limit", etab.agg(F.count("*")).scalar() - F.col("page_skip"))
-    pages = valid.select(*paging).distinct().withColumn("length", length)
-    slots = count_up(pages, F.col("length"), "pos").withColumn("position", F.col("page_skip") + F.col("pos"))
-    contents = slots.join(number_rows(etab.select(*LISTED_COLUMNS), "position", ["id_etab"]), "position")
-    return fan_out(valid, contents, paging, "call_id").selectExpr("call_id", "int(pos) AS pos", *LISTED_COLUMNS)
+    numbered = number_rows(etab.select(*LISTED_COLUMNS), "position", ["id_etab"])
+    blocks = numbered.withColumn("block", F.ceil(F.col("position") / PAGE_SIZE))
+    pages = (
+        list_calls(calls)
+        .where("valid")
+        .withColumn("last", F.least(F.col("page_skip").cast("bigint") + F.col("page_limit"), F.lit(etab.count())))
+        .withColumn("blocks_before", F.floor(F.col("page_skip") / PAGE_SIZE))
+    )
+    overlaps = count_up(pages, F.ceil(F.col("last") / PAGE_SIZE) - F.col("blocks_before"), "nth")
+    return (
+        fan_out(overlaps.withColumn("block", F.expr("blocks_before + nth")), blocks, "block")
+        .where("position > page_skip AND position <= last")
+        .selectExpr("call_id", "int(position - page_skip) AS pos", *LISTED_COLUMNS)
+    )
 
 
 def answer_detail_calls(calls: DataFrame, etab: DataFrame, options: DataFrame) -> DataFrame:
     """One row per detail call with the establishment and its options. An unknown id gives no row."""
     details = with_options(etab, options)
-    return calls_to(calls, ["detail"], "id_etab").join(details, "id_etab").select("call_id", *details.columns)
+    return lookup(calls_to(calls, ["detail"], "id_etab"), details, "id_etab").select("call_id", *details.columns)
 
 
 def answer_hours_calls(calls: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per hours call and stored period of the establishment that it asks for."""
-    answered = fan_out(calls_to(calls, ["hours"], "id_etab"), periods, ["id_etab"], "call_id")
+    answered = fan_out(calls_to(calls, ["hours"], "id_etab"), periods, "id_etab")
     return answered.select("call_id", *PERIODS.columns)
 
 
 def answer_review_calls(calls: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviews of every requested establishment, once, with the number of calls that asked for them."""
     asked = calls_to(calls, ["reviews"], "id_etab").groupBy("id_etab").agg(F.count("*").alias("n_calls"))
-    return reviews.join(asked, "id_etab").select(*REVIEWS.columns, "n_calls")
+    return lookup(reviews, asked, "id_etab").select(*REVIEWS.columns, "n_calls")
 
 
 def establishment_documents(

@@ -47,13 +47,13 @@ def validate_matches(spark: SparkSession, folder: str) -> DataFrame:
 def link_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """Land every business and its validated place in the raw zone, and list what was newly landed."""
     tables = Tables(spark, folder)
-    return refresh.acquire(tables, tables.raw_zone()).records
+    return refresh.acquire(tables, tables.raw_zone(spread=False)).records
 
 
 def pending_landings(spark: SparkSession, folder: str) -> DataFrame:
     """What each crawl day has yet to land, separately for listings and places."""
     tables = Tables(spark, folder)
-    return acquisition.pending_landings(_items(tables), tables.raw_zone())
+    return acquisition.pending_landings(_items(tables), tables.raw_zone(spread=False))
 
 
 def acquisition_funnel(spark: SparkSession, folder: str) -> DataFrame:

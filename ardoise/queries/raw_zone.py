@@ -26,7 +26,7 @@ def scan_listings_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What has landed per source and day: files, bytes, first-time keys and late files."""
-    return raw_upkeep.inventory(Tables(spark, folder).raw_zone())
+    return raw_upkeep.inventory(Tables(spark, folder).raw_zone(spread=False))
 
 
 def quarantine_raw_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has caught up with its input, and the table that it keeps."""
+"""The streaming jobs, each run until it has caught up with its input, and the table that it keeps.
+
+Given a `store` again, a job goes on from where it stopped in it. By default it starts afresh in a scratch copy.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,72 +19,81 @@ from ardoise.schemas import (
     SERVICE_CALLS,
     TOMBSTONE,
 )
+from ardoise.sources.store import Store
 from ardoise.sources.tables import Tables
 from ardoise.streaming import erasure, landing, load, usage
 
 
-def stream_land_listings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_land_listings(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Extract and land listings as result pages arrive."""
     tables = Tables(spark, folder)
-    store = tables.store()
-    landing.land_listings(tables.stream(RESULT_PAGES), store).awaitTermination()
+    store = store or tables.store()
+    landing.land_listings(tables.stream(RESULT_PAGES, spread=True), store).awaitTermination()
     return store.read(landing.LANDED_LISTINGS)
 
 
-def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_places(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Keep each place's newest state as files land, without letting late files overwrite newer ones."""
     tables = Tables(spark, folder)
-    store = tables.store()
-    landing.track_latest_places(tables.stream(PLACE_FILES), store).awaitTermination()
+    store = store or tables.store()
+    landing.track_latest_places(tables.stream(PLACE_FILES, spread=True), store).awaitTermination()
     return store.read(landing.LATEST_PLACES)
 
 
-def stream_pair_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pair_landed_files(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Pair the two landing streams, and flag records whose counterpart didn't land within a day."""
     tables = Tables(spark, folder)
-    store = tables.store()
-    landing.pair_landed_files(tables.stream(LISTING_FILES), tables.stream(PLACE_FILES), store).awaitTermination()
+    store = store or tables.store()
+    listing_files, place_files = tables.stream(LISTING_FILES), tables.stream(PLACE_FILES, spread=True)
+    landing.pair_landed_files(listing_files, place_files, store).awaitTermination()
     paired = store.read(landing.PAIRED_FILES)
     return paired.select("ingest_date", "file_key", "state", "listing.description", "place.google_place_id")
 
 
-def stream_incremental_load(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+def stream_incremental_load(
+    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, store: Store | None = None
+) -> DataFrame:
     """Keep the four tables loaded as place files land, and show what each place gained."""
     tables = Tables(spark, folder)
-    store = tables.store(*DIRECTORY_TABLES)
-    load.load_continuously(tables.stream(PLACE_FILES), tables[LISTING_FILES], store, secret).awaitTermination()
+    store = store or tables.store(*DIRECTORY_TABLES)
+    place_files = tables.stream(PLACE_FILES, spread=True)
+    load.load_continuously(place_files, tables[LISTING_FILES], store, secret).awaitTermination()
     return load.inserts_so_far(store)
 
 
-def stream_erasures(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+def stream_erasures(
+    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, store: Store | None = None
+) -> DataFrame:
     """Apply erase requests as they arrive, and show what became of every blocked key."""
     tables = Tables(spark, folder)
-    store = tables.store(REVIEWS, TOMBSTONE)
+    store = store or tables.store(REVIEWS, TOMBSTONE)
     erasure.erase_continuously(tables.stream(SERVICE_CALLS), store, secret).awaitTermination()
     return erasure.erasures_so_far(store)
 
 
-def stream_live_ratings(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+def stream_live_ratings(
+    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, store: Store | None = None
+) -> DataFrame:
     """Keep each place's review count and mean stars current, taking back reviews when they are erased."""
     tables = Tables(spark, folder)
-    store = tables.store(TOMBSTONE)
-    place_files, calls = tables.stream(PLACE_FILES), tables.stream(SERVICE_CALLS)
+    store = store or tables.store(TOMBSTONE)
+    place_files, calls = tables.stream(PLACE_FILES, spread=True), tables.stream(SERVICE_CALLS)
     erasure.track_live_ratings(place_files, calls, store, secret).awaitTermination()
     return store.read(erasure.LIVE_RATINGS)
 
 
-def stream_request_quota(spark: SparkSession, folder: str) -> DataFrame:
+def stream_request_quota(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Track each account's quota windows from the streams of provider requests."""
     tables = Tables(spark, folder)
-    store = tables.store()
+    store = store or tables.store()
     searches, details = tables.stream(PLACE_SEARCHES), tables.stream(PLACE_DETAILS)
     usage.track_quota(searches, details, tables[QUOTA_COUNTERS], store).awaitTermination()
     return store.read(usage.QUOTA_WINDOWS)
 
 
-def stream_service_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def stream_service_traffic(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Count the service's calls per hour and route as they arrive, ignoring repeated deliveries."""
     tables = Tables(spark, folder)
-    store = tables.store()
+    store = store or tables.store()
     usage.track_traffic(tables.stream(SERVICE_CALLS), tables[ETAB], store).awaitTermination()
     return store.read(usage.TRAFFIC)

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.functions.json_text import STRICT, whole_object
+from ardoise.functions.json_text import with_fields
 from ardoise.functions.text import DATE_PATTERN, is_blank
 from ardoise.operators.rows import keep_first
 from ardoise.schemas import (
@@ -21,7 +21,6 @@ from ardoise.schemas import (
     PLACE_SOURCE,
     REQUIRED_FIELDS,
     TIME_FIELDS,
-    ddl,
 )
 
 # The columns of a snapshot and where a place document holds them.
@@ -44,14 +43,17 @@ SNAPSHOT_COLUMNS = {
     "reviews": "reviews",
     "periods": "regularOpeningHours.periods",
 }
-# The same for the elements of its two arrays.
+# The same for the elements of its two arrays, with the type of each field.
 _ELEMENTS = {
-    "reviews": (
-        "e.originalText.languageCode AS language_code, e.originalText.text AS text,"
-        " e.publishTime AS publish_time, e.rating AS rating,"
-        " e.relativePublishTimeDescription AS relative_time, e.authorAttribution.displayName AS author_name"
-    ),
-    "periods": ", ".join(f"try_cast(e.{name.replace('_', '.')} AS int) AS {name}" for name in TIME_FIELDS),
+    "reviews": {
+        "language_code string": "originalText.languageCode",
+        "text string": "originalText.text",
+        "publish_time string": "publishTime",
+        "rating double": "rating",
+        "relative_time string": "relativePublishTimeDescription",
+        "author_name string": "authorAttribution.displayName",
+    },
+    "periods": {f"{name} int": name.replace("_", ".") for name in TIME_FIELDS},
 }
 
 
@@ -79,22 +81,6 @@ def with_file_key(files: DataFrame, source: str) -> DataFrame:
     return files.withColumns({"source": F.lit(source), "ingest_date": day, "file_key": key})
 
 
-def with_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add `is_object` and the given top-level fields of `body`, which mean nothing unless it is true."""
-    texts = {name: kind for name, kind in fields.items() if kind == "string"}
-    others = {name: kind for name, kind in fields.items() if kind != "string"}
-    parts = [whole_object(F.col("body"), texts).alias("_texts")]
-    if others:
-        parts.append(F.from_json("body", ddl(others), STRICT).alias("_others"))
-    # No filter is pushed below a generator, so each body is parsed here and not again for every filter.
-    return rows.select("*", F.inline(F.array(F.struct(*parts)))).selectExpr(
-        *rows.columns,
-        "_texts IS NOT NULL AS is_object",
-        *(f"_texts.`{name}`" for name in texts),
-        *(f"_others.`{name}`" for name in others),
-    )
-
-
 def inspect_files(files: DataFrame, source: str, fields: Mapping[str, str] | None = None) -> DataFrame:
     """All files with their key, date and `fields`, and the `reason` why they can't be loaded, else null."""
     required = REQUIRED_FIELDS[source]
@@ -125,7 +111,8 @@ def inspect_place_files(
     roots = dict.fromkeys(path.partition(".")[0] for path in paths.values())
     inspected = inspect_files(files, PLACE_SOURCE, {root: PLACE_FIELDS.get(root, "string") for root in roots})
     for name in paths.keys() & _ELEMENTS:
-        paths[name] = f"transform({paths[name]}, e -> struct({_ELEMENTS[name]}))"
+        leaves = ", ".join(f"{paths[name]}.{leaf}" for leaf in _ELEMENTS[name].values())
+        paths[name] = f"try_cast(arrays_zip({leaves}) AS array<struct<{', '.join(_ELEMENTS[name])}>>)"
     return inspected.selectExpr(
         *files.columns,
         "source",

@@ -8,7 +8,7 @@ It comes in three forms, which may be mixed and all read as rows of `file_path`,
   because a file per record does not scale.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -25,7 +25,7 @@ from ardoise.session import shuffle_partitions
 from ardoise.sources.documents import sound_path
 from ardoise.sources.filesystem import FileSystem
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Store
+from ardoise.sources.store import Store, Written
 
 RECORDS = Table(
     "records",
@@ -44,27 +44,27 @@ FILES_PER_READ = 256
 
 
 class RawZone:
-    """The raw zone in the folder `root`, together with any `tables` of files given by source."""
+    """The raw zone in the folder `root`, together with any `tables` of files, given as a reader per source."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Callable[[], DataFrame]] | None = None):
         self.spark = spark
         self.store = Store(spark, root)
         self._tables = tables or {}
 
     def files(self, source: str) -> DataFrame:
         """All files of a source, sound or not."""
-        records = self.store.read(RECORDS).where(F.col("source") == source)
-        forms = [records.withColumn("file_path", sound_path())]
-        if source in self._tables:
-            forms.append(self._tables[source])
+        forms = [self._tables[source]()] if source in self._tables else []
         if FileSystem(self.spark, self.store.root).exists(f"{self.store.root}/{source}"):
             forms.append(_loose_files(self.spark, self.store.root, source))
+        if self.store.has(RECORDS) or not forms:
+            records = self.store.read(RECORDS).where(F.col("source") == source)
+            forms.append(records.withColumn("file_path", sound_path()))
         return union_all(form.select(*PLACE_FILES.columns) for form in forms)
 
-    def land(self, records: DataFrame) -> int:
+    def land(self, records: DataFrame) -> Written:
         """Add records of `source`, `ingest_date`, `file_key` and `body`, stamped with the present time."""
         now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-        return self.store.append(RECORDS, records.withColumn("landed_at", now)).count
+        return self.store.append(RECORDS, records.withColumn("landed_at", now))
 
     def rewrite_dates(self, records: DataFrame) -> int:
         """Write records in place of all earlier JSON Lines of their sources and dates."""

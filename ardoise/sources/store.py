@@ -20,8 +20,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ardoise.operators.joins import absent_from, present_in
 from ardoise.operators.numbering import assign_surrogate_ids
-from ardoise.operators.rows import absent_from, present_in, union_all
+from ardoise.operators.rows import union_all
 from ardoise.schemas import LOADED_TABLES, Table
 from ardoise.sources.filesystem import FileSystem, lineage
 
@@ -69,6 +70,10 @@ class Store:
         """A table's rows. One that was never created is empty; one whose files are damaged is an error."""
         return self._scan(table, self._parts(table.name))
 
+    def paths(self, table: Table) -> list[str]:
+        """The folders and files that make up a table, for any other reader."""
+        return self._parts(table.name)
+
     def progress(self, name: str, default: Any = None) -> Any:
         """The value last recorded under `name`."""
         return self._state["progress"].get(name, default)
@@ -117,12 +122,12 @@ class Store:
                 if not self.has(table):
                     self._set_parts(table, [])
 
-    def borrow(self, table: Table, path: str) -> None:
-        """Start a table as a copy of the files at `path`, which are read in place and never changed."""
+    def borrow(self, table: Table, paths: Sequence[str]) -> None:
+        """Start a table as a copy of the files at fully qualified `paths`, which are read but never changed."""
         if self.has(table):
             raise ValueError(f"the store already has a table {table.name}")
         with self._lock, self.transaction():
-            self._set_parts(table, [FileSystem(self.spark, path).root])
+            self._set_parts(table, paths)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, matching columns by name."""
@@ -133,10 +138,14 @@ class Store:
         return self.append(table, self.with_new_ids(table, rows) if table.generated_id else rows)
 
     def with_new_ids(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ids above all in use. Those that only orphans still hold count, so no new row adopts any."""
-        holders = [table, *(t for t in LOADED_TABLES if t is not table and table.id in t.columns)]
+        """Add ids above all in use to rows with distinct natural keys."""
+        return assign_surrogate_ids(rows, table.id, table.natural_key, self.highest_id(table))
+
+    def highest_id(self, table: Table) -> int:
+        """The highest id in use, at least 0. Those that only orphans still hold count, so no new row adopts any."""
+        holders = [table, *(other for other in LOADED_TABLES if other is not table and table.id in other.columns)]
         in_use = union_all(self.read(holder).select(table.id) for holder in holders)
-        return assign_surrogate_ids(rows, in_use, table.id, table.natural_key)
+        return in_use.agg(F.greatest(F.max(table.id), F.lit(0))).first()[0]
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows` the table's whole content."""

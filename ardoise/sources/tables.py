@@ -1,46 +1,87 @@
-"""A folder of Parquet tables, each `<name>.parquet`, as the input of a job."""
+"""A directory's home folder as the input of a job.
+
+    <name>.parquet   the input tables, and the stored ones until there is a store
+    raw/             the raw zone's loose files and landed records
+    store/           the tables that jobs keep
+
+Only what a job reads has to be there.
+"""
+
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.schemas import LISTING_FILES, LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE, Table
+from ardoise.sources.filesystem import FileSystem
 from ardoise.sources.raw_zone import RawZone
 from ardoise.sources.scratch import scratch_folder
 from ardoise.sources.store import Store
 
+_SOURCE_OF = {LISTING_FILES: LISTING_SOURCE, PLACE_FILES: PLACE_SOURCE}
+
 
 class Tables:
-    """The tables in `folder`, which is only ever read."""
+    """The current tables of the home `folder`, which is only ever read through this class."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, folder)
+        self.folder = self._files.root
+        self.raw_root, self.store_root = f"{self.folder}/raw", f"{self.folder}/store"
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def has_parquet(self, table: Table) -> bool:
+        return self._files.exists(self.path(table))
+
     def __getitem__(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self._current(table, spread=False)
 
     def spread(self, table: Table) -> DataFrame:
         """A table whose texts are about to be parsed, dealt out if it has fewer splits than there are cores."""
-        rows, cores = self[table], self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, table.id) if rows.rdd.getNumPartitions() < cores else rows
+        return self._current(table, spread=True)
 
-    def stream(self, table: Table, **options: str | int) -> DataFrame:
-        """A table as a stream of the files that arrive in it. Options go to Spark's file source."""
+    def parquet(self, table: Table, spread: bool = False) -> DataFrame:
+        """Only the rows in `<name>.parquet`, whatever the raw zone or the store holds."""
+        rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self._dealt_out(table, rows) if spread else rows
+
+    def stream(self, table: Table, spread: bool = False, **options: str | int) -> DataFrame:
+        """A Parquet table as a stream of the files that arrive in it. Options go to Spark's file source."""
         reader = self.spark.readStream.schema(table.ddl).options(**options)
         # As a pattern, the path may be one file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        arriving = reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return self._dealt_out(table, arriving) if spread else arriving
 
     def store(self, *tables: Table) -> Store:
         """A new store in the scratch folder that starts as a copy of `tables`, without copying any data."""
-        store = Store(self.spark, scratch_folder(self.spark, "store"))
-        with store.transaction():
+        copy = Store(self.spark, scratch_folder(self.spark, "store"))
+        with copy.transaction():
             for table in tables:
-                store.borrow(table, self.path(table))
-        return store
+                copy.borrow(table, self._store.paths(table) if self._store.has(table) else [self.path(table)])
+        return copy
 
-    def raw_zone(self) -> RawZone:
-        """The two file tables as a raw zone, whose new records go to the scratch folder."""
-        files = {LISTING_SOURCE: self[LISTING_FILES], PLACE_SOURCE: self.spread(PLACE_FILES)}
+    def raw_zone(self, spread: bool = True) -> RawZone:
+        """A copy of the raw zone, whose new records go to the scratch folder."""
+        files = {source: partial(self._current, table, spread) for table, source in _SOURCE_OF.items()}
         return RawZone(self.spark, scratch_folder(self.spark, "raw"), files)
+
+    def raw_zone_at(self, root: str, spread: bool = True) -> RawZone:
+        """The raw zone in `root`, together with whichever of the two file tables are in the folder."""
+        present = filter(self.has_parquet, _SOURCE_OF)
+        return RawZone(self.spark, root, {_SOURCE_OF[each]: partial(self.parquet, each, spread) for each in present})
+
+    @cached_property
+    def _store(self) -> Store:
+        return Store(self.spark, self.store_root)
+
+    def _current(self, table: Table, spread: bool) -> DataFrame:
+        if table in _SOURCE_OF and self._files.exists(self.raw_root):
+            return self.raw_zone_at(self.raw_root, spread).files(_SOURCE_OF[table])
+        return self._store.read(table) if self._store.has(table) else self.parquet(table, spread)
+
+    def _dealt_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        scan = self.parquet(table) if rows.isStreaming else rows
+        return rows.repartition(cores, table.id) if scan.rdd.getNumPartitions() < cores else rows

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ardoise.plans.erasure import (
-    OUTCOMES,
-    delete_reviews,
-    keyed_erase_calls,
-    requested_keys,
-    reviews_per_key,
-)
+from ardoise.operators.joins import lookup
+from ardoise.plans.erasure import OUTCOMES, delete_reviews, keyed_erase_calls, requested_keys, reviews_per_key
 from ardoise.plans.reviews import RAW_REVIEW, flatten_reviews, newest_sightings, pseudonymize, stars
 from ardoise.schemas import REVIEWS, TOMBSTONE, Table
 from ardoise.session import concurrently, report
@@ -106,7 +101,7 @@ def track_live_ratings(
             ],
         )
         seen = store.read(SEEN_REVIEWS)
-        losing = seen.join(requested.rows, "author", "left_semi").select("google_place_id")
+        losing = lookup(seen, requested.rows, "author", "left_semi").select("google_place_id")
         touched = batch.select("google_place_id").dropna().union(losing).distinct()
         erased = store.read(REQUESTED_KEYS).union(store.read(TOMBSTONE).select("review_key"))
         store.upsert(LIVE_RATINGS, _ratings(touched, seen, erased), touched)
@@ -116,9 +111,9 @@ def track_live_ratings(
 
 def _ratings(places: DataFrame, reviews: DataFrame, erased: DataFrame) -> DataFrame:
     is_live = F.col("erased").isNull()
+    of_places = lookup(reviews, places, "google_place_id", "left_semi")
     figures = (
-        reviews.join(places, "google_place_id", "left_semi")
-        .join(erased.distinct().withColumn("erased", F.lit(True)), "author", "left")
+        lookup(of_places, erased.distinct().withColumn("erased", F.lit(True)), "author", "left")
         .groupBy("google_place_id")
         .agg(
             F.count_if(is_live).alias("n_live"),

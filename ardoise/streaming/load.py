@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ardoise.operators.joins import present_in
 from ardoise.plans.load import (
     INSERT_COUNTS,
     SET_ASIDE,
+    insert_counts,
     inserts_per_place,
     load_snapshots,
     parse_places,
+    place_ids,
     set_aside,
 )
 from ardoise.schemas import DIRECTORY_TABLES, ETAB, LISTING_SOURCE, Table
 from ardoise.session import concurrently, report
 from ardoise.sources.documents import loadable, read_listings, rejected, with_file_key
+from ardoise.sources.scratch import measure
 from ardoise.sources.store import Store
 from ardoise.streaming.runner import follow
 
 # One row per batch and place that it held.
 LOAD_LOG = Table("load_log", {"id_etab": "bigint", "is_new": "boolean", **dict.fromkeys(INSERT_COUNTS, "bigint")})
+# A batch with no more stored places than this, 8 MB of ids, is compared with their children alone.
+FEW_PLACES = 1_000_000
 
 
 def load_continuously(
@@ -33,16 +39,18 @@ def load_continuously(
         # Listings are picked by path, so that only those of this batch's keys are parsed.
         wanted = with_file_key(listing_files, LISTING_SOURCE).join(snapshots, "file_key", "left_semi")
         listings = read_listings(wanted.select(*listing_files.columns), ["description"])
+        touched = present_in(store.read(ETAB), snapshots.select("google_place_id"))
+        touched, seen = measure(place_ids(touched).select("id_etab"), places=F.count("*"))
+        among = F.broadcast(touched) if seen["places"] <= FEW_PLACES else None
         inserted, unloadable = concurrently(
             store.spark,
             [
-                lambda: load_snapshots(store, snapshots, listings),
+                lambda: load_snapshots(store, snapshots, listings, among=among),
                 lambda: set_aside(store, rejected(places).select(*SET_ASIDE.columns)),
             ],
         )
         store.append(LOAD_LOG, inserts_per_place(store.read(ETAB), snapshots, inserted))
-        counts = {f"inserted_{table.name}": written.count for table, written in inserted.items()}
-        report("stream load", {**counts, "set_aside": unloadable.count})
+        report("stream load", {**insert_counts(inserted), "set_aside": unloadable.count})
 
     return follow(parse_places(place_files, secret), store, "load", load, interval)
 

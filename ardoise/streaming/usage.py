@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ardoise.operators.rows import keep_first, present_in
+from ardoise.operators.joins import lookup, present_in
+from ardoise.operators.rows import keep_first
 from ardoise.plans.quota import Quota, count_after, provider_requests, rank_in_windows
 from ardoise.schemas import Table
 from ardoise.sources.scratch import materialize
@@ -51,7 +52,8 @@ def track_quota(
         store.append(REQUESTS_SEEN, arrived)
         windows = store.read(QUOTA_WINDOWS)
         restarts = materialize(_restart_points(arrived, windows, counters))
-        affected = store.read(REQUESTS_SEEN).join(restarts, "account").where("since IS NULL OR requested_at >= since")
+        of_accounts = lookup(store.read(REQUESTS_SEEN), restarts, "account")
+        affected = of_accounts.where("since IS NULL OR requested_at >= since").select(*REQUESTS_SEEN.columns)
         outdated = windows.join(restarts, "account").where("since IS NULL OR window_start >= since")
         ranked = rank_in_windows(materialize(affected), restarts.drop("since"), quota)
         store.upsert(QUOTA_WINDOWS, _window_totals(ranked, quota), outdated.select("account", "window_start"))

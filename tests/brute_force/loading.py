@@ -117,7 +117,7 @@ def _erase(data):
 
 def _load(data, snapshots, listings):
     places = _insert_places(data, snapshots, listings)
-    stating = [Row(snapshot, options=[snapshot.flags]) for snapshot in snapshots if {*snapshot.flags.values()} != {None}]
+    stating = [Row(each, options=[each.flags]) for each in snapshots if set(each.flags.values()) != {None}]
     options = _insert(data.etab_options, _children(data, stating, "options"), "id_etab")
     return places, options, _insert_reviews(data, snapshots), _insert_periods(data, snapshots)
 

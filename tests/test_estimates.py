@@ -40,13 +40,14 @@ def approx_listing_links(data, rows):
 def similar_establishments(data, rows):
     options = first_by(data.etab_options, "id_etab")
     traits = {
-        place.id_etab: set(words(place.description, place.editorial_summary_text))
+        place.id_etab: _own_words(place)
         | {("flag", flag) for flag in FLAGS if options.get(place.id_etab, {}).get(flag)}
         for place in data.etab
     }
     best = sum(sum(sorted(jaccard(traits[a], traits[b]) for b in traits if a != b)[-5:]) for a in traits)
 
-    assert all(0 < row.similarity == pytest.approx(jaccard(traits[row.id_etab], traits[row.similar_id])) for row in rows)
+    for row in rows:
+        assert 0 < row.similarity == pytest.approx(jaccard(traits[row.id_etab], traits[row.similar_id]))
     for id_etab, others in grouped(rows, "id_etab").items():
         assert len({row.similar_id for row in others} - {id_etab}) == len(others) <= 5
     assert sum(row.similarity for row in rows) >= 0.9 * best
@@ -97,12 +98,12 @@ def approx_most_requested(data, rows):
         assert len(returned) == len(found[week]) == min(20, len(counts))
         assert all(abs(row.estimate - counts[row.id_etab]) <= error for row in found[week])
         assert {row.week_total for row in found[week]} == {len(calls)}
-        assert all(counts[omitted] <= min(map(counts.get, returned)) + 2 * error for omitted in counts.keys() - returned)
+        assert all(counts[other] <= min(map(counts.get, returned)) + 2 * error for other in counts.keys() - returned)
 
 
 @bound
 def cuisine_segments(data, rows):
-    described = {place.id_etab: frozenset(words(place.description, place.editorial_summary_text)) for place in data.etab}
+    described = {place.id_etab: _own_words(place) for place in data.etab}
     assert sorted(row.key("id_etab n_words") for row in rows) == [(key, len(each)) for key, each in described.items()]
     assert all(row.segment in (range(10) if row.n_words else [None]) for row in rows)
     assert len({(described[row.id_etab], row.segment) for row in rows}) == len(set(described.values()))
@@ -153,7 +154,7 @@ def learned_amenity_fill(data, rows):
 
 @bound
 def learned_price_level(data, rows):
-    expected = [place.only("id_etab price_level", split=_split(place.id_etab, place.price_level)) for place in data.etab]
+    expected = [row.only("id_etab price_level", split=_split(row.id_etab, row.price_level)) for row in data.etab]
     assert_same_rows([row.only("id_etab price_level split") for row in rows], expected)
 
     splits = grouped(rows, "split")
@@ -191,7 +192,7 @@ def embed_establishments(data, rows):
     vectors = {row.id_etab: np.array(row.vector) for row in rows if row.vector}
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for vector in vectors.values())
 
-    described = {place.id_etab: set(words(place.description, place.editorial_summary_text)) for place in data.etab}
+    described = {place.id_etab: _own_words(place) for place in data.etab}
     ids = [id_etab for id_etab, own in described.items() if own]
     assert vectors.keys() >= set(ids)
     if len(ids) >= 100:
@@ -214,6 +215,10 @@ def test_query_keeps_its_bounds(name, folder, result):
     BOUNDS[name](Directory(folder), [Row(row) for row in result.to_pylist()])
 
 
+def _own_words(place):
+    return frozenset(words(place.description, place.editorial_summary_text))
+
+
 def _stars(rating):
     return rating if 1 <= (rating or 0) <= 5 else None
 
