@@ -275,11 +275,11 @@ def score(at: Context, model: str) -> DataFrame:
     {"name": {"choices": STREAMS}},
     STORE,
     {"--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every "1 minute" or so'}},
-    {"--batch-size": {"default": "64g", "help": "the most input for one batch; the rest waits for the next"}},
+    {"--batch-gb": {"type": int, "default": 64, "help": "the most input for one batch; the rest waits for the next"}},
 )
-def stream(at: Context, name: str, every: str | None, batch_size: str) -> Counts:
+def stream(at: Context, name: str, every: str | None, batch_gb: int) -> Counts:
     """Follow the files that arrive in the input tables, by default until they are all read."""
-    new, store = partial(at.inputs.stream, maxBytesPerTrigger=batch_size), at.store
+    new, store = partial(at.inputs.stream, maxBytesPerTrigger=batch_gb * 2**30), at.store
     match name:
         case "listings":
             query = land_listings(new(RESULT_PAGES), store, every)

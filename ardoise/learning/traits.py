@@ -126,6 +126,6 @@ CUISINE_SEGMENTS = Learner(
     estimator=_clustering,
     model_type=KMeansModel,
     answer=lambda model: F.when(F.col("n_words") > 0, F.col("prediction")),
-    default=lambda: F.lit(None).cast("int"),
+    default=lambda: F.when(F.col("n_words") > 0, 0),
     quality=_segment_sizes,
 )

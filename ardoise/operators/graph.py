@@ -23,20 +23,28 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For two columns of linked nodes, each `node` with the lowest node it is connected to, its `root`.
 
-    Roots and unlinked nodes get no row. Each pass lets every task merge the edges that it holds into stars,
-    and then hooks the neighbours of each node to the lowest among them (the "large star" of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014). Chains halve with each pass, and a hub's edges are
-    spread over as many tasks as they need.
+    Roots and unlinked nodes get no row. Edges point from the higher node to the lower, and passes alternate the
+    two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In the "small star", each
+    task merges the edges of its nodes into stars. In the "large star", each edge is hooked to the lowest node
+    that its own end points at. Chains halve with each pass, and a hub leaves each task with a single edge.
     """
     node, root = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    edges = edges.select(node, root).where("node != root")
 
-    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A chunk's last node may have more edges in the next chunk, so its star is finished there.
+        unfinished = []
         for chunk in _chunks(batches, edges_per_task):
-            yield from _stars(chunk).to_batches()
+            stars = _stars(pa.Table.from_batches(unfinished + chunk))
+            yield from stars[:-1].to_batches()
+            unfinished = stars[-1:].to_batches()
+        yield from unfinished
 
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("node").mapInArrow(shipped(merge_sorted), rows.schema)
+
+    edges = merged(edges.select(node, root).where("node != root"))
     while True:
-        edges = materialize(edges.hint("rebalance", "node").mapInArrow(shipped(merge_locally), edges.schema))
+        edges = materialize(merged(edges.repartition("node")))
         if _are_stars(edges):
             return edges
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
@@ -86,17 +94,17 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.expr("any(points) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
     held, rows = [], 0
     for batch in batches:
         for start in range(0, len(batch), size):
             held.append(batch.slice(start, size))
             rows += len(held[-1])
             if rows >= size:
-                yield pa.Table.from_batches(held)
+                yield held
                 held, rows = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
 
 
 def _stars(edges: pa.Table) -> pa.Table:
@@ -109,7 +117,7 @@ def _stars(edges: pa.Table) -> pa.Table:
         while (root[root] != root).any():
             root = root[root]
     below = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.table({"node": nodes.take(below), "root": nodes.take(root[below])})
+    return pa.table([nodes.take(below), nodes.take(root[below])], schema=edges.schema)
 
 
 def _shortest_hops(members: pa.Table) -> pa.Table:

@@ -109,7 +109,8 @@ class Tree(HTMLParser):
         super().__init__()
         self.root = Element("page")
         self.path = [self.root]
-        self.feed(re.sub(r"<!--(?!.*-->).*|<[^>]*\Z", "", html or "", flags=re.S))
+        # As in a browser, a cut-off comment or tag is no text, but a lone "<" is.
+        self.feed(re.sub(r"<!--(?!.*-->).*|<[/!a-zA-Z][^>]*\Z", "", html or "", flags=re.S))
         self.close()
 
     def handle_starttag(self, tag, attrs):
