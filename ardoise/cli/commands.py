@@ -86,11 +86,13 @@ def run_query(at: Context, name: str) -> DataFrame:
     return query(at.spark, at.inputs.folder, **secrets)
 
 
-@command("init", STORE)
-def init_store(at: Context) -> Counts:
+@command("init", STORE, {"--jdbc-url": {"help": "copy the five tables from this database instead"}})
+def init_store(at: Context, jdbc_url: str | None) -> Counts:
     """Create the tables that the store lacks, as copies of the home folder's Parquet tables or else empty."""
     absent = [table for table in (*DIRECTORY_TABLES, QUOTA_COUNTERS) if not at.store.has(table)]
     seeds = {table: at.inputs.parquet(table) for table in absent if at.inputs.has_parquet(table)}
+    if jdbc_url:
+        seeds |= {table: at.database(jdbc_url).read(table) for table in absent if table in DIRECTORY_TABLES}
     with at.store.transaction():
         at.store.create(*absent)
         return maintenance.replace_together(at.store, seeds)
@@ -255,6 +257,12 @@ def embed(at: Context, stale: bool) -> Counts:
     return {"rows": (embeddings.refresh_vectors if stale else embeddings.build_vectors)(at.store).count()}
 
 
+@command("search", {"text": {}, "--limit": {"type": int, "default": 10}}, STORE, OUTPUT)
+def search(at: Context, text: str, limit: int) -> DataFrame:
+    """Find the establishments that are closest in meaning to a text, by their stored vectors."""
+    return embeddings.search(at.store, text, limit)
+
+
 @command("train", {"model": {"choices": list(MODELS)}}, RAW, STORE)
 def train(at: Context, model: str) -> dict:
     """Fit a model, save it in the store, and report its held-out quality."""

@@ -15,6 +15,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PHONE_ENDING = 8
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -39,6 +40,12 @@ def phone_digits(phones: Column | str) -> Column:
     return F.array_distinct(F.filter(stripped, lambda phone: phone != ""))
 
 
+def phone_endings(phones: Column | str) -> Column:
+    """The last eight digits of each number that has as many, which national and international forms share."""
+    long_enough = F.filter(phone_digits(phones), lambda phone: F.length(phone) >= PHONE_ENDING)
+    return F.transform(long_enough, lambda phone: F.substring(phone, -PHONE_ENDING, PHONE_ENDING))
+
+
 def plain_name(name: Column | str) -> Column:
     """A name in lower case, with only its letters, numbers, underscores and inner white space.
 

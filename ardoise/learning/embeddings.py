@@ -18,7 +18,7 @@ from ardoise.functions.python import shipped
 from ardoise.plans.erasure import rebuild_derived, refresh_derived
 from ardoise.plans.profiles import amenity_terms, word_counts
 from ardoise.plans.reviews import remaining_reviews
-from ardoise.plans.serving import rows_of
+from ardoise.plans.serving import LISTED_COLUMNS, rows_of
 from ardoise.schemas import ETAB, OPTIONS, REVIEWS, TOMBSTONE, Table
 from ardoise.sources.scratch import materialize, scratch_scope
 from ardoise.sources.store import Store
@@ -56,9 +56,7 @@ def refresh_vectors(store: Store) -> DataFrame:
 
     The saved space is kept, so the new vectors stay comparable with all the others.
     """
-    saved = store.read(SEMANTIC_SPACE).toArrow().sort_by("slot")
-    axes = saved["axes"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-    space = _Space(saved["slot"].to_numpy(), saved["rarity"].to_numpy(), axes)
+    space = _saved_space(store)
 
     def recompute(stale: DataFrame) -> DataFrame:
         return _project(rows_of(store.read(ETAB), stale), _documents(store, stale), space)
@@ -67,16 +65,38 @@ def refresh_vectors(store: Store) -> DataFrame:
     return rows_of(store.read(VECTORS), stale)
 
 
+def search(store: Store, text: str, limit: int = 10) -> DataFrame:
+    """The establishments whose stored vectors lie closest to that of a text, best first, with their `cosine`."""
+    asked = store.spark.createDataFrame([(0, text, "")], ["id_etab", "description", "editorial_summary_text"])
+    terms = _as_terms(word_counts(asked, REVIEWS.empty(store.spark)))
+    wanted = _project(asked, terms, _saved_space(store)).first().vector or [0.0] * DIMENSIONS
+    cosine = F.aggregate(F.zip_with("vector", F.lit(wanted), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    close = store.read(VECTORS).select("id_etab", cosine.alias("cosine")).where("cosine > 0")
+    best = close.orderBy(F.desc("cosine"), "id_etab").limit(limit)
+    return store.read(ETAB).select(*LISTED_COLUMNS).join(best, "id_etab").orderBy(F.desc("cosine"), "id_etab")
+
+
+def _saved_space(store: Store) -> _Space:
+    if not store.has(SEMANTIC_SPACE):
+        raise LookupError(f"no vectors have been built in {store.root}")
+    saved = store.read(SEMANTIC_SPACE).toArrow().sort_by("slot")
+    axes = saved["axes"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+    return _Space(saved["slot"].to_numpy(), saved["rarity"].to_numpy(), axes)
+
+
 def _documents(store: Store, only: DataFrame | None = None) -> DataFrame:
-    """The `terms` of each establishment as counts per slot, so no row outgrows the number of slots."""
+    """The `terms` of each establishment: its words and amenities, and the words of its remaining reviews."""
     etab, options, reviews = (
         store.read(table) if only is None else rows_of(store.read(table), only) for table in (ETAB, OPTIONS, REVIEWS)
     )
     offered = options.join(etab, "id_etab", "left_semi").select("id_etab", F.explode(amenity_terms()), F.lit(1))
+    return _as_terms(word_counts(etab, remaining_reviews(reviews, store.read(TOMBSTONE))).union(offered))
+
+
+def _as_terms(counts: DataFrame) -> DataFrame:
+    """Word counts as one array of counts per slot, so no row outgrows the number of slots."""
     return (
-        word_counts(etab, remaining_reviews(reviews, store.read(TOMBSTONE)))
-        .union(offered)
-        .groupBy("id_etab", F.pmod(F.hash("word"), F.lit(SLOTS)).alias("slot"))
+        counts.groupBy("id_etab", F.pmod(F.hash("word"), F.lit(SLOTS)).alias("slot"))
         .agg(F.sum("n").alias("n"))
         .groupBy("id_etab")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("terms"))

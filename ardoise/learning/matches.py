@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import canonical
-from ardoise.functions.text import area, grams, jaccard, phone_digits
+from ardoise.functions.text import area, grams, jaccard, phone_endings
 from ardoise.learning.learner import Learner, chance_of_true, with_split
 from ardoise.operators.joins import lookup
 from ardoise.plans.acquisition import current_answers, with_search_text
 from ardoise.plans.reports import principal_rows
 
-# National and international forms of one number end in the same digits.
-PHONE_ENDING = 8
-
 
 def candidate_examples(listings: DataFrame, searches: DataFrame, etab: DataFrame) -> DataFrame:
     """One example per listing and stored candidate, with `phones_agree` where both sides have a phone."""
@@ -47,13 +44,12 @@ def candidate_examples(listings: DataFrame, searches: DataFrame, etab: DataFrame
 
 
 def _comparable() -> Column:
-    long_enough = F.filter(phone_digits("tel"), lambda phone: F.length(phone) >= PHONE_ENDING)
     return F.struct(
         canonical("nom").alias("name"),
         canonical("adresse").alias("address"),
         area("adresse").alias("area"),
         F.regexp_substr("adresse", F.lit("[0-9]+")).alias("number"),
-        F.transform(long_enough, lambda phone: F.substring(phone, -PHONE_ENDING, PHONE_ENDING)).alias("phones"),
+        phone_endings("tel").alias("phones"),
     )
 
 

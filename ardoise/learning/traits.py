@@ -29,13 +29,13 @@ def amenity_examples(etab: DataFrame, options: DataFrame) -> DataFrame:
     """
     level = F.concat_ws(":", F.lit("price"), "price_level")
     described = _described(etab, options, own_text()).withColumn("terms", F.array_append("terms", level))
-    flags = described.unpivot(["id_etab", "terms"], list(FLAGS), "amenity", "known")
-    others = F.array_remove("terms", F.concat_ws("=", "amenity", F.col("known").cast("string")))
-    tagged = F.concat(
-        F.array_repeat(F.xxhash64("amenity"), BASE_RATE_COUNT),
-        F.transform(others, lambda term: F.xxhash64("amenity", term)),
-    )
-    examples = flags.withColumns({"terms": tagged, "label": F.col("known").cast("double")})
+    coded = described.withColumn("terms", F.transform("terms", lambda term: F.xxhash64(term)))
+    flags = coded.unpivot(["id_etab", "terms"], list(FLAGS), "amenity", "known")
+    flags = flags.withColumn("tag", F.xxhash64("amenity"))
+    others = F.array_remove("terms", F.xxhash64(F.concat_ws("=", "amenity", F.col("known").cast("string"))))
+    tagged = F.transform(others, lambda term: term.bitwiseXOR(F.col("tag")))
+    terms = F.concat(F.array_repeat("tag", BASE_RATE_COUNT), tagged)
+    examples = flags.withColumns({"terms": terms, "label": F.col("known").cast("double")})
     return with_split(with_hashed_terms(examples, AMENITY_SLOTS), "id_etab")
 
 

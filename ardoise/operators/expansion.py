@@ -17,6 +17,15 @@ NUMBERS_PER_RUN = 10_000
 ROWS_PER_STRIPE = 500
 
 
+def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join of sides that were exploded, shuffled over all tasks.
+
+    The planner sizes an exploded side by its rows before the explosion, and would broadcast far too much.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    return left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), list(key))
+
+
 def fan_out(requests: DataFrame, answers: DataFrame, key: str) -> DataFrame:
     """Give every request all answer rows with its key, however many of either a key has.
 
@@ -53,11 +62,10 @@ def combinations(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Join two sides that both state their grid's numbers of `_rows` and `_columns`."""
-    tile = [*key, "_rows", "_columns"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         striped = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
-        copied = striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        return striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    return tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile).drop("_rows", "_columns")
+    tile = ["_rows", "_columns"]
+    return join_exploded(tiled(left, *tile), tiled(right, *reversed(tile)), [*key, *tile]).drop(*tile)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.text import grams
+from ardoise.operators.expansion import join_exploded
+from ardoise.operators.joins import lookup
 
 ANCHOR_WIDTH = 4
 LENGTH_BAND = 1.25
@@ -27,13 +29,13 @@ def contained_texts(needles: DataFrame, haystacks: DataFrame, by: str) -> DataFr
         .withColumn("width", F.explode(F.lit([1, ANCHOR_WIDTH])))
         .select(by, "haystack", F.posexplode(grams("haystack", F.col("width"))).alias("offset", "anchor"))
     )
-    return (
-        starts.join(shapes.distinct(), [by, "anchor"])
+    # The hint keeps the planner, which doesn't see how many starts a haystack has, from broadcasting them.
+    substrings = (
+        lookup(starts, shapes.distinct().hint("merge"), [by, "anchor"])
         .where("offset + length <= length(haystack)")
         .selectExpr(by, "substring(haystack, offset + 1, length) AS needle", "haystack")
-        .join(needles, [by, "needle"], "left_semi")
-        .distinct()
     )
+    return lookup(substrings, needles, [by, "needle"], "left_semi").distinct()
 
 
 def close_texts(queries: DataFrame, texts: DataFrame, by: str, ratio: int) -> DataFrame:
@@ -71,15 +73,14 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: str, ratio: int) -> Da
         )
     )
     candidates = (
-        pieces.join(windows, [by, "band", "piece"])
+        join_exploded(pieces, windows, [by, "band", "piece"])
         .where("nth <= edits AND abs(offset - nth * width) <= edits AND abs(other_length - length) <= edits")
         .select(by, "query", "other")
         .distinct()
     )
     allowance = f"int(greatest(length, length(other_text)) DIV {ratio})"
     return (
-        candidates.join(sized, [by, "query"])
-        .join(others, [by, "other"])
+        lookup(lookup(candidates, sized, [by, "query"]), others, [by, "other"])
         .select(*texts.columns, F.expr(f"levenshtein(text, other_text, {allowance})").alias("distance"))
         .where("distance >= 0")
     )

@@ -7,12 +7,15 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.python import arrow_function, shipped
-from ardoise.functions.text import grams, jaccard
+from ardoise.functions.text import jaccard
+from ardoise.operators.expansion import join_exploded
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import top_rows
 from ardoise.sources.scratch import materialize, measure
@@ -22,12 +25,25 @@ SETS_PER_BLOCK = 256
 HASHES_PER_ORDERING = 8
 
 
-def minhash_bands(tokens: Column, bands: int, width: int) -> Column:
-    """For a non-empty array of 64-bit hashes, `bands` byte strings of `width` MinHash values each."""
+def trigram_codes(text: Column | str) -> Column:
+    """The distinct runs of three code points in a text that has any, each packed into one number."""
+
+    def packed_runs(texts: pa.Array) -> pa.Array:
+        points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").astype(np.int64)
+        codes = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+        lengths = pc.utf8_length(texts).to_numpy()
+        across_texts = lengths.cumsum()[:-1, None] - [1, 2]
+        return pa.ListArray.from_arrays(np.r_[0, (lengths - 2).cumsum()], np.delete(codes, across_texts.ravel()))
+
+    return F.array_distinct(arrow_function(packed_runs, "array<bigint>")(text))
+
+
+def minhash_bands(tokens: Column | str, bands: int, width: int) -> Column:
+    """For a non-empty array of numbers, `bands` byte strings of `width` MinHash values each."""
     multipliers = np.random.default_rng(SEED).integers(0, 2**32, bands * width, dtype=np.uint32) | np.uint32(1)
 
     def signatures(sets: pa.Array) -> pa.Array:
-        values, sizes = sets.flatten().to_numpy().astype(np.uint32), sets.value_lengths().to_numpy()
+        values, sizes = pd.util.hash_array(sets.flatten().to_numpy()).astype(np.uint32), sets.value_lengths().to_numpy()
         starts = sizes.cumsum() - sizes
         least = np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers])
         strings = pa.Array.from_buffers(pa.binary(4 * width), len(sets) * bands, [None, pa.py_buffer(least)])
@@ -43,25 +59,23 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss: flo
     pair right at the threshold is overlooked with probability `miss`, a closer one far less often. Bands
     widen with the input, which keeps the chance candidates per text about constant.
     """
-    sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
-    texts, seen = measure(sides.where("length(text) >= 3").distinct(), count=F.count("*"))
-    width = min(max(math.ceil(math.log(seen["count"] + 1, 5)), 4), 12)
+    sides = left.select("text", F.lit("left").alias("side")).union(right.select("text", F.lit("right")))
+    distinct = sides.where("length(text) >= 3").distinct()
+    texts, seen = measure(distinct.withColumn("trigrams", trigram_codes("text")), count=F.count("*"))
+    width = min(max(math.ceil(math.log(seen["count"] + 1, 8)), 4), 12)
     bands = math.ceil(math.log(miss) / math.log1p(-min(threshold**width, 1 - miss)))
 
-    def prepared(is_left: bool, name: str) -> tuple[DataFrame, DataFrame]:
-        trigrams = F.array_distinct(grams("text", F.lit(3)))
-        rows = texts.where(F.col("is_left") == is_left).withColumn(name, F.xxhash64("text"))
-        signed = rows.select(name, minhash_bands(_hashed(trigrams), bands, width).alias("bands"))
-        buckets = signed.select(name, F.explode("bands").alias("band")).withColumn("band", F.xxhash64("band"))
-        return rows.select(name, F.col("text").alias(f"{name}_text"), trigrams.alias(f"{name}_set")), buckets
+    def sets(side: str) -> DataFrame:
+        of_side = texts.where(F.col("side") == side)
+        return of_side.selectExpr(f"xxhash64(text) AS {side}_id", f"text AS {side}_text", f"trigrams AS {side}_set")
 
-    (left_sets, left_buckets), (right_sets, right_buckets) = prepared(True, "left"), prepared(False, "right")
+    def buckets(side: str) -> DataFrame:
+        signed = sets(side).withColumn("bands", minhash_bands(f"{side}_set", bands, width))
+        return signed.select(f"{side}_id", F.explode("bands").alias("band")).withColumn("band", F.xxhash64("band"))
+
+    candidates = join_exploded(buckets("left"), buckets("right"), ["band"]).drop("band").distinct()
     pairs = (
-        left_buckets.join(right_buckets, "band")
-        .select("left", "right")
-        .distinct()
-        .join(left_sets, "left")
-        .join(right_sets, "right")
+        lookup(lookup(candidates, sets("left"), "left_id"), sets("right"), "right_id")
         .select("left_text", "right_text", jaccard("left_set", "right_set").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -79,7 +93,8 @@ def most_similar_sets(sets: DataFrame, limit: int, orderings: int = 12) -> DataF
     other, and a set picks its best neighbours from the block it falls in (after Bawa et al., "LSH Forest",
     2005). The work is linear; more `orderings` bring the choice closer to the true best.
     """
-    sets = materialize(sets.where("size(items) > 0").select("id", F.sort_array(_hashed("items")).alias("tokens")))
+    tokens = F.sort_array(F.transform("items", lambda item: F.xxhash64(item)))
+    sets = materialize(sets.where("size(items) > 0").select("id", tokens.alias("tokens")))
     # Whoever asks, a set can supply no more than its first `limit` + 1 holders.
     holders = top_rows(sets, ["tokens"], ["id"], limit + 1).groupBy("tokens")
     kinds = materialize(holders.agg(F.min("id").alias("kind"), F.collect_list("id").alias("holders")))
@@ -111,10 +126,6 @@ def most_similar_sets(sets: DataFrame, limit: int, orderings: int = 12) -> DataF
     return lookup(sets, kinds.join(best, "kind"), "tokens").select("id", F.inline(others))
 
 
-def _hashed(items: Column | str) -> Column:
-    return F.transform(items, lambda item: F.xxhash64(item))
-
-
 def _best_neighbours(block: pa.RecordBatch, limit: int) -> pa.RecordBatch:
     """Each set's `limit` most similar others within a block, as far as they share anything with it."""
     kinds, sizes = block["kind"].to_numpy(), block["tokens"].value_lengths().to_numpy()

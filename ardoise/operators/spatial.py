@@ -11,7 +11,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.operators.expansion import join_exploded
 from ardoise.operators.graph import connected_components
+from ardoise.operators.joins import lookup
 from ardoise.operators.rows import top_rows, union_all
 from ardoise.sources.scratch import materialize, measure
 
@@ -48,18 +50,19 @@ def nearest_points(points: DataFrame, limit: int, radius: float) -> DataFrame:
 
     corner = _norm("greatest(at.{0} - low.{0}, high.{0} - at.{0})")
     searches = (
-        _in_cells(targets.where("rank = 1"), sides)
-        .join(crowded, ["side", "cell"], "left")
+        lookup(_in_cells(targets.where("rank = 1"), sides), crowded, ["side", "cell"], "left")
         .groupBy("at")
         .agg(
             F.least(F.min(F.when(F.col("n").isNotNull(), F.col("side"))), F.lit(radius)).alias("side"),
             F.least(F.min(F.expr(corner)) + TIE_MARGIN_M, F.lit(radius)).alias("reach"),
         )
     )
+    probes = materialize(_probe(searches, F.col("reach"), F.col("side")))
     found = _in_cells(targets, sides).selectExpr("side", "cell", "id AS other", "at AS other_at")
+    # Most cells are searched by no one, a crowd's coarse ones least of all, and go no further.
+    found = lookup(found, probes.select("side", "cell").distinct(), ["side", "cell"], "left_semi")
     near = (
-        _probe(searches, F.col("reach"), F.col("side"))
-        .join(found, ["side", "cell"])
+        join_exploded(found, probes, ["side", "cell"])
         .withColumn("chord", F.expr(_chord("at", "other_at")))
         .withColumn("distance", 2 * EARTH_RADIUS_M * F.asin(F.col("chord") / (2 * EARTH_RADIUS_M)))
         .where((F.col("chord") <= F.col("reach")) & (F.col("distance") <= radius))
@@ -71,7 +74,7 @@ def nearest_points(points: DataFrame, limit: int, radius: float) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("millimetres", "other", "distance"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda near: near.other != F.col("id")), 1, limit)
-    ranked = points.join(nearest, "at").select("id", F.posexplode(others).alias("index", "near"))
+    ranked = lookup(points, nearest, "at").select("id", F.posexplode(others).alias("index", "near"))
     return ranked.selectExpr("id", "index + 1 AS rank", "near.other", "near.distance")
 
 
@@ -90,17 +93,17 @@ def density_clusters(points: DataFrame, radius: float, min_others: int) -> DataF
     def too_few(rows: DataFrame, by: str) -> DataFrame:
         return rows.groupBy(by).agg(F.sum("n").alias("n")).where(F.col("n") <= min_others).select(by)
 
-    in_sparse_cells = spots.join(too_few(spots, "cell"), "cell", "left_semi")
+    in_sparse_cells = lookup(spots, too_few(spots, "cell"), "cell", "left_semi")
     fringe = materialize(too_few(_within(in_sparse_cells, spots, reach), "at"))
     cores = spots.join(fringe, "at", "left_anti")
     labels = cores.groupBy("cell").agg(F.min("id").alias("node"))
-    cores = materialize(cores.join(labels, "cell").select("at", "node"))
+    cores = materialize(lookup(cores, labels, "cell").select("at", "node"))
 
     roots = connected_components(_linked_cells(cores, side, reach))
-    cores = cores.join(roots, "node", "left").select("at", F.coalesce("root", "node").alias("cluster"))
+    cores = lookup(cores, roots, "node", "left").select("at", F.coalesce("root", "node").alias("cluster"))
     borders = _within(fringe, cores, reach).groupBy("at").agg(F.min("cluster").alias("cluster"))
     roles = cores.withColumn("role", F.lit("core")).unionByName(borders.withColumn("role", F.lit("border")))
-    return points.join(roles, "at", "left").fillna({"role": "alone"}).select("id", "role", "cluster")
+    return lookup(points, roles, "at", "left").fillna({"role": "alone"}).select("id", "role", "cluster")
 
 
 def _linked_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
@@ -112,7 +115,7 @@ def _linked_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
     cells = _boxes(spots, side)
     neighbours = _probe(cells.selectExpr("box AS a", "box.low AS at"), F.lit(reach + side), F.lit(4 * side))
     cornered = cells.selectExpr("box AS b", "box.low AS at").select("b", _cell(F.lit(4 * side)).alias("cell"))
-    pairs = neighbours.join(cornered, "cell").where("a.node < b.node")
+    pairs = join_exploded(neighbours, cornered, ["cell"]).where("a.node < b.node")
 
     gap = F.expr(_norm("greatest(a.low.{0} - b.high.{0}, b.low.{0} - a.high.{0}, 0)"))
     touching = f"exists(a.spots, p -> exists(b.spots, q -> {_chord('p', 'q')} <= {reach!r}D))"
@@ -154,7 +157,7 @@ def _within(few: DataFrame, others: DataFrame, reach: float) -> DataFrame:
     """The `at` of each of `few`, which must be sparse, with each row of `others` within `reach` of it."""
     side = F.lit(2 * reach)
     found = others.withColumn("cell", _cell(side)).withColumnRenamed("at", "other_at")
-    paired = _probe(few.select("at"), F.lit(reach), side).join(found, "cell")
+    paired = lookup(found, _probe(few.select("at"), F.lit(reach), side).hint("merge"), "cell")
     return paired.where(F.expr(_chord("at", "other_at")) <= reach)
 
 

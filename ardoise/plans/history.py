@@ -1,12 +1,13 @@
 """What the dated snapshots show over time, and an insert-only store cannot."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.operators.joins import lookup
+from ardoise.plans.load import with_prices
 from ardoise.plans.reviews import raw_reviews
 from ardoise.schemas import ETAB, Table
-from ardoise.sources.documents import newest, read_snapshots
+from ardoise.sources.documents import ESTABLISHMENT_COLUMNS, newest, read_snapshots
 from ardoise.sources.scratch import materialize
 
 TRACKED = ("nom", "international_phone_number", "rating", "price_level")
@@ -38,6 +39,26 @@ def place_versions(place_files: DataFrame) -> DataFrame:
     )
 
 
+def store_drift(etab: DataFrame, place_files: DataFrame) -> DataFrame:
+    """Per column, in how many stored rows the newest snapshot shows the same value, another, a first or none."""
+    compared = [name for name in ETAB.values if name not in ("description", "google_place_id")]
+    snapshots = with_prices(newest(read_snapshots(place_files, ESTABLISHMENT_COLUMNS), "google_place_id"))
+    offered = snapshots.select("google_place_id", F.struct(*compared).alias("newest"))
+
+    def tallies(name: str) -> Column:
+        stored, now = F.col(name), F.col(f"newest.{name}")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(stored.eqNullSafe(now)).alias("n_same"),
+            F.count_if(stored != now).alias("n_changed"),
+            F.count_if(stored.isNull() & now.isNotNull()).alias("n_gained"),
+            F.count_if(stored.isNotNull() & now.isNull()).alias("n_lost"),
+        )
+
+    totals = F.when(F.count("*") > 0, F.array(*map(tallies, compared)))
+    return lookup(etab, offered, "google_place_id").agg(totals.alias("totals")).select(F.inline("totals"))
+
+
 def review_versions(place_files: DataFrame, secret: str) -> DataFrame:
     """The versions of each review, known by its place and publication time, and what changed in each.
 

@@ -39,8 +39,8 @@ from ardoise.sources.documents import (
     rejected,
 )
 from ardoise.sources.raw_zone import RawZone
-from ardoise.sources.scratch import measure
-from ardoise.sources.store import Written
+from ardoise.sources.scratch import materialize, measure
+from ardoise.sources.store import Store, Written
 
 # Bodies stay in the raw zone: even a broken one may name an author.
 SET_ASIDE = Table("set_aside_files", {"source": "string", "file_path": "string", "reason": "string"})
@@ -210,6 +210,23 @@ def incremental_load(zone: RawZone, target: Target, secret: str, children: Colle
     return load_batch(target, stage_batch(places, zone.files(LISTING_SOURCE)), children)
 
 
+def preview_load(zone: RawZone, store: Store, secret: str) -> DataFrame:
+    """The figures that a load would report, as rows of `metric` and `n`, without changing the store."""
+    batch = stage_batch(parse_places(zone.files(PLACE_SOURCE), secret), zone.files(LISTING_SOURCE))
+    etab = store.read(ETAB).select("google_place_id", "id_etab")
+    unknown = first_unstored(batch.snapshots.select("google_place_id"), etab, ETAB.natural_key, [])
+    unknown = materialize(store.with_new_ids(ETAB, unknown))
+    ids = place_ids(etab.union(unknown))
+    children = {table: new_children(store, table, batch.snapshots, ids, []) for table in CHILD_TABLES}
+    counted = {
+        **{name: getattr(batch, name) for name in batch.counts},
+        **{f"inserted_{table.name}": rows for table, rows in {ETAB: unknown, **children}.items()},
+        "tombstones": store.read(TOMBSTONE),
+        "establishments": etab.union(unknown),
+    }
+    return union_all(rows.agg(F.lit(name), F.count("*")).toDF("metric", "n") for name, rows in counted.items())
+
+
 def inserts_per_place(etab: DataFrame, snapshots: DataFrame, inserted: Mapping[Table, Written]) -> DataFrame:
     """The establishment of each place in `snapshots`, whether it `is_new`, and its inserted children."""
     seen = principal_rows(etab).join(snapshots.select("google_place_id").distinct(), "google_place_id")

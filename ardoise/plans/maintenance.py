@@ -48,9 +48,15 @@ def default_flags(options: DataFrame) -> DataFrame:
 
 
 def clean_store(store: Store) -> Counts:
-    """Fill missing ratings and unknown flags. No row is added or removed."""
-    cleaned = {ETAB: impute_ratings(store.read(ETAB)), OPTIONS: default_flags(store.read(OPTIONS))}
-    return report("clean", replace_together(store, cleaned))
+    """Fill missing ratings and unknown flags. No row is added or removed, and a clean table isn't written."""
+    etab, options = store.read(ETAB), store.read(OPTIONS)
+    gaps = etab.where("nanvl(rating, NULL) IS NULL"), options.where(" OR ".join(f"{flag} IS NULL" for flag in FLAGS))
+    unrated, incomplete = concurrently(store.spark, (rows.count for rows in gaps))
+    cleaned = {ETAB: impute_ratings(etab)} if unrated else {}
+    if incomplete:
+        cleaned[OPTIONS] = default_flags(options)
+    replace_together(store, cleaned)
+    return report("clean", {"missing_ratings": unrated, "incomplete_options": incomplete})
 
 
 def compact_store(store: Store) -> Counts:

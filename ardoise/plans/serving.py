@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ardoise.operators.expansion import count_up, fan_out
 from ardoise.operators.joins import lookup
 from ardoise.operators.numbering import number_rows
+from ardoise.operators.rows import top_rows
 from ardoise.schemas import FLAGS, PERIODS, REVIEWS, Table
+from ardoise.sources.scratch import measure
 
 LISTED_COLUMNS = ["id_etab", "nom", "adresse", "rating"]
 ROUTES_BY_ID = ("detail", "hours", "reviews")
@@ -117,13 +119,18 @@ def _in_parts(rows: DataFrame, table: Table, name: str, size: int) -> DataFrame:
 def most_requested(calls: DataFrame, limit: int = 20) -> DataFrame:
     """Each week's most requested establishments. As a measure of load, it counts repeated deliveries.
 
-    A frequent-items sketch per week and task is all that is shuffled, however many ids are asked for.
+    A frequent-items sketch per week and task is all that is shuffled, however many ids are asked for. Only a
+    week in which too few ids stand out from the sketch's error is counted exactly.
     """
-    day = F.col("received_at").cast("date")
+    week = F.trunc(F.col("received_at").cast("date"), "week").alias("week_start")
+    asked = calls.where(F.col("route").isin(*ROUTES_BY_ID)).select(week, "id_etab").dropna()
     top = F.expr(f"approx_top_k(id_etab, {limit}, {SKETCH_COUNTERS})")
-    return (
-        calls.where(F.col("route").isin(*ROUTES_BY_ID) & F.col("id_etab").isNotNull())
-        .groupBy(F.trunc(day, "week").alias("week_start"))
-        .agg(top.alias("top"), F.count("*").alias("week_total"))
-        .select("week_start", F.inline("top").alias("id_etab", "estimate"), "week_total")
-    )
+    is_short = F.size("top") < limit
+    weeks = asked.groupBy("week_start").agg(top.alias("top"), F.count("*").alias("week_total"))
+    weeks, seen = measure(weeks, short=F.count_if(is_short))
+    estimated = weeks.where(~is_short).select("week_start", F.inline("top").alias("id_etab", "estimate"), "week_total")
+    if not seen["short"]:
+        return estimated
+    counted = lookup(asked, weeks.where(is_short), "week_start").groupBy("week_start", "week_total", "id_etab").count()
+    exact = top_rows(counted, ["week_start"], [F.desc("count"), "id_etab"], limit)
+    return estimated.union(exact.select("week_start", "id_etab", "count", "week_total"))

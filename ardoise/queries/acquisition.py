@@ -44,6 +44,12 @@ def validate_matches(spark: SparkSession, folder: str) -> DataFrame:
     return linked.select("page_id", "pos", "place_id", "match_rule", "matched")
 
 
+def recoverable_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched businesses that a later candidate or a looser comparison would link at no cost in quota."""
+    tables = Tables(spark, folder)
+    return acquisition.recoverable_matches(_items(tables), tables[PLACE_SEARCHES], tables[PLACE_DETAILS])
+
+
 def link_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """Land every business and its validated place in the raw zone, and list what was newly landed."""
     tables = Tables(spark, folder)

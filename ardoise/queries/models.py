@@ -28,7 +28,7 @@ def learned_review_stars(spark: SparkSession, folder: str) -> DataFrame:
 def learned_amenity_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how likely each amenity of each establishment is, above all the unknown ones."""
     tables = Tables(spark, folder)
-    scored = traits.AMENITY_FILL.train(traits.amenity_examples(tables[ETAB], tables[OPTIONS]), tables.store())
+    scored = traits.AMENITY_FILL.train(traits.amenity_examples(tables.spread(ETAB), tables[OPTIONS]), tables.store())
     return scored.selectExpr("id_etab", "amenity", "known", "split", "predicted AS probability")
 
 

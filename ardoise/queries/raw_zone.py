@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.plans import history, raw_upkeep
 from ardoise.queries import SAMPLE_SECRET
-from ardoise.schemas import LISTING_FIELDS, LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE
+from ardoise.schemas import ETAB, LISTING_FIELDS, LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE
 from ardoise.sources import documents
 from ardoise.sources.raw_zone import RawZone
 from ardoise.sources.scratch import scratch_folder
@@ -65,6 +65,12 @@ def place_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return tables.store().replace(history.PLACE_HISTORY, history.place_versions(tables.spread(PLACE_FILES))).rows
 
 
+def store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each stored column has fallen behind the newest snapshots, which tells when to upsert."""
+    tables = Tables(spark, folder)
+    return history.store_drift(tables[ETAB], tables.spread(PLACE_FILES))
+
+
 def review_edit_history(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """The versions of each review, showing where text or stars changed between crawls."""
     return history.review_versions(Tables(spark, folder).spread(PLACE_FILES), secret)

@@ -46,7 +46,7 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimiser drop joins against them."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        return spark.sql(f"SELECT {nulls} LIMIT 0")
+        return spark.sql(f"SELECT {nulls} FROM VALUES (0) LIMIT 0")
 
 
 # Folder names of the raw zone's two sources.

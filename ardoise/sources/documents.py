@@ -59,8 +59,7 @@ _ELEMENTS = {
 
 def sound_path() -> Column:
     """The path of the record named by the columns `source`, `ingest_date` and `file_key`."""
-    name = F.concat("file_key", F.lit(".json"))
-    return F.concat_ws("/", F.lit("raw"), "source", F.col("ingest_date").cast("string"), name)
+    return F.expr("'raw/' || source || '/' || string(ingest_date) || '/' || file_key || '.json'")
 
 
 def newest_first() -> list[Column]:
@@ -75,9 +74,11 @@ def newest(records: DataFrame, *by: str) -> DataFrame:
 
 def with_file_key(files: DataFrame, source: str) -> DataFrame:
     """Add `source`, and the `ingest_date` and `file_key` of the path; both are null if it isn't sound."""
-    pattern = rf"\Araw/{source}/({DATE_PATTERN})/([^/]+)\.json\z"
-    day = F.regexp_extract("file_path", pattern, 1).try_cast("date")
-    key = F.when(day.isNotNull(), F.regexp_extract("file_path", pattern, 2))
+    # File keys are long, so only the folder is matched against a pattern.
+    folder, name = F.substring_index("file_path", "/", 3), F.substring_index("file_path", "/", -1)
+    is_named_well = (F.col("file_path") == F.concat_ws("/", folder, name)) & name.endswith(".json") & (name != ".json")
+    day = F.when(is_named_well, F.regexp_extract(folder, rf"\Araw/{source}/({DATE_PATTERN})\z", 1).try_cast("date"))
+    key = F.when(day.isNotNull(), F.left(name, F.length(name) - len(".json")))
     return files.withColumns({"source": F.lit(source), "ingest_date": day, "file_key": key})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ardoise.operators.joins import lookup
-from ardoise.plans.erasure import OUTCOMES, delete_reviews, keyed_erase_calls, requested_keys, reviews_per_key
+from ardoise.plans.erasure import DELETIONS, delete_reviews, keyed_erase_calls, requested_keys, reviews_per_key
 from ardoise.plans.reviews import RAW_REVIEW, flatten_reviews, newest_sightings, pseudonymize, stars
 from ardoise.schemas import REVIEWS, TOMBSTONE, Table
 from ardoise.session import concurrently, report
@@ -68,7 +68,7 @@ def erasures_so_far(store: Store) -> DataFrame:
     tombstone = store.read(TOMBSTONE)
     requests, deleted = (
         store.read(table).groupBy("review_key").agg(F.sum(name).alias(name))
-        for table, name in ((ERASE_LOG, "n_requests"), (OUTCOMES, "n_deleted"))
+        for table, name in ((ERASE_LOG, "n_requests"), (DELETIONS, "n_deleted"))
     )
     return (
         tombstone.join(requests, "review_key", "left")

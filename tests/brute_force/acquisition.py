@@ -5,7 +5,7 @@ import math
 import re
 from itertools import pairwise
 
-from tests.brute_force.terms import Row, digits, field, first_by, grouped, page_counter, plain, sound_files
+from tests.brute_force.terms import Row, canonical, digits, field, first_by, grouped, page_counter, plain, sound_files
 
 
 def extract_listings(data):
@@ -60,6 +60,22 @@ def validate_matches(data):
         yield item.only("page_id pos", place_id=data.first_candidate(item), **verdict)
 
 
+def recoverable_matches(data):
+    def remedy(item, document):
+        ending = digits(document.get("internationalPhoneNumber"))[-8:]
+        if _agreement(item, document):
+            return "later_candidate"
+        if len(ending) == 8 and any(digits(phone).endswith(ending) for phone in item.tel or []):
+            return "phone_ending"
+        return _names_agree(canonical(item.nom), canonical(field(document, "displayName.text"))) and "accents"
+
+    for item in (item for item in data.shown if _match_rule(data, item) not in ("phone", "name")):
+        for rank, place_id in enumerate(data.answers.get(item.search_text, []), 1):
+            if found := remedy(item, data.documents.get(place_id, {})):
+                yield item.only("page_id pos", place_id=place_id, candidate_rank=rank, remedy=found)
+                break
+
+
 def link_and_land(data):
     for item in first_by(reversed(data.shown), "ingest_date file_key").values():
         bodies = [("page_jaune", data.listing_files, item.only("nom adresse tel description"))]
@@ -130,8 +146,16 @@ def _match_rule(data, item):
         return "no_candidate"
     if place_id not in data.documents:
         return "no_document"
-    phone = digits(data.documents[place_id].get("internationalPhoneNumber"))
+    return _agreement(item, data.documents[place_id]) or "none"
+
+
+def _agreement(item, document):
+    phone = digits(document.get("internationalPhoneNumber"))
     if phone and phone in map(digits, item.tel or []):
         return "phone"
-    shorter, longer = sorted([plain(item.nom), plain(field(data.documents[place_id], "displayName.text"))], key=len)
-    return "name" if shorter and shorter in longer else "none"
+    return _names_agree(item.nom, field(document, "displayName.text")) and "name"
+
+
+def _names_agree(*names):
+    shorter, longer = sorted(map(plain, names), key=len)
+    return shorter != "" and shorter in longer

@@ -46,6 +46,19 @@ def resume_interrupted_load(data):
         yield Row(inserted, table_name=table, rows_before=rows, rows_after=len(getattr(data, table)))
 
 
+def load_counts(data):
+    inserted = zip(("etab", "etab_options", "reviews", "opening_period"), _load(data, data.snapshots, data.listings))
+    counts = {
+        "snapshots": len(data.snapshots),
+        "listings": len(data.listings),
+        "set_aside": len(data.place_files + data.listing_files) - len(data.snapshots + data.listings),
+        **{f"inserted_{table}": len(rows) for table, rows in inserted},
+        "tombstones": len(data.tombstone),
+        "establishments": len(data.etab),
+    }
+    return [Row(metric=metric, n=n) for metric, n in counts.items()]
+
+
 def first_load(data):
     data.etab, data.etab_options, data.reviews, data.opening_period, data.tombstone = [], [], [], [], []
     _load(data, data.snapshots, data.listings)

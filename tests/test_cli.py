@@ -1,6 +1,8 @@
 """The command line on a home folder of made-up tables."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +66,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_queries().keys()
+
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", catalogue, re.MULTILINE)) == listed

@@ -71,9 +71,9 @@ def test_a_refresh_stage_by_stage_leaves_nothing_for_a_whole_one(inputs, store):
     zone = inputs.raw_zone(spread=False)
     for stage in STAGES:
         assert list(refresh_directory(inputs, zone, store.reopened(), SECRET, [stage])) == [stage]
-    once, zone_version = contents(store), zone.store.version
+    versions = store.reopened().version, zone.store.version
 
     refresh_directory(inputs, zone, store.reopened(), SECRET)
-    assert (contents(store), zone.store.version) == (once, zone_version)
+    assert (store.reopened().version, zone.store.version) == versions
     with pytest.raises(ValueError, match="unknown stages"):
         refresh_directory(inputs, zone, store, SECRET, ["polish"])

@@ -31,6 +31,12 @@ def test_options_are_null_only_without_a_row(spark, etab):
     assert serving.rows_of(detailed, 7).isEmpty()
 
 
+def test_the_most_requested_are_twenty_even_if_hardly_any_stands_out(spark):
+    asked = ["'detail' AS route", "timestamp_ntz'2025-01-01' AS received_at", "if(id % 3 = 0, 0, id) AS id_etab"]
+    found = dict(tuples_of(serving.most_requested(spark.range(300_000).selectExpr(*asked)), "id_etab", "estimate"))
+    assert len(found) == 20 and found[0] == pytest.approx(100_000, abs=300)
+
+
 def test_a_document_with_many_children_goes_on_in_parts(spark):
     etab, options = frame(spark, ETAB, [{}, {}]), frame(spark, OPTIONS, [])
     children = frame(spark, REVIEWS, [{"id_etab": 1}] * 5), frame(spark, PERIODS, [period(1, 0, 0, 0)])
