@@ -3,7 +3,6 @@
 import inspect
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +11,7 @@ from ardoise.learning import embeddings, matches, ratings, traits
 from ardoise.plans import duplicates, erasure, history, integrity, maintenance, profiles, quota, raw_upkeep, serving
 from ardoise.plans.backfill import backfill
 from ardoise.plans.database_load import load_to_database
+from ardoise.plans.key_rotation import rotate_keys
 from ardoise.plans.linkage import newest_listings
 from ardoise.plans.load import incremental_load
 from ardoise.plans.refresh import STAGES, acquire, refresh_directory
@@ -49,6 +49,7 @@ STORE = {"--store": {"help": "the store (default: HOME/store)"}}
 OUTPUT = {"--output": {"help": "write the rows to this new folder as Parquet, instead of showing the first"}}
 INTO = {"into": {"help": "the folder of the raw zone to write"}}
 ONLY_STALE = {"--stale": {"action": "store_true", "help": "redo only the establishments that have lost a review"}}
+EVERY = {"--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every "1 minute" or so'}}
 DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # Each model, and how its examples are made.
@@ -200,10 +201,10 @@ def superseded(at: Context) -> list[str]:
 
 
 @command("rotate-keys", RAW, STORE, OUTPUT)
-def rotate_keys(at: Context) -> DataFrame:
+def rotate(at: Context) -> DataFrame:
     """Move reviews and tombstones to the new secret, and list the keys that couldn't be recomputed."""
     clear_sources = at.zone.files(PLACE_SOURCE), at.inputs[SERVICE_CALLS]
-    return erasure.rotate_keys(at.store, *clear_sources, secret(), secret(NEW_SECRET)).where("new_key IS NULL")
+    return rotate_keys(at.store, *clear_sources, secret(), secret(NEW_SECRET)).where("new_key IS NULL")
 
 
 @command("quarantine", RAW, STORE)
@@ -278,16 +279,10 @@ def score(at: Context, model: str) -> DataFrame:
     return learner.score(examples(at), at.store)
 
 
-@command(
-    "stream",
-    {"name": {"choices": STREAMS}},
-    STORE,
-    {"--every": {"metavar": "INTERVAL", "help": 'keep running, with a batch every "1 minute" or so'}},
-    {"--batch-gb": {"type": int, "default": 64, "help": "the most input for one batch; the rest waits for the next"}},
-)
-def stream(at: Context, name: str, every: str | None, batch_gb: int) -> Counts:
+@command("stream", {"name": {"choices": STREAMS}}, STORE, EVERY)
+def stream(at: Context, name: str, every: str | None) -> Counts:
     """Follow the files that arrive in the input tables, by default until they are all read."""
-    new, store = partial(at.inputs.stream, maxBytesPerTrigger=batch_gb * 2**30), at.store
+    new, store = at.inputs.stream, at.store
     match name:
         case "listings":
             query = land_listings(new(RESULT_PAGES), store, every)

@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         yield from unfinished
 
     def merged(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("node").mapInArrow(shipped(merge_sorted), rows.schema)
+        # With a full order, a retried task makes the same chunks and so the same stars.
+        return rows.sortWithinPartitions("node", "root").mapInArrow(shipped(merge_sorted), rows.schema)
 
     edges = merged(edges.select(node, root).where("node != root"))
     while True:
@@ -51,41 +52,39 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = lookup(edges, lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def hops_from_root(members: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each `node` with the least number of `hops` to its component's root.
+def hops_from_root(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each `node` with the least number of `hops` to its root, given edges from `a` to `b` and their `root`.
 
-    `members` has one row per `node` and `link` that it takes part in, with the node's `root`. All members
-    of a link are one hop apart. A component that fits in a task is searched there in one go. A larger one is
-    split by link, and its parts search and exchange their distances until none improves.
+    A component that fits in a task is searched there in one go. A larger one has its edges dealt out, a hub's
+    too, and its parts search and exchange their distances until none improves.
     """
-    members = materialize(members)
+    edges = materialize(edges)
     parts = F.ceil(F.count("*") / edges_per_task).alias("parts")
     sizes, seen = measure(
-        members.groupBy("root").agg(F.count("*").alias("size"), parts), rows=F.sum("size"), most_parts=F.max("parts")
+        edges.groupBy("root").agg(F.count("*").alias("size"), parts), edges=F.sum("size"), most_parts=F.max("parts")
     )
-    tasks = max(shuffle_partitions(members.sparkSession), math.ceil((seen["rows"] or 0) / edges_per_task))
-    part = F.pmod(F.xxhash64("link"), "parts")
-    placed = lookup(members, sizes, "root").select(
-        "node", "link", "parts", F.pmod(F.hash("root") + part, F.lit(tasks)).alias("task")
-    )
-
-    def search(rows: DataFrame, known: DataFrame) -> DataFrame:
-        seeded = rows.join(known, "node", "left").groupBy("task")
-        found = seeded.applyInArrow(shipped(_shortest_hops), known.schema)
+    tasks = max(shuffle_partitions(edges.sparkSession), math.ceil((seen["edges"] or 0) / edges_per_task))
+    task = F.pmod(F.hash("root") + F.pmod(F.xxhash64("a", "b"), "parts"), F.lit(tasks))
+    at_the_root = {f"{end}_hops": F.when(F.col(end) == F.col("root"), 0) for end in "ab"}
+    placed = lookup(edges, sizes, "root").withColumns({"task": task, **at_the_root})
+    schema = placed.selectExpr("a AS node", "a_hops AS hops").schema
+
+    def search(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("task").applyInArrow(shipped(_shortest_hops), schema)
         return found.groupBy("node").agg(F.min("hops").alias("hops"))
 
-    def roots(components: DataFrame) -> DataFrame:
-        return components.select(F.col("root").alias("node"), F.lit(0).alias("hops"))
-
-    of_small = search(placed.where("parts = 1"), roots(sizes))
+    of_small = search(placed.where("parts = 1"))
     if (seen["most_parts"] or 1) == 1:
         return of_small
-    split, of_large, before = materialize(placed.where("parts > 1")), roots(sizes.where("parts > 1")), None
+    split = seeded = materialize(placed.where("parts > 1"))
+    before = None
     while True:
-        of_large, now = measure(search(split, of_large), reached=F.count("*"), hops=F.sum("hops"))
+        of_large, now = measure(search(seeded), reached=F.count("*"), hops=F.sum("hops"))
         if now == before:
             return of_small.unionByName(of_large)
-        before = now
+        before, seeded = now, split.drop(*at_the_root)
+        for end in "ab":
+            seeded = lookup(seeded, of_large.toDF(end, f"{end}_hops"), end, "left")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -120,20 +119,17 @@ def _stars(edges: pa.Table) -> pa.Table:
     return pa.table([nodes.take(below), nodes.take(root[below])], schema=edges.schema)
 
 
-def _shortest_hops(members: pa.Table) -> pa.Table:
-    """Search outwards from the nodes whose `hops` are known, nearest first."""
-    links_of, members_of, queue = defaultdict(list), defaultdict(list), []
-    for node, link, hops in zip(*(members[name].to_pylist() for name in ("node", "link", "hops"))):
-        links_of[node].append(link)
-        members_of[link].append(node)
-        if hops is not None:
-            heapq.heappush(queue, (hops, node))
-    reached = {}
+def _shortest_hops(edges: pa.Table) -> pa.Table:
+    """Search outwards from the ends whose hops are known, nearest first."""
+    neighbours, queue, reached = defaultdict(list), [], {}
+    for end, other_end in ("ab", "ba"):
+        for node, other, hops in zip(*(edges[name].to_pylist() for name in (end, other_end, f"{end}_hops"))):
+            neighbours[node].append(other)
+            if hops is not None:
+                heapq.heappush(queue, (hops, node))
     while queue:
         hops, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = hops
-            for link in links_of[node]:
-                for other in members_of.pop(link, ()):
-                    heapq.heappush(queue, (hops + 1, other))
-    return pa.table([list(reached), list(reached.values())], schema=members.select(["node", "hops"]).schema)
+        reached.setdefault(node, hops)
+        for other in neighbours.pop(node, ()):
+            heapq.heappush(queue, (hops + 1, other))
+    return pa.table({"node": pa.array(reached.keys(), edges["a"].type), "hops": pa.array(reached.values(), pa.int32())})

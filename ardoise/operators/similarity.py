@@ -17,12 +17,15 @@ from ardoise.functions.python import arrow_function, shipped
 from ardoise.functions.text import jaccard
 from ardoise.operators.expansion import join_exploded
 from ardoise.operators.joins import lookup
-from ardoise.operators.rows import top_rows
+from ardoise.operators.rows import top_rows, union_all
 from ardoise.sources.scratch import materialize, measure
 
 SEED = 7
 SETS_PER_BLOCK = 256
 HASHES_PER_ORDERING = 8
+FIRST_ORDERINGS = 4
+
+_PAIR = "kind bigint, other_kind bigint, similarity double"
 
 
 def trigram_codes(text: Column | str) -> Column:
@@ -38,9 +41,9 @@ def trigram_codes(text: Column | str) -> Column:
     return F.array_distinct(arrow_function(packed_runs, "array<bigint>")(text))
 
 
-def minhash_bands(tokens: Column | str, bands: int, width: int) -> Column:
+def minhash_bands(tokens: Column | str, bands: int, width: int, seed: int = SEED) -> Column:
     """For a non-empty array of numbers, `bands` byte strings of `width` MinHash values each."""
-    multipliers = np.random.default_rng(SEED).integers(0, 2**32, bands * width, dtype=np.uint32) | np.uint32(1)
+    multipliers = np.random.default_rng(seed).integers(0, 2**32, bands * width, dtype=np.uint32) | np.uint32(1)
 
     def signatures(sets: pa.Array) -> pa.Array:
         values, sizes = pd.util.hash_array(sets.flatten().to_numpy()).astype(np.uint32), sets.value_lengths().to_numpy()
@@ -86,36 +89,18 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss: flo
     )
 
 
-def most_similar_sets(sets: DataFrame, limit: int, orderings: int = 12) -> DataFrame:
+def most_similar_sets(sets: DataFrame, limit: int, quality: float = 0.95) -> DataFrame:
     """For each `id` with a non-empty array `items`, up to `limit` rows of `other` and exact `similarity`.
 
-    The distinct sets are sorted by several MinHash signatures, each of which puts similar sets near each
-    other, and a set picks its best neighbours from the block it falls in (after Bawa et al., "LSH Forest",
-    2005). The work is linear; more `orderings` bring the choice closer to the true best.
+    The similarities add up to about the share `quality`, or more, of what the true best would give.
     """
     tokens = F.sort_array(F.transform("items", lambda item: F.xxhash64(item)))
     sets = materialize(sets.where("size(items) > 0").select("id", tokens.alias("tokens")))
-    # Whoever asks, a set can supply no more than its first `limit` + 1 holders.
+    # Equal sets are one `kind`. Whoever asks, a kind can supply no more than its first `limit` + 1 holders.
     holders = top_rows(sets, ["tokens"], ["id"], limit + 1).groupBy("tokens")
     kinds = materialize(holders.agg(F.min("id").alias("kind"), F.collect_list("id").alias("holders")))
 
-    def best_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts, lengths = np.unique(batch["ordering"], return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                for block in np.array_split(np.arange(start, start + length), math.ceil(length / SETS_PER_BLOCK)):
-                    yield _best_neighbours(batch.take(block), limit)
-
-    signatures = minhash_bands(F.col("tokens"), orderings, HASHES_PER_ORDERING)
-    neighbours = (
-        kinds.select("kind", "tokens", signatures.alias("signatures"))
-        .select("kind", "tokens", F.posexplode("signatures").alias("ordering", "signature"))
-        .orderBy("ordering", "signature", "kind")
-        .drop("signature")
-        .mapInArrow(shipped(best_in_blocks), "kind bigint, other_kind bigint, similarity double")
-        .union(kinds.select("kind", "kind", F.lit(1.0)))
-        .distinct()
-    )
+    neighbours = _nearest_kinds(kinds.drop("holders"), limit, quality).union(kinds.select("kind", "kind", F.lit(1.0)))
     suppliers = kinds.select(F.col("kind").alias("other_kind"), F.explode("holders").alias("other"))
     best = (
         top_rows(lookup(neighbours, suppliers, "other_kind"), ["kind"], [F.desc("similarity"), "other"], limit + 1)
@@ -126,18 +111,68 @@ def most_similar_sets(sets: DataFrame, limit: int, orderings: int = 12) -> DataF
     return lookup(sets, kinds.join(best, "kind"), "tokens").select("id", F.inline(others))
 
 
-def _best_neighbours(block: pa.RecordBatch, limit: int) -> pa.RecordBatch:
-    """Each set's `limit` most similar others within a block, as far as they share anything with it."""
-    kinds, sizes = block["kind"].to_numpy(), block["tokens"].value_lengths().to_numpy()
-    tokens, columns = np.unique(block["tokens"].flatten().to_numpy(), return_inverse=True)
-    has = np.zeros((len(kinds), len(tokens)), bool)
-    has[np.repeat(np.arange(len(kinds)), sizes), columns] = True
-    common = has[:, has.sum(axis=0) > 1].astype(np.float32)
-    shared = (common @ common.T).astype(np.float64)
-    np.fill_diagonal(shared, 0)
-    similarity = shared / (sizes[:, None] + sizes - shared)
+def _nearest_kinds(kinds: DataFrame, limit: int, quality: float) -> DataFrame:
+    """Up to `limit` similar others for each distinct set, searched for until they are good enough.
+
+    The sets are sorted by several MinHash signatures, each of which puts similar sets near each other, and a set
+    picks its best neighbours from the blocks it falls in (after Bawa et al., "LSH Forest", 2005). As a control,
+    one random block is compared exactly with all sets. The search goes on, with twice as many new orderings
+    each time, until it has found `quality` of what that block could find.
+    """
 
-    best = np.argpartition(-similarity, min(limit, len(kinds) - 1), axis=1)[:, :limit]
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_rows(pairs, ["kind"], [F.desc("similarity"), "other_kind"], limit).drop("rank")
+
+    control = kinds.orderBy(F.xxhash64("kind")).limit(SETS_PER_BLOCK).toArrow()
+
+    def against_control(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_best_neighbours(control, block, limit) for batch in batches for block in _blocks(batch))
+
+    def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ordering in pc.unique(batch["ordering"]):
+                for block in _blocks(batch.filter(pc.equal(batch["ordering"], ordering))):
+                    yield _best_neighbours(block, block, limit)
+
+    attainable = best(kinds.mapInArrow(shipped(against_control), _PAIR)).agg(F.sum("similarity")).first()[0]
+    of_control = F.when(F.col("kind").isin(control["kind"].to_pylist()), F.col("similarity"))
+    found, orderings = [], FIRST_ORDERINGS
+    while True:
+        pairs = (
+            kinds.withColumn("signatures", minhash_bands("tokens", orderings, HASHES_PER_ORDERING, seed=orderings))
+            .select("kind", "tokens", F.posexplode("signatures").alias("ordering", "signature"))
+            .orderBy("ordering", "signature", "kind")
+            .drop("signature")
+            .mapInArrow(shipped(within_blocks), _PAIR)
+        )
+        nearest, seen = measure(best(union_all([pairs, *found]).distinct()), attained=F.sum(of_control))
+        if (seen["attained"] or 0) >= quality * (attainable or 0):
+            return nearest
+        found, orderings = [nearest], 2 * orderings
+
+
+def _blocks(sets: pa.RecordBatch) -> Iterator[pa.Table]:
+    size = math.ceil(len(sets) / math.ceil(len(sets) / SETS_PER_BLOCK))
+    return (pa.table(sets.slice(start, size)) for start in range(0, len(sets), size))
+
+
+def _best_neighbours(asking: pa.Table, offered: pa.Table, limit: int) -> pa.RecordBatch:
+    """For each asking set, the `limit` most similar others on offer, as far as they share anything with it."""
+    common = np.intersect1d(*(pc.list_flatten(sets["tokens"]) for sets in (asking, offered)))
+
+    def as_matrix(sets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sets' kinds and sizes, and which of the common tokens each has."""
+        columns = pc.index_in(pc.list_flatten(sets["tokens"]), pa.array(common)).fill_null(len(common))
+        has = np.zeros((len(sets), len(common) + 1), np.float32)
+        has[pc.list_parent_indices(sets["tokens"]).to_numpy(), columns.to_numpy()] = 1
+        return sets["kind"].to_numpy(), pc.list_value_length(sets["tokens"]).to_numpy(), has[:, :-1]
+
+    (kinds, sizes, has), (other_kinds, other_sizes, other_has) = as_matrix(asking), as_matrix(offered)
+    shared = (has @ other_has.T).astype(np.float64) * (kinds[:, None] != other_kinds)
+    similarity = shared / (sizes[:, None] + other_sizes - shared)
+
+    best = np.argpartition(-similarity, min(limit, len(offered) - 1), axis=1)[:, :limit]
     rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1))
     others = best[rows, places]
-    return pa.record_batch({"kind": kinds[rows], "other_kind": kinds[others], "similarity": similarity[rows, others]})
+    pairs = {"kind": kinds[rows], "other_kind": other_kinds[others], "similarity": similarity[rows, others]}
+    return pa.record_batch(pairs)

@@ -68,10 +68,10 @@ def _new_rows_by_date(store: Store, batch: Batch) -> dict[Table, DataFrame]:
 
 
 def _with_description_then(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the description of the listing that was the newest with its file key on the snapshot's date."""
+    """To one snapshot per place, add the description of its file key's newest listing as of its date."""
     listed = listings.selectExpr("file_key AS listed_key", "ingest_date AS listed_on", "description")
     known_then = F.expr("file_key = listed_key AND listed_on <= ingest_date")
-    return keep_first(snapshots.join(listed, known_then, "left"), ["file_key", "ingest_date"], [F.desc("listed_on")])
+    return keep_first(snapshots.join(listed, known_then, "left"), ETAB.natural_key, [F.desc("listed_on")])
 
 
 def _append_date(store: Store, new_rows: Mapping[Table, DataFrame], day: str) -> Counts:

@@ -43,7 +43,10 @@ def duplicate_groups(etab: DataFrame) -> DataFrame:
     """Each establishment's group, named by its lowest id, with the group's size and the links to that id."""
     links = materialize(shared_identifiers(etab))
     roots = connected_components(links.select("node", "first"))
-    hops = hops_from_root(links.join(roots, "node", "left").selectExpr("node", "link", "coalesce(root, node) AS root"))
+    # Establishments meet at what they share, so one link between two of them is two hops in this graph.
+    edges = links.join(roots, "node", "left").selectExpr("string(node)", "link", "string(coalesce(root, node))")
+    reached = hops_from_root(edges.toDF("a", "b", "root")).where("hops % 2 = 0")
+    hops = reached.selectExpr("try_cast(node AS bigint) AS node", "int(hops / 2) AS hops")
     members = etab.selectExpr("id_etab AS node").join(roots, "node", "left").join(hops, "node", "left")
     return (
         lookup(members.withColumn("root", F.coalesce("root", "node")), roots.groupBy("root").count(), "root", "left")

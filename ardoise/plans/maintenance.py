@@ -93,7 +93,7 @@ def delete_closed(store: Store, place_files: DataFrame) -> Counts:
     """Delete, with their children, the establishments whose newest snapshot says they closed for good."""
     snapshots = loadable(inspect_place_files(place_files, (), undeclared=["businessStatus"]))
     closed = newest(snapshots, "google_place_id").where(F.col("businessStatus") == CLOSED)
-    return cascade_delete(store, store.read(ETAB).join(closed, "google_place_id", "left_semi"))
+    return cascade_delete(store, lookup(store.read(ETAB), closed, "google_place_id", "left_semi"))
 
 
 def upsert_establishments(store: Store, zone: RawZone) -> DataFrame:

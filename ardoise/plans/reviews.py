@@ -43,6 +43,12 @@ def flatten_reviews(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def clear_reviews(place_files: DataFrame) -> DataFrame:
+    """The `author` and `text` of every review in the raw zone in clear, which must not be written anywhere."""
+    reviews = read_snapshots(place_files, ["reviews"]).select(F.inline("reviews"))
+    return reviews.selectExpr("author_name AS author", "text")
+
+
 def raw_reviews(place_files: DataFrame, secret: str) -> DataFrame:
     """Every sighting of a review in the raw zone, pseudonymised."""
     return flatten_reviews(pseudonymize(read_snapshots(place_files, ["reviews"]), secret))

@@ -14,26 +14,40 @@ Counts = dict[str, int]
 
 log = logging.getLogger("ardoise")
 
-# No result depends on these settings; they only make the jobs faster.
+# No result depends on any of these settings. The first must be fixed when Spark starts.
+STARTUP_SETTINGS = {
+    # Daily loads and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
     # Split a hot key's share of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the partitions turn out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams drop nothing for being late, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Daily loads and micro-batches repeat more generated classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without `master`, `spark-submit` chooses the cluster."""
-    builder = SparkSession.builder.appName("ardoise").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings where no others are given. Without `master`, Spark chooses one."""
+    builder = SparkSession.builder.appName("ardoise").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    for name, value in (RECOMMENDED_SETTINGS | (one_per_core if is_single_machine(spark) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

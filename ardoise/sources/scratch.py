@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ardoise.session import is_single_machine
 from ardoise.sources.filesystem import FileSystem
 
 _scope: ContextVar[list[tuple[FileSystem, str]] | None] = ContextVar("scratch_scope", default=None)
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ardoise-"))
     return context.getCheckpointDir()

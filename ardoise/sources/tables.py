@@ -17,6 +17,8 @@ from ardoise.sources.raw_zone import RawZone
 from ardoise.sources.scratch import scratch_folder
 from ardoise.sources.store import Store
 
+BATCH_BYTES_PER_CORE = 2**30
+
 _SOURCE_OF = {LISTING_FILES: LISTING_SOURCE, PLACE_FILES: PLACE_SOURCE}
 
 
@@ -47,9 +49,10 @@ class Tables:
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         return self._dealt_out(table, rows) if spread else rows
 
-    def stream(self, table: Table, spread: bool = False, **options: str | int) -> DataFrame:
-        """A Parquet table as a stream of the files that arrive in it. Options go to Spark's file source."""
-        reader = self.spark.readStream.schema(table.ddl).options(**options)
+    def stream(self, table: Table, spread: bool = False) -> DataFrame:
+        """A Parquet table as a stream of the files that arrive in it. A backlog is read in bounded batches."""
+        most = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", most)
         # As a pattern, the path may be one file as well as a folder.
         arriving = reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
         return self._dealt_out(table, arriving) if spread else arriving

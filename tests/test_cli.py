@@ -1,12 +1,14 @@
 """The command line on a home folder of made-up tables."""
 
+import inspect
 import json
 import re
 from pathlib import Path
 
 import pytest
 
-from ardoise.cli import main
+from ardoise.cli import build_parser, main
+from ardoise.cli.commands import COMMANDS
 from ardoise.queries import all_queries
 from tests.made_up import SECRET, details, document, erase_call, item, page, results, review, search
 
@@ -62,6 +64,15 @@ def test_a_missing_secret_or_home_ends_the_command(run, monkeypatch, tmp_path):
         main(["clean", str(tmp_path / "mistyped")])
 
 
+@pytest.mark.parametrize("name", COMMANDS)
+def test_a_command_takes_the_options_that_it_declares(name):
+    function, options = COMMANDS[name]
+    positional = [next(iter(settings.get("choices", "1"))) for flag, settings in options.items() if flag[0] != "-"]
+    parsed = vars(build_parser().parse_args([name, "home", *positional]))
+    own = parsed.keys() - {"command", "home", "raw", "store", "output"}
+    assert inspect.signature(function).parameters.keys() == {"at", *own}
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

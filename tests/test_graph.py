@@ -44,12 +44,9 @@ def test_text_nodes_are_ordered_by_code_point(spark):
     assert tuples_of(connected_components(edges)) == [("_", "Z"), ("b", "Z"), ("😀", "ﬁ")]
 
 
-@pytest.mark.parametrize("edges_per_task, chain_length", [(1_000_000, 300), (12, 9)])
+@pytest.mark.parametrize("edges_per_task, chain_length", [(1_000_000, 300), (6, 9)])
 def test_hops(spark, edges_per_task, chain_length):
     edges = mixed_graph(chain_length)
-    clique = [(a, b) for a in range(3090, 3140) for b in range(3090, a)]
-    found = breadth_first(edges + clique)
-    links = [*edges, range(3090, 3140)]
-    members = [(node, str(link), found[node][0]) for link, nodes in enumerate(links) for node in set(nodes)]
-    hops = hops_from_root(spark.createDataFrame(members, "node bigint, link string, root bigint"), edges_per_task)
-    assert tuples_of(hops) == sorted((node, hops) for node, (_, hops) in found.items())
+    found = breadth_first(edges)
+    rooted = spark.createDataFrame([(a, b, found[a][0]) for a, b in edges], "a bigint, b bigint, root bigint")
+    assert tuples_of(hops_from_root(rooted, edges_per_task)) == sorted((node, n) for node, (_, n) in found.items())

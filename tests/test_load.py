@@ -118,3 +118,4 @@ def test_tables_are_declared_for_postgresql():
     assert '"id_review" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY' in statement
     assert '"id_etab" BIGINT REFERENCES "etab" ON DELETE CASCADE' in statement
     assert '"original_language_code" VARCHAR(10), "original_text" TEXT' in statement
+    assert 'UNIQUE NULLS NOT DISTINCT ("id_etab", "author", "publish_time")' in statement

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from ardoise.operators.matching import close_texts, contained_texts
 from ardoise.operators.similarity import most_similar_sets, similar_texts
@@ -59,10 +60,11 @@ def test_similar_texts_are_nearly_all_found_and_exactly_measured(spark):
     assert len(set(found)) == len(found) >= 0.98 * len(wanted)
 
 
-def test_most_similar_sets_come_close_to_the_true_best(spark):
+@pytest.mark.parametrize("liked, other", [(0.5, 0.02), (0.1, 0.1)], ids=["clustered", "without structure"])
+def test_most_similar_sets_come_close_to_the_true_best(spark, liked, other):
     """A third of the sets are copies of one. The others are far too many for one block."""
     chance = np.random.default_rng(6)
-    tastes = np.where(chance.random((20, 150)) < 0.12, 0.5, 0.02)
+    tastes = np.where(chance.random((20, 150)) < 0.12, liked, other)
     varied = chance.random((4000, 150)) < tastes[chance.integers(20, size=4000)]
     has = np.vstack([varied, np.eye(150, dtype=bool)[[0] * 2000]])
     shared = has.astype(np.float32) @ has.T.astype(np.float32)
