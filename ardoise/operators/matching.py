@@ -20,14 +20,12 @@ def contained_texts(needles: DataFrame, haystacks: DataFrame, by: str) -> DataFr
     Both inputs have the columns `by` and `text`. The first characters at each position of a haystack look up
     the lengths of the needles that start so. The substrings of those lengths then look up the needles.
     """
-    needles = needles.select(by, F.col("text").alias("needle")).distinct()
-    width = F.when(F.length("needle") < ANCHOR_WIDTH, 1).otherwise(ANCHOR_WIDTH)
-    shapes = needles.select(by, F.left("needle", width).alias("anchor"), F.length("needle").alias("length"))
-    starts = (
-        haystacks.select(by, F.col("text").alias("haystack"))
-        .distinct()
-        .withColumn("width", F.explode(F.lit([1, ANCHOR_WIDTH])))
-        .select(by, "haystack", F.posexplode(grams("haystack", F.col("width"))).alias("offset", "anchor"))
+    width = F.when(F.length("text") < ANCHOR_WIDTH, 1).otherwise(ANCHOR_WIDTH).alias("width")
+    needles = needles.where("text != ''").select(by, F.col("text").alias("needle"), width).distinct()
+    shapes = needles.select(by, F.left("needle", "width").alias("anchor"), F.length("needle").alias("length"))
+    haystacks = haystacks.select(by, F.col("text").alias("haystack")).distinct()
+    starts = lookup(haystacks, needles.select(by, "width").distinct(), by).select(
+        by, "haystack", F.posexplode(grams("haystack", F.col("width"))).alias("offset", "anchor")
     )
     # The hint keeps the planner, which doesn't see how many starts a haystack has, from broadcasting them.
     substrings = (

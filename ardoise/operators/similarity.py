@@ -77,8 +77,10 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss: flo
         return signed.select(f"{side}_id", F.explode("bands").alias("band")).withColumn("band", F.xxhash64("band"))
 
     candidates = join_exploded(buckets("left"), buckets("right"), ["band"]).drop("band").distinct()
+    least_shared = (F.size("left_set") + F.size("right_set")) * (threshold / (1 + threshold))
     pairs = (
         lookup(lookup(candidates, sets("left"), "left_id"), sets("right"), "right_id")
+        .where(F.size(F.array_intersect("left_set", "right_set")) >= F.floor(least_shared))
         .select("left_text", "right_text", jaccard("left_set", "right_set").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -57,12 +57,11 @@ def nearest_points(points: DataFrame, limit: int, radius: float) -> DataFrame:
             F.least(F.min(F.expr(corner)) + TIE_MARGIN_M, F.lit(radius)).alias("reach"),
         )
     )
-    probes = materialize(_probe(searches, F.col("reach"), F.col("side")))
-    found = _in_cells(targets, sides).selectExpr("side", "cell", "id AS other", "at AS other_at")
-    # Most cells are searched by no one, a crowd's coarse ones least of all, and go no further.
-    found = lookup(found, probes.select("side", "cell").distinct(), ["side", "cell"], "left_semi")
+    # A reach spans few cells of twice the side. Both sides are exploded, so the hint rules out a broadcast.
+    probes = _probe(searches.withColumn("side", 2 * F.col("side")), F.col("reach"), F.col("side")).hint("merge")
+    found = _in_cells(targets, [2 * side for side in sides]).selectExpr("side", "cell", "id AS other", "at AS other_at")
     near = (
-        join_exploded(found, probes, ["side", "cell"])
+        lookup(found, probes, ["side", "cell"])
         .withColumn("chord", F.expr(_chord("at", "other_at")))
         .withColumn("distance", 2 * EARTH_RADIUS_M * F.asin(F.col("chord") / (2 * EARTH_RADIUS_M)))
         .where((F.col("chord") <= F.col("reach")) & (F.col("distance") <= radius))
