@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from ardoise.operators.numbering import number_rows
 from ardoise.operators.rows import first_unstored, keep_first
 from ardoise.plans.load import Batch, insert_counts, new_children, parse_places, place_ids, stage_batch, with_prices
-from ardoise.schemas import CHILD_TABLES, DIRECTORY_TABLES, ETAB, LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE, Table
+from ardoise.schemas import CHILD_TABLES, DIRECTORY_TABLES, ETAB, LISTING_SOURCE, PLACE_SOURCE, Table
 from ardoise.session import Counts, concurrently, report
-from ardoise.sources.documents import with_file_key
 from ardoise.sources.raw_zone import RawZone
 from ardoise.sources.scratch import scratch_scope
 from ardoise.sources.store import Store
@@ -36,9 +35,8 @@ def backfill(
     store.create(*DIRECTORY_TABLES)
     day = F.col("ingest_date").cast("string")
     is_due = day.between(first.isoformat(), last.isoformat()) & ~day.isin(store.progress(COMPLETE_DATES, []))
-    due = with_file_key(zone.files(PLACE_SOURCE), PLACE_SOURCE).where(is_due).select(*PLACE_FILES.columns)
     with scratch_scope():
-        batch = stage_batch(parse_places(due, secret), zone.files(LISTING_SOURCE))
+        batch = stage_batch(parse_places(zone.files(PLACE_SOURCE, is_due), secret), zone.files(LISTING_SOURCE))
         new_rows = _new_rows_by_date(store, batch)
         dates = sorted(value for (value,) in batch.snapshots.select(day).distinct().collect())
         return {each: report(f"backfill {each}", _append_date(store, new_rows, each)) for each in dates}

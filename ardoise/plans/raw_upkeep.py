@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.functions.json_text import STRICT, without_elements
@@ -40,10 +40,10 @@ COVERAGE = Table(
 SKETCH_BITS = 14
 
 
-def inspect_zone(zone: RawZone) -> DataFrame:
+def inspect_zone(zone: RawZone, dates: Column | None = None) -> DataFrame:
     """The files of both sources, each with the reason why it can't be loaded, else null."""
     columns = ["source", "file_path", "ingest_date", "file_key", "landed_at", "body", "reason"]
-    return union_all(inspect_files(zone.files(source), source).select(*columns) for source in SOURCES)
+    return union_all(inspect_files(zone.files(source, dates), source).select(*columns) for source in SOURCES)
 
 
 def scan(zone: RawZone, source: str) -> DataFrame:
@@ -101,9 +101,9 @@ def schema_drift(zone: RawZone) -> DataFrame:
 
 def compact(zone: RawZone, compacted: RawZone, dates: Collection[date] | None = None) -> Counts:
     """Rewrite the listings and snapshots of `dates`, by default all, as a few JSON Lines files per date."""
-    chosen = F.lit(True) if dates is None else F.col("ingest_date").isin(list(dates))
-    paths = union_all(with_file_key(zone.files(source), source) for source in SOURCES).where(chosen)
-    records = loadable(inspect_zone(zone)).where(chosen)
+    chosen = None if dates is None else F.col("ingest_date").isin(list(dates))
+    paths = union_all(zone.files(source, chosen) for source in SOURCES)
+    records = loadable(inspect_zone(zone, chosen))
     read, written = concurrently(zone.spark, [paths.count, lambda: compacted.rewrite_dates(records)])
     return report("compact", {"read": read, "written": written, "left_out": read - written})
 

@@ -15,14 +15,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.functions.python import shipped
 from ardoise.operators.rows import union_all
 from ardoise.schemas import PLACE_FILES, Table
 from ardoise.session import shuffle_partitions
-from ardoise.sources.documents import sound_path
+from ardoise.sources.documents import sound_path, with_file_key
 from ardoise.sources.filesystem import FileSystem
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Written
@@ -51,14 +51,17 @@ class RawZone:
         self.store = Store(spark, root)
         self._tables = tables or {}
 
-    def files(self, source: str) -> DataFrame:
-        """All files of a source, sound or not."""
+    def files(self, source: str, dates: Column | None = None) -> DataFrame:
+        """All files of a source, sound or not, or only those whose `ingest_date` meets the condition `dates`."""
         forms = [self._tables[source]()] if source in self._tables else []
         if FileSystem(self.spark, self.store.root).exists(f"{self.store.root}/{source}"):
             forms.append(_loose_files(self.spark, self.store.root, source))
+        if dates is not None:
+            forms = [with_file_key(form, source).where(dates) for form in forms]
         if self.store.has(RECORDS) or not forms:
+            # Both conditions are on folder names, so the other folders are never opened.
             records = self.store.read(RECORDS).where(F.col("source") == source)
-            forms.append(records.withColumn("file_path", sound_path()))
+            forms.append((records if dates is None else records.where(dates)).withColumn("file_path", sound_path()))
         return union_all(form.select(*PLACE_FILES.columns) for form in forms)
 
     def land(self, records: DataFrame) -> Written:

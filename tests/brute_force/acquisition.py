@@ -77,13 +77,14 @@ def recoverable_matches(data):
 
 
 def link_and_land(data):
+    paths = {file.file_path for file in data.listing_files + data.place_files}
     for item in first_by(reversed(data.shown), "ingest_date file_key").values():
         bodies = [("page_jaune", data.listing_files, item.only("nom adresse tel description"))]
         if _match_rule(data, item) in ("phone", "name"):
             bodies.append(("API_google", data.place_files, data.documents[data.first_candidate(item)]))
         for source, files, body in bodies:
             path = _path(source, item)
-            if all(file["file_path"] != path for file in files):
+            if path not in paths:
                 files.append(Row(file_path=path, body=json.dumps(body)))
                 described = "ingest_date file_key nom adresse description"
                 yield item.only(described, source=source, google_place_id=body.get("name"))

@@ -13,7 +13,7 @@ from tests.made_up import write_tables
 from tests.odd_tables import ODD_TABLES
 
 BUILT_SAMPLES = {"odd": ODD_TABLES, "empty": {}}
-QUERIES_AT_A_TIME = 6
+CASES_AT_A_TIME = 8
 
 
 def pytest_addoption(parser):
@@ -51,22 +51,28 @@ def folder_of(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def query_runs(request, spark, folder_of):
-    """The runs that the selected tests ask for. Small queries mostly wait, so several run side by side."""
+def finished_cases():
+    return {}
 
-    def run(name, sample):
-        return all_queries()[name](spark, folder_of(sample)).toArrow()
 
-    cases = (test.callspec.params for test in request.session.items if "result" in test.fixturenames)
-    wanted = dict.fromkeys((case["name"], case["sample"]) for case in cases)
-    with ThreadPoolExecutor(QUERIES_AT_A_TIME) as pool:
-        return {case: pool.submit(run, *case) for case in wanted}
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Call a function with this test's parameters. Small Spark jobs mostly wait, so all selected cases run at once."""
+
+    def outcome(function):
+        if request.node not in finished_cases:
+            cases = [test for test in request.session.items if test.function is request.function]
+            with ThreadPoolExecutor(CASES_AT_A_TIME) as pool:
+                finished_cases.update({case: pool.submit(function, **case.callspec.params) for case in cases})
+        return finished_cases.pop(request.node).result()
+
+    return outcome
 
 
 @pytest.fixture
-def result(query_runs, name, sample):
+def result(spark, folder_of, side_by_side):
     """What the query `name` returns for `sample`, as an Arrow table."""
-    return query_runs[name, sample].result()
+    return side_by_side(lambda name, sample: all_queries()[name](spark, folder_of(sample)).toArrow())
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ardoise.sources.filesystem import FileSystem
+from ardoise.sources.store import Store
 
 
 class Stopped(Exception):
@@ -18,9 +18,9 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_after(changes: int, once_published: bool = False) -> Iterator[None]:
+def stopped_after(store: Store, changes: int, once_published: bool = False) -> Iterator[Store]:
     """Let the block publish so many changes, and stop it just before, or just after, it publishes the next."""
-    publish, attempts = FileSystem.publish_text, count()
+    publish, attempts = store._files.publish_text, count()
 
     def publish_or_stop(*arguments):
         stops = next(attempts) >= changes
@@ -30,9 +30,9 @@ def stopped_after(changes: int, once_published: bool = False) -> Iterator[None]:
             raise Stopped("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(FileSystem, "publish_text", publish_or_stop)
+        patch.setattr(store._files, "publish_text", publish_or_stop)
         with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
-            yield
+            yield store
 
 
 def local_path(uri: str) -> Path:

@@ -54,7 +54,7 @@ def test_a_second_load_inserts_nothing_and_no_author_is_stored(zone, store, capl
 
 def test_a_stopped_load_is_finished_by_the_next(zone, store, tables):
     # The first change creates the tables, the second and third set files aside and insert the establishments.
-    with stopped_after(3):
+    with stopped_after(store, 3):
         incremental_load(zone, store, SECRET)
     restarted, unbroken = store.reopened(), tables().store()
     parents = tuples_of(restarted.read(ETAB))
@@ -72,7 +72,7 @@ def test_an_empty_zone_gives_five_empty_tables(spark, store, tmp_path):
 
 def test_a_backfill_equals_daily_loads_and_goes_on_after_a_stop(spark, zone, store, tables, tmp_path):
     assert list(backfill(zone, store, SECRET, last=day(1).date())) == ["2025-01-01"]
-    with stopped_after(1):
+    with stopped_after(store, 1):
         backfill(zone, store, SECRET)
     restarted = store.reopened()
     ids = tuples_of(restarted.read(ETAB), "id_etab", "google_place_id")

@@ -39,14 +39,17 @@ def violations(store):
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_a_job_is_one_change_and_a_second_run_changes_no_row(inputs, store, job):
-    version = store.version
-    job(inputs, store)
-    assert store.version == version + 1
-
-    once = contents(store)
-    job(inputs, store)
-    assert contents(store) == once
+def test_a_job_is_one_change_and_a_second_run_changes_no_row(inputs, side_by_side, job):
+    def run_twice(job):
+        store = inputs.store(*DIRECTORY_TABLES)
+        before = store.version
+        job(inputs, store)
+        changes, once = store.version - before, contents(store)
+        job(inputs, store)
+        return changes, once, contents(store)
+
+    changes, once, twice = side_by_side(run_twice)
+    assert (changes, twice) == (1, once)
 
 
 def test_repairing_and_merging_restore_the_keys(store):

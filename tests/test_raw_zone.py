@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ardoise.plans import raw_upkeep
 from ardoise.plans.refresh import acquire
@@ -53,7 +54,7 @@ def test_landing_writes_whole_documents_and_only_what_is_missing(tables, zone):
     assert acquire(inputs, zone).counts == {"existing": 0, "landed": 1, "rejected": 1}
 
     inputs = tables(place_searches=[search("#Bar Tours", ["p"])], place_details=[details("p", answer)])
-    with stopped_after(0):
+    with stopped_after(zone.store, 0):
         acquire(inputs, zone)
     assert acquire(inputs, zone).counts == {"existing": 1, "landed": 1, "rejected": 0}
     assert acquire(inputs, zone).counts == {"existing": 2, "landed": 0, "rejected": 0}
@@ -74,6 +75,14 @@ def test_compacting_a_date_again_leaves_the_others_untouched(tables, zone):
     assert first_date in zone.store.read(RECORDS).inputFiles()
 
 
+def test_reading_some_dates_opens_no_others(tables, zone):
+    raw_upkeep.compact(tables(place_files=[snapshot("a", 1, "p"), snapshot("a", 2, "p")]).raw_zone(), zone)
+    (first_date,) = (file for file in zone.store.read(RECORDS).inputFiles() if "2025-01-01" in file)
+    local_path(first_date).write_text("made-up damage")
+    later = zone.files(PLACE_SOURCE, F.col("ingest_date") > "2025-01-01")
+    assert tuples_of(later, "file_path") == [("raw/API_google/2025-01-02/a.json",)]
+
+
 def test_quarantine_keeps_bodies_and_counts_reasons(tables, store):
     broken = [raw_file(PLACE_SOURCE, "b", 1, '{"name": "cut'), raw_file(PLACE_SOURCE, "c", 1, " ")]
     counts = raw_upkeep.quarantine(tables(place_files=[snapshot("a", 1, "p"), *broken]).raw_zone(), store)
@@ -92,7 +101,7 @@ def test_scrubbing_leaves_no_erased_author_and_is_then_done(tables, zone):
     assert "quentin" not in readable_text(zone.store.root)
 
     once = bodies(zone, PLACE_SOURCE)
-    with stopped_after(0):
+    with stopped_after(zone.store, 0):
         raw_upkeep.scrub(zone.files(PLACE_SOURCE), *erased, zone, SECRET)
     assert raw_upkeep.scrub(zone.files(PLACE_SOURCE), *erased, zone, SECRET)["reviews_removed"] == 0
     assert bodies(zone, PLACE_SOURCE) == once

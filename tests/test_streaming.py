@@ -7,9 +7,11 @@ import pytest
 
 from ardoise.queries import all_queries
 from ardoise.schemas import DIRECTORY_TABLES
+from ardoise.sources.tables import Tables
 from tests.brute_force.terms import Directory
 from tests.compare import assert_same_rows
 from tests.faults import readable_text, stopped_after
+from tests.made_up import write_tables
 from tests.odd_tables import ODD_TABLES
 
 # The tables that each stream follows. The others stand still.
@@ -27,26 +29,28 @@ PIECES = 3
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_arrival_order_and_restarts_do_not_matter(spark, tables, folder_of, name):
-    inputs = tables(**{table: rows for table, rows in ODD_TABLES.items() if table not in STREAMED[name]})
-    store = inputs.store(*DIRECTORY_TABLES)
-    catch_up = partial(all_queries()[name], spark, inputs.folder)
-    shuffled = {table: getattr(Directory(folder_of("odd")), table) for table in STREAMED[name]}
+def test_arrival_order_and_restarts_do_not_matter(spark, folder_of, tmp_path, side_by_side, name):
+    in_pieces, at_once, saved = side_by_side(lambda name: run_both_ways(spark, name, folder_of("odd"), tmp_path / name))
+
+    # A new place gets its id and name from whichever batch brings it first.
+    open_columns = ("id_etab", "nom") if name == "stream_incremental_load" else ()
+    assert_same_rows(in_pieces.drop(*open_columns), at_once.drop(*open_columns))
+    assert "martin" not in saved
+
+
+def run_both_ways(spark, name, whole, home):
+    """The stream's result from pieces and from all input at once, and all that it saved on the first way."""
+    write_tables(home, **{table: rows for table, rows in ODD_TABLES.items() if table not in STREAMED[name]})
+    store = Tables(spark, home).store(*DIRECTORY_TABLES)
+    catch_up = partial(all_queries()[name], spark, home)
+    shuffled = {table: getattr(Directory(whole), table) for table in STREAMED[name]}
     for rows in shuffled.values():
         random.Random(9).shuffle(rows)
 
     for piece in range(PIECES):
-        tables(**{table: rows[piece::PIECES] for table, rows in shuffled.items()})
-        if piece == 1:
-            with stopped_after(0):
-                catch_up(store=store.reopened())
-        if piece == 2:
-            with stopped_after(0, once_published=True):
-                catch_up(store=store.reopened())
+        write_tables(home, **{table: rows[piece::PIECES] for table, rows in shuffled.items()})
+        if piece > 0:
+            with stopped_after(store.reopened(), 0, once_published=piece > 1) as doomed:
+                catch_up(store=doomed)
         in_pieces = catch_up(store=store.reopened())
-
-    # A new place gets its id and name from whichever batch brings it first.
-    open_columns = ("id_etab", "nom") if name == "stream_incremental_load" else ()
-    at_once = all_queries()[name](spark, folder_of("odd"))
-    assert_same_rows(in_pieces.drop(*open_columns), at_once.drop(*open_columns))
-    assert "martin" not in readable_text(store.root)
+    return in_pieces, all_queries()[name](spark, whole), readable_text(store.root)
