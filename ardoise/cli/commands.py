@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ardoise.cli.context import NEW_SECRET, SECRET, Context, secret
+from ardoise.cli.context import NEW_SECRET, SECRET, SEEDED_TABLES, Context, secret
 from ardoise.learning import embeddings, matches, ratings, traits
 from ardoise.plans import duplicates, erasure, history, integrity, maintenance, profiles, quota, raw_upkeep, serving
 from ardoise.plans.backfill import backfill
-from ardoise.plans.database_load import load_to_database
+from ardoise.plans.database_load import erase_in_database, load_to_database
 from ardoise.plans.key_rotation import rotate_keys
 from ardoise.plans.linkage import newest_listings
 from ardoise.plans.load import incremental_load
@@ -36,6 +36,7 @@ from ardoise.schemas import (
 )
 from ardoise.session import Counts
 from ardoise.sources.raw_zone import RawZone
+from ardoise.sources.store import Store
 from ardoise.streaming.erasure import erase_continuously, track_live_ratings
 from ardoise.streaming.landing import land_listings, pair_landed_files, track_latest_places
 from ardoise.streaming.load import load_continuously
@@ -46,6 +47,7 @@ COMMANDS: dict[str, tuple[Callable, Options]] = {}
 
 RAW = {"--raw": {"help": "the raw zone (default: HOME/raw)"}}
 STORE = {"--store": {"help": "the store (default: HOME/store)"}}
+DATABASE = {"--jdbc-url": {"help": "work on this database instead of the store"}}
 OUTPUT = {"--output": {"help": "write the rows to this new folder as Parquet, instead of showing the first"}}
 INTO = {"into": {"help": "the folder of the raw zone to write"}}
 ONLY_STALE = {"--stale": {"action": "store_true", "help": "redo only the establishments that have lost a review"}}
@@ -90,13 +92,14 @@ def run_query(at: Context, name: str) -> DataFrame:
 @command("init", STORE, {"--jdbc-url": {"help": "copy the five tables from this database instead"}})
 def init_store(at: Context, jdbc_url: str | None) -> Counts:
     """Create the tables that the store lacks, as copies of the home folder's Parquet tables or else empty."""
-    absent = [table for table in (*DIRECTORY_TABLES, QUOTA_COUNTERS) if not at.store.has(table)]
+    store = Store(at.spark, at.store_root)
+    absent = [table for table in SEEDED_TABLES if not store.has(table)]
     seeds = {table: at.inputs.parquet(table) for table in absent if at.inputs.has_parquet(table)}
     if jdbc_url:
         seeds |= {table: at.database(jdbc_url).read(table) for table in absent if table in DIRECTORY_TABLES}
-    with at.store.transaction():
-        at.store.create(*absent)
-        return maintenance.replace_together(at.store, seeds)
+    with store.transaction():
+        store.create(*absent)
+        return maintenance.replace_together(store, seeds)
 
 
 @command("refresh", RAW, STORE, {"--stage": {"action": "append", "choices": STAGES, "help": "run only this stage"}})
@@ -111,7 +114,7 @@ def acquire_pages(at: Context) -> Counts:
     return acquire(at.inputs, at.zone).counts
 
 
-@command("load", RAW, STORE, {"--jdbc-url": {"help": "load into this database instead of the store"}})
+@command("load", RAW, STORE, DATABASE)
 def load_zone(at: Context, jdbc_url: str | None) -> Counts:
     """Add what is new in the raw zone to the four tables."""
     key = secret()
@@ -126,9 +129,11 @@ def backfill_dates(at: Context, first: date, last: date) -> dict[str, Counts]:
     return backfill(at.zone, at.store, secret(), first, last)
 
 
-@command("erase", STORE)
-def erase_requested(at: Context) -> Counts:
+@command("erase", STORE, DATABASE)
+def erase_requested(at: Context, jdbc_url: str | None) -> Counts:
     """Block the review keys that erase calls name, and delete the reviews that carry them."""
+    if jdbc_url:
+        return erase_in_database(at.inputs[SERVICE_CALLS], at.database(jdbc_url), secret())
     return erasure.erase_reviews(at.inputs[SERVICE_CALLS], at.store, secret()).counts
 
 

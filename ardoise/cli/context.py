@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from ardoise.schemas import DIRECTORY_TABLES, QUOTA_COUNTERS
 from ardoise.session import build_session
 from ardoise.sources.database import Database
 from ardoise.sources.filesystem import FileSystem
@@ -17,6 +18,9 @@ NEW_SECRET = "ARDOISE_NEW_SECRET"
 DATABASE_USER = "ARDOISE_DB_USER"
 DATABASE_PASSWORD = "ARDOISE_DB_PASSWORD"
 
+# The tables that a store starts from if the home folder has them.
+SEEDED_TABLES = (*DIRECTORY_TABLES, QUOTA_COUNTERS)
+
 
 def secret(variable: str = SECRET) -> str:
     """The secret for review keys. There is no default."""
@@ -48,9 +52,18 @@ class Context:
     def zone(self) -> RawZone:
         return self.inputs.raw_zone_at(self._raw_root or self.inputs.raw_root)
 
+    @property
+    def store_root(self) -> str:
+        return self._store_root or self.inputs.store_root
+
     @cached_property
     def store(self) -> Store:
-        return Store(self.spark, self._store_root or self.inputs.store_root)
+        store = Store(self.spark, self.store_root)
+        # Passing over such a table would lose its rows, and with the tombstones let erased reviews back in.
+        unseeded = [table.name for table in SEEDED_TABLES if not store.has(table) and self.inputs.has_parquet(table)]
+        if unseeded and self._store_root is None:
+            raise SystemExit(f"ardoise: run `init` first, to copy {', '.join(unseeded)} into the store")
+        return store
 
     def database(self, url: str) -> Database:
         return Database(self.spark, url, os.environ.get(DATABASE_USER), os.environ.get(DATABASE_PASSWORD))

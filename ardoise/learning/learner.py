@@ -1,4 +1,4 @@
-"""What the models share: the held-out split, fitting, saving, scoring and judging."""
+"""What the models share: the held-out split, fitting, saving, scoring and evaluating."""
 
 import uuid
 from collections.abc import Callable
@@ -44,7 +44,7 @@ def chance_of_true(model: Model) -> Column:
 
 @dataclass(frozen=True)
 class Learner:
-    """A Spark ML estimator, how to read its answer, and how to judge it.
+    """A Spark ML estimator, how to read its answer, and how to evaluate it.
 
     `estimator` is set up for the training rows and their number, and fits a `model_type`. `answer` turns the
     model's output into the column `predicted`. Where there is nothing to learn from, `default` is predicted.

@@ -40,8 +40,6 @@ RECORDS = Table(
     partition_by=("source", "ingest_date"),
 )
 
-FILES_PER_READ = 256
-
 
 class RawZone:
     """The raw zone in the folder `root`, together with any `tables` of files, given as a reader per source."""
@@ -79,6 +77,7 @@ def _loose_files(spark: SparkSession, root: str, source: str) -> DataFrame:
 
     Spark's file sources skip names that start with an underscore, which are real keys here, and hold the
     whole listing in one process. So tasks list the date folders, and the files are then dealt out to be read.
+    A file is opened only if its body is used.
     """
     uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
 
@@ -93,7 +92,7 @@ def _loose_files(spark: SparkSession, root: str, source: str) -> DataFrame:
             times = pa.array([file.mtime_ns // 1000 for file in found], pa.timestamp("us"))
             yield pa.record_batch({"name": names, "landed_at": times})
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_bodies(names: pa.Array) -> pa.Array:
         storage, base = fs.FileSystem.from_uri(uri)
 
         def body(name: str) -> str:
@@ -101,16 +100,12 @@ def _loose_files(spark: SparkSession, root: str, source: str) -> DataFrame:
                 return stream.read().decode(errors="replace")
 
         with ThreadPoolExecutor() as pool:
-            for batch in batches:
-                for start in range(0, len(batch), FILES_PER_READ):
-                    some = batch.slice(start, FILES_PER_READ)
-                    bodies = pa.array(pool.map(body, some["name"].to_pylist()), pa.string())
-                    yield some.append_column("body", bodies)
+            return pa.array(pool.map(body, names.to_pylist()), pa.string())
 
     entries = [path.removeprefix(f"{root}/") for path in FileSystem(spark, root).glob(f"{root}/{source}/*")]
     tasks, listed = shuffle_partitions(spark), "name string, landed_at timestamp_ntz"
     folders = spark.createDataFrame(pa.table({"entry": pa.array(entries, pa.string())}))
     # The listing is written down, so a retried task does not see files that have landed since.
     names = materialize(folders.repartition(tasks, "entry").mapInArrow(shipped(list_files), listed))
-    files = names.repartition(tasks, "name").mapInArrow(read_files, f"{listed}, body string")
-    return files.withColumn("file_path", F.concat(F.lit("raw/"), "name"))
+    body = F.arrow_udf(read_bodies, "string")("name")
+    return names.repartition(tasks, "name").withColumns({"file_path": F.concat(F.lit("raw/"), "name"), "body": body})

@@ -51,8 +51,14 @@ def test_from_pages_to_answers(spark, run, tmp_path):
     assert json.loads(run("superseded")) == []
 
 
-def test_a_stream_goes_on_where_it_stopped(run):
-    assert run("stream", "listings") == run("stream", "listings") == '{"store_version": 1}\n'
+def test_a_stream_goes_on_where_it_stopped(run, tmp_path):
+    first, second = (json.loads(run("stream", "listings", "--store", tmp_path / "own")) for _ in range(2))
+    assert first == second == {"store_version": 1}
+
+
+def test_tables_in_the_home_folder_are_not_passed_over(run):
+    with pytest.raises(SystemExit, match="init.*tombstone"):
+        run("load")
 
 
 def test_a_missing_secret_or_home_ends_the_command(run, monkeypatch, tmp_path):

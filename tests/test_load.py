@@ -4,15 +4,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ardoise.plans.backfill import backfill
-from ardoise.plans.database_load import load_to_database
+from ardoise.plans.database_load import erase_in_database, load_to_database
 from ardoise.plans.load import incremental_load
-from ardoise.schemas import DIRECTORY_TABLES, ETAB, LOADED_TABLES, REVIEWS
+from ardoise.schemas import DIRECTORY_TABLES, ETAB, LOADED_TABLES, REVIEWS, SERVICE_CALLS, TOMBSTONE
 from ardoise.sources.database import DIALECTS, Database, create_statement
 from ardoise.sources.raw_zone import RawZone
 from ardoise.sources.tables import Tables
 from tests.compare import tuples_of
 from tests.faults import readable_text, stopped_after
-from tests.made_up import SECRET, day, frame, hours, listing, raw_file, review, snapshot, write_tables
+from tests.made_up import SECRET, day, erase_call, frame, hours, listing, raw_file, review, snapshot, write_tables
 
 PLACES = [
     snapshot("a", 1, "p", "Old", reviews=[review("Quentin", "Bof", time=None)], regularOpeningHours=hours((0, 0, 0))),
@@ -96,6 +96,11 @@ def test_a_database_ends_up_like_the_file_store(spark, zone, store):
     incremental_load(zone, store, SECRET)
     assert contents(database) == contents(store)
 
+    calls = frame(spark, SERVICE_CALLS, [erase_call("quentin", "bof"), erase_call("Zoé", "Not yet")])
+    assert erase_in_database(calls, database, SECRET) == {"blocked": 2, "deleted": 1}
+    assert tuples_of(database.read(REVIEWS), "original_text") == [(None,)]
+    assert tuples_of(database.read(TOMBSTONE), "created_at") == [(day(1),)] * 2
+
 
 @pytest.mark.parametrize(
     "table, rows",
