@@ -244,6 +244,12 @@ def coverage(at: Context) -> DataFrame:
     return raw_upkeep.coverage_by_date(raw_upkeep.summarize_coverage(at.zone.files(PLACE_SOURCE), at.store, secret()))
 
 
+@command("coverage-between", {"first": DAY, "last": DAY}, STORE, OUTPUT)
+def coverage_between(at: Context, first: date, last: date) -> DataFrame:
+    """Estimate the places and reviews of a range of dates from the saved sketches alone."""
+    return raw_upkeep.coverage_between(at.store.read(raw_upkeep.COVERAGE), first, last)
+
+
 @command("quota", STORE, OUTPUT)
 def account_quota(at: Context) -> DataFrame:
     """Admit or deny the provider requests that aren't accounted yet, and advance the counters."""

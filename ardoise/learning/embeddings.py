@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +82,7 @@ def _saved_space(store: Store) -> _Space:
     if not store.has(SEMANTIC_SPACE):
         raise LookupError(f"no vectors have been built in {store.root}")
     saved = store.read(SEMANTIC_SPACE).toArrow().sort_by("slot")
-    axes = saved["axes"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-    return _Space(saved["slot"].to_numpy(), saved["rarity"].to_numpy(), axes)
+    return _Space(saved["slot"].to_numpy(), saved["rarity"].to_numpy(), _as_matrix(saved["axes"]))
 
 
 def _documents(store: Store, only: DataFrame | None = None) -> DataFrame:
@@ -129,14 +130,15 @@ def _pull(documents: DataFrame, space: _Space) -> np.ndarray:
         for batch in batches:
             for rows, weights in _weighted(batch, slots, rarity):
                 sums[rows] += np.outer(weights, weights @ axes[rows])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+        touched = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"row": touched, "axes": _as_lists(sums[touched])})
 
-    partials = documents.mapInArrow(shipped(partial_sums), "cell bigint, value double")
-    totals = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    pulled = np.zeros(space.axes.size)
-    pulled[totals["cell"].to_numpy()] = totals["value"].to_numpy()
-    return pulled.reshape(space.axes.shape)
+    partials = documents.mapInArrow(shipped(partial_sums), "row bigint, axes array<double>")
+    totals = partials.groupBy("row").agg(Summarizer.sum(array_to_vector("axes")).alias("total"))
+    totals = totals.select("row", vector_to_array("total").alias("axes")).toArrow()
+    pulled = np.zeros(space.axes.shape)
+    pulled[totals["row"].to_numpy()] = _as_matrix(totals["axes"])
+    return pulled
 
 
 def _project(etab: DataFrame, documents: DataFrame, space: _Space) -> DataFrame:
@@ -170,3 +172,7 @@ def _unit(vector: np.ndarray) -> np.ndarray:
 
 def _as_lists(vectors: Iterable[np.ndarray]) -> pa.Array:
     return pa.array(list(vectors), pa.list_(pa.float64()))
+
+
+def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)

@@ -17,6 +17,15 @@ NUMBERS_PER_RUN = 10_000
 ROWS_PER_STRIPE = 500
 
 
+def with_elements(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """Repeat each row for the elements of an array, each as `name` at `pos` from 1.
+
+    For a plain explode, the optimiser would compute the array twice more in a filter for empty ones.
+    """
+    exploded = rows.select("*", F.posexplode_outer(array).alias("pos", name)).drop(array)
+    return exploded.where("pos IS NOT NULL").withColumn("pos", F.col("pos") + 1)
+
+
 def join_exploded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join of sides that were exploded, shuffled over all tasks.
 

@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ardoise.operators.expansion import with_elements
 from ardoise.operators.joins import absent_from, lookup
 from ardoise.operators.rows import Order, first_unstored, union_all
 from ardoise.plans.reports import principal_rows, with_counts
@@ -106,7 +107,7 @@ def stating_flags(snapshots: DataFrame) -> DataFrame:
 
 def flatten_periods(snapshots: DataFrame) -> DataFrame:
     """One row per opening period of each snapshot. A missing closing gives nulls; nights aren't split."""
-    return snapshots.select("google_place_id", "ingest_date", F.inline("periods"))
+    return with_elements(snapshots, "periods", "period").select("google_place_id", "ingest_date", "period.*")
 
 
 def new_children(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.markup import PageLayout, counter_text, page_count, page_items
 from ardoise.functions.text import file_key
-from ardoise.operators.expansion import combinations, count_up
+from ardoise.operators.expansion import combinations, count_up, with_elements
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
 from ardoise.sources.scratch import materialize
@@ -16,13 +16,8 @@ SEARCH_URL = "https://annuaire.example/recherche"
 
 def extract_items(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """One row per business on a page, at `pos` from 1, with the date and file key it would land under."""
-    items = pages.withColumn("items", page_items("html", layout)).select(
-        "page_id",
-        *SEARCH,
-        F.col("fetched_at").cast("date").alias("ingest_date"),
-        F.posexplode("items").alias("index", "item"),
-    )
-    flat = items.selectExpr("page_id", *SEARCH, "ingest_date", "index + 1 AS pos", "item.*")
+    items = with_elements(pages.withColumn("items", page_items("html", layout)), "items", "item")
+    flat = items.selectExpr("page_id", *SEARCH, "date(fetched_at) AS ingest_date", "pos", "item.*")
     return flat.withColumn("file_key", file_key("nom", "adresse", "activity"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import words
+from ardoise.operators.expansion import with_elements
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import top_rows
 from ardoise.operators.similarity import most_similar_sets
@@ -32,9 +33,7 @@ def word_counts(etab: DataFrame, reviews: DataFrame) -> DataFrame:
     """How often, `n`, each `word` occurs in an establishment's own text and in its reviews."""
     texts = etab.select("id_etab", own_text().alias("text")).union(reviews.select("id_etab", "original_text"))
     return (
-        texts.dropna()
-        .select("id_etab", words("text").alias("words"))
-        .select("id_etab", F.explode("words").alias("word"))
+        with_elements(texts.dropna().withColumn("words", words("text")), "words", "word")
         .groupBy("id_etab", "word")
         .agg(F.count("*").alias("n"))
         .join(etab.select("id_etab"), "id_etab")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import review_keys
+from ardoise.operators.expansion import with_elements
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
 from ardoise.schemas import REVIEWS
@@ -27,12 +28,11 @@ def pseudonymize(snapshots: DataFrame, secret: str) -> DataFrame:
 
 def flatten_reviews(snapshots: DataFrame) -> DataFrame:
     """One row per review of pseudonymised snapshots, at `pos` from 1, in the columns of the stored table."""
-    exploded = snapshots.select("*", F.posexplode("reviews").alias("index", "review"))
-    return exploded.selectExpr(
+    return with_elements(snapshots, "reviews", "review").selectExpr(
         "file_path",
         "ingest_date",
         "file_key",
-        "index + 1 AS pos",
+        "pos",
         "google_place_id",
         "review.language_code AS original_language_code",
         "review.text AS original_text",
@@ -45,8 +45,8 @@ def flatten_reviews(snapshots: DataFrame) -> DataFrame:
 
 def clear_reviews(place_files: DataFrame) -> DataFrame:
     """The `author` and `text` of every review in the raw zone in clear, which must not be written anywhere."""
-    reviews = read_snapshots(place_files, ["reviews"]).select(F.inline("reviews"))
-    return reviews.selectExpr("author_name AS author", "text")
+    reviews = with_elements(read_snapshots(place_files, ["reviews"]), "reviews", "review")
+    return reviews.selectExpr("review.author_name AS author", "review.text")
 
 
 def raw_reviews(place_files: DataFrame, secret: str) -> DataFrame:

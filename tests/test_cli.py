@@ -73,7 +73,11 @@ def test_a_missing_secret_or_home_ends_the_command(run, monkeypatch, tmp_path):
 @pytest.mark.parametrize("name", COMMANDS)
 def test_a_command_takes_the_options_that_it_declares(name):
     function, options = COMMANDS[name]
-    positional = [next(iter(settings.get("choices", "1"))) for flag, settings in options.items() if flag[0] != "-"]
+    positional = [
+        settings.get("choices", ["1" if settings.get("type") is int else "2025-01-01"])[0]
+        for flag, settings in options.items()
+        if not flag.startswith("-")
+    ]
     parsed = vars(build_parser().parse_args([name, "home", *positional]))
     own = parsed.keys() - {"command", "home", "raw", "store", "output"}
     assert inspect.signature(function).parameters.keys() == {"at", *own}

@@ -32,6 +32,10 @@ def test_texts_go_to_python_once(plan_of, query):
     assert (steps(plan, "ArrowEvalPython"), steps(plan, "BatchEvalPython")) == (1, 0)
 
 
+def test_no_filter_computes_an_exploded_array_again(plan_of):
+    assert not re.search("^Condition.*arrays_zip", plan_of("pseudonymize_reviews"), re.MULTILINE)
+
+
 def test_unused_parts_of_a_document_are_not_converted(plan_of):
     assert "authorAttribution" not in plan_of("acquisition_funnel")
 

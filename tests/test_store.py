@@ -2,13 +2,15 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from ardoise.schemas import ETAB, REVIEWS, Table
-from ardoise.sources.scratch import materialize, scratch_scope
+from ardoise.sources.database import Database
+from ardoise.sources.scratch import materialize, scratch_scope, shared_root
 from ardoise.sources.store import Store
 from tests.compare import tuples_of
 from tests.faults import Stopped, local_path
@@ -104,3 +106,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         file = local_path(materialize(spark.range(1)).inputFiles()[0])
         assert file.exists() and Path(spark.conf.get("spark.checkpoint.dir")) in file.parents
     assert not file.parent.exists() and file.parent.parent.exists()
+
+
+def test_a_cluster_gets_no_local_folder_and_no_embedded_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    on_cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(on_cluster)
+    with pytest.raises(RuntimeError, match="embedded"):
+        Database.embedded(on_cluster)
