@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.functions.markup import PageLayout, counter_text, page_count, page_items
-from ardoise.functions.text import file_key
+from ardoise.functions.text import file_key, is_blank
 from ardoise.operators.expansion import combinations, count_up, with_elements
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
@@ -50,6 +50,31 @@ def page_urls(pages: DataFrame, base_url: str = SEARCH_URL) -> DataFrame:
     return wanted.withColumn("url", url).join(fetched, [*SEARCH, "page_no"], "left").fillna({"fetched": False})
 
 
+def pages_to_refetch(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
+    """The pages of which a crawl day got no usable copy, with the number of fetches and the last one's `fault`.
+
+    Their businesses are missing from that day and look as if they had vanished. A page is `empty`, `cut_off`
+    before its closing tag, or `no_result_page`, such as a waiting screen, if it has neither items nor a counter.
+    """
+    read = pages.withColumns({"items": page_items("html", layout), "counter": counter_text("html", layout)})
+    fault = (
+        F.when(is_blank("html"), "empty")
+        .when((F.size("items") == 0) & F.col("counter").isNull(), "no_result_page")
+        .when(~F.col("html").rlike("(?i)</html"), "cut_off")
+    )
+    return (
+        read.select(*SEARCH, "page_no", "fetched_at", "page_id", fault.alias("fault"))
+        .groupBy(F.col("fetched_at").cast("date").alias("crawl_date"), *SEARCH, "page_no")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.max_by("fault", F.struct("fetched_at", "page_id")).alias("fault"),
+            F.count("fault").alias("n_faulty"),
+        )
+        .where("n_faulty = n_fetches")
+        .drop("n_faulty")
+    )
+
+
 def listing_churn(items: DataFrame) -> DataFrame:
     """Compare each crawl of a search with the one before: who appeared, vanished, changed or is the same."""
     crawl = [*SEARCH, "ingest_date"]

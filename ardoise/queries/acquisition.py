@@ -32,6 +32,11 @@ def expand_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_urls(Tables(spark, folder)[RESULT_PAGES])
 
 
+def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that a crawl day fetched only empty, cut off or as a waiting screen."""
+    return pages.pages_to_refetch(Tables(spark, folder).spread(RESULT_PAGES))
+
+
 def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Which businesses appeared, vanished or changed between successive crawls of each search."""
     return pages.listing_churn(_items(Tables(spark, folder)))

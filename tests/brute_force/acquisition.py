@@ -5,7 +5,18 @@ import math
 import re
 from itertools import pairwise
 
-from tests.brute_force.terms import Row, canonical, digits, field, first_by, grouped, page_counter, plain, sound_files
+from tests.brute_force.terms import (
+    SPACE,
+    Row,
+    canonical,
+    digits,
+    field,
+    first_by,
+    grouped,
+    page_counter,
+    plain,
+    sound_files,
+)
 
 
 def extract_listings(data):
@@ -36,6 +47,23 @@ def expand_page_urls(data):
                 )
 
 
+def pages_to_refetch(data):
+    with_items = {item.page_id for item in data.shown}
+
+    def fault(page):
+        if not (page.html or "").strip(SPACE):
+            return "empty"
+        if page.page_id not in with_items and page_counter(page.html) is None:
+            return "no_result_page"
+        return None if "</html" in page.html.lower() else "cut_off"
+
+    in_order = sorted(data.result_pages, key=lambda page: page.fetched_at)
+    dated, key = [Row(page, crawl_date=page.fetched_at.date()) for page in in_order], "crawl_date activity area page_no"
+    for fetches in grouped(dated, key).values():
+        if all(map(fault, fetches)):
+            yield fetches[-1].only(key, n_fetches=len(fetches), fault=fault(fetches[-1]))
+
+
 def listing_churn(data):
     for (activity, area), items in grouped(data.shown, "activity area").items():
         crawls = {

@@ -69,6 +69,8 @@ def _pages() -> list[dict]:
         page(results(item("Nouveau"), item("Cut off", description="Half a te")).partition("a te")[0], 15),
         page(results(item("Cut in a tag")).partition("number-contact")[0], 15, activity="crêperie & thé"),
         page(None, 12),
+        page(f"<html>{results()}</HTML>", 12.5),
+        page("<p>Please wait</p>", 22.5, page_no=7),
         page("", 22, page_no=7),
         page("<p>Please wait</p><!-- never closed", area="01000"),
     ]

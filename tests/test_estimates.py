@@ -28,8 +28,8 @@ def approx_listing_links(data, rows):
 
     listed = {key: trigrams(listing) for key, listing in first_by(data.listings, "file_key").items()}
     stored = {place.id_etab: trigrams(place) for place in data.etab if None not in (place.nom, place.adresse)}
-    pairs = ((key, id_etab) for key in listed for id_etab in stored)
-    wanted = {(key, id_etab): s for key, id_etab in pairs if (s := jaccard(listed[key], stored[id_etab])) >= 0.7}
+    exact, keys, ids = _all_similarities(listed.values(), stored.values()), list(listed), list(stored)
+    wanted = {(keys[row], ids[column]): exact[row, column] for row, column in np.argwhere(exact >= 0.7)}
     found = {row.key("file_key id_etab"): row.similarity for row in rows}
 
     assert len(found) == len(rows) >= len(wanted) - math.ceil(0.05 * len(wanted))
@@ -44,7 +44,7 @@ def similar_establishments(data, rows):
         | {("flag", flag) for flag in FLAGS if options.get(place.id_etab, {}).get(flag)}
         for place in data.etab
     }
-    best = sum(sum(sorted(jaccard(traits[a], traits[b]) for b in traits if a != b)[-5:]) for a in traits)
+    best = np.sort(_all_similarities(traits.values(), traits.values()) * (1 - np.eye(len(traits))))[:, -5:].sum()
 
     for row in rows:
         assert 0 < row.similarity == pytest.approx(jaccard(traits[row.id_etab], traits[row.similar_id]))
@@ -215,6 +215,17 @@ def test_query_keeps_its_bounds(name, folder, result):
     BOUNDS[name](Directory(folder), [Row(row) for row in result.to_pylist()])
 
 
+def _all_similarities(left, right):
+    """The Jaccard similarity of every set on the left with every set on the right."""
+    columns = {element: column for column, element in enumerate(set().union(*left, *right))}
+    a, b = (np.zeros((len(sets), len(columns))) for sets in (left, right))
+    for has, sets in ((a, left), (b, right)):
+        for row, elements in enumerate(sets):
+            has[row, [columns[element] for element in elements]] = 1
+    shared = a @ b.T
+    return shared / np.maximum(a.sum(axis=1)[:, None] + b.sum(axis=1) - shared, 1)
+
+
 def _own_words(place):
     return frozenset(words(place.description, place.editorial_summary_text))
 
