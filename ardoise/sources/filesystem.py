@@ -24,6 +24,10 @@ class FileSystem:
         self._hadoop = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._hadoop.makeQualified(location).toString().rstrip("/")
 
+    def uri(self, path: str) -> str:
+        """A path with its special characters escaped."""
+        return self._path(path).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -43,12 +47,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):

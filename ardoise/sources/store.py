@@ -246,7 +246,7 @@ class Store:
         if self._state != self._published:
             self._state["version"] += 1
             path = f"{self.root}/_versions/{self.version:012}.json"
-            self._files.publish_text(path, json.dumps(self._state, indent=1))
+            self._files.publish(path, json.dumps(self._state, indent=1).encode())
             self._published = deepcopy(self._state)
         self._discard(self._dropped)
 
