@@ -8,15 +8,26 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ardoise.llm.bpe import Codec, build_codec, tokenizer_file
 from ardoise.llm.packing import pack_documents
+from ardoise.llm.quality import train_quality
+from ardoise.llm.secret_examples import generated_findings
+from ardoise.llm.secret_scan import SecretModel, corpus_dictionary, train_secret_model
+from ardoise.llm.toxicity import ToxicityModel, train_toxicity
+from ardoise.llm.trees import Trees
 
 BPE_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the fifth whose labels no model learns from, so that accuracy can be measured."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 @dataclass(frozen=True)
 class Corpus:
     """The tables in `folder`. Only those that a job reads have to be there."""
@@ -31,10 +42,28 @@ class Corpus:
     def documents(self) -> DataFrame:
         return self.table("documents")
 
-    def codec(self, docs: DataFrame) -> Codec:
-        """The production tokenizer, with a lexicon of the words of `docs`."""
-        return build_codec(docs, tokenizer_file(BPE_TOKENIZER))
+    @property
+    def training_labels(self) -> DataFrame:
+        return self.table("labels").where(~is_held_out())
+
+    def toxicity_model(self) -> ToxicityModel:
+        return train_toxicity(self.documents, self.training_labels)
+
+    def quality_model(self) -> Trees:
+        return train_quality(self.documents, self.training_labels)
+
+
+def secret_model(docs: DataFrame) -> SecretModel:
+    """A scanner for the languages of `docs`. The tables hold no reviewed findings, so it learns generated ones."""
+    dictionary = corpus_dictionary(docs)
+    return train_secret_model(generated_findings(docs.sparkSession, list(dictionary)), dictionary)
+
+
+def codec(docs: DataFrame) -> Codec:
+    """The production tokenizer, with a lexicon of the words of `docs`."""
+    return build_codec(docs, tokenizer_file(BPE_TOKENIZER))
+
 
-    def packing_layout(self, docs: DataFrame) -> DataFrame:
-        """The pieces of `docs` with their places in training sequences, and checksums in place of their ids."""
-        return pack_documents(docs, self.codec(docs), END_OF_DOCUMENT, with_ids=False)
+def packed_pieces(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """The pieces of `docs` with their places in training sequences of 2,048 tokens."""
+    return pack_documents(docs, codec(docs), END_OF_DOCUMENT, with_ids=with_ids)

@@ -3,15 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.llm import bpe
-from ardoise.llm.corpus import Corpus
+from ardoise.llm.bpe import round_trip, tokenizer_file
+from ardoise.llm.corpus import Corpus, codec, is_held_out, packed_pieces, secret_model
 from ardoise.llm.jaccard import jaccard_components
+from ardoise.llm.quality import judge_quality
+from ardoise.llm.search import quantize, top_k_join
+from ardoise.llm.secret_scan import scan_secrets
+from ardoise.llm.token_counts import UnigramModel, count_tokens
+from ardoise.llm.toxicity import score_toxicity
+from ardoise.llm.url_filter import Rule, judge_urls
+
+UNIGRAM_VOCABULARY = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and the boosted trees keep it."""
+    corpus = Corpus(spark, folder)
+    return judge_quality(corpus.documents.select("doc_id", "text"), corpus.quality_model()).drop("text")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by its host's standing among the links."""
+    return judge_urls(Corpus(spark, folder).table("pages"), URL_RULES)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    corpus = Corpus(spark, folder)
-    return bpe.round_trip(corpus.documents, corpus.codec(corpus.documents)).select(
+    docs = Corpus(spark, folder).documents
+    return round_trip(docs, codec(docs)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -19,12 +44,42 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the highest inner product at 64 levels a unit."""
+    vectors = quantize(Corpus(spark, folder).table("embeddings"), scale=64)
+    return top_k_join(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets by place and rule, with a digest of its text once they are masked."""
+    docs = Corpus(spark, folder).documents
+    return scan_secrets(docs, secret_model(docs), path="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("bigint").alias("n_secrets"),
+        "secrets",
+        F.sha2(F.coalesce("redacted", F.lit("")), 256).alias("redacted_sha256"),
+    )
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    corpus = Corpus(spark, folder)
-    return corpus.packing_layout(corpus.documents)
+    return packed_pieces(Corpus(spark, folder).documents, with_ids=False)
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
     return jaccard_components(Corpus(spark, folder).documents)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens under a unigram model of 32,000 pieces."""
+    docs = Corpus(spark, folder).documents.select("doc_id", "text")
+    return count_tokens(docs, UnigramModel.load(tokenizer_file(UNIGRAM_VOCABULARY))).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that saw no label of the held-out fifth."""
+    corpus = Corpus(spark, folder)
+    scored = score_toxicity(corpus.documents, corpus.toxicity_model())
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

@@ -36,27 +36,30 @@ def text_slices(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy())
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """The column that `function` makes of the column `text`, slice by slice. It is computed once per row."""
+def over_texts(function: Callable[..., pa.Array], returns: str, *more: Column) -> Column:
+    """The column that `function` makes of the column `text` and any `more`, slice by slice and once per row."""
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts):
-                yield function(texts[rows])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in text_slices(columns[0]):
+                yield function(*(column[rows] for column in columns))
 
-    return F.arrow_udf(apply, returns).asNondeterministic()(text_of())
+    return F.arrow_udf(apply, returns).asNondeterministic()(text_of(), *more)
 
 
-def with_text_columns(docs: DataFrame, function: Callable[[pa.Array], dict], columns: dict[str, str]) -> DataFrame:
-    """Add `columns`, given as names and types, from a function that returns an array under each name."""
+def with_text_columns(
+    docs: DataFrame, function: Callable[..., dict], columns: dict[str, str], *more: Column
+) -> DataFrame:
+    """Add `columns`, given as names and types, from a function of texts that returns an array under each name."""
 
-    def as_struct(texts: pa.Array) -> pa.StructArray:
-        made = function(texts)
+    def as_struct(*arrays: pa.Array) -> pa.StructArray:
+        made = function(*arrays)
         return pa.StructArray.from_arrays([made[name] for name in columns], list(columns))
 
     # The struct waits under one of the new names, so it cannot displace a column that is meant to stay.
     held = next(iter(columns))
-    packed = docs.withColumn(held, over_texts(as_struct, ", ".join(map(" ".join, columns.items()))))
+    packed = docs.withColumn(held, over_texts(as_struct, ", ".join(map(" ".join, columns.items())), *more))
     return packed.withColumns({name: F.col(held)[name] for name in columns})
 
 
@@ -76,6 +79,12 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in any task."""
+    each = map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(each, np.uint64, len(strings)).view(np.int64)
+
+
 def begins_character(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 are the first of a code point."""
     return (data & 0xC0) != 0x80
@@ -95,9 +104,8 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in any task."""
-        each = map(xxhash.xxh3_64_intdigest, self.distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(each, np.uint64, len(self.distinct)).view(np.int64)[self.codes]
+        """A 64-bit hash of every word."""
+        return hashes_of(self.distinct)[self.codes]
 
 
 def split_words(texts: pa.Array) -> Words:
