@@ -20,7 +20,7 @@ class Stopped(Exception):
 @contextmanager
 def stopped_after(store: Store, changes: int, once_published: bool = False) -> Iterator[Store]:
     """Let the block publish so many changes, and stop it just before, or just after, it publishes the next."""
-    publish, attempts = store._files.publish_text, count()
+    publish, attempts = store._files.publish, count()
 
     def publish_or_stop(*arguments):
         stops = next(attempts) >= changes
@@ -30,7 +30,7 @@ def stopped_after(store: Store, changes: int, once_published: bool = False) -> I
             raise Stopped("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(store._files, "publish_text", publish_or_stop)
+        patch.setattr(store._files, "publish", publish_or_stop)
         with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
             yield store
 
