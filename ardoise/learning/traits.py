@@ -68,7 +68,7 @@ def _regression(prior: float, rows: int, label: str = "label") -> LogisticRegres
 
 def _clustering(training: DataFrame, rows: int) -> KMeans | None:
     # K-means fails if it is asked for more segments than there are distinct descriptions, or for only one.
-    segments = min(SEGMENTS, figures(training, kinds="approx_count_distinct(xxhash64(features))")["kinds"])
+    segments = min(SEGMENTS, figures(training, kinds="count(DISTINCT xxhash64(features))")["kinds"])
     return KMeans(k=segments, maxIter=12, tol=0.01, seed=1) if segments > 1 else None
 
 

@@ -1,8 +1,6 @@
 """Connected components and hop counts, for graphs with long chains and with hubs of any size."""
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,36 +53,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def hops_from_root(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` with the least number of `hops` to its root, given edges from `a` to `b` and their `root`.
 
-    A component that fits in a task is searched there in one go. A larger one has its edges dealt out, a hub's
-    too, and its parts search and exchange their distances until none improves.
+    Every component's edges, a hub's too, are dealt into as many parts as it takes to fit them in tasks. In each pass,
+    the parts push their frontier as far as their own edges go and then exchange their distances, until none improves.
+    So a long chain does not cost a Spark job for each of its links.
     """
     edges = materialize(edges)
     parts = F.ceil(F.count("*") / edges_per_task).alias("parts")
-    sizes, seen = measure(
-        edges.groupBy("root").agg(F.count("*").alias("size"), parts), edges=F.sum("size"), most_parts=F.max("parts")
-    )
+    sizes, seen = measure(edges.groupBy("root").agg(F.count("*").alias("size"), parts), edges=F.sum("size"))
     tasks = max(shuffle_partitions(edges.sparkSession), math.ceil((seen["edges"] or 0) / edges_per_task))
     task = F.pmod(F.hash("root") + F.pmod(F.xxhash64("a", "b"), "parts"), F.lit(tasks))
-    at_the_root = {f"{end}_hops": F.when(F.col(end) == F.col("root"), 0) for end in "ab"}
-    placed = lookup(edges, sizes, "root").withColumns({"task": task, **at_the_root})
-    schema = placed.selectExpr("a AS node", "a_hops AS hops").schema
-
-    def search(rows: DataFrame) -> DataFrame:
-        found = rows.groupBy("task").applyInArrow(shipped(_shortest_hops), schema)
-        return found.groupBy("node").agg(F.min("hops").alias("hops"))
-
-    of_small = search(placed.where("parts = 1"))
-    if (seen["most_parts"] or 1) == 1:
-        return of_small
-    split = seeded = materialize(placed.where("parts > 1"))
-    before = None
+    placed = lookup(edges, sizes, "root").select("a", "b", task.alias("task"))
+    reached, before = sizes.selectExpr("root AS node", "0 AS hops"), None
+    schema = f"node {edges.schema['a'].dataType.simpleString()}, hops int"
     while True:
-        of_large, now = measure(search(seeded), reached=F.count("*"), hops=F.sum("hops"))
-        if now == before:
-            return of_small.unionByName(of_large)
-        before, seeded = now, split.drop(*at_the_root)
+        seeded = placed
         for end in "ab":
-            seeded = lookup(seeded, of_large.toDF(end, f"{end}_hops"), end, "left")
+            seeded = lookup(seeded, reached.toDF(end, f"{end}_hops"), end, "left")
+        found = seeded.groupBy("task").applyInArrow(shipped(_advance_frontier), schema)
+        nearest = found.groupBy("node").agg(F.min("hops").alias("hops"))
+        reached, now = measure(nearest, nodes=F.count("*"), hops=F.sum("hops"))
+        if now == before:
+            return reached
+        before = now
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -119,17 +109,20 @@ def _stars(edges: pa.Table) -> pa.Table:
     return pa.table([nodes.take(below), nodes.take(root[below])], schema=edges.schema)
 
 
-def _shortest_hops(edges: pa.Table) -> pa.Table:
-    """Search outwards from the ends whose hops are known, nearest first."""
-    neighbours, queue, reached = defaultdict(list), [], {}
-    for end, other_end in ("ab", "ba"):
-        for node, other, hops in zip(*(edges[name].to_pylist() for name in (end, other_end, f"{end}_hops"))):
-            neighbours[node].append(other)
-            if hops is not None:
-                heapq.heappush(queue, (hops, node))
-    while queue:
-        hops, node = heapq.heappop(queue)
-        reached.setdefault(node, hops)
-        for other in neighbours.pop(node, ()):
-            heapq.heappush(queue, (hops + 1, other))
-    return pa.table({"node": pa.array(reached.keys(), edges["a"].type), "hops": pa.array(reached.values(), pa.int32())})
+def _advance_frontier(edges: pa.Table) -> pa.Table:
+    """From the ends whose hops are known, step along all edges at once for as long as some node gets nearer."""
+    ends, known = (
+        pa.chunked_array(edges[a].chunks + edges[b].chunks).combine_chunks() for a, b in ("ab", ("a_hops", "b_hops"))
+    )
+    encoded, far = ends.dictionary_encode(), np.iinfo(np.int32).max
+    starts, hops = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
+    hops[starts] = known.fill_null(far).to_numpy()
+    offsets = np.append(0, np.bincount(starts).cumsum())
+    neighbours = pa.LargeListArray.from_arrays(offsets, np.roll(starts, len(edges))[np.argsort(starts)])
+    frontier = np.flatnonzero(hops < far)
+    while len(frontier):
+        around = neighbours.take(frontier)
+        others, offered = around.flatten().to_numpy(), hops[frontier][around.value_parent_indices().to_numpy()] + 1
+        frontier = np.unique(others[offered < hops[others]])
+        np.minimum.at(hops, others, offered)
+    return pa.table({"node": encoded.dictionary, "hops": hops}).filter(hops < far)

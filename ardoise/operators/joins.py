@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     this test and sends the hot key through one task. Joining on the key's hash as well always passes it.
     """
     key = [key] if isinstance(key, str) else list(key)
-    hashed = F.xxhash64(*key).alias("_hash")
+    hashed = F.xxhash64(*(_in_common_type(rows, table, name) for name in key)).alias("_hash")
     return rows.select("*", hashed).join(table.select("*", hashed), [*key, "_hash"], how).drop("_hash")
 
 
@@ -35,3 +35,10 @@ def absent_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in its columns. Nulls compare equal."""
     return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+
+def _in_common_type(left: DataFrame, right: DataFrame, name: str) -> Column:
+    """A column of both sides in the type that they are compared in, since equal values of two types hash apart."""
+    if left.schema[name].dataType == right.schema[name].dataType:
+        return F.col(name)
+    return F.col(name).cast(left.select(name).union(right.select(name)).schema[name].dataType)

@@ -1,14 +1,15 @@
 """Exact joins on substring containment and on edit distance, as equi-joins on pieces of text.
 
-Neither compares every text of a group with every other, so one group may hold any share of the rows.
+Texts meet only at a piece that they share. Where very many share one, their pairs are spread over tasks in tiles.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.functions.text import grams
-from ardoise.operators.expansion import join_exploded
+from ardoise.operators.expansion import fan_out
 from ardoise.operators.joins import lookup
+from ardoise.sources.scratch import materialize
 
 ANCHOR_WIDTH = 4
 LENGTH_BAND = 1.25
@@ -42,8 +43,25 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: str, ratio: int) -> Da
     Both inputs have distinct values of `by` and `text`; the longer text of a pair sets its allowance. The
     result has the query's `by` and `text`, the other columns of `texts`, and the Levenshtein `distance`.
 
-    A query that allows d edits is cut into d + 1 pieces. The edits cannot touch them all, so a close text
-    holds one piece unchanged, at most d positions away. Only such texts are measured.
+    Only the pairs from `edit_candidates` are measured.
+    """
+    asking = queries.selectExpr(by, "text", "xxhash64(text) AS query")
+    others = texts.withColumnRenamed("text", "other_text").withColumn("other", F.xxhash64("other_text"))
+    candidates = edit_candidates(queries, texts, by, ratio).distinct()
+    allowance = f"int(greatest(length(text), length(other_text)) DIV {ratio})"
+    return (
+        lookup(lookup(candidates, asking, [by, "query"]), others, [by, "other"])
+        .select(*texts.columns, F.expr(f"levenshtein(text, other_text, {allowance})").alias("distance"))
+        .where("distance >= 0")
+    )
+
+
+def edit_candidates(queries: DataFrame, texts: DataFrame, by: str, ratio: int) -> DataFrame:
+    """`by` and the hashes `query` and `other` of all pairs that may be close, once for each piece that they share.
+
+    A query that allows d edits is cut into half as many again as d + 1 pieces. The edits cannot touch all of any d + 1,
+    so a close text holds one of them unchanged, at most d positions away. The query probes with the d + 1 that the
+    fewest texts hold, which passes over an opening or a formula that all of them share.
     """
     sized = queries.selectExpr(
         by,
@@ -51,37 +69,27 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: str, ratio: int) -> Da
         "xxhash64(text) AS query",
         "length(text) AS length",
         f"length DIV {ratio - 1} AS edits",
-        "length DIV (edits + 1) AS width",
+        "length DIV (3 * (edits + 1) DIV 2) AS width",
     ).where("length > 0")
     bands = F.sequence(_band(F.expr("length - edits")), _band(F.expr("length + edits")))
-    banded = sized.withColumn("band", F.explode(bands))
-    cuts = F.regexp_extract_all("text", F.format_string("(?s).{%d}", "width"), 0)
-    pieces = banded.select(by, "band", "query", "length", "edits", "width", F.posexplode(cuts).alias("nth", "piece"))
-
-    others = texts.withColumnRenamed("text", "other_text").withColumn("other", F.xxhash64("other_text"))
+    banded = materialize(sized.withColumn("band", F.explode(bands)))
+    key, cuts = F.xxhash64(by, "band", "piece"), F.regexp_extract_all("text", F.format_string("(?s).{%d}", "width"), 0)
+    pieces = banded.select("*", F.posexplode(cuts).alias("nth", "piece")).withColumn("piece", key).drop("text")
     windows = (
-        others.withColumn("band", _band(F.length("other_text")))
+        texts.select(by, "text", _band(F.length("text")).alias("band"))
         .join(banded.select(by, "band", "width").distinct(), [by, "band"])
-        .select(
-            by,
-            "band",
-            "other",
-            F.length("other_text").alias("other_length"),
-            F.posexplode(grams("other_text", F.col("width"))).alias("offset", "piece"),
-        )
-    )
-    candidates = (
-        join_exploded(pieces, windows, [by, "band", "piece"])
-        .where("nth <= edits AND abs(offset - nth * width) <= edits AND abs(other_length - length) <= edits")
-        .select(by, "query", "other")
-        .distinct()
-    )
-    allowance = f"int(greatest(length, length(other_text)) DIV {ratio})"
-    return (
-        lookup(lookup(candidates, sized, [by, "query"]), others, [by, "other"])
-        .select(*texts.columns, F.expr(f"levenshtein(text, other_text, {allowance})").alias("distance"))
-        .where("distance >= 0")
+        .withColumns({"other": F.xxhash64("text"), "other_length": F.length("text")})
+        .select("*", F.posexplode(grams("text", F.col("width"))).alias("offset", "piece"))
+        .select(key.alias("piece"), "other", "other_length", "offset")
     )
+    # The hint keeps the planner, which doesn't see how many windows a text has, from broadcasting them.
+    counted = lookup(pieces, windows.groupBy("piece").count().hint("merge"), "piece", "left")
+    by_rarity = F.row_number().over(Window.partitionBy(by, "query", "band").orderBy("count", "nth"))
+    rarest = counted.withColumn("rarity", by_rarity).where("rarity <= edits + 1 AND count > 0")
+    probes = materialize(rarest.selectExpr("piece", by, "query", "length", "edits", "nth * width AS start"))
+    held = materialize(lookup(windows, probes.select("piece").distinct(), "piece", "left_semi"))
+    near = fan_out(probes, held, "piece").where("abs(offset - start) <= edits AND abs(other_length - length) <= edits")
+    return near.select(by, "query", "other")
 
 
 def _band(length: Column) -> Column:

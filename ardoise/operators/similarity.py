@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.python import arrow_function, shipped
 from ardoise.functions.text import jaccard
-from ardoise.operators.expansion import join_exploded
+from ardoise.operators.expansion import fan_out
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import top_rows, union_all
 from ardoise.sources.scratch import materialize, measure
 
 SEED = 7
+BAND_WIDTH = 5
 SETS_PER_BLOCK = 256
+CONTROL_SETS = 256
 HASHES_PER_ORDERING = 8
 FIRST_ORDERINGS = 4
 
@@ -55,28 +57,49 @@ def minhash_bands(tokens: Column | str, bands: int, width: int, seed: int = SEED
     return arrow_function(signatures, "array<binary>")(tokens)
 
 
-def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss: float = 0.005) -> DataFrame:
+def band_candidates(left: DataFrame, right: DataFrame, threshold: float, miss: float, width: int) -> DataFrame:
+    """`left_id` and `right_id` of sets that may be similar, once for each band of MinHash values that they agree in.
+
+    Both sides have an `id` and distinct numbers as their `set`. A band that very many share, as a chain's branches do,
+    is joined in tiles. Two exact filters run inside that join, before any pair is shuffled: the sizes must be close,
+    and so must two bitmaps, which differ in no more bits than the sets do in elements (Sandes et al., 2020).
+    """
+    bands = math.ceil(math.log(miss) / math.log1p(-min(threshold**width, 1 - miss)))
+
+    def in_bands(sets: DataFrame, side: str) -> DataFrame:
+        flips = "(bits, item) -> if((hash(item) & 64) = {}, bits ^ shiftleft(1L, hash(item)), bits)"
+        bitmap = (f"aggregate(set, 0L, {flips.format(half)}) AS {side}_{half}" for half in (0, 64))
+        signed = sets.withColumn("bands", minhash_bands("set", bands, width))
+        keys = "transform(bands, band -> xxhash64(band)) AS bands"
+        signed = materialize(signed.selectExpr(f"id AS {side}_id", f"size(set) AS {side}_size", *bitmap, keys))
+        return signed.withColumn("band", F.explode("bands")).drop("bands")
+
+    flipped = F.expr("bit_count(left_0 ^ right_0) + bit_count(left_64 ^ right_64)")
+    differing = F.greatest(flipped, F.abs(F.col("left_size") - F.col("right_size")))
+    allowed = F.ceil((F.col("left_size") + F.col("right_size")) * (1 - threshold) / (1 + threshold))
+    # The hints keep the planner, which doesn't see how many bands a set has, from broadcasting them.
+    pairs = fan_out(in_bands(left, "left").hint("merge"), in_bands(right, "right").hint("merge"), "band")
+    return pairs.where(differing <= allowed).select("left_id", "right_id")
+
+
+def similar_texts(
+    left: DataFrame, right: DataFrame, threshold: float, miss: float = 0.005, width: int = BAND_WIDTH
+) -> DataFrame:
     """Join two tables where the trigrams of their `text` have a `similarity` of at least `threshold`.
 
-    Texts that agree in a band of MinHash values are candidates, and each candidate is measured exactly. A
-    pair right at the threshold is overlooked with probability `miss`, a closer one far less often. Bands
-    widen with the input, which keeps the chance candidates per text about constant.
+    Texts that agree in a band of `width` MinHash values are candidates, and each candidate is measured exactly. A
+    pair right at the threshold is overlooked with probability `miss`, a closer one far less often, whatever the size
+    of the tables. Wider bands give fewer chance candidates but need more bands: add one per tenfold beyond a million.
     """
     sides = left.select("text", F.lit("left").alias("side")).union(right.select("text", F.lit("right")))
     distinct = sides.where("length(text) >= 3").distinct()
-    texts, seen = measure(distinct.withColumn("trigrams", trigram_codes("text")), count=F.count("*"))
-    width = min(max(math.ceil(math.log(seen["count"] + 1, 8)), 4), 12)
-    bands = math.ceil(math.log(miss) / math.log1p(-min(threshold**width, 1 - miss)))
+    texts = materialize(distinct.withColumns({"id": F.xxhash64("text"), "set": trigram_codes("text")}))
 
     def sets(side: str) -> DataFrame:
-        of_side = texts.where(F.col("side") == side)
-        return of_side.selectExpr(f"xxhash64(text) AS {side}_id", f"text AS {side}_text", f"trigrams AS {side}_set")
-
-    def buckets(side: str) -> DataFrame:
-        signed = sets(side).withColumn("bands", minhash_bands(f"{side}_set", bands, width))
-        return signed.select(f"{side}_id", F.explode("bands").alias("band")).withColumn("band", F.xxhash64("band"))
+        return texts.where(F.col("side") == side).drop("side").toDF(f"{side}_text", f"{side}_id", f"{side}_set")
 
-    candidates = join_exploded(buckets("left"), buckets("right"), ["band"]).drop("band").distinct()
+    of_sides = (texts.where(F.col("side") == side) for side in ("left", "right"))
+    candidates = band_candidates(*of_sides, threshold, miss, width).distinct()
     least_shared = (F.size("left_set") + F.size("right_set")) * (threshold / (1 + threshold))
     pairs = (
         lookup(lookup(candidates, sets("left"), "left_id"), sets("right"), "right_id")
@@ -91,10 +114,11 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, miss: flo
     )
 
 
-def most_similar_sets(sets: DataFrame, limit: int, quality: float = 0.95) -> DataFrame:
+def most_similar_sets(sets: DataFrame, limit: int, quality: float = 0.95, controls: int = CONTROL_SETS) -> DataFrame:
     """For each `id` with a non-empty array `items`, up to `limit` rows of `other` and exact `similarity`.
 
-    The similarities add up to about the share `quality`, or more, of what the true best would give.
+    The similarities add up to about the share `quality`, or more, of what the true best would give, as judged
+    by an exact search for so many sampled `controls`.
     """
     tokens = F.sort_array(F.transform("items", lambda item: F.xxhash64(item)))
     sets = materialize(sets.where("size(items) > 0").select("id", tokens.alias("tokens")))
@@ -102,7 +126,8 @@ def most_similar_sets(sets: DataFrame, limit: int, quality: float = 0.95) -> Dat
     holders = top_rows(sets, ["tokens"], ["id"], limit + 1).groupBy("tokens")
     kinds = materialize(holders.agg(F.min("id").alias("kind"), F.collect_list("id").alias("holders")))
 
-    neighbours = _nearest_kinds(kinds.drop("holders"), limit, quality).union(kinds.select("kind", "kind", F.lit(1.0)))
+    weighted = kinds.withColumn("holders", F.size("holders"))
+    neighbours = _nearest_kinds(weighted, limit, quality, controls).union(kinds.select("kind", "kind", F.lit(1.0)))
     suppliers = kinds.select(F.col("kind").alias("other_kind"), F.explode("holders").alias("other"))
     best = (
         top_rows(lookup(neighbours, suppliers, "other_kind"), ["kind"], [F.desc("similarity"), "other"], limit + 1)
@@ -113,19 +138,22 @@ def most_similar_sets(sets: DataFrame, limit: int, quality: float = 0.95) -> Dat
     return lookup(sets, kinds.join(best, "kind"), "tokens").select("id", F.inline(others))
 
 
-def _nearest_kinds(kinds: DataFrame, limit: int, quality: float) -> DataFrame:
+def _nearest_kinds(kinds: DataFrame, limit: int, quality: float, controls: int) -> DataFrame:
     """Up to `limit` similar others for each distinct set, searched for until they are good enough.
 
     The sets are sorted by several MinHash signatures, each of which puts similar sets near each other, and a set
     picks its best neighbours from the blocks it falls in (after Bawa et al., "LSH Forest", 2005). As a control,
-    one random block is compared exactly with all sets. The search goes on, with twice as many new orderings
-    each time, until it has found `quality` of what that block could find.
+    a sample is compared exactly with all sets. The search goes on, with twice as many new orderings each time, until
+    it has found `quality` of what the sample could find. A set counts once for each of its `holders`, and not at all
+    if they are enough to be each other's answers.
     """
 
     def best(pairs: DataFrame) -> DataFrame:
         return top_rows(pairs, ["kind"], [F.desc("similarity"), "other_kind"], limit).drop("rank")
 
-    control = kinds.orderBy(F.xxhash64("kind")).limit(SETS_PER_BLOCK).toArrow()
+    control = kinds.where(F.col("holders") <= limit).orderBy(F.xxhash64("kind")).limit(controls).toArrow()
+    holders = F.map_from_arrays(*(F.lit(control[name].to_numpy()) for name in ("kind", "holders")))
+    of_control = F.try_element_at(holders, "kind") * F.col("similarity")
 
     def against_control(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_best_neighbours(control, block, limit) for batch in batches for block in _blocks(batch))
@@ -136,8 +164,7 @@ def _nearest_kinds(kinds: DataFrame, limit: int, quality: float) -> DataFrame:
                 for block in _blocks(batch.filter(pc.equal(batch["ordering"], ordering))):
                     yield _best_neighbours(block, block, limit)
 
-    attainable = best(kinds.mapInArrow(shipped(against_control), _PAIR)).agg(F.sum("similarity")).first()[0]
-    of_control = F.when(F.col("kind").isin(control["kind"].to_pylist()), F.col("similarity"))
+    attainable = best(kinds.mapInArrow(shipped(against_control), _PAIR)).agg(F.sum(of_control)).first()[0]
     found, orderings = [], FIRST_ORDERINGS
     while True:
         pairs = (

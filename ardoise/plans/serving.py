@@ -10,14 +10,12 @@ from ardoise.operators.joins import lookup
 from ardoise.operators.numbering import number_rows
 from ardoise.operators.rows import top_rows
 from ardoise.schemas import FLAGS, PERIODS, REVIEWS, Table
-from ardoise.sources.scratch import measure
+from ardoise.sources.scratch import materialize
 
 LISTED_COLUMNS = ["id_etab", "nom", "adresse", "rating"]
 ROUTES_BY_ID = ("detail", "hours", "reviews")
 PAGE_SIZE = 100
 CHILDREN_PER_PART = 1000
-# Counters per week in the frequent-items sketch, whose error is below 3.5 / counters of the week's calls.
-SKETCH_COUNTERS = 10_000
 
 
 def calls_to(calls: DataFrame, routes: Sequence[str], *columns: str) -> DataFrame:
@@ -78,6 +76,11 @@ def answer_detail_calls(calls: DataFrame, etab: DataFrame, options: DataFrame) -
     return lookup(calls_to(calls, ["detail"], "id_etab"), details, "id_etab").select("call_id", *details.columns)
 
 
+def unknown_detail_calls(calls: DataFrame, etab: DataFrame) -> DataFrame:
+    """The detail calls whose answer is "not found": those with a null id, or one that no establishment has."""
+    return lookup(calls_to(calls, ["detail"], "id_etab"), etab, "id_etab", "left_anti").select("call_id", "id_etab")
+
+
 def answer_hours_calls(calls: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per hours call and stored period of the establishment that it asks for."""
     answered = fan_out(calls_to(calls, ["hours"], "id_etab"), periods, "id_etab")
@@ -110,27 +113,23 @@ def establishment_documents(
 
 
 def _in_parts(rows: DataFrame, table: Table, name: str, size: int) -> DataFrame:
-    numbered = number_rows(rows.where("id_etab IS NOT NULL"), "position", [table.id], by=["id_etab"])
+    """Only ids are sorted to find the children beyond a first part, so texts move just to be gathered."""
+    rows = rows.where("id_etab IS NOT NULL")
+    numbered = number_rows(rows.select("id_etab", table.id), "position", [table.id], by=["id_etab"])
+    later = materialize(numbered.select(table.id, F.ceil(F.col("position") / size).alias("part")).where("part > 1"))
     child = F.struct(*(column for column in table.columns if column != "id_etab"))
-    parts = numbered.groupBy("id_etab", F.ceil(F.col("position") / size).alias("part"))
+    parts = rows.join(later, table.id, "left").fillna({"part": 1}).groupBy("id_etab", "part")
     return parts.agg(F.sort_array(F.collect_list(child)).alias(name))
 
 
 def most_requested(calls: DataFrame, limit: int = 20) -> DataFrame:
     """Each week's most requested establishments. As a measure of load, it counts repeated deliveries.
 
-    A frequent-items sketch per week and task is all that is shuffled, however many ids are asked for. Only a
-    week in which too few ids stand out from the sketch's error is counted exactly.
+    Each task adds up its calls per week and id, and sends on only its `limit` best of a week, so the estimate is exact.
     """
     week = F.trunc(F.col("received_at").cast("date"), "week").alias("week_start")
     asked = calls.where(F.col("route").isin(*ROUTES_BY_ID)).select(week, "id_etab").dropna()
-    top = F.expr(f"approx_top_k(id_etab, {limit}, {SKETCH_COUNTERS})")
-    is_short = F.size("top") < limit
-    weeks = asked.groupBy("week_start").agg(top.alias("top"), F.count("*").alias("week_total"))
-    weeks, seen = measure(weeks, short=F.count_if(is_short))
-    estimated = weeks.where(~is_short).select("week_start", F.inline("top").alias("id_etab", "estimate"), "week_total")
-    if not seen["short"]:
-        return estimated
-    counted = lookup(asked, weeks.where(is_short), "week_start").groupBy("week_start", "week_total", "id_etab").count()
-    exact = top_rows(counted, ["week_start"], [F.desc("count"), "id_etab"], limit)
-    return estimated.union(exact.select("week_start", "id_etab", "count", "week_total"))
+    counted = asked.groupBy("week_start", "id_etab").agg(F.count("*").alias("estimate"))
+    totals = counted.groupBy("week_start").agg(F.sum("estimate").alias("week_total"))
+    best = top_rows(counted, ["week_start"], [F.desc("estimate"), "id_etab"], limit)
+    return best.drop("rank").join(totals, "week_start")

@@ -17,9 +17,11 @@ def serve_establishment_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def establishment_with_options(spark: SparkSession, folder: str) -> DataFrame:
-    """Every detail call with its establishment and that establishment's amenities."""
+    """Every detail call with its establishment and its amenities. Calls for unknown ids are counted."""
     tables = Tables(spark, folder)
-    return serving.answer_detail_calls(tables[SERVICE_CALLS], tables[ETAB], tables[OPTIONS])
+    calls, etab = tables[SERVICE_CALLS], tables[ETAB]
+    report("detail calls", {"not_found": serving.unknown_detail_calls(calls, etab).count()})
+    return serving.answer_detail_calls(calls, etab, tables[OPTIONS])
 
 
 def serve_opening_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ardoise.operators.matching import close_texts, contained_texts
-from ardoise.operators.similarity import most_similar_sets, similar_texts
+from ardoise.operators import expansion
+from ardoise.operators.matching import close_texts, contained_texts, edit_candidates
+from ardoise.operators.similarity import band_candidates, most_similar_sets, similar_texts, trigram_codes
 from tests.brute_force.terms import edit_distance, jaccard
 from tests.compare import tuples_of
 
@@ -46,6 +48,28 @@ def test_close_texts(spark):
     assert tuples_of(close_texts(as_frame(spark, queries), named, "area", ratio=10)) == sorted(expected)
 
 
+def test_a_shared_opening_does_not_pair_all_texts_of_an_author(spark):
+    chance = random.Random(7)
+    rows = [(1, "tres bon restaurant, " + "".join(chance.choices("abcdefghij ", k=50))) for _ in range(1000)]
+    misquoted = [(area, misspelt(text, 3, chance)) for area, text in rows[:300]]
+    assert 300 <= edit_candidates(as_frame(spark, misquoted), as_frame(spark, rows), "area", ratio=10).count() < 6000
+
+
+def test_the_branches_of_a_chain_are_paired_in_tiles_and_filtered_there(spark, monkeypatch):
+    monkeypatch.setattr(expansion, "ROWS_PER_STRIPE", 20)
+    chance = random.Random(8)
+
+    def pairs_per_task(addresses):
+        texts = as_frame(spark, enumerate(f"la grande brasserie de la gare {address}" for address in addresses))
+        sets = texts.select(F.col("area").alias("id"), trigram_codes("text").alias("set"))
+        pairs = band_candidates(sets, sets, threshold=0.7, miss=0.8, width=1)
+        return [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+
+    alike = pairs_per_task(["tours"] * 300)
+    assert sum(alike) == 300 * 300 and max(alike) < 0.45 * sum(alike)
+    assert sum(pairs_per_task("".join(chance.choices("abcdefghijklmnop", k=25)) for _ in range(300))) < 2 * 300
+
+
 def test_similar_texts_are_nearly_all_found_and_exactly_measured(spark):
     chance = random.Random(5)
     stems = ["".join(chance.choices("abcdefgh ", k=40)) for _ in range(150)]

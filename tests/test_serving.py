@@ -31,10 +31,21 @@ def test_options_are_null_only_without_a_row(spark, etab):
     assert serving.rows_of(detailed, 7).isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["bigint", "int", "smallint", "double", "string"])
+def test_ids_of_any_type_find_the_same_rows(spark, etab, kind):
+    ids = spark.range(3, 7).selectExpr(f"CAST(id AS {kind}) AS id_etab")
+    assert tuples_of(serving.rows_of(etab, ids), "id_etab") == [(3,), (6,)]
+
+
+def test_detail_calls_for_unknown_ids_are_not_found(spark, etab):
+    calls = frame(spark, SERVICE_CALLS, [*(call("detail", id_etab=asked) for asked in (3, 4, None)), call("hours")])
+    assert tuples_of(serving.unknown_detail_calls(calls, etab)) == [(2, 4), (3, None)]
+
+
 def test_the_most_requested_are_twenty_even_if_hardly_any_stands_out(spark):
     asked = ["'detail' AS route", "timestamp_ntz'2025-01-01' AS received_at", "if(id % 3 = 0, 0, id) AS id_etab"]
     found = dict(tuples_of(serving.most_requested(spark.range(300_000).selectExpr(*asked)), "id_etab", "estimate"))
-    assert len(found) == 20 and found[0] == pytest.approx(100_000, abs=300)
+    assert len(found) == 20 and found[0] == 100_000
 
 
 def test_a_document_with_many_children_goes_on_in_parts(spark):
