@@ -5,10 +5,12 @@ expressions. A small Python helper pairs up the tags instead, on Arrow batches o
 """
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,27 +79,39 @@ def page_count(counter: Column | str) -> Column:
     return F.coalesce(F.try_element_at(numbers, F.lit(-1)).try_cast("bigint"), F.lit(1))
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    """A selected element: its range of the page's `texts`, and its descendants by selector in page order."""
+class _Page:
+    """The texts between a page's tags, and its selected elements.
 
-    texts: list[str]
-    start: int
-    end: int | None
-    inside: dict[str, list["_Element"]]
+    An element is known by the number of its first text, the page itself by 0. Its descendants are the elements that
+    start before it ends, so they are found by bisection, however deeply the page nests.
+    """
 
-    def text(self) -> str:
-        return "".join(map(unescape, self.texts[self.start : self.end])).strip(WHITE_SPACE)
+    def __init__(self, texts: list[str]):
+        self.starts: dict[str, list[int]] = defaultdict(list)
+        self.ends: dict[int, int] = defaultdict(lambda: len(texts))
+        decoded = [unescape(text) if "&" in text else text for text in texts]
+        self._all_text, self._offsets = "".join(decoded), [0, *accumulate(map(len, decoded))]
+        self._not_blank = [number for number, text in enumerate(decoded) if text and text.strip(WHITE_SPACE)]
 
-    def select(self, selector: str) -> list["_Element"]:
-        return self.inside.get(selector, [])
+    def text(self, element: int) -> str:
+        first, end = bisect_left(self._not_blank, element), bisect_left(self._not_blank, self.ends[element])
+        if first == end:
+            return ""
+        start, stop = self._offsets[self._not_blank[first]], self._offsets[self._not_blank[end - 1] + 1]
+        return self._all_text[start:stop].strip(WHITE_SPACE)
 
-    def text_of(self, selector: str) -> str | None:
-        return self.inside[selector][0].text() if selector in self.inside else None
+    def select(self, selector: str, inside: int = 0) -> list[int]:
+        starts = self.starts[selector]
+        return starts[bisect_right(starts, inside) : bisect_left(starts, self.ends[inside])]
 
+    def text_of(self, selector: str, inside: int = 0) -> str | None:
+        starts = self.starts[selector]
+        first = bisect_right(starts, inside)
+        return self.text(starts[first]) if first < len(starts) and starts[first] < self.ends[inside] else None
 
-def _parse(pages: pa.Array, selectors: set[str]) -> Iterator[_Element]:
-    """Each page as an element. An end tag also ends what is open inside it, and the page ends the rest."""
+
+def _parse(pages: pa.Array, selectors: set[str]) -> Iterator[_Page]:
+    """Each page with its elements. An end tag also ends what is open inside it, and the page ends the rest."""
 
     @cache
     def read_tag(tag: str) -> tuple[str, bool, bool, set[str]]:
@@ -110,40 +124,42 @@ def _parse(pages: pa.Array, selectors: set[str]) -> Iterator[_Element]:
 
     for html in pages:
         parts = _MARKUP.split(html.as_py() or "")
-        page = _Element(parts[::2], 0, None, {})
-        # The open elements that are selected, and each open tag with how many of those lie around it.
-        around, open_tags, depths = [page], [], []
+        page, open_elements, open_counts = _Page(parts[::2]), [], defaultdict(int)
         for position, tag in enumerate(parts[1::2], 1):
             if tag is None:
                 continue
             name, opens, ends, met = read_tag(tag)
             if opens:
-                open_tags.append(name)
-                depths.append(len(around))
-                if met:
-                    element = _Element(page.texts, position, None, {})
-                    for selector in met:
-                        for ancestor in around:
-                            ancestor.inside.setdefault(selector, []).append(element)
-                    around.append(element)
-            if ends and name in open_tags:
-                while open_tags.pop() != name:
-                    depths.pop()
-                depth = depths.pop()
-                while len(around) > depth:
-                    around.pop().end = position
+                open_elements.append((name, position))
+                open_counts[name] += 1
+                for selector in met:
+                    page.starts[selector].append(position)
+            if ends and open_counts[name]:
+                ended = None
+                while ended != name:
+                    ended, element = open_elements.pop()
+                    open_counts[ended] -= 1
+                    page.ends[element] = position
         yield page
 
 
-def _items(page: _Element, layout: PageLayout) -> Iterator[tuple]:
+def _items(page: _Page, layout: PageLayout) -> Iterator[tuple]:
     for results in page.select(layout.results)[:1]:
-        for item in results.select(layout.item):
-            name, address = item.text_of(layout.name), item.text_of(layout.address)
+        for item in page.select(layout.item, results):
+            name, address = page.text_of(layout.name, item), page.text_of(layout.address, item)
             if name is not None and address is not None:
-                phones = {span: span.text() for box in item.select(layout.contact) for span in box.select(layout.phone)}
                 yield (
                     name,
                     address.partition(layout.address_end)[0].rstrip(WHITE_SPACE),
-                    list(filter(None, phones.values())) or None,
-                    item.text_of(layout.description),
+                    list(filter(None, _phones(page, item, layout))) or None,
+                    page.text_of(layout.description, item),
                 )
+
+
+def _phones(page: _Page, item: int, layout: PageLayout) -> Iterator[str]:
+    """The texts of the phone elements in an item's contact boxes, each once even where boxes nest."""
+    read_up_to = item
+    for box in page.select(layout.contact, item):
+        if box >= read_up_to:
+            yield from map(page.text, page.select(layout.phone, box))
+            read_up_to = page.ends[box]

@@ -1,6 +1,9 @@
 """Reading result pages. The pages, the broken ones too, are made up for the tests."""
 
 import random
+import time
+
+import pytest
 
 from ardoise.functions.markup import PageLayout, counter_text, page_count, page_items
 from tests.brute_force import terms
@@ -39,6 +42,15 @@ def test_a_page_may_be_cut_off_anywhere(spark):
     assert apply(spark, page_items, pages) == [list(terms.page_items(html)) for html in pages]
 
 
+@pytest.mark.parametrize("unclosed", ["<span>", "<span> ", "<span></i>", '<b class="number-contact"><span>'])
+def test_a_hundred_thousand_open_elements_take_seconds(spark, unclosed):
+    html = results(item("Bar", "Tours", f"02</span>{unclosed * 100_000}"))
+    start = time.perf_counter()
+    (items,) = apply(spark, page_items, [html])
+    assert items == [{"nom": "Bar", "adresse": "Tours", "tel": ["02"], "description": None}]
+    assert time.perf_counter() - start < 20
+
+
 def test_tag_soup_reads_as_the_standard_parser_reads_it(spark):
     pieces = [
         *('<li class="x bi">', "<h3>", '<p class="bi-address">', '<div class="number-contact">', "<span>") * 2,
