@@ -12,7 +12,7 @@ from ardoise.plans.acquisition import first_candidates, with_search_text
 from ardoise.plans.serving import ROUTES_BY_ID, calls_to
 from ardoise.schemas import PLACE_SOURCE, QUOTA_COUNTERS, Table
 from ardoise.sources.documents import read_snapshots, with_file_key
-from ardoise.sources.scratch import measure, scratch_scope
+from ardoise.sources.scratch import materialize, measure, scratch_scope
 from ardoise.sources.store import Store
 
 REQUEST_LEDGER = Table(
@@ -31,6 +31,8 @@ REQUESTS_PER_PLACE = 2
 # How many requests a pass looks at per account and period. Further passes handle whatever that leaves open.
 LOOKAHEAD = 200
 
+_REQUEST = ("kind", "call_id", "account", "requested_at")
+
 
 @dataclass(frozen=True)
 class Quota:
@@ -58,7 +60,7 @@ def rank_in_windows(requests: DataFrame, counters: DataFrame, quota: Quota = Quo
     An account starts from its saved counter, if that has a start. The first request strictly more than one
     period after a window's start opens the next window. Requests without an account are left out.
     """
-    requests = requests.select("kind", "call_id", "account", "requested_at").where("account IS NOT NULL")
+    requests = requests.select(*_REQUEST).where("account IS NOT NULL")
     accounts = _window_starts(requests, counters, quota).join(counters, "account", "left")
     begun = F.filter("starts", lambda start: start <= F.col("requested_at"))
     saved = F.when(F.col("window_start") == F.col("last_reset"), F.col("requests_sent"))
@@ -80,16 +82,18 @@ def count_after(turn: Column, quota: Quota) -> Column:
 def account_requests(requests: DataFrame, store: Store, quota: Quota = Quota()) -> DataFrame:
     """Admit or deny the requests that the store's ledger lacks, add them to it, and advance the counters."""
     counters = store.read(QUOTA_COUNTERS)
-    requests = requests.join(store.read(REQUEST_LEDGER), ["kind", "call_id"], "left_anti")
+    unaccounted = requests.select(*_REQUEST).join(store.read(REQUEST_LEDGER), ["kind", "call_id"], "left_anti")
     verdict = {
         "used": count_after(F.col("turn"), quota),
         "admitted": F.col("carried") + F.col("turn") <= quota.limit,
     }
     with scratch_scope(), store.transaction():
-        ledger = store.append(REQUEST_LEDGER, rank_in_windows(requests, counters, quota).withColumns(verdict))
+        ranked = rank_in_windows(materialize(unaccounted), counters, quota)
+        ledger = store.append(REQUEST_LEDGER, ranked.withColumns(verdict))
         last = ledger.rows.groupBy("account").agg(F.max(F.struct("window_start", "used")).alias("last"))
         advanced = last.selectExpr("account", "last.used AS requests_sent", "last.window_start AS last_reset")
-        store.upsert(QUOTA_COUNTERS, advanced, ledger.rows.select("account"))
+        if ledger.count:
+            store.replace(QUOTA_COUNTERS, counters.join(advanced, "account", "left_anti").union(advanced))
     return ledger.rows
 
 
