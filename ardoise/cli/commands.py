@@ -5,17 +5,21 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ardoise.cli.context import NEW_SECRET, SECRET, SEEDED_TABLES, Context, secret
-from ardoise.learning import embeddings, matches, ratings, traits
+from ardoise.cli.context import NEW_SECRET, SEEDED_TABLES, Context, secret
+from ardoise.learning import embeddings, matches, ratings, search_index, traits
 from ardoise.plans import duplicates, erasure, history, integrity, maintenance, profiles, quota, raw_upkeep, serving
 from ardoise.plans.backfill import backfill
-from ardoise.plans.database_load import erase_in_database, load_to_database
+from ardoise.plans.database_erasure import erase_in_database
+from ardoise.plans.database_export import export_store
+from ardoise.plans.database_load import load_to_database
 from ardoise.plans.key_rotation import rotate_keys
 from ardoise.plans.linkage import newest_listings
 from ardoise.plans.load import incremental_load
+from ardoise.plans.raw_import import import_files
 from ardoise.plans.refresh import STAGES, acquire, refresh_directory
-from ardoise.queries import all_queries
+from ardoise.queries import SECRET_VARIABLES, all_queries
 from ardoise.schemas import (
     DIRECTORY_TABLES,
     ETAB,
@@ -30,13 +34,15 @@ from ardoise.schemas import (
     QUOTA_COUNTERS,
     RESULT_PAGES,
     REVIEWS,
+    SEARCH_CALLS,
     SERVICE_CALLS,
     TOMBSTONE,
     Table,
 )
 from ardoise.session import Counts
+from ardoise.sources.loose_files import LooseFiles
 from ardoise.sources.raw_zone import RawZone
-from ardoise.sources.store import Store
+from ardoise.sources.store import Store, sections_of
 from ardoise.streaming.erasure import erase_continuously, track_live_ratings
 from ardoise.streaming.landing import land_listings, pair_landed_files, track_latest_places
 from ardoise.streaming.load import load_continuously
@@ -81,11 +87,10 @@ def command(name: str, *options: Options) -> Callable[[Callable], Callable]:
 
 @command("query", {"name": {"choices": list(all_queries()), "metavar": "name"}}, OUTPUT)
 def run_query(at: Context, name: str) -> DataFrame:
-    """Run a report, or try a job on a copy of the store. Nothing in the home folder changes."""
+    """Run a report, or try a job on a copy of the store. No table of the home folder changes."""
     query = all_queries()[name]
-    variables = {"secret": SECRET, "new_secret": NEW_SECRET}
-    needed = variables.keys() & inspect.signature(query).parameters
-    secrets = {parameter: secret(variables[parameter]) for parameter in needed}
+    needed = SECRET_VARIABLES.keys() & inspect.signature(query).parameters
+    secrets = {parameter: secret(SECRET_VARIABLES[parameter]) for parameter in needed}
     return query(at.spark, at.inputs.folder, **secrets)
 
 
@@ -114,6 +119,12 @@ def acquire_pages(at: Context) -> Counts:
     return acquire(at.inputs, at.zone).counts
 
 
+@command("import", {"address": {"help": "the folder that holds <source>/<date>/<file key>.json"}}, RAW)
+def import_zone(at: Context, address: str) -> dict[str, Counts]:
+    """Take into the raw zone the loose files that it lacks, from any storage that Spark can read."""
+    return import_files(LooseFiles(at.spark, address), at.zone)
+
+
 @command("load", RAW, STORE, DATABASE)
 def load_zone(at: Context, jdbc_url: str | None) -> Counts:
     """Add what is new in the raw zone to the four tables."""
@@ -123,6 +134,12 @@ def load_zone(at: Context, jdbc_url: str | None) -> Counts:
     return incremental_load(at.zone, at.store, key).counts
 
 
+@command("export", {"jdbc_url": {"help": "the database to write"}}, STORE)
+def export(at: Context, jdbc_url: str) -> Counts:
+    """Publish the store to a SQL database under its own ids, setting aside the rows that it would refuse."""
+    return export_store(at.store, at.database(jdbc_url))
+
+
 @command("backfill", RAW, STORE, {"--first": {**DAY, "default": date.min}, "--last": {**DAY, "default": date.max}})
 def backfill_dates(at: Context, first: date, last: date) -> dict[str, Counts]:
     """Replay the raw zone as daily loads, going on after the dates that are complete."""
@@ -133,7 +150,7 @@ def backfill_dates(at: Context, first: date, last: date) -> dict[str, Counts]:
 def erase_requested(at: Context, jdbc_url: str | None) -> Counts:
     """Block the review keys that erase calls name, and delete the reviews that carry them."""
     if jdbc_url:
-        return erase_in_database(at.inputs[SERVICE_CALLS], at.database(jdbc_url), secret())
+        return erase_in_database(at.inputs[SERVICE_CALLS], at.database(jdbc_url), secret()).counts
     return erasure.erase_reviews(at.inputs[SERVICE_CALLS], at.store, secret()).counts
 
 
@@ -152,7 +169,11 @@ def list_page(at: Context, skip: int, limit: int) -> DataFrame:
 @command("show", {"what": {"choices": serving.ROUTES_BY_ID}, "id_etab": {"type": int}}, STORE, OUTPUT)
 def show_establishment(at: Context, what: str, id_etab: int) -> DataFrame:
     """Show an establishment with its amenities, or its opening hours, or its reviews."""
-    etab, options, reviews, periods = (serving.rows_of(rows, id_etab) for rows in _stored(at, *LOADED_TABLES))
+    section = sections_of(ETAB, at.spark.range(1).select(F.lit(id_etab).alias("id_etab")))
+    stored = (at.store.read(table, section) for table in LOADED_TABLES)
+    etab, options, reviews, periods = (serving.rows_of(rows, id_etab) for rows in stored)
+    if what == "detail" and etab.isEmpty():
+        raise SystemExit(f"ardoise: establishment {id_etab} not found")
     return {"detail": serving.with_options(etab, options), "hours": periods, "reviews": reviews}[what]
 
 
@@ -195,7 +216,7 @@ def replace_hours(at: Context) -> DataFrame:
 
 @command("compact-store", STORE)
 def compact_store(at: Context) -> Counts:
-    """Rewrite the five tables as few files, sorted for lookups by establishment."""
+    """Merge the folders that many small loads have added to the five tables."""
     return maintenance.compact_store(at.store)
 
 
@@ -226,9 +247,9 @@ def compact_raw(at: Context, into: str, dates: list[date] | None) -> Counts:
 
 @command("scrub", INTO, RAW, STORE)
 def scrub(at: Context, into: str) -> Counts:
-    """Rewrite the place documents without their erased reviews."""
+    """Write the raw zone again, with all its listings and without the erased reviews."""
     erased = at.store.read(TOMBSTONE), at.inputs[SERVICE_CALLS]
-    return raw_upkeep.scrub(at.zone.files(PLACE_SOURCE), *erased, RawZone(at.spark, into), secret())
+    return raw_upkeep.scrub_zone(at.zone, *erased, RawZone(at.spark, into), secret())
 
 
 @command("history", RAW, STORE)
@@ -275,6 +296,18 @@ def search(at: Context, text: str, limit: int) -> DataFrame:
     return embeddings.search(at.store, text, limit)
 
 
+@command("index", STORE)
+def index(at: Context) -> Counts:
+    """Index the words written about each establishment, for `answer-searches`."""
+    return search_index.build_index(at.store)
+
+
+@command("answer-searches", STORE, OUTPUT)
+def answer_searches(at: Context) -> DataFrame:
+    """Answer every search call with its ten best establishments, from the saved index."""
+    return search_index.answer_searches(at.inputs[SEARCH_CALLS], at.store)
+
+
 @command("train", {"model": {"choices": list(MODELS)}}, RAW, STORE)
 def train(at: Context, model: str) -> dict:
     """Fit a model, save it in the store, and report its held-out quality."""
@@ -313,7 +346,7 @@ def stream(at: Context, name: str, every: str | None) -> Counts:
         case _:
             query = track_traffic(new(SERVICE_CALLS), at.inputs[ETAB], store, every)
     query.awaitTermination()
-    return {"store_version": store.version}
+    return {"store_version": store.version, **(erasure.old_copies(store) if name == "erase" else {})}
 
 
 def _stored(at: Context, *tables: Table) -> list[DataFrame]:

@@ -5,16 +5,17 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from ardoise.queries import SECRET_VARIABLES
 from ardoise.schemas import DIRECTORY_TABLES, QUOTA_COUNTERS
-from ardoise.session import build_session
+from ardoise.session import build_session, is_single_machine
 from ardoise.sources.database import Database
 from ardoise.sources.filesystem import FileSystem
 from ardoise.sources.raw_zone import RawZone
+from ardoise.sources.scratch import SCRATCH_VARIABLE, configured_root
 from ardoise.sources.store import Store
 from ardoise.sources.tables import Tables
 
-SECRET = "ARDOISE_SECRET"
-NEW_SECRET = "ARDOISE_NEW_SECRET"
+SECRET, NEW_SECRET = SECRET_VARIABLES["secret"], SECRET_VARIABLES["new_secret"]
 DATABASE_USER = "ARDOISE_DB_USER"
 DATABASE_PASSWORD = "ARDOISE_DB_PASSWORD"
 
@@ -39,7 +40,10 @@ class Context:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
+        spark = SparkSession.getActiveSession() or build_session()
+        if is_single_machine(spark) and not configured_root(spark):
+            os.environ.setdefault(SCRATCH_VARIABLE, f"{self.home}/scratch")
+        return spark
 
     @cached_property
     def inputs(self) -> Tables:

@@ -3,10 +3,10 @@
 This is latent semantic analysis (Deerwester et al., 1990) of an establishment's text, amenities and remaining
 reviews. It needs no pre-trained model: the axes are the leading singular vectors of the directory's own
 TF-IDF matrix, found by randomised subspace iteration (Halko et al., 2011). Words are hashed into a fixed number
-of slots, so the model has a fixed greatest size, 16 MB, and holds no word that an erasure would have to reach.
+of slots, so the model has a fixed greatest size, 16 MB. After an erasure, it forgets the slots that no text uses.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +21,11 @@ from ardoise.plans.erasure import rebuild_derived, refresh_derived
 from ardoise.plans.profiles import amenity_terms, word_counts
 from ardoise.plans.reviews import remaining_reviews
 from ardoise.plans.serving import LISTED_COLUMNS, rows_of
-from ardoise.schemas import ETAB, OPTIONS, REVIEWS, TOMBSTONE, Table
-from ardoise.sources.scratch import materialize, scratch_scope
+from ardoise.schemas import BY_ESTABLISHMENT, ETAB, OPTIONS, REVIEWS, TOMBSTONE, Table
 from ardoise.sources.store import Store
 
-VECTORS = Table("vectors", {"id_etab": "bigint", "vector": "array<float>"})
+VECTORS = Table("vectors", {"id_etab": "bigint", "vector": "array<float>"}, **BY_ESTABLISHMENT)
+TERMS = Table("terms", {"id_etab": "bigint", "terms": "array<struct<slot: int, n: bigint>>"}, **BY_ESTABLISHMENT)
 SEMANTIC_SPACE = Table("semantic_space", {"slot": "int", "rarity": "double", "axes": "array<double>"})
 
 SLOTS = 2**15
@@ -44,8 +44,9 @@ class _Space(NamedTuple):
 
 def build_vectors(store: Store) -> DataFrame:
     """Learn the space, save it, and write the `vector` of every establishment; null if it has no terms."""
-    with scratch_scope(), store.transaction():
-        documents = materialize(_documents(store))
+    with store.transaction():
+        rebuild_derived(store, TERMS, _documents(store))
+        documents = store.read(TERMS)
         space = _fit(documents)
         model = pa.table({"slot": space.slots, "rarity": space.rarity, "axes": _as_lists(space.axes)})
         store.replace(SEMANTIC_SPACE, store.spark.createDataFrame(model))
@@ -56,14 +57,19 @@ def build_vectors(store: Store) -> DataFrame:
 def refresh_vectors(store: Store) -> DataFrame:
     """Replace and return the vectors of the establishments that have lost a review since.
 
-    The saved space is kept, so the new vectors stay comparable with all the others.
+    The saved axes are kept, so the new vectors stay comparable with all the others. Slots that only erased reviews
+    used are dropped, so a search for their words finds nothing.
     """
     space = _saved_space(store)
 
     def recompute(stale: DataFrame) -> DataFrame:
-        return _project(rows_of(store.read(ETAB), stale), _documents(store, stale), space)
+        return _project(rows_of(store.read(ETAB), stale), rows_of(store.read(TERMS), stale), space)
 
-    stale = refresh_derived(store, VECTORS, recompute)
+    with store.transaction():
+        refresh_derived(store, TERMS, lambda stale: _documents(store, stale))
+        stale = refresh_derived(store, VECTORS, recompute)
+        in_use = store.read(TERMS).select(F.explode("terms.slot").alias("slot")).distinct()
+        store.delete(SEMANTIC_SPACE, store.read(SEMANTIC_SPACE).select("slot").join(in_use, "slot", "left_anti"))
     return rows_of(store.read(VECTORS), stale)
 
 
@@ -128,8 +134,8 @@ def _pull(documents: DataFrame, space: _Space) -> np.ndarray:
         slots, rarity, axes = shared.value
         sums = np.zeros(axes.shape)
         for batch in batches:
-            for rows, weights in _weighted(batch, slots, rarity):
-                sums[rows] += np.outer(weights, weights @ axes[rows])
+            owners, rows, weights = _weighted(batch, slots, rarity)
+            sums += _times(rows, owners, weights, _times(owners, rows, weights, axes, len(batch)), len(axes))
         touched = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch({"row": touched, "axes": _as_lists(sums[touched])})
 
@@ -147,31 +153,34 @@ def _project(etab: DataFrame, documents: DataFrame, space: _Space) -> DataFrame:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, rarity, axes = shared.value
         for batch in batches:
-            projected = (_unit(weights @ axes[rows]) for rows, weights in _weighted(batch, slots, rarity))
-            yield pa.record_batch({"id_etab": batch["id_etab"], "vector": _as_lists(projected)})
+            projected = _times(*_weighted(batch, slots, rarity), axes, len(batch))
+            lengths = np.linalg.norm(projected, axis=1, keepdims=True)
+            units = projected / np.where(lengths > 0, lengths, 1)
+            yield pa.record_batch({"id_etab": batch["id_etab"], "vector": _as_lists(units)})
 
     embedded = documents.mapInArrow(shipped(vectors), "id_etab bigint, vector array<double>")
     return etab.select("id_etab").join(embedded, "id_etab", "left")
 
 
-def _weighted(batch: pa.RecordBatch, slots: np.ndarray, rarity: np.ndarray) -> Iterator[tuple]:
-    """Per establishment, the rows of the space that its terms fall in, and their TF-IDF at unit length."""
+def _weighted(batch: pa.RecordBatch, slots: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A batch's TF-IDF matrix, at unit length: each entry's establishment, its row of the space, and its weight."""
     row_of = np.full(SLOTS, -1)
     row_of[slots] = np.arange(len(slots))
     terms = batch["terms"].flatten()
     rows, frequency = row_of[terms.field("slot").to_numpy()], 1 + np.log(terms.field("n").to_numpy())
-    ends = batch["terms"].value_lengths().to_numpy().cumsum()
-    for start, end in zip([0, *ends], ends):
-        known = start + np.flatnonzero(rows[start:end] >= 0)
-        yield rows[known], _unit(frequency[known] * rarity[rows[known]])
+    known = rows >= 0
+    owners = np.repeat(np.arange(len(batch)), batch["terms"].value_lengths().to_numpy())[known]
+    weights = frequency[known] * rarity[rows[known]]
+    return owners, rows[known], weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
-def _unit(vector: np.ndarray) -> np.ndarray:
-    return vector / (np.linalg.norm(vector) or 1)
+def _times(rows: np.ndarray, columns: np.ndarray, entries: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+    """A sparse matrix of `height` rows times a dense one."""
+    return np.column_stack([np.bincount(rows, entries * axis[columns], height) for axis in dense.T.copy()])
 
 
-def _as_lists(vectors: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array(list(vectors), pa.list_(pa.float64()))
+def _as_lists(vectors: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * DIMENSIONS, vectors.astype(np.float64).ravel())
 
 
 def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:

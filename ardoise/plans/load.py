@@ -4,7 +4,7 @@ It only ever inserts, and each table takes the rows whose natural key it lacks.
 nothing, and a run that stopped halfway is finished by running it again.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -100,6 +100,11 @@ def place_ids(etab: DataFrame) -> DataFrame:
     return etab.groupBy("google_place_id").agg(F.min("id_etab").alias("id_etab"))
 
 
+def of_places(etab: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The stored establishments whose place is among the snapshots."""
+    return lookup(etab, snapshots.select("google_place_id").distinct(), "google_place_id", "left_semi")
+
+
 def stating_flags(snapshots: DataFrame) -> DataFrame:
     """The snapshots that state any amenity, even as false."""
     return snapshots.dropna(how="all", subset=list(FLAGS))
@@ -111,19 +116,19 @@ def flatten_periods(snapshots: DataFrame) -> DataFrame:
 
 
 def new_children(
-    target: Target, table: Table, snapshots: DataFrame, ids: DataFrame, order: Order, among: DataFrame | None = None
+    target: Target, table: Table, snapshots: DataFrame, ids: DataFrame, order: Order, stored: DataFrame | None = None
 ) -> DataFrame:
     """The rows that pseudonymised snapshots add to a child table, each from its first snapshot in `order`.
 
-    Places that `ids` lacks are dropped, and so are erased reviews. If it is known that the snapshots can only
-    concern the stored establishments `among`, only their children are compared.
+    Places that `ids` lacks are dropped, and so are erased reviews. They are compared with all stored rows, unless the
+    ones that could be equal are given as `stored`.
     """
     flatten, order = {
         OPTIONS: (stating_flags, order),
         REVIEWS: (flatten_reviews, [*order, "pos"]),
         PERIODS: (flatten_periods, ["ingest_date"]),
     }[table]
-    stored = target.read(table) if among is None else target.read(table).join(among, "id_etab", "left_semi")
+    stored = target.read(table) if stored is None else stored
     new = first_unstored(lookup(flatten(snapshots), ids, "google_place_id"), stored, table.natural_key, order)
     return unblocked(new, target.read(TOMBSTONE)) if table is REVIEWS else new
 
@@ -134,13 +139,13 @@ def load_establishments(target: Target, snapshots: DataFrame, listings: DataFram
     return target.insert(ETAB, with_description(with_prices(unknown), listings))
 
 
-def load_children(target: Target, table: Table, snapshots: DataFrame, among: DataFrame | None = None) -> Written:
+def load_children(target: Target, table: Table, snapshots: DataFrame) -> Written:
     """Insert the options, reviews or periods that stored places lack, from all their snapshots, old ones too.
 
     A review with an edited text is a new review, and changed hours go in beside the old ones.
     """
     ids = place_ids(target.read(ETAB))
-    return target.insert(table, new_children(target, table, snapshots, ids, newest_first(), among))
+    return target.insert(table, new_children(target, table, snapshots, ids, newest_first()))
 
 
 def load_snapshots(
@@ -148,11 +153,19 @@ def load_snapshots(
     snapshots: DataFrame,
     listings: DataFrame,
     children: Collection[Table] = CHILD_TABLES,
-    among: DataFrame | None = None,
+    stored: Callable[[Table, DataFrame], DataFrame | None] = lambda table, ids: None,
 ) -> dict[Table, Written]:
-    """Insert establishments, and then, side by side, the `children` that need their ids."""
+    """Insert establishments, and then, side by side, the `children` that need their ids.
+
+    `stored` may narrow a child table down to the rows of those ids.
+    """
     parents = load_establishments(target, snapshots, listings)
-    steps = (partial(load_children, target, table, snapshots, among) for table in children)
+    ids = materialize(place_ids(of_places(target.read(ETAB), snapshots)))
+
+    def insert(table: Table) -> Written:
+        return target.insert(table, new_children(target, table, snapshots, ids, newest_first(), stored(table, ids)))
+
+    steps = (partial(insert, table) for table in children)
     return {ETAB: parents, **dict(zip(children, concurrently(target.spark, steps)))}
 
 
@@ -230,6 +243,6 @@ def preview_load(zone: RawZone, store: Store, secret: str) -> DataFrame:
 
 def inserts_per_place(etab: DataFrame, snapshots: DataFrame, inserted: Mapping[Table, Written]) -> DataFrame:
     """The establishment of each place in `snapshots`, whether it `is_new`, and its inserted children."""
-    seen = principal_rows(etab).join(snapshots.select("google_place_id").distinct(), "google_place_id")
+    seen = principal_rows(of_places(etab, snapshots))
     written = {name: inserted[table].rows for name, table in {"is_new": ETAB, **INSERT_COUNTS}.items()}
     return with_counts(seen, written).withColumn("is_new", F.col("is_new") > 0)

@@ -60,12 +60,8 @@ def clean_store(store: Store) -> Counts:
 
 
 def compact_store(store: Store) -> Counts:
-    """Rewrite the files of many small loads as few, sorted so that a lookup by establishment skips most."""
-
-    def in_order(table: Table) -> DataFrame:
-        return store.read(table).orderBy(*(["id_etab"] if "id_etab" in table.values else []), table.id)
-
-    return report("compact store", replace_together(store, {table: in_order(table) for table in DIRECTORY_TABLES}))
+    """Rewrite the folders of many small loads as one for each section."""
+    return report("compact store", replace_together(store, {table: store.read(table) for table in DIRECTORY_TABLES}))
 
 
 def replace_together(store: Store, contents: Mapping[Table, DataFrame]) -> Counts:

@@ -12,11 +12,11 @@ from ardoise.plans.erasure import rebuild_derived, refresh_derived
 from ardoise.plans.reports import true_flags
 from ardoise.plans.reviews import remaining_reviews
 from ardoise.plans.serving import rows_of
-from ardoise.schemas import ETAB, REVIEWS, Table
+from ardoise.schemas import BY_ESTABLISHMENT, ETAB, REVIEWS, Table
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store
 
-PROFILES = Table("profiles", {"id_etab": "bigint", "word": "string", "n": "bigint"}, cluster_by=("id_etab",))
+PROFILES = Table("profiles", {"id_etab": "bigint", "word": "string", "n": "bigint"}, **BY_ESTABLISHMENT)
 
 
 def own_text() -> Column:

@@ -11,19 +11,18 @@ from ardoise.operators.joins import lookup
 from ardoise.operators.rows import union_all
 from ardoise.plans.erasure import keyed_erase_calls
 from ardoise.plans.reviews import pseudonymize
-from ardoise.schemas import DECLARED_FIELDS, PLACE_SOURCE, SOURCES, Table
+from ardoise.schemas import DECLARED_FIELDS, LISTING_SOURCE, PLACE_SOURCE, SOURCES, Table
 from ardoise.session import Counts, concurrently, report
 from ardoise.sources.documents import (
     inspect_files,
-    inspect_listing_files,
     inspect_place_files,
     loadable,
+    read_listings,
     read_snapshots,
     rejected,
     with_file_key,
 )
 from ardoise.sources.raw_zone import RawZone
-from ardoise.sources.scratch import measure
 from ardoise.sources.store import Store
 
 QUARANTINE = Table(
@@ -47,11 +46,11 @@ def inspect_zone(zone: RawZone, dates: Column | None = None) -> DataFrame:
 
 
 def scan(zone: RawZone, source: str) -> DataFrame:
-    """Parse a source once into a typed table of its listings or snapshots, and count the other files."""
-    inspect = inspect_place_files if source == PLACE_SOURCE else inspect_listing_files
-    parsed, counts = measure(inspect(zone.files(source)).drop("body"), files=F.count("*"), skipped=F.count("reason"))
-    report(f"scan {source}", counts)
-    return loadable(parsed)
+    """Count a source's files that can't be loaded, and return the others, typed. Nothing is written anywhere."""
+    files = zone.files(source)
+    counts = inspect_files(files, source).agg(F.count("*").alias("files"), F.count("reason").alias("skipped"))
+    report(f"scan {source}", counts.first().asDict())
+    return read_snapshots(files) if source == PLACE_SOURCE else read_listings(files)
 
 
 def inventory(zone: RawZone) -> DataFrame:
@@ -77,14 +76,19 @@ def quarantine(zone: RawZone, store: Store) -> Counts:
 
 
 def schema_drift(zone: RawZone) -> DataFrame:
-    """How often each top-level field occurs per source and date, and whether the schema declares it."""
-    members = F.from_json("body", "map<string, string>", STRICT)
+    """How many documents have each top-level field per source and date, and whether the schema declares it.
+
+    A field that a document gives twice counts once, with its first value.
+    """
+    members = F.col("members")
     fields = F.transform(
-        F.map_entries(members), lambda member: F.struct(member.key.alias("field"), member.value.isNull().alias("unset"))
+        F.array_distinct(F.map_keys(members)),
+        lambda name: F.struct(name.alias("field"), members[name].isNull().alias("unset")),
     )
     counted = (
         loadable(inspect_zone(zone))
-        .select("source", "ingest_date", F.inline(F.array_distinct(fields)))
+        .withColumn("members", F.from_json("body", "map<string, string>", STRICT))
+        .select("source", "ingest_date", F.inline_outer(fields))
         .groupBy("source", "ingest_date", "field")
         .agg(F.count("*").alias("n_present"), F.count_if("unset").alias("n_null"))
     )
@@ -137,6 +141,14 @@ def scrub(
     return report("scrub", {"written": written, "reviews_removed": removed or 0, "unscrubbed": unscrubbed})
 
 
+def scrub_zone(zone: RawZone, tombstone: DataFrame, calls: DataFrame, scrubbed: RawZone, secret: str) -> Counts:
+    """`scrub` the snapshots and carry the listings over, so that `scrubbed` can take the place of `zone`."""
+    with scrubbed.store.transaction():
+        counts = scrub(zone.files(PLACE_SOURCE), tombstone, calls, scrubbed, secret)
+        listings = scrubbed.rewrite_dates(loadable(inspect_files(zone.files(LISTING_SOURCE), LISTING_SOURCE)))
+    return {**counts, "listings": listings}
+
+
 def summarize_coverage(place_files: DataFrame, store: Store, secret: str) -> DataFrame:
     """Write, per date, the number of snapshots and mergeable sketches of its places and review keys."""
     sightings = pseudonymize(read_snapshots(place_files, ["reviews"]), secret).select(

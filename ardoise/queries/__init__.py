@@ -6,14 +6,33 @@ change a real store, call the jobs in `plans`, `streaming` and `learning`, or us
 """
 
 import inspect
+import os
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-# The secret under which the review keys of the sample tables were made. Pass your own for any other data.
-SAMPLE_SECRET = "fixture-salt"
+# The environment variables that hold the secrets for review keys, by the parameter that each fills.
+SECRET_VARIABLES = {"secret": "ARDOISE_SECRET", "new_secret": "ARDOISE_NEW_SECRET"}
+
+
+def keyed(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a query take from the environment the secrets that it is not given. Without them it refuses to run."""
+    signature = inspect.signature(query)
+
+    @wraps(query)
+    def with_secrets(*arguments, **named) -> DataFrame:
+        given = signature.bind_partial(*arguments, **named).arguments
+        for parameter, variable in SECRET_VARIABLES.items():
+            if parameter in signature.parameters and parameter not in given:
+                if not os.environ.get(variable):
+                    raise ValueError(f"pass {parameter}, or set {variable}")
+                named[parameter] = os.environ[variable]
+        return query(*arguments, **named)
+
+    return with_secrets
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ardoise.learning import embeddings, matches, ratings, traits
+from ardoise.learning import embeddings, matches, ratings, search_index, traits
 from ardoise.plans.erasure import erase_reviews
 from ardoise.plans.linkage import newest_listings
-from ardoise.queries import SAMPLE_SECRET
-from ardoise.schemas import ETAB, LISTING_FILES, OPTIONS, PLACE_SEARCHES, REVIEWS, SERVICE_CALLS, TOMBSTONE
+from ardoise.queries import keyed
+from ardoise.schemas import (
+    ETAB,
+    LISTING_FILES,
+    OPTIONS,
+    PLACE_SEARCHES,
+    REVIEWS,
+    SEARCH_CALLS,
+    SERVICE_CALLS,
+    TOMBSTONE,
+)
 from ardoise.sources.tables import Tables
 
 
@@ -60,10 +69,19 @@ def embed_establishments(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.build_vectors(Tables(spark, folder).store(ETAB, OPTIONS, REVIEWS, TOMBSTONE))
 
 
-def refresh_embeddings_after_erasure(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+@keyed
+def refresh_embeddings_after_erasure(spark: SparkSession, folder: str, secret: str) -> DataFrame:
     """Store all vectors, erase, then replace and return those of the establishments that lost a review."""
     tables = Tables(spark, folder)
     store = tables.store(ETAB, OPTIONS, REVIEWS, TOMBSTONE)
     embeddings.build_vectors(store)
     erase_reviews(tables[SERVICE_CALLS], store, secret)
     return embeddings.refresh_vectors(store)
+
+
+def search_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all that is written about the establishments, and answer every free-text search with the ten best."""
+    tables = Tables(spark, folder)
+    store = tables.store(ETAB, REVIEWS, TOMBSTONE)
+    search_index.build_index(store)
+    return search_index.answer_searches(tables[SEARCH_CALLS], store)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.plans import history, raw_upkeep
-from ardoise.queries import SAMPLE_SECRET
+from ardoise.queries import keyed
 from ardoise.schemas import ETAB, LISTING_FIELDS, LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE
 from ardoise.sources import documents
 from ardoise.sources.raw_zone import RawZone
@@ -52,7 +52,8 @@ def compact_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     return listings.select(*columns).union(places.select(*columns))
 
 
-def approx_raw_coverage(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+@keyed
+def approx_raw_coverage(spark: SparkSession, folder: str, secret: str) -> DataFrame:
     """Estimated distinct places and reviews per crawl day and so far, from saved daily sketches."""
     tables = Tables(spark, folder)
     summaries = raw_upkeep.summarize_coverage(tables.spread(PLACE_FILES), tables.store(), secret)
@@ -71,7 +72,8 @@ def store_drift(spark: SparkSession, folder: str) -> DataFrame:
     return history.store_drift(tables[ETAB], tables.spread(PLACE_FILES))
 
 
-def review_edit_history(spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+@keyed
+def review_edit_history(spark: SparkSession, folder: str, secret: str) -> DataFrame:
     """The versions of each review, showing where text or stars changed between crawls."""
     return history.review_versions(Tables(spark, folder).spread(PLACE_FILES), secret)
 

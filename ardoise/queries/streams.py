@@ -5,7 +5,7 @@ Given a `store` again, a job goes on from where it stopped in it. By default it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ardoise.queries import SAMPLE_SECRET
+from ardoise.queries import keyed
 from ardoise.schemas import (
     DIRECTORY_TABLES,
     ETAB,
@@ -50,9 +50,8 @@ def stream_pair_landed_files(spark: SparkSession, folder: str, store: Store | No
     return paired.select("ingest_date", "file_key", "state", "listing.description", "place.google_place_id")
 
 
-def stream_incremental_load(
-    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, store: Store | None = None
-) -> DataFrame:
+@keyed
+def stream_incremental_load(spark: SparkSession, folder: str, secret: str, store: Store | None = None) -> DataFrame:
     """Keep the four tables loaded as place files land, and show what each place gained."""
     tables = Tables(spark, folder)
     store = store or tables.store(*DIRECTORY_TABLES)
@@ -61,9 +60,8 @@ def stream_incremental_load(
     return load.inserts_so_far(store)
 
 
-def stream_erasures(
-    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, store: Store | None = None
-) -> DataFrame:
+@keyed
+def stream_erasures(spark: SparkSession, folder: str, secret: str, store: Store | None = None) -> DataFrame:
     """Apply erase requests as they arrive, and show what became of every blocked key."""
     tables = Tables(spark, folder)
     store = store or tables.store(REVIEWS, TOMBSTONE)
@@ -71,9 +69,8 @@ def stream_erasures(
     return erasure.erasures_so_far(store)
 
 
-def stream_live_ratings(
-    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, store: Store | None = None
-) -> DataFrame:
+@keyed
+def stream_live_ratings(spark: SparkSession, folder: str, secret: str, store: Store | None = None) -> DataFrame:
     """Keep each place's review count and mean stars current, taking back reviews when they are erased."""
     tables = Tables(spark, folder)
     store = store or tables.store(TOMBSTONE)
@@ -88,7 +85,7 @@ def stream_request_quota(spark: SparkSession, folder: str, store: Store | None =
     store = store or tables.store()
     searches, details = tables.stream(PLACE_SEARCHES), tables.stream(PLACE_DETAILS)
     usage.track_quota(searches, details, tables[QUOTA_COUNTERS], store).awaitTermination()
-    return store.read(usage.QUOTA_WINDOWS)
+    return store.read(usage.QUOTA_WINDOWS).drop("first_request_at")
 
 
 def stream_service_traffic(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:

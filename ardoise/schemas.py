@@ -1,6 +1,7 @@
 """The declared shape of every input, stored table and raw document. Nothing is ever inferred."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ class Table:
     """A table's name, its columns with their Spark types, and how it is kept.
 
     `natural_key` tells when two rows are the same thing. With `generated_id`, the first column is
-    given by whatever stores the table. `bounds` are greatest lengths in code points. Rows with equal
-    `partition_by` values share a folder; rows with equal `cluster_by` values share few files.
+    given by whatever stores the table. `bounds` are greatest lengths in code points. `sections` name the
+    SQL expressions by which a store divides the rows into folders, and `sort_by` orders the rows of a file.
     """
 
     name: str
@@ -26,8 +27,8 @@ class Table:
     generated_id: bool = False
     bounds: Mapping[str, int] = field(default_factory=dict)
     format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    sections: Mapping[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
 
     @property
     def id(self) -> str:
@@ -43,12 +44,26 @@ class Table:
     def ddl(self) -> str:
         return ddl(self.columns)
 
+    def is_placed_by(self, columns: Iterable[str]) -> bool:
+        """Whether these columns alone tell a row's section."""
+        used = self.columns.keys() & re.findall(r"\w+", " ".join(self.sections.values()))
+        return bool(used) and used <= set(columns)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimiser drop joins against them."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {nulls} FROM VALUES (0) LIMIT 0")
 
 
+def buckets_of(column: str, count: int = 32) -> dict[str, str]:
+    """Sections by the hash of a column."""
+    return {"bucket": f"pmod(xxhash64({column}), {count})"}
+
+
+# Runs of neighbouring ids share a section, so an establishment lies in one and a load's new ones in few.
+BY_ESTABLISHMENT = {"sections": {"bucket": "pmod(id_etab DIV 65536, 1024)"}, "sort_by": ("id_etab",)}
+BY_INGEST_DATE = {"ingest_date": "ingest_date"}
+
 # Folder names of the raw zone's two sources.
 LISTING_SOURCE = "page_jaune"
 PLACE_SOURCE = "API_google"
@@ -94,9 +109,13 @@ ETAB = Table(
     natural_key=("google_place_id",),
     generated_id=True,
     bounds={"nom": 255, "international_phone_number": 30, "price_level": 30, "google_place_id": 255},
+    **BY_ESTABLISHMENT,
 )
 OPTIONS = Table(
-    "etab_options", {"id_etab": "bigint", **dict.fromkeys(FLAGS, "boolean")}, natural_key=("id_etab",)
+    "etab_options",
+    {"id_etab": "bigint", **dict.fromkeys(FLAGS, "boolean")},
+    natural_key=("id_etab",),
+    **BY_ESTABLISHMENT,
 )
 REVIEWS = Table(
     "reviews",
@@ -118,15 +137,20 @@ REVIEWS = Table(
         "relative_publish_time_description": 100,
         "author": 255,
     },
+    **BY_ESTABLISHMENT,
 )
 PERIODS = Table(
     "opening_period",
     {"id_period": "bigint", "id_etab": "bigint", **dict.fromkeys(TIME_FIELDS, "int")},
     natural_key=("id_etab", *TIME_FIELDS),
     generated_id=True,
+    **BY_ESTABLISHMENT,
 )
 TOMBSTONE = Table(
-    "tombstone", {"review_key": "string", "created_at": "timestamp_ntz"}, natural_key=("review_key",)
+    "tombstone",
+    {"review_key": "string", "created_at": "timestamp_ntz"},
+    natural_key=("review_key",),
+    sections={"month": "trunc(date(created_at), 'month')"},
 )
 
 CHILD_TABLES = (OPTIONS, REVIEWS, PERIODS)
@@ -171,6 +195,7 @@ SERVICE_CALLS = Table(
         "review_text": "string",
     },
 )
+SEARCH_CALLS = Table("search_calls", {"call_id": "bigint", "received_at": "timestamp_ntz", "query_text": "string"})
 
 INPUT_TABLES = (
     RESULT_PAGES,
@@ -180,6 +205,7 @@ INPUT_TABLES = (
     LISTING_FILES,
     PLACE_FILES,
     SERVICE_CALLS,
+    SEARCH_CALLS,
 )
 
 # The fields read from the raw zone's JSON documents. Others are kept in the zone and ignored on read.

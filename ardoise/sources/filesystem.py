@@ -1,10 +1,18 @@
 """Small file operations on any storage that Spark can write to."""
 
+import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+# A file's path below the root, its bytes, and when it was last written, in milliseconds from 1970.
+LISTING = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+
 _own_folders: set[str] = set()
 
 
@@ -15,11 +23,17 @@ def lineage(path: str) -> Iterator[str]:
         path = path.rpartition("/")[0]
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, spark._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         location = self._path(str(root))
         self._hadoop = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._hadoop.makeQualified(location).toString().rstrip("/")
@@ -35,10 +49,16 @@ class FileSystem:
         """The matching paths, in order."""
         return [found.getPath().toString() for found in self._hadoop.globStatus(self._path(pattern)) or ()]
 
-    def last(self, pattern: str) -> str | None:
-        """The last matching path, without fetching the others."""
-        found = self._hadoop.globStatus(self._path(pattern))
-        return found[-1].getPath().toString() if found else None
+    def walk(self, name: str) -> Iterator[pa.Table]:
+        """A `LISTING` of the files in the root's folder `name`, then of each folder below, one at a time."""
+        getters = ("getPath", "getLen", "getModificationTime", "isDirectory")
+        paths, sizes, times, kinds = self._entries(f"{self.root}/{name}", *getters)
+        names = [f"{name}/{path.rpartition('/')[2]}" for path in paths]
+        entries = pa.table([pa.array(each, pa.string()) for each in (names, sizes, times)], LISTING.names).cast(LISTING)
+        is_folder = pa.array([kind == "true" for kind in kinds], pa.bool_())
+        yield entries.filter(pc.invert(is_folder))
+        for below in sorted(entries["name"].filter(is_folder).to_pylist()):
+            yield from self.walk(below)
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -69,3 +89,20 @@ class FileSystem:
         if not _own_folders.isdisjoint(lineage(path)):
             self._hadoop.delete(self._path(path), True)
             _own_folders.discard(path)
+
+    def _entries(self, folder: str, *getters: str) -> Iterator[list[str]]:
+        """Attributes of all that a folder holds, as text. Each comes from Java in one call, not in one per file."""
+        statuses = self._hadoop.listStatus(self._path(folder))
+        for getter in getters:
+            each = self._class("org.apache.commons.collections4.iterators.ArrayIterator")(statuses)
+            values = self._class("org.apache.commons.collections4.CollectionUtils").collect(each, self._getter(getter))
+            joined = self._class("org.apache.hadoop.util.StringUtils").join("\0", values)
+            yield joined.split("\0") if joined else []
+
+    def _getter(self, name: str) -> Any:
+        """What Java source would write as `FileStatus::name`."""
+        named = self._class("java.lang.Class").forName
+        method = named("org.apache.hadoop.fs.FileStatus").getMethod(name, None)
+        handle = self._class("java.lang.invoke.MethodHandles").publicLookup().unreflect(method)
+        as_function = self._class("java.lang.invoke.MethodHandleProxies").asInterfaceInstance
+        return as_function(named("org.apache.commons.collections4.Transformer"), handle)

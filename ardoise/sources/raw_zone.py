@@ -6,25 +6,20 @@ It comes in three forms, which may be mixed and all read as rows of `file_path`,
 * loose files, one JSON object each, at `<root>/<source>/<date>/<file key>.json`;
 * JSON Lines under `<root>/records`, in folders by source and date. This is the form that jobs write,
   because a file per record does not scale.
+
+A record that was compacted, scrubbed or imported from a file takes the place of any file with its path.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.functions.python import shipped
 from ardoise.operators.rows import union_all
-from ardoise.schemas import PLACE_FILES, Table
-from ardoise.session import shuffle_partitions
+from ardoise.schemas import BY_INGEST_DATE, PLACE_FILES, Table
 from ardoise.sources.documents import sound_path, with_file_key
-from ardoise.sources.filesystem import FileSystem
-from ardoise.sources.scratch import materialize
+from ardoise.sources.loose_files import LooseFiles
 from ardoise.sources.store import Store, Written
 
 RECORDS = Table(
@@ -37,9 +32,11 @@ RECORDS = Table(
         "ingest_date": "date",
     },
     format="json",
-    partition_by=("source", "ingest_date"),
+    sections={"source": "source", **BY_INGEST_DATE},
 )
 
+_HOLDS_COPIES = "holds_copies"
+
 
 class RawZone:
     """The raw zone in the folder `root`, together with any `tables` of files, given as a reader per source."""
@@ -47,19 +44,23 @@ class RawZone:
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Callable[[], DataFrame]] | None = None):
         self.spark = spark
         self.store = Store(spark, root)
+        self._loose = LooseFiles(spark, root)
         self._tables = tables or {}
 
     def files(self, source: str, dates: Column | None = None) -> DataFrame:
         """All files of a source, sound or not, or only those whose `ingest_date` meets the condition `dates`."""
         forms = [self._tables[source]()] if source in self._tables else []
-        if FileSystem(self.spark, self.store.root).exists(f"{self.store.root}/{source}"):
-            forms.append(_loose_files(self.spark, self.store.root, source))
+        if self._loose.has(source):
+            forms.append(self._loose.all_of(source))
         if dates is not None:
             forms = [with_file_key(form, source).where(dates) for form in forms]
         if self.store.has(RECORDS) or not forms:
             # Both conditions are on folder names, so the other folders are never opened.
             records = self.store.read(RECORDS).where(F.col("source") == source)
-            forms.append((records if dates is None else records.where(dates)).withColumn("file_path", sound_path()))
+            records = (records if dates is None else records.where(dates)).withColumn("file_path", sound_path())
+            if self.store.progress(_HOLDS_COPIES):
+                forms = [form.join(records, "file_path", "left_anti") for form in forms]
+            forms.append(records)
         return union_all(form.select(*PLACE_FILES.columns) for form in forms)
 
     def land(self, records: DataFrame) -> Written:
@@ -67,45 +68,14 @@ class RawZone:
         now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         return self.store.append(RECORDS, records.withColumn("landed_at", now))
 
+    def add_copies(self, records: DataFrame) -> Written:
+        """Add records that were read from files, each with the time at which its file landed."""
+        with self.store.transaction():
+            self.store.record(_HOLDS_COPIES, True)
+            return self.store.append(RECORDS, records)
+
     def rewrite_dates(self, records: DataFrame) -> int:
         """Write records in place of all earlier JSON Lines of their sources and dates."""
-        return self.store.replace_partitions(RECORDS, records).count
-
-
-def _loose_files(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Read a source's loose files.
-
-    Spark's file sources skip names that start with an underscore, which are real keys here, and hold the
-    whole listing in one process. So tasks list the date folders, and the files are then dealt out to be read.
-    A file is opened only if its body is used.
-    """
-    uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = fs.FileSystem.from_uri(uri)
-        for entry in (entry for batch in batches for entry in batch["entry"].to_pylist()):
-            found = [storage.get_file_info(f"{base}/{entry}")]
-            if not found[0].is_file:
-                found = storage.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-            found = [file for file in found if file.is_file]
-            names = pa.array([file.path.removeprefix(f"{base}/") for file in found], pa.string())
-            times = pa.array([file.mtime_ns // 1000 for file in found], pa.timestamp("us"))
-            yield pa.record_batch({"name": names, "landed_at": times})
-
-    def read_bodies(names: pa.Array) -> pa.Array:
-        storage, base = fs.FileSystem.from_uri(uri)
-
-        def body(name: str) -> str:
-            with storage.open_input_stream(f"{base}/{name}", compression=None) as stream:
-                return stream.read().decode(errors="replace")
-
-        with ThreadPoolExecutor() as pool:
-            return pa.array(pool.map(body, names.to_pylist()), pa.string())
-
-    entries = [path.removeprefix(f"{root}/") for path in FileSystem(spark, root).glob(f"{root}/{source}/*")]
-    tasks, listed = shuffle_partitions(spark), "name string, landed_at timestamp_ntz"
-    folders = spark.createDataFrame(pa.table({"entry": pa.array(entries, pa.string())}))
-    # The listing is written down, so a retried task does not see files that have landed since.
-    names = materialize(folders.repartition(tasks, "entry").mapInArrow(shipped(list_files), listed))
-    body = F.arrow_udf(read_bodies, "string")("name")
-    return names.repartition(tasks, "name").withColumns({"file_path": F.concat(F.lit("raw/"), "name"), "body": body})
+        with self.store.transaction():
+            self.store.record(_HOLDS_COPIES, True)
+            return self.store.replace_sections(RECORDS, records).count

@@ -4,7 +4,7 @@ A written table cuts lineage, outlives any executor, is read column by column, a
 its true size.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,19 +14,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ardoise.session import is_single_machine
 from ardoise.sources.filesystem import FileSystem
 
+SCRATCH_VARIABLE = "ARDOISE_SCRATCH"
+
 _scope: ContextVar[list[tuple[FileSystem, str]] | None] = ContextVar("scratch_scope", default=None)
 
 
+def configured_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if it names one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    """The folder in `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave that unset. It then uses the folder in ARDOISE_SCRATCH, or its warehouse.
+    """
+    if root := configured_root(spark):
         return root
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ardoise-"))
-    return context.getCheckpointDir()
+    return os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

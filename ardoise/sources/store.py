@@ -1,11 +1,12 @@
 """A folder of tables whose changes take effect whole or not at all.
 
-Spark writes each change to a new folder, `<root>/<table>/write=<id>`. A small JSON file,
-`<root>/_versions/<n>.json`, then names the folders and files that make up each table. Nothing is
-written over, so a stop at any moment leaves the previous version readable. There is one writer at a time.
+Spark writes each change to a new folder, `<root>/<table>/write=<id>`, with a subfolder for each *section* of the
+table: a bucket of ids or a date. A small JSON file, `<root>/_versions/<n>.json`, then names the folders in use.
+A change replaces whole sections and nothing is written over, so a stop at any moment leaves the previous version
+readable. There is one writer at a time.
 
-Files that a change supersedes are removed at once if this run wrote them. Those of earlier runs are
-never removed here: `Store.superseded` lists them for whoever owns the storage.
+Folders that a change supersedes are removed at once if this run wrote them. Those of earlier runs are never removed
+here: `Store.superseded` lists them for whoever owns the storage.
 """
 
 import json
@@ -17,17 +18,23 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.operators.joins import absent_from, present_in
 from ardoise.operators.numbering import assign_surrogate_ids
 from ardoise.operators.rows import union_all
 from ardoise.schemas import LOADED_TABLES, Table
-from ardoise.sources.filesystem import FileSystem, lineage
+from ardoise.sources.filesystem import FileSystem, lineage, literal
+
+# A value, as text, for each of a table's `sections`.
+Section = tuple[str, ...]
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 _OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS}
+# How Spark names the folder of a null or empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_GENERATED_IDS = [table.id for table in LOADED_TABLES if table.generated_id]
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,12 @@ class Written:
     count: int
 
 
+def sections_of(table: Table, rows: DataFrame) -> dict[Section, int]:
+    """The sections that rows fall in, each with its number of rows."""
+    values = (F.expr(f"coalesce(string({rule}), '')") for rule in table.sections.values())
+    return {tuple(section): count for *section, count in rows.groupBy(*values).count().collect() if count}
+
+
 class Store:
     """The tables under `root` as they were when it was opened, plus the changes made through it."""
 
@@ -45,14 +58,15 @@ class Store:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.root
-        latest = self._files.last(f"{self.root}/_versions/*.json")
-        empty = {"version": 0, "tables": {}, "progress": {}}
-        self._state = json.loads(self._files.read_text(latest)) if latest else empty
+        latest = _last_number(lambda version: self._files.exists(self._version_file(version)))
+        empty = {"version": 0, "tables": {}, "progress": {}, "highest_ids": {}}
+        self._state = json.loads(self._files.read_text(self._version_file(latest))) if latest else empty
         self._published = deepcopy(self._state)
         self._added: list[str] = []
         self._dropped: list[str] = []
+        self._scanned_ids: dict[str, int] | None = None
         self._in_transaction = False
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
 
     @property
     def version(self) -> int:
@@ -66,31 +80,42 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows. One that was never created is empty; one whose files are damaged is an error."""
-        return self._scan(table, self._parts(table.name))
+    def read(self, table: Table, sections: Collection[Section] | None = None) -> DataFrame:
+        """A table's rows, or at least those of some `sections`, for which the other folders are not even listed.
+
+        A table that was never created is empty; one whose files are damaged is an error.
+        """
+        return self._scan(table, self.paths(table, sections))
 
-    def paths(self, table: Table) -> list[str]:
-        """The folders and files that make up a table, for any other reader."""
-        return self._parts(table.name)
+    def paths(self, table: Table, sections: Collection[Section] | None = None) -> list[str]:
+        """The folders that make up a table, or that may hold rows of some `sections`, for any other reader."""
+        folders = self._folders(table.name)
+        if sections is None:
+            return folders
+        wanted = {*sections, None} if sections else ()
+        return [folder for folder in folders if _section(table, folder) in wanted]
+
+    def sections(self, table: Table) -> set[Section]:
+        """The sections that the store has written rows to."""
+        return {_section(table, folder) for folder in self.paths(table)} - {None}
 
     def progress(self, name: str, default: Any = None) -> Any:
         """The value last recorded under `name`."""
         return self._state["progress"].get(name, default)
 
     def superseded(self, table: Table | None = None) -> list[str]:
-        """Folders and files that are still in storage but belong to no table. Ask while no job writes."""
-        live = {part for name in self._state["tables"] for part in self._parts(name)}
-        above_live = {folder for part in live for folder in lineage(part)}
+        """The folders that are still in storage but belong to no table. Ask while no job writes."""
+        live = {folder for name in self._state["tables"] for folder in self._folders(name)}
+        above_live = {above for folder in live for above in lineage(folder)}
 
         def unused(pattern: str) -> Iterator[str]:
             for path in self._files.glob(pattern):
                 if path not in above_live:
                     yield path
                 elif path not in live:
-                    yield from unused(f"{path}/[^_]*")
+                    yield from unused(f"{literal(path)}/[^_]*")
 
-        return list(unused(f"{self.root}/{table.name if table else '*'}/write=*"))
+        return list(unused(f"{literal(self.root)}/{table.name if table else '*'}/write=*"))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -120,53 +145,47 @@ class Store:
         with self._lock, self.transaction():
             for table in tables:
                 if not self.has(table):
-                    self._set_parts(table, [])
+                    self._set_folders(table, [])
 
     def borrow(self, table: Table, paths: Sequence[str]) -> None:
         """Start a table as a copy of the files at fully qualified `paths`, which are read but never changed."""
         if self.has(table):
             raise ValueError(f"the store already has a table {table.name}")
         with self._lock, self.transaction():
-            self._set_parts(table, paths)
+            self._set_folders(table, paths)
+            if table in LOADED_TABLES:
+                self._state["highest_ids"] = self._scanned_ids = None
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, matching columns by name."""
-        return self._write(table, rows, supersedes=lambda written: ())
+        return self._write(table, rows, replaces=lambda written: [])
 
     def insert(self, table: Table, rows: DataFrame) -> Written:
         """Append rows with distinct natural keys, first giving them ids if the table generates its own."""
         return self.append(table, self.with_new_ids(table, rows) if table.generated_id else rows)
 
     def with_new_ids(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ids above all in use to rows with distinct natural keys."""
+        """Add ids above all that were ever used to rows with distinct natural keys."""
         return assign_surrogate_ids(rows, table.id, table.natural_key, self.highest_id(table))
 
     def highest_id(self, table: Table) -> int:
-        """The highest id in use, at least 0. Those that only orphans still hold count, so no new row adopts any."""
-        holders = [table, *(other for other in LOADED_TABLES if other is not table and table.id in other.columns)]
-        in_use = union_all(self.read(holder).select(table.id) for holder in holders)
-        return in_use.agg(F.greatest(F.max(table.id), F.lit(0))).first()[0]
+        """The highest id ever stored, at least 0. Those of deleted rows and of orphans count, so none is reissued."""
+        return self._highest_ids().get(table.id, 0)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows` the table's whole content."""
-        return self._write(table, rows, supersedes=lambda written: self._parts(table.name))
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> Written:
-        """Replace the partitions that `rows` fall in and leave the others untouched."""
-
-        def partition(file: str) -> tuple[str, ...]:
-            return tuple(file.split("/")[-1 - len(table.partition_by) : -1])
+        return self._write(table, rows, replaces=lambda written: self.paths(table))
 
-        def in_same_partitions(written: DataFrame) -> list[str]:
-            replaced = set(map(partition, _files_of(written)))
-            return [file for file in _files_of(self.read(table)) if partition(file) in replaced]
-
-        return self._write(table, rows, supersedes=in_same_partitions)
+    def replace_sections(self, table: Table, rows: DataFrame) -> Written:
+        """Replace the sections that `rows` fall in and leave the others untouched."""
+        if any(_section(table, folder) is None for folder in self.paths(table)):
+            raise ValueError(f"the borrowed files of {table.name} are not divided into sections")
+        return self._write(table, rows, replaces=lambda written: self.paths(table, written))
 
     def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Written:
-        """Replace the files holding any of `keys` by `change` of their rows. Other files stay as they are."""
-        files = self._files_holding(table, keys)
-        return self._write(table, change(self._scan(table, files)), supersedes=lambda written: files)
+        """Replace the sections holding any of `keys` by `change` of their rows. The others stay as they are."""
+        folders = self.paths(table, self._matches(table, keys))
+        return self._write(table, change(self._scan(table, folders)), replaces=lambda written: folders)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> Written:
         """Put `rows` in place of the stored rows that have one of `keys`, by default their natural keys."""
@@ -176,94 +195,111 @@ class Store:
 
     def delete(self, table: Table, keys: DataFrame) -> int:
         """Delete the rows that equal a row of `keys` in its columns, and return their number."""
-        files = self._files_holding(table, keys)
-        if not files:
-            return 0
-        held = self._scan(table, files)
-        return held.count() - self._write(table, absent_from(held, keys), lambda written: files).count
-
-    def _parts(self, name: str) -> list[str]:
-        parts = self._state["tables"].get(name, {}).get("parts", [])
-        return [part if ":/" in part else f"{self.root}/{part}" for part in parts]
-
-    def _set_parts(self, table: Table, parts: Sequence[str]) -> None:
-        relative = [part.removeprefix(f"{self.root}/") for part in parts]
+        matches = self._matches(table, keys)
+        if folders := self.paths(table, matches):
+            self._write(table, absent_from(self._scan(table, folders), keys), replaces=lambda written: folders)
+        return sum(matches.values())
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012}.json"
+
+    def _folders(self, name: str) -> list[str]:
+        folders = self._state["tables"].get(name, {}).get("parts", [])
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
+
+    def _set_folders(self, table: Table, folders: Sequence[str]) -> None:
+        relative = [folder.removeprefix(f"{self.root}/") for folder in folders]
         self._state["tables"][table.name] = {"format": table.format, "schema": table.ddl, "parts": relative}
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
             return table.empty(self.spark)
         reader = self.spark.read.format(table.format).schema(table.ddl).options(**_OPTIONS[table.format])
-        if table.partition_by:
-            return reader.load(paths, basePath=f"{self.root}/{table.name}").select(*table.columns)
-        return reader.load(paths)
-
-    def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        """The files worth rewriting for `keys`. Only names are fetched, one per folder or file."""
-        rows = self.read(table)
-        files = _files_of(rows)
-        if len(files) <= 1:
-            return files
-        for column in set(table.partition_by) & set(keys.columns):
-            values = [value for (value,) in keys.select(column).distinct().collect()]
-            rows = rows.where(F.col(column).isin(values) | F.col(column).isNull())
-        located = rows.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        return [_plain_path(uri) for (uri,) in present_in(located, keys).select("_file").distinct().collect()]
-
-    def _write(
-        self, table: Table, rows: DataFrame, supersedes: Callable[[DataFrame], Collection[str]]
-    ) -> Written:
+        patterns = list(map(literal, folders))
+        if table.sections.keys() & table.columns:
+            return reader.load(patterns, basePath=f"{self.root}/{table.name}").select(*table.columns)
+        return reader.load(patterns, recursiveFileLookup=True)
+
+    def _matches(self, table: Table, keys: DataFrame) -> dict[Section, int]:
+        """How many rows each section has that equal one of `keys`. Keys that imply a section are sought only there."""
+        if not self.paths(table):
+            return {}
+        implied = sections_of(table, keys) if table.is_placed_by(keys.columns) else None
+        return sections_of(table, present_in(self.read(table, implied), keys))
+
+    def _highest_ids(self) -> dict[str, int]:
+        """The high-water marks that every write keeps up. After a table is borrowed, one scan finds them again."""
+        with self._lock:
+            if (recorded := self._state.get("highest_ids")) is not None:
+                return recorded
+            if self._scanned_ids is None:
+                ids = union_all(
+                    self.read(table).selectExpr(*(c if c in table.columns else f"NULL AS {c}" for c in _GENERATED_IDS))
+                    for table in LOADED_TABLES
+                )
+                self._scanned_ids = ids.agg(*map(_highest, _GENERATED_IDS)).first().asDict()
+            return self._scanned_ids
+
+    def _write(self, table: Table, rows: DataFrame, replaces: Callable[[set[Section]], list[str]]) -> Written:
+        """Write rows, and put their folders in place of those that `replaces` names for the sections written."""
         rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in table.columns.items()))
-        if together := table.partition_by + table.cluster_by:
-            # Unlike a repartition, a rebalance lets adaptive execution split an oversized group.
-            rows = rows.hint("rebalance", *together)
+        if table.sections:
+            # Unlike a repartition, a rebalance lets adaptive execution split an oversized section.
+            placed = rows.withColumns({name: F.expr(rule) for name, rule in table.sections.items()})
+            rows = placed.hint("rebalance", *table.sections)
+        ids = [name for name in _GENERATED_IDS if table in LOADED_TABLES and name in table.columns]
         folder, seen = self._files.new_folder(f"{table.name}/write=w"), Observation()
-        writer = rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(*table.partition_by)
-        writer.options(**_OPTIONS[table.format]).save(folder, table.format)
-        count = seen.get["rows"]
-        if not count:
+        rows = rows.observe(seen, F.count("*").alias("rows"), *map(_highest, ids))
+        ordered = rows.sortWithinPartitions(*table.sections, *table.sort_by) if table.sort_by else rows
+        ordered.write.partitionBy(*table.sections).options(**_OPTIONS[table.format]).save(folder, table.format)
+        figures = seen.get
+        if not figures["rows"]:
             self._files.remove_if_own(folder)
-        added = [folder] if count else []
-        written = self._scan(table, added)
+        added = self._files.glob(literal(folder) + "/*=*" * len(table.sections))
         with self._lock, self.transaction():
-            self._swap(table, set(supersedes(written)), added)
-        return Written(written, count)
-
-    def _swap(self, table: Table, dropped: set[str], added: list[str]) -> None:
-        """Change a table's parts. A folder that loses some of its files is from then on listed by file."""
-        above_dropped = {folder for path in dropped for folder in lineage(path)}
-        kept = []
-        for part in self._parts(table.name):
-            if part not in above_dropped:
-                kept.append(part)
-            elif part not in dropped:
-                kept += [file for file in _files_of(self._scan(table, [part])) if file not in dropped]
-        self._set_parts(table, kept + added)
-        self._added += added
-        self._dropped += dropped
+            dropped = set(replaces({_section(table, each) for each in added}))
+            if ids and (added or dropped):
+                before = self._highest_ids()
+                self._state["highest_ids"] = before | {name: max(before.get(name, 0), figures[name]) for name in ids}
+            self._set_folders(table, [kept for kept in self.paths(table) if kept not in dropped] + added)
+            self._added += added
+            self._dropped += dropped
+        return Written(self._scan(table, added), figures["rows"])
 
     def _publish(self) -> None:
         if self._state != self._published:
             self._state["version"] += 1
-            path = f"{self.root}/_versions/{self.version:012}.json"
-            self._files.publish(path, json.dumps(self._state, indent=1).encode())
+            self._files.publish(self._version_file(self.version), json.dumps(self._state, indent=1).encode())
             self._published = deepcopy(self._state)
         self._discard(self._dropped)
 
-    def _discard(self, paths: Collection[str]) -> None:
-        """Remove those of `paths` that this run wrote into this store, and the folders they leave unused."""
+    def _discard(self, folders: Collection[str]) -> None:
+        """Remove those of `folders` that this run wrote into this store, and the folders they leave unused."""
         tables = self._published["tables"].values()
-        live = {folder for t in tables for part in t["parts"] for folder in lineage(f"{self.root}/{part}")}
-        for path in paths:
-            if path.startswith(f"{self.root}/"):
-                for unused in set(lineage(path)) - live:
-                    if "/write=" in unused.removeprefix(self.root):
-                        self._files.remove_if_own(unused)
+        live = {above for t in tables for folder in t["parts"] for above in lineage(f"{self.root}/{folder}")}
+        own = {above for folder in folders if folder.startswith(f"{self.root}/") for above in lineage(folder)}
+        for unused in sorted(own - live):
+            if "/write=" in unused.removeprefix(self.root):
+                self._files.remove_if_own(unused)
+
+
+def _section(table: Table, folder: str) -> Section | None:
+    """The section that a folder holds, or None if it is a borrowed one, which may hold rows of any."""
+    levels = [level.partition("=") for level in folder.rsplit("/", len(table.sections))[1:]]
+    if [name for name, _, _ in levels] != list(table.sections):
+        return None
+    return tuple("" if value == _NO_VALUE else unquote(value) for _, _, value in levels)
 
 
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+def _highest(column: str) -> Column:
+    return F.expr(f"greatest(max({column}), 0L) AS {column}")
 
 
-def _files_of(scan: DataFrame) -> list[str]:
-    return sorted(map(_plain_path, scan.inputFiles()))
+def _last_number(exists: Callable[[int], bool]) -> int:
+    """The last of the numbers that exist without a gap from 1 on, or 0, found by doubling and then halving."""
+    last, step = 0, 1
+    while exists(last + step):
+        last, step = last + step, 2 * step
+    while step := step // 2:
+        last += step * exists(last + step)
+    return last

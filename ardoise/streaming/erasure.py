@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ardoise.operators.joins import lookup
-from ardoise.plans.erasure import DELETIONS, delete_reviews, keyed_erase_calls, requested_keys, reviews_per_key
+from ardoise.operators.joins import absent_from, lookup
+from ardoise.plans.erasure import (
+    DELETIONS,
+    delete_reviews,
+    keyed_erase_calls,
+    old_copies,
+    requested_keys,
+    reviews_per_key,
+)
 from ardoise.plans.reviews import RAW_REVIEW, flatten_reviews, newest_sightings, pseudonymize, stars
-from ardoise.schemas import REVIEWS, TOMBSTONE, Table
+from ardoise.schemas import REVIEWS, TOMBSTONE, Table, buckets_of
 from ardoise.session import concurrently, report
 from ardoise.sources.documents import read_snapshots
-from ardoise.sources.store import Store
+from ardoise.sources.scratch import materialize
+from ardoise.sources.store import Store, sections_of
 from ardoise.streaming.runner import follow
 
 # One row per batch and requested key; `first_blocked` marks the batch that gave the key its tombstone.
@@ -22,6 +30,10 @@ ERASE_LOG = Table(
     {"review_key": "string", "n_requests": "bigint", "requested_at": "timestamp_ntz", "first_blocked": "boolean"},
 )
 REQUESTED_KEYS = Table("requested_keys", {"author": "string"})
+# Where each review key was seen, so that a request finds its places without a scan of all reviews.
+PLACES_OF_KEYS = Table(
+    "places_of_keys", {"author": "string", "google_place_id": "string"}, sections=buckets_of("author")
+)
 SEEN_REVIEWS = Table(
     "seen_reviews",
     {
@@ -31,18 +43,20 @@ SEEN_REVIEWS = Table(
         "file_key": "string",
         "pos": "int",
     },
-    cluster_by=("google_place_id",),
+    sections=buckets_of("google_place_id"),
 )
 LIVE_RATINGS = Table(
     "live_ratings",
     {"google_place_id": "string", "n_live": "bigint", "n_erased": "bigint", "mean_rating": "double"},
+    sections=buckets_of("google_place_id"),
 )
 
 
 def erase_continuously(calls: DataFrame, store: Store, secret: str, interval: str | None = None) -> StreamingQuery:
     """Block the keys of each batch of erase requests, then delete their reviews.
 
-    A tombstone that this stream made is dated by its earliest request, even if that arrives later.
+    A tombstone that this stream made is dated by its earliest request, even if that arrives later. After each batch,
+    `old_copies` reports whether the erasures are finished.
     """
 
     def erase(keyed: DataFrame) -> None:
@@ -60,7 +74,8 @@ def erase_continuously(calls: DataFrame, store: Store, secret: str, interval: st
         erasure, rejected = concurrently(store.spark, [lambda: delete_reviews(store, requests), lacking.count])
         report("stream erase", {**erasure.counts, "rejected": rejected})
 
-    return follow(keyed_erase_calls(calls, secret).dropDuplicates(["call_id"]), store, "erase", erase, interval)
+    once = keyed_erase_calls(calls, secret).dropDuplicates(["call_id"])
+    return follow(once, store, "erase", erase, interval, lambda: report("stream erase", old_copies(store)))
 
 
 def erasures_so_far(store: Store) -> DataFrame:
@@ -89,20 +104,25 @@ def track_live_ratings(
     events = snapshots.unionByName(keyed_erase_calls(calls, secret), allowMissingColumns=True)
 
     def update(batch: DataFrame) -> None:
+        def near(table: Table, rows: DataFrame) -> DataFrame:
+            return store.read(table, sections_of(table, rows))
+
         sightings = flatten_reviews(batch).select(*SEEN_REVIEWS.columns)
+        located = sightings.select(*PLACES_OF_KEYS.columns).distinct()
         requested = batch.selectExpr("review_key AS author").dropna().distinct()
-        _, requested = concurrently(
+        *_, requested = concurrently(
             store.spark,
             [
                 lambda: store.rewrite(
                     SEEN_REVIEWS, sightings.select(*RAW_REVIEW), lambda held: newest_sightings(held.union(sightings))
                 ),
+                lambda: store.append(PLACES_OF_KEYS, absent_from(located, near(PLACES_OF_KEYS, located))),
                 lambda: store.append(REQUESTED_KEYS, requested.join(store.read(REQUESTED_KEYS), "author", "left_anti")),
             ],
         )
-        seen = store.read(SEEN_REVIEWS)
-        losing = lookup(seen, requested.rows, "author", "left_semi").select("google_place_id")
-        touched = batch.select("google_place_id").dropna().union(losing).distinct()
+        losing = lookup(near(PLACES_OF_KEYS, requested.rows), requested.rows, "author", "left_semi")
+        touched = materialize(batch.select("google_place_id").dropna().union(losing.drop("author")).distinct())
+        seen = near(SEEN_REVIEWS, touched)
         erased = store.read(REQUESTED_KEYS).union(store.read(TOMBSTONE).select("review_key"))
         store.upsert(LIVE_RATINGS, _ratings(touched, seen, erased), touched)
 

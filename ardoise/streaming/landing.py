@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ardoise.plans.pages import extract_items
-from ardoise.schemas import ETAB, LISTING_FIELDS, Table
+from ardoise.schemas import BY_INGEST_DATE, ETAB, LISTING_FIELDS, Table, buckets_of
 from ardoise.sources.documents import read_listings, read_snapshots
 from ardoise.sources.store import Store
 from ardoise.streaming.runner import follow
@@ -18,7 +18,7 @@ LANDED_LISTINGS = Table(
     {**_LANDING, **LISTING_FIELDS, "page_id": "bigint", "n_seen": "bigint"},
     natural_key=tuple(_LANDING),
     format="json",
-    partition_by=("ingest_date",),
+    sections=BY_INGEST_DATE,
 )
 LATEST_PLACES = Table(
     "latest_places",
@@ -30,6 +30,7 @@ LATEST_PLACES = Table(
         "first_date": "date",
     },
     natural_key=("google_place_id",),
+    sections=buckets_of("google_place_id"),
 )
 PAIRED_FILES = Table(
     "paired_files",
@@ -39,7 +40,7 @@ PAIRED_FILES = Table(
         "listing": "struct<landed_at: timestamp_ntz, description: string>",
         "place": "struct<landed_at: timestamp_ntz, google_place_id: string>",
     },
-    partition_by=("ingest_date",),
+    sections=BY_INGEST_DATE,
 )
 
 

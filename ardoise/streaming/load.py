@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ardoise.operators.joins import present_in
 from ardoise.plans.load import (
     INSERT_COUNTS,
     SET_ASIDE,
@@ -12,40 +11,40 @@ from ardoise.plans.load import (
     inserts_per_place,
     load_snapshots,
     parse_places,
-    place_ids,
     set_aside,
 )
+from ardoise.plans.serving import rows_of
 from ardoise.schemas import DIRECTORY_TABLES, ETAB, LISTING_SOURCE, Table
 from ardoise.session import concurrently, report
 from ardoise.sources.documents import loadable, read_listings, rejected, with_file_key
-from ardoise.sources.scratch import measure
-from ardoise.sources.store import Store
+from ardoise.sources.store import Store, sections_of
 from ardoise.streaming.runner import follow
 
 # One row per batch and place that it held.
 LOAD_LOG = Table("load_log", {"id_etab": "bigint", "is_new": "boolean", **dict.fromkeys(INSERT_COUNTS, "bigint")})
-# A batch with no more stored places than this, 8 MB of ids, is compared with their children alone.
-FEW_PLACES = 1_000_000
 
 
 def load_continuously(
     place_files: DataFrame, listing_files: DataFrame, store: Store, secret: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each batch of streamed place files, taking descriptions from the static `listing_files`."""
+    """Load each batch of streamed place files, taking descriptions from the static `listing_files`.
+
+    A batch is compared only with the children of its own places.
+    """
     store.create(*DIRECTORY_TABLES)
 
+    def children_of(table: Table, ids: DataFrame) -> DataFrame:
+        return rows_of(store.read(table, sections_of(table, ids)), ids)
+
     def load(places: DataFrame) -> None:
         snapshots = loadable(places)
         # Listings are picked by path, so that only those of this batch's keys are parsed.
         wanted = with_file_key(listing_files, LISTING_SOURCE).join(snapshots, "file_key", "left_semi")
         listings = read_listings(wanted.select(*listing_files.columns), ["description"])
-        touched = present_in(store.read(ETAB), snapshots.select("google_place_id"))
-        touched, seen = measure(place_ids(touched).select("id_etab"), places=F.count("*"))
-        among = F.broadcast(touched) if seen["places"] <= FEW_PLACES else None
         inserted, unloadable = concurrently(
             store.spark,
             [
-                lambda: load_snapshots(store, snapshots, listings, among=among),
+                lambda: load_snapshots(store, snapshots, listings, stored=children_of),
                 lambda: set_aside(store, rejected(places).select(*SET_ASIDE.columns)),
             ],
         )

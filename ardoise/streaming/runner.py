@@ -15,12 +15,14 @@ def follow(
     name: str,
     apply: Callable[[DataFrame], object],
     interval: str | None = None,
+    afterwards: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Start a query that calls `apply` with the new and changed rows of each micro-batch.
 
     It runs every `interval`, such as "1 minute", or without one stops when it has caught up. A batch's
     changes are published together with its number, so a batch that Spark delivers again after a stop is
-    recognised and not applied twice. The checkpoint lies in the store, under `name`.
+    recognised and not applied twice. `afterwards` is called once they are published. The checkpoint lies in the
+    store, under `name`.
 
     No stream here has a watermark: data may come weeks late and none of it may be dropped.
     """
@@ -35,6 +37,7 @@ def follow(
                 with store.transaction():
                     apply(rows)
                     store.record(applied, number)
+            afterwards()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -9,11 +9,13 @@ from ardoise.operators.rows import keep_first
 from ardoise.plans.quota import Quota, count_after, provider_requests, rank_in_windows
 from ardoise.schemas import Table
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Store
+from ardoise.sources.store import Store, sections_of
 from ardoise.streaming.runner import follow
 
 REQUESTS_SEEN = Table(
-    "requests_seen", {"kind": "string", "call_id": "bigint", "account": "string", "requested_at": "timestamp_ntz"}
+    "requests_seen",
+    {"kind": "string", "call_id": "bigint", "account": "string", "requested_at": "timestamp_ntz"},
+    sections={"week": "trunc(date(requested_at), 'week')"},
 )
 QUOTA_WINDOWS = Table(
     "quota_windows",
@@ -24,13 +26,21 @@ QUOTA_WINDOWS = Table(
         "n_denied": "bigint",
         "used": "bigint",
         "first_denied_at": "timestamp_ntz",
+        "first_request_at": "timestamp_ntz",
     },
+    sections={"month": "trunc(date(window_start), 'month')"},
 )
 _SLOT = {"hour_start": "timestamp_ntz", "route": "string"}
+_BY_WEEK = {"week": "trunc(date(hour_start), 'week')"}
 TRAFFIC_BY_ID = Table(
-    "traffic_by_id", {**_SLOT, "id_etab": "bigint", "n_calls": "bigint"}, natural_key=(*_SLOT, "id_etab")
+    "traffic_by_id",
+    {**_SLOT, "id_etab": "bigint", "n_calls": "bigint"},
+    natural_key=(*_SLOT, "id_etab"),
+    sections=_BY_WEEK,
+)
+TRAFFIC = Table(
+    "traffic", {**_SLOT, "n_calls": "bigint", "n_establishments": "bigint", "n_unknown": "bigint"}, sections=_BY_WEEK
 )
-TRAFFIC = Table("traffic", {**_SLOT, "n_calls": "bigint", "n_establishments": "bigint", "n_unknown": "bigint"})
 
 
 def track_quota(
@@ -44,17 +54,20 @@ def track_quota(
     """Keep `QUOTA_WINDOWS` current from both request streams, starting from the saved `counters`.
 
     A late request can open an earlier window and so move all that follow. The requests are therefore kept,
-    and a batch recounts each account that it touches, from the last window that it cannot have moved.
+    and a batch recounts each account that it touches, from the last window that it cannot have moved. Earlier
+    weeks are not read.
     """
     requests = provider_requests(searches, details).select(*REQUESTS_SEEN.columns).where("account IS NOT NULL")
 
     def recount(arrived: DataFrame) -> None:
-        store.append(REQUESTS_SEEN, arrived)
         windows = store.read(QUOTA_WINDOWS)
         restarts = materialize(_restart_points(arrived, windows, counters))
-        of_accounts = lookup(store.read(REQUESTS_SEEN), restarts, "account")
-        affected = of_accounts.where("since IS NULL OR requested_at >= since").select(*REQUESTS_SEEN.columns)
         outdated = windows.join(restarts, "account").where("since IS NULL OR window_start >= since")
+        (first_week,) = outdated.selectExpr("string(trunc(date(min(first_request_at)), 'week'))").first()
+        weeks = [(week,) for (week,) in store.sections(REQUESTS_SEEN) if first_week and week >= first_week]
+        of_accounts = lookup(store.read(REQUESTS_SEEN, weeks).union(arrived), restarts, "account")
+        affected = of_accounts.where("since IS NULL OR requested_at >= since").select(*REQUESTS_SEEN.columns)
+        store.append(REQUESTS_SEEN, arrived)
         ranked = rank_in_windows(materialize(affected), restarts.drop("since"), quota)
         store.upsert(QUOTA_WINDOWS, _window_totals(ranked, quota), outdated.select("account", "window_start"))
 
@@ -86,6 +99,7 @@ def _window_totals(ranked: DataFrame, quota: Quota) -> DataFrame:
         F.count_if(denied).alias("n_denied"),
         count_after(F.count("*"), quota).alias("used"),
         F.min(F.when(denied, F.col("requested_at"))).alias("first_denied_at"),
+        F.min("requested_at").alias("first_request_at"),
     )
 
 
@@ -106,7 +120,8 @@ def track_traffic(calls: DataFrame, etab: DataFrame, store: Store, interval: str
 
         store.rewrite(TRAFFIC_BY_ID, arrived.select(*TRAFFIC_BY_ID.natural_key), added)
         touched = arrived.select(*_SLOT)
-        slots = present_in(store.read(TRAFFIC_BY_ID), touched).join(known, "id_etab", "left").groupBy(*_SLOT)
+        of_weeks = store.read(TRAFFIC_BY_ID, sections_of(TRAFFIC_BY_ID, touched))
+        slots = present_in(of_weeks, touched).join(known, "id_etab", "left").groupBy(*_SLOT)
         totals = slots.agg(
             F.sum("n_calls").alias("n_calls"),
             F.count("id_etab").alias("n_establishments"),

@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,11 +10,14 @@ from ardoise.queries import all_queries
 from ardoise.session import build_session
 from ardoise.sources.store import Store
 from ardoise.sources.tables import Tables
-from tests.made_up import write_tables
+from tests.made_up import SECRET, write_tables
 from tests.odd_tables import ODD_TABLES
 
 BUILT_SAMPLES = {"odd": ODD_TABLES, "empty": {}}
 CASES_AT_A_TIME = 8
+RESULT_COLUMNS = dict(
+    line.split(": ", 1) for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
 
 
 def pytest_addoption(parser):
@@ -26,6 +30,15 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("sample", metafunc.config.getoption("--sample") or ["sf0.01", *BUILT_SAMPLES])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_secrets():
+    """The secret under which the review keys of all test tables were made, and one to rotate to."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("ARDOISE_SECRET", SECRET)
+        patch.setenv("ARDOISE_NEW_SECRET", f"{SECRET}-2")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -47,7 +60,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     built = {name: write_tables(tmp_path_factory.mktemp(name), **rows) for name, rows in BUILT_SAMPLES.items()}
-    return lambda sample: built.get(sample) or os.path.join(os.environ["TEST_DATA_DIR"], sample)
+
+    def locate(sample):
+        if sample not in built and "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {sample}", pytrace=False)
+        return built.get(sample) or os.path.join(os.environ["TEST_DATA_DIR"], sample)
+
+    return locate
 
 
 @pytest.fixture(scope="session")
@@ -71,8 +90,14 @@ def side_by_side(request, finished_cases):
 
 @pytest.fixture
 def result(spark, folder_of, side_by_side):
-    """What the query `name` returns for `sample`, as an Arrow table."""
-    return side_by_side(lambda name, sample: all_queries()[name](spark, folder_of(sample)).toArrow())
+    """What the query `name` returns for `sample`, as an Arrow table. Its columns must be those on record."""
+
+    def run(name, sample):
+        rows = all_queries()[name](spark, folder_of(sample))
+        assert ", ".join(map(" ".join, rows.dtypes)) == RESULT_COLUMNS[name]
+        return rows.toArrow()
+
+    return side_by_side(run)
 
 
 @pytest.fixture

@@ -1,6 +1,6 @@
 """Stopping a job at a chosen write, and looking at what lies in storage."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -9,6 +9,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from ardoise.sources.store import Store
 
@@ -17,6 +18,11 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
+def stop(*arguments):
+    """Put in place of any step, to stop the job there."""
+    raise Stopped("stopped on purpose")
+
+
 @contextmanager
 def stopped_after(store: Store, changes: int, once_published: bool = False) -> Iterator[Store]:
     """Let the block publish so many changes, and stop it just before, or just after, it publishes the next."""
@@ -27,7 +33,7 @@ def stopped_after(store: Store, changes: int, once_published: bool = False) -> I
         if once_published or not stops:
             publish(*arguments)
         if stops:
-            raise Stopped("stopped on purpose")
+            stop()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(store._files, "publish", publish_or_stop)
@@ -35,6 +41,18 @@ def stopped_after(store: Store, changes: int, once_published: bool = False) -> I
             yield store
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the block under settings that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def local_path(uri: str) -> Path:
     return Path(unquote(urlparse(uri).path))
 

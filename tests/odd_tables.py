@@ -237,6 +237,12 @@ def _calls() -> list[dict]:
     return numbered + numbered[::3]
 
 
+def _search_calls() -> list[dict]:
+    texts = [None, "", "42 ?", "zzz", "gone", "CRÊPES  vins", "crepes vins", "café calme zzz", "とても", "bon " * 3000]
+    rows = [{"call_id": number, "received_at": day(1), "query_text": text} for number, text in enumerate(texts)]
+    return rows + rows[::2]
+
+
 ODD_TABLES = {
     "result_pages": _pages(),
     "place_searches": _searches(),
@@ -268,4 +274,5 @@ ODD_TABLES = {
         {"review_key": "matches nothing", "created_at": day(-2)},
     ],
     "service_calls": _calls(),
+    "search_calls": _search_calls(),
 }

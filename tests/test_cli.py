@@ -66,6 +66,8 @@ def test_a_missing_secret_or_home_ends_the_command(run, monkeypatch, tmp_path):
     for arguments in (["load"], ["query", "pseudonymize_reviews"]):
         with pytest.raises(SystemExit, match="ARDOISE_SECRET"):
             run(*arguments)
+    with pytest.raises(ValueError, match="ARDOISE_SECRET"):
+        all_queries()["erase_reviews"](None, str(tmp_path))
     with pytest.raises(SystemExit, match="does not exist"):
         main(["clean", str(tmp_path / "mistyped")])
 

@@ -210,6 +210,30 @@ def refresh_embeddings_after_erasure(data, rows):
     assert sorted(row.id_etab for row in rows) == [place.id_etab for place in data.etab if place.id_etab in losing]
 
 
+@bound
+def search_establishments(data, rows):
+    blocked = data.blocked()
+    written = grouped((review for review in data.reviews if review.author not in blocked), "id_etab")
+    known = {
+        place.id_etab: _own_words(place).union(
+            words(place.nom, place.adresse, *(review.original_text for review in written[place.id_etab]))
+        )
+        for place in data.etab
+    }
+    known = {id_etab: own for id_etab, own in known.items() if own}
+    holders = Counter(word for own in known.values() for word in own)
+    answers, attained, attainable = grouped(sorted(rows, key=lambda row: row.rank), "call_id"), 0, 0
+    calls = [Row(call, text=canonical(call.query_text)) for call in first_by(data.search_calls, "call_id").values()]
+    for text, alike in grouped(calls, "text").items():
+        (answer,) = {tuple(row.key("rank score id_etab") for row in answers[call.call_id]) for call in alike}
+        asked, ids = holders.keys() & words(text), [id_etab for _, _, id_etab in answer]
+        assert [rank for rank, _, _ in answer] == list(range(1, 1 + min(10, len(known)) * bool(asked)))
+        assert len(set(ids)) == len(ids) and sorted(answer, key=lambda row: (-row[1], row[2])) == list(answer)
+        gains = {at: sum(math.log(len(known) / holders[word]) for word in asked & own) for at, own in known.items()}
+        attained, attainable = attained + sum(gains[at] for at in ids), attainable + sum(sorted(gains.values())[-10:])
+    assert attained >= 0.9 * attainable
+
+
 @pytest.mark.parametrize("name", BOUNDS)
 def test_query_keeps_its_bounds(name, folder, result):
     BOUNDS[name](Directory(folder), [Row(row) for row in result.to_pylist()])

@@ -4,14 +4,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ardoise.plans.backfill import backfill
-from ardoise.plans.database_load import erase_in_database, load_to_database
+from ardoise.plans.database_erasure import STALE_IN_DATABASE, erase_in_database
+from ardoise.plans.database_export import NOT_EXPORTED, export_store
+from ardoise.plans.database_load import load_to_database
 from ardoise.plans.load import incremental_load
+from ardoise.plans.maintenance import cascade_delete
 from ardoise.schemas import DIRECTORY_TABLES, ETAB, LOADED_TABLES, REVIEWS, SERVICE_CALLS, TOMBSTONE
 from ardoise.sources.database import DIALECTS, Database, create_statement
 from ardoise.sources.raw_zone import RawZone
 from ardoise.sources.tables import Tables
 from tests.compare import tuples_of
-from tests.faults import readable_text, stopped_after
+from tests.faults import Stopped, readable_text, stop, stopped_after
 from tests.made_up import SECRET, day, erase_call, frame, hours, listing, raw_file, review, snapshot, write_tables
 
 PLACES = [
@@ -65,6 +68,18 @@ def test_a_stopped_load_is_finished_by_the_next(zone, store, tables):
     assert contents(restarted) == contents(unbroken)
 
 
+def test_a_load_after_a_delete_reuses_no_id(zone, store):
+    def ids():
+        return {(table.name, *row) for table in LOADED_TABLES for row in tuples_of(store.read(table), table.id)}
+
+    incremental_load(zone, store, SECRET)
+    before = ids()
+    cascade_delete(store, store.read(ETAB))
+    store = store.reopened()
+    assert inserts(incremental_load(zone, store, SECRET).counts) == [2, 2, 2, 2]
+    assert before.isdisjoint(ids())
+
+
 def test_an_empty_zone_gives_five_empty_tables(spark, store, tmp_path):
     assert inserts(incremental_load(RawZone(spark, tmp_path / "none"), store, SECRET).counts) == [0, 0, 0, 0]
     assert all(map(store.reopened().has, DIRECTORY_TABLES))
@@ -97,11 +112,39 @@ def test_a_database_ends_up_like_the_file_store(spark, zone, store):
     assert contents(database) == contents(store)
 
     calls = frame(spark, SERVICE_CALLS, [erase_call("quentin", "bof"), erase_call("Zoé", "Not yet")])
-    assert erase_in_database(calls, database, SECRET) == {"blocked": 2, "deleted": 1}
+    assert erase_in_database(calls, database, SECRET).counts.items() >= {"blocked": 2, "deleted": 1}.items()
     assert tuples_of(database.read(REVIEWS), "original_text") == [(None,)]
     assert tuples_of(database.read(TOMBSTONE), "created_at") == [(day(1),)] * 2
 
 
+def test_a_stopped_export_is_finished_and_later_ids_lie_above(spark, zone, store, monkeypatch):
+    incremental_load(zone, store, SECRET)
+    store.append(REVIEWS, frame(spark, REVIEWS, [{"id_review": 900, "id_etab": 404}]))
+    database = Database.embedded(spark)
+    append = database.append
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(database, "append", lambda table, rows: stop() if table is REVIEWS else append(table, rows))
+        export_store(store, database)
+
+    assert export_store(store, database).items() >= {"reviews/exported": 2, "reviews/foreign_key": 1}.items()
+    assert tuples_of(store.read(NOT_EXPORTED)) == [("reviews", "900", "foreign_key")]
+    assert [database.read(table).count() for table in LOADED_TABLES] == [2, 2, 2, 2]
+    database.insert(REVIEWS, frame(spark, REVIEWS, [{}]))
+    assert max(tuples_of(database.read(REVIEWS), "id_review")) > (900,)
+
+
+def test_a_stopped_erasure_in_a_database_has_blocked_first_and_loses_no_stale_id(spark, zone, monkeypatch):
+    database, calls = Database.embedded(spark), frame(spark, SERVICE_CALLS, [erase_call("Quentin", "Bof")])
+    load_to_database(zone, database, SECRET)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(database, "delete", stop)
+        erase_in_database(calls, database, SECRET)
+    assert [database.read(table).count() for table in (TOMBSTONE, STALE_IN_DATABASE, REVIEWS)] == [1, 1, 2]
+
+    assert tuples_of(erase_in_database(calls, database, SECRET).outcomes, "status", "n_remaining") == [("done", 0)]
+    assert [database.read(table).count() for table in (TOMBSTONE, STALE_IN_DATABASE, REVIEWS)] == [1, 1, 1]
+
+
 @pytest.mark.parametrize(
     "table, rows",
     [

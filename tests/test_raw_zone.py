@@ -1,13 +1,18 @@
 """Landing, reading, compacting and scrubbing the raw zone. All records are made up for the tests."""
 
 import json
+import uuid
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ardoise.plans import raw_upkeep
+from ardoise.plans.raw_import import import_files
 from ardoise.plans.refresh import acquire
 from ardoise.schemas import LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE, SERVICE_CALLS, TOMBSTONE
+from ardoise.sources.loose_files import LooseFiles
 from ardoise.sources.raw_zone import RECORDS, RawZone
 from tests.compare import tuples_of
 from tests.faults import local_path, readable_text, stopped_after
@@ -18,6 +23,7 @@ from tests.made_up import (
     document,
     erase_call,
     item,
+    listing,
     page,
     raw_file,
     results,
@@ -37,16 +43,76 @@ def bodies(zone, source):
     return dict(tuples_of(zone.files(source), "file_path", "body"))
 
 
-def test_loose_files_read_like_a_table_of_files(zone):
-    in_zone = (file for file in ODD_TABLES["place_files"] if file["file_path"].startswith("raw/"))
-    files = {file["file_path"]: file["body"] or "" for file in in_zone}
+def lay_out(files, root):
     for path, body in files.items():
-        file = local_path(zone.store.root) / path.removeprefix("raw/")
+        file = root / path.removeprefix("raw/")
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(body.encode())
-    assert bodies(zone, PLACE_SOURCE) == files
+
+
+@pytest.fixture(params=["file", "viewfs"])
+def storage(request, spark, tmp_path):
+    """A local folder and its address: a plain one, or one that only the session's Hadoop settings can resolve."""
+    folder = tmp_path / "loose files"
+    folder.mkdir()
+    mount = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./zone", folder.as_uri())
+    return folder, {"file": str(folder), "viewfs": f"viewfs://{mount}/zone"}[request.param]
+
+
+def test_loose_files_read_like_a_table_of_files(spark, storage):
+    in_zone = (file for file in ODD_TABLES["place_files"] if file["file_path"].startswith("raw/"))
+    files = {file["file_path"]: file["body"] or "" for file in in_zone}
+    files |= {snapshot(key, 1, "p")["file_path"]: key for key in ("_a", ".b", "_c=d", "_É é%20", "[x]*", "_{y}")}
+    lay_out(files, storage[0])
+    zone = RawZone(spark, storage[1])
+    assert tuples_of(zone.files(PLACE_SOURCE), "file_path", "body") == sorted(files.items())
     assert bodies(zone, LISTING_SOURCE) == {}
 
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    assert all(abs(now - at) < timedelta(minutes=20) for (at,) in tuples_of(zone.files(PLACE_SOURCE), "landed_at"))
+
+
+def test_an_import_reads_each_file_once_and_goes_on_after_a_stop(spark, storage, zone):
+    early = [snapshot("a", 1, "p"), snapshot("_b", 1, "q"), snapshot("[é]", 2, "r"), raw_file(PLACE_SOURCE, "c", 2, "")]
+    files = {file["file_path"]: file["body"] for file in early}
+    lay_out({**files, "raw/API_google/tmp3/stray.json": "{}"}, storage[0])
+    loose = LooseFiles(spark, storage[1])
+    with stopped_after(zone.store, 1):
+        import_files(loose, zone, files_per_batch=2)
+    assert import_files(loose, zone) == {
+        LISTING_SOURCE: {"found": 0, "added": 0, "unusable": 0},
+        PLACE_SOURCE: {"found": 4, "added": 2, "unusable": 1},
+    }
+
+    late = {"raw/API_google/2025-01-01/late.json": "{"}
+    lay_out({**dict.fromkeys(files, "changed since"), **late}, storage[0])
+    assert [import_files(loose, zone)[PLACE_SOURCE]["added"] for _ in range(2)] == [1, 0]
+    assert tuples_of(zone.files(PLACE_SOURCE), "file_path", "body") == sorted((files | late).items())
+
+
+def test_a_scan_writes_no_clear_author(spark, tables):
+    zone = tables(place_files=[snapshot("a", 1, "p", reviews=[review("Quentin", "Bof")])]).raw_zone()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    assert raw_upkeep.scan(zone, PLACE_SOURCE).first().reviews[0].author_name == "Quentin"
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_field_given_twice_counts_once(tables):
+    zone = tables(place_files=[raw_file(PLACE_SOURCE, "a", 1, '{"name": "places/a", "x": 1, "x": null}')]).raw_zone()
+    counts = tuples_of(raw_upkeep.schema_drift(zone), "field", "n_present", "n_null", "n_documents")
+    assert counts == [("name", 1, 0, 1), ("x", 1, 0, 1)]
+
+
+def test_a_scrubbed_zone_takes_the_place_of_the_old_one(tables, zone):
+    files = [snapshot("a", 1, "p", reviews=[review("Quentin", "Bof")]), snapshot("b", 2, "q")]
+    inputs = tables(place_files=files, listing_files=[listing("a", 1)], service_calls=[erase_call("quentin", "bof")])
+    raw_upkeep.scrub_zone(inputs.raw_zone(), inputs[TOMBSTONE], inputs[SERVICE_CALLS], zone, SECRET)
+    for view in (zone, inputs.raw_zone_at(zone.store.root)):
+        assert [view.files(source).count() for source in (LISTING_SOURCE, PLACE_SOURCE)] == [1, 2]
+        assert "Quentin" not in str(bodies(view, PLACE_SOURCE))
+
 
 def test_landing_writes_whole_documents_and_only_what_is_missing(tables, zone):
     answer = document("p", "Le Bar", undeclared=[1.10, None])

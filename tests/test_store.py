@@ -10,14 +10,16 @@ from pyspark.errors import AnalysisException
 
 from ardoise.schemas import ETAB, REVIEWS, Table
 from ardoise.sources.database import Database
+from ardoise.sources.filesystem import FileSystem
 from ardoise.sources.scratch import materialize, scratch_scope, shared_root
 from ardoise.sources.store import Store
 from tests.compare import tuples_of
-from tests.faults import Stopped, local_path
+from tests.faults import Stopped, local_path, session_settings, stop
 from tests.made_up import frame
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"}, natural_key=("id",))
-SHELVED = Table("shelved", NOTES.columns, natural_key=("note", "id"), format="json", partition_by=("note",))
+SHELVED = Table("shelved", NOTES.columns, natural_key=("note", "id"), format="json", sections={"note": "note"})
+IN_TENS = Table("in_tens", NOTES.columns, natural_key=("id",), sections={"ten": "id DIV 10"})
 
 
 @pytest.fixture
@@ -55,20 +57,53 @@ def test_a_failed_transaction_changes_nothing(store, notes):
         assert (tuples_of(view.read(NOTES)), view.progress("done"), view.superseded()) == ([(1, "a")], None, [])
 
 
-def test_only_files_that_hold_a_key_are_rewritten(store, notes):
-    untouched = store.append(NOTES, notes((1, "a"), (2, "b"))).rows.inputFiles()
-    store.append(NOTES, notes((3, "c"), (4, "d"), (None, "e")))
-    assert store.delete(NOTES, notes((None, ""), (9, "")).select("id")) == 1
-    store.upsert(NOTES, notes((4, "new"), (5, "f")))
+def test_only_sections_that_hold_a_key_are_rewritten(store, notes):
+    store.append(IN_TENS, notes((1, "a"), (2, "b"), (13, "c"), (14, "d"), (None, "e"), (20, "g")))
+    untouched = store.read(IN_TENS, [("0",)]).inputFiles()
+    assert store.delete(IN_TENS, notes((None, ""), (9, "")).select("id")) == 1
+    assert store.delete(IN_TENS, notes((0, "g")).select("note")) == 1
+    store.upsert(IN_TENS, notes((14, "new"), (5, "f")))
 
-    assert tuples_of(store.reopened().read(NOTES)) == [(1, "a"), (2, "b"), (3, "c"), (4, "new"), (5, "f")]
-    assert set(untouched) < set(store.read(NOTES).inputFiles())
+    assert tuples_of(store.reopened().read(IN_TENS)) == [(1, "a"), (2, "b"), (5, "f"), (13, "c"), (14, "new")]
+    assert set() < set(untouched) < set(store.read(IN_TENS).inputFiles())
     assert store.superseded() == []
 
 
-def test_partitions_are_replaced_one_by_one(store, notes):
+def test_keys_that_imply_a_section_open_no_other(store, notes):
+    store.append(IN_TENS, notes((1, "a"), (13, "c")))
+    local_path(store.read(IN_TENS, [("0",)]).inputFiles()[0]).write_text("made-up damage")
+    store.upsert(IN_TENS, notes((13, "new")))
+    assert tuples_of(store.read(IN_TENS, [("1",)])) == [(13, "new")]
+
+
+@pytest.mark.parametrize("table", [NOTES, IN_TENS], ids=["one file", "many"])
+def test_a_delete_that_matches_nothing_changes_nothing(store, notes, table):
+    store.append(table, notes((1, "a"), (13, "c")))
+    before = store.version, store.read(table).inputFiles()
+    assert store.delete(table, notes((2, "")).select("id")) == 0
+    assert (store.reopened().version, store.read(table).inputFiles()) == before
+
+
+def test_a_version_names_folders_however_many_files_they_hold(spark, store, notes):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        store.append(IN_TENS, notes(*((number, "a") for number in range(20))))
+        store.delete(IN_TENS, notes((3, "")).select("id"))
+    assert (len(store.read(IN_TENS).inputFiles()), len(store.reopened().paths(IN_TENS))) == (19, 2)
+
+
+def test_opening_a_store_looks_at_few_of_its_versions(store, monkeypatch):
+    looked_at, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "glob", stop)
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: looked_at.append(path) or exists(files, path))
+    for version in range(1, 70):
+        store.record("step", version)
+        looked_at.clear()
+        assert store.reopened().progress("step") == version and len(looked_at) <= 14
+
+
+def test_sections_are_replaced_one_by_one(store, notes):
     store.append(SHELVED, notes((1, "a"), (2, "a b%"), (3, "c")))
-    store.replace_partitions(SHELVED, notes((4, "a b%")))
+    store.replace_sections(SHELVED, notes((4, "a b%")))
     store.upsert(SHELVED, notes((3, "c"), (5, "c")))
     assert tuples_of(store.reopened().read(SHELVED)) == [(1, "a"), (3, "c"), (4, "a b%"), (5, "c")]
     assert store.superseded() == []
@@ -101,6 +136,12 @@ def test_new_ids_stay_above_those_that_only_orphans_hold(spark, store):
     assert written.rows.first().id_etab > 500
 
 
+def test_ids_deleted_from_a_borrowed_table_are_not_given_again(spark, tables):
+    store = tables(etab=[{"id_etab": 1}, {"id_etab": 700}]).store(ETAB)
+    store.delete(ETAB, spark.range(700, 701).toDF("id_etab"))
+    assert store.reopened().highest_id(ETAB) == 700
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         file = local_path(materialize(spark.range(1)).inputFiles()[0])

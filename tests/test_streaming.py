@@ -8,10 +8,11 @@ import pytest
 from ardoise.queries import all_queries
 from ardoise.schemas import DIRECTORY_TABLES
 from ardoise.sources.tables import Tables
+from ardoise.streaming.usage import REQUESTS_SEEN, TRAFFIC_BY_ID
 from tests.brute_force.terms import Directory
 from tests.compare import assert_same_rows
-from tests.faults import readable_text, stopped_after
-from tests.made_up import write_tables
+from tests.faults import local_path, readable_text, stopped_after
+from tests.made_up import call, day, search, write_tables
 from tests.odd_tables import ODD_TABLES
 
 # The tables that each stream follows. The others stand still.
@@ -38,6 +39,23 @@ def test_arrival_order_and_restarts_do_not_matter(spark, folder_of, tmp_path, si
     assert "martin" not in saved
 
 
+@pytest.mark.parametrize(
+    "name, history, rows_on",
+    [
+        ("stream_service_traffic", TRAFFIC_BY_ID, lambda on: {"service_calls": [call("list", on, call_id=on)]}),
+        ("stream_request_quota", REQUESTS_SEEN, lambda on: {"place_searches": [search("Bar", [], day(on))]}),
+    ],
+    ids=["traffic", "quota"],
+)
+def test_a_batch_does_not_read_the_weeks_that_it_cannot_change(spark, tmp_path, store, name, history, rows_on):
+    for on in (1, 50):
+        write_tables(tmp_path, **rows_on(on))
+    all_queries()[name](spark, str(tmp_path), store=store)
+    (first_week,) = store.read(history, [min(store.sections(history))]).inputFiles()
+    local_path(first_week).write_text("made-up damage")
+    assert all_queries()[name](spark, write_tables(tmp_path, **rows_on(100)), store=store).count() == 3
+
+
 def run_both_ways(spark, name, whole, home):
     """The stream's result from pieces and from all input at once, and all that it saved on the first way."""
     write_tables(home, **{table: rows for table, rows in ODD_TABLES.items() if table not in STREAMED[name]})
