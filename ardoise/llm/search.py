@@ -127,8 +127,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _in_tiles(queries: DataFrame, candidates: DataFrame, block_rows: int, side: int) -> tuple[DataFrame, DataFrame]:
     """Cut each group's queries into rows and its candidates into columns, and copy each to its tiles."""
-    rows = queries.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("row"))
-    columns = candidates.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / block_rows), F.lit(side)).alias("column"))
+    blocks = F.ceil(F.count("*") / block_rows)
+    rows = queries.groupBy("group").agg(blocks.alias("row"))
+    columns = candidates.groupBy("group").agg(F.greatest(blocks, F.lit(side)).alias("column"))
     # There are no more groups than pivots.
     grids = F.broadcast(rows.join(columns, "group"))
 

@@ -168,7 +168,7 @@ def _fit(vocabulary: KeyIndex, bags: Bags, labels: np.ndarray) -> ToxicityModel:
     texts, targets = owners_of(bags.offsets), np.eye(2)[labels]
     for step in range(1, STEPS + 1):
         errors = model.probabilities(bags) - targets
-        by_subword = np.column_stack([np.bincount(bags.subwords, each[texts] * bags.weights, size) for each in errors.T])
+        by_subword = np.array([np.bincount(bags.subwords, each[texts] * bags.weights, size) for each in errors.T]).T
         gradients = (
             by_subword @ model.output.T + WEIGHT_DECAY * model.embeddings,
             model.embeddings.T @ by_subword + WEIGHT_DECAY * model.output,
