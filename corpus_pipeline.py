@@ -5,6 +5,8 @@ as Parquet under `spark.checkpoint.dir` and read again, so no stage is ever comp
 from the folder's labelled documents, whichever documents they are then given to judge.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from ardoise.llm.jaccard import drop_near_duplicates
 from ardoise.llm.quality import drop_low_quality
 from ardoise.llm.secret_scan import redact_secrets
 from ardoise.llm.toxicity import drop_toxic
-from ardoise.sources.scratch import materialize
+from ardoise.session import build_session
+from ardoise.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
