@@ -51,7 +51,7 @@ def jaccard_components(
         docs = materialize(keep_first(docs, ["doc_id"], ["text"]))
 
     sizes = materialize(set_sizes(docs, width))
-    candidates = materialize(_candidates(shared_shingles(docs, sizes, width), sizes, least))
+    candidates = materialize(_with_keys(shared_shingles(docs, sizes, width, least)))
     sets = materialize(_sets_in_blocks(candidates, sets_per_block))
     found = materialize(_join_tiles(sets, candidates.selectExpr("doc_id AS set_id", "shingles"), least))
     answers = lookup(candidates.select("doc_id", "twins"), _answers(sets, found, least), "twins")
@@ -74,12 +74,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
-def _candidates(shared: DataFrame, sizes: DataFrame, least: Fraction) -> DataFrame:
-    """The documents that share enough shingles to have a link, each with a 128-bit key that its `twins` have too."""
-    sized = shared.join(sizes.select("doc_id", "size"), "doc_id").withColumn("shared", F.size("shingles").cast("bigint"))
+def _with_keys(candidates: DataFrame) -> DataFrame:
+    """Add how many shingles are `shared`, a 128-bit key common to `twins`, and a `min_hash` common to most similar."""
     halves = (F.xxhash64(F.lit(half), "size", "shingles").alias(half) for half in ("first", "second"))
-    able = sized.where(F.col("shared") * least.denominator >= F.col("size") * least.numerator)
-    return able.withColumns({"twins": F.struct(*halves), "min_hash": F.array_min("shingles")})
+    shared = F.size("shingles").cast("bigint")
+    return candidates.withColumns({"shared": shared, "twins": F.struct(*halves), "min_hash": F.array_min("shingles")})
 
 
 def _sets_in_blocks(candidates: DataFrame, sets_per_block: int) -> DataFrame:

@@ -6,6 +6,7 @@ one exchange that counts them all, a set is its size and its shared shingles.
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ NOTE_ONE_IN = 256
 # The bound on the list of such hot shingles that tasks are sent: about 10 MB.
 MOST_HOT_SHINGLES = 250_000
 
+_BUCKET = "bucket bigint, doc_ids array<bigint>"
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text with A-Z lower-cased, and their offsets. Fewer words make one shingle."""
@@ -64,37 +67,51 @@ def set_sizes(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id bigint, size bigint, noted array<bigint>")
 
 
-def shared_shingles(docs: DataFrame, sizes: DataFrame, width: int, bucket_size: int = SHINGLES_PER_BUCKET) -> DataFrame:
-    """Each `doc_id` that has any with its `shingles` that are in other documents too, in one order: rarest first.
+def shared_shingles(docs: DataFrame, sizes: DataFrame, width: int, least_share: Fraction) -> DataFrame:
+    """The `doc_id` and `size` of each set, with those of its `shingles` that others have too, the rarest first.
 
-    Shingles travel in arrays to the bucket of their hash, where they are counted. A hot one is already known to be
-    shared and to come last, so it is spread over all buckets by its documents instead.
+    Sets of which less than `least_share` is shared are left out. Shingles travel in arrays to the bucket of their
+    hash, where they are counted, and the shared ones travel on to the bucket of their document. A hot shingle is
+    already known to be shared and to come last, so it goes by its document both times.
     """
-    tasks = shuffle_partitions(docs.sparkSession)
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / bucket_size), 2 * tasks)
+    buckets = max(math.ceil(total / SHINGLES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
     hot = _hot_shingles(sizes, least_uses=total / buckets / 20)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, shingles, offsets in _sets(batches, width):
             holders = ids[owners_of(offsets)]
-            places = np.where(hot.find(shingles) < 0, shingles, scramble(holders)) % buckets
-            order = np.argsort(places.astype(np.min_scalar_type(buckets)), kind="stable")
-            yield _grouped("bucket", places[order], doc_ids=holders[order], shingles=shingles[order])
+            keys = np.where(hot.find(shingles) < 0, shingles, scramble(holders))
+            yield _in_buckets(keys, buckets, doc_ids=holders, shingles=shingles)
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        holders, shingles = from_lists(bucket["doc_ids"])[0], from_lists(bucket["shingles"])[0]
+        holders, shingles = _values(bucket, "doc_ids", "shingles")
         _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         hot_rank = hot.find(shingles)
         uses = np.where(hot_rank < 0, counts[kinds], 2**30 + hot_rank).astype(np.int32)
-        shared = np.flatnonzero(uses > 1)
-        return pa.table(_grouped("doc_id", holders[shared], uses=uses[shared], shingles=shingles[shared]))
-
-    dealt = docs.mapInArrow(deal, "bucket bigint, doc_ids array<bigint>, shingles array<bigint>")
-    parts = dealt.groupBy("bucket").applyInArrow(keep_shared, "doc_id bigint, uses array<int>, shingles array<bigint>")
-    gathered = parts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("uses", "shingles")).alias("p"))
-    flat = gathered.selectExpr("doc_id", "flatten(p.uses) AS uses", "flatten(p.shingles) AS shingles")
-    return flat.select("doc_id", F.sort_array(F.arrays_zip("uses", "shingles"))["shingles"].alias("shingles"))
+        holders, shingles, uses = (column[uses > 1] for column in (holders, shingles, uses))
+        return pa.table(_in_buckets(scramble(holders), buckets, doc_ids=holders, shingles=shingles, uses=uses))
+
+    def deal_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            yield _in_buckets(scramble(ids), buckets, doc_ids=ids, sizes=batch["size"].to_numpy())
+
+    def gather(shared: pa.Table, sized: pa.Table) -> pa.Table:
+        ids, whole = _values(sized, "doc_ids", "sizes")
+        holders, shingles, uses = _values(shared, "doc_ids", "shingles", "uses")
+        owners = KeyIndex.of(ids).find(holders)
+        counts = np.bincount(owners, minlength=len(ids))
+        able = (counts > 0) & (counts * least_share.denominator >= whole * least_share.numerator)
+        owners, shingles, uses = (column[able[owners]] for column in (owners, shingles, uses))
+        lists = as_lists(shingles[np.lexsort((shingles, uses, owners))], offsets_of(counts[able]))
+        return pa.table({"doc_id": ids[able], "size": whole[able], "shingles": lists})
+
+    dealt = docs.mapInArrow(deal, f"{_BUCKET}, shingles array<bigint>")
+    shared = dealt.groupBy("bucket").applyInArrow(keep_shared, f"{_BUCKET}, shingles array<bigint>, uses array<int>")
+    sized = sizes.select("doc_id", "size").mapInArrow(deal_sizes, f"{_BUCKET}, sizes array<bigint>")
+    by_document = shared.groupBy("bucket").cogroup(sized.groupBy("bucket"))
+    return by_document.applyInArrow(gather, "doc_id bigint, size bigint, shingles array<bigint>")
 
 
 def _hot_shingles(sizes: DataFrame, least_uses: float) -> KeyIndex:
@@ -111,8 +128,14 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
             yield batch["doc_id"][rows].to_numpy(), *shingle_sets(batch["text"][rows], width)
 
 
-def _grouped(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of equal keys, with the run's values of each column as a list."""
-    firsts = np.flatnonzero(changes(keys))
-    lists = {column: as_lists(values, np.append(firsts, len(keys))) for column, values in columns.items()}
-    return pa.record_batch({name: keys[firsts], **lists})
+def _in_buckets(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each `bucket` that the hashes fall in, with its values of each column as a list."""
+    places = hashes % buckets
+    order = np.argsort(places.astype(np.min_scalar_type(buckets)), kind="stable")
+    firsts = np.flatnonzero(changes(places[order]))
+    lists = {name: as_lists(values[order], np.append(firsts, len(order))) for name, values in columns.items()}
+    return pa.record_batch({"bucket": places[order[firsts]], **lists})
+
+
+def _values(bucket: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [from_lists(bucket[name])[0] for name in columns]
