@@ -43,13 +43,34 @@ def jaccard_components(
     A null or wordless text has no shingles and no links. Rows without an id are left out, and of rows that share
     one, that with the lowest text is the document. Other columns are ignored.
     """
+    return _components(_one_row_per_id(docs.select("doc_id", "text")), threshold, width, sets_per_block)
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The rows of `docs`, with all columns, that have the lowest id of their component.
+
+    One row stays of those that share an id. Rows without an id cannot be linked and all stay, as do wordless ones.
+    """
+    docs = _one_row_per_id(docs)
+    components = _components(docs, threshold, width, SETS_PER_BLOCK)
+    later = materialize(components.where("doc_id != component_id").select("doc_id"))
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share an id, that with the lowest text. Ids are checked first, to spare texts the shuffle."""
+    named = docs.where("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    firsts = keep_first(named.select("doc_id", F.struct("*").alias("row")), ["doc_id"], ["row.text"])
+    return materialize(firsts.select("row.*").union(docs.where("doc_id IS NULL")))
+
+
+def _components(docs: DataFrame, threshold: float, width: int, sets_per_block: int) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).where("doc_id IS NOT NULL")
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = materialize(keep_first(docs, ["doc_id"], ["text"]))
-
     sizes = materialize(set_sizes(docs, width))
     candidates = materialize(_with_keys(shared_shingles(docs, sizes, width, least)))
     sets = materialize(_sets_in_blocks(candidates, sets_per_block))
@@ -63,17 +84,6 @@ def jaccard_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The rows of `docs`, with all columns, that have the lowest id of their component.
-
-    One row stays of those that share an id. Rows without an id cannot be linked and all stay, as do wordless ones.
-    """
-    firsts = jaccard_components(docs, threshold, width).where("doc_id = component_id").select("doc_id")
-    packed = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    kept = keep_first(packed, ["doc_id"], ["row.text"]).select("row.*")
-    return kept.unionByName(docs.where("doc_id IS NULL"))
-
-
 def _with_keys(candidates: DataFrame) -> DataFrame:
     """Add how many shingles are `shared`, a 128-bit key common to `twins`, and a `min_hash` common to most similar."""
     halves = (F.xxhash64(F.lit(half), "size", "shingles").alias(half) for half in ("first", "second"))
