@@ -73,6 +73,16 @@ def counter_text(html: Column | str, layout: PageLayout = PageLayout()) -> Colum
     return arrow_function(read_counters, "string")(html)
 
 
+def is_result_page(html: Column | str, layout: PageLayout = PageLayout()) -> Column:
+    """Whether a page has a counter or any business."""
+
+    def judge(pages: pa.Array) -> pa.Array:
+        parsed = _parse(pages, set(layout))
+        return pa.array([page.text_of(layout.counter) is not None or any(_items(page, layout)) for page in parsed])
+
+    return arrow_function(judge, "boolean")(html)
+
+
 def page_count(counter: Column | str) -> Column:
     """The last number on the last line of a counter's text; 1 if there is none."""
     numbers = F.regexp_extract_all(F.substring_index(counter, "\n", -1), F.lit("[0-9]+"), 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ardoise.functions.markup import PageLayout, counter_text, page_count, page_items
+from ardoise.functions.markup import PageLayout, counter_text, is_result_page, page_count, page_items
 from ardoise.functions.text import file_key, is_blank
 from ardoise.operators.expansion import combinations, count_up, with_elements
 from ardoise.operators.joins import lookup
@@ -56,14 +56,13 @@ def pages_to_refetch(pages: DataFrame, layout: PageLayout = PageLayout()) -> Dat
     Their businesses are missing from that day and look as if they had vanished. A page is `empty`, `cut_off`
     before its closing tag, or `no_result_page`, such as a waiting screen, if it has neither items nor a counter.
     """
-    read = pages.withColumns({"items": page_items("html", layout), "counter": counter_text("html", layout)})
     fault = (
         F.when(is_blank("html"), "empty")
-        .when((F.size("items") == 0) & F.col("counter").isNull(), "no_result_page")
+        .when(~is_result_page("html", layout), "no_result_page")
         .when(~F.col("html").rlike("(?i)</html"), "cut_off")
     )
     return (
-        read.select(*SEARCH, "page_no", "fetched_at", "page_id", fault.alias("fault"))
+        pages.select(*SEARCH, "page_no", "fetched_at", "page_id", fault.alias("fault"))
         .groupBy(F.col("fetched_at").cast("date").alias("crawl_date"), *SEARCH, "page_no")
         .agg(
             F.count("*").alias("n_fetches"),

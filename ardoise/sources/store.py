@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,6 +26,7 @@ from ardoise.operators.joins import absent_from, present_in
 from ardoise.operators.numbering import assign_surrogate_ids
 from ardoise.operators.rows import union_all
 from ardoise.schemas import LOADED_TABLES, Table
+from ardoise.session import concurrently
 from ardoise.sources.filesystem import FileSystem, lineage, literal
 
 # A value, as text, for each of a table's `sections`.
@@ -251,7 +253,8 @@ class Store:
         folder, seen = self._files.new_folder(f"{table.name}/write=w"), Observation()
         rows = rows.observe(seen, F.count("*").alias("rows"), *map(_highest, ids))
         ordered = rows.sortWithinPartitions(*table.sections, *table.sort_by) if table.sort_by else rows
-        ordered.write.partitionBy(*table.sections).options(**_OPTIONS[table.format]).save(folder, table.format)
+        writer = ordered.write.partitionBy(*table.sections).options(**_OPTIONS[table.format])
+        concurrently(self.spark, [partial(writer.save, folder, table.format), *([self._highest_ids] if ids else [])])
         figures = seen.get
         if not figures["rows"]:
             self._files.remove_if_own(folder)
