@@ -3,11 +3,11 @@
 1. All shingles are counted. A document that shares too few of its own to reach the threshold is finished.
 2. *Twins*, documents of one size with the same shared shingles, have the same answers and are joined as one set.
    Exact copies are twins, and so are pages that differ only in a date or a serial number, however many.
-3. The sets are ordered so that similar ones are neighbours, and cut into *blocks* of bounded size. A large group of
-   near copies simply fills many blocks.
-4. A set visits the blocks whose index lists pass the size and position filters for one of its prefix shingles.
-   Each pair of blocks with visitors is a *tile* that one task joins, so every pair of sets is judged at most once.
-5. Tiles return link counts and spanning stars, never pairs, and the stars are merged into components.
+3. Sets that crowd closely around one centre form a *clique*, whose inner links follow without any comparing.
+4. The sets are ordered so that similar ones are neighbours, and cut into *blocks* of bounded size.
+5. A set visits the blocks whose index lists, outside its clique, pass the size and position filters for one of its
+   prefix shingles. Each pair of blocks with visitors is a *tile* that one task joins, so no pair is judged twice.
+6. Tiles return link counts and spanning stars, never pairs, and the stars are merged into components.
 """
 
 from fractions import Fraction
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.llm.cliques import find_cliques
 from ardoise.llm.set_skipping import join_tile, reach
 from ardoise.llm.shingles import set_sizes, shared_shingles
 from ardoise.llm.texts import text_of
@@ -73,7 +74,7 @@ def _components(docs: DataFrame, threshold: float, width: int, sets_per_block: i
     docs = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).where("doc_id IS NOT NULL")
     sizes = materialize(set_sizes(docs, width))
     candidates = materialize(_with_keys(shared_shingles(docs, sizes, width, least)))
-    sets = materialize(_sets_in_blocks(candidates, sets_per_block))
+    sets = materialize(_sets_in_blocks(candidates, least, sets_per_block))
     found = materialize(_join_tiles(sets, candidates.selectExpr("doc_id AS set_id", "shingles"), least))
     answers = lookup(candidates.select("doc_id", "twins"), _answers(sets, found, least), "twins")
     return sizes.join(answers, "doc_id", "left").select(
@@ -91,13 +92,14 @@ def _with_keys(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({"shared": shared, "twins": F.struct(*halves), "min_hash": F.array_min("shingles")})
 
 
-def _sets_in_blocks(candidates: DataFrame, sets_per_block: int) -> DataFrame:
-    """One row for each group of twins, under its lowest id, with its `place` among all sets and its `block`."""
-    sets = candidates.groupBy("twins", "size", "shared", "min_hash").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("members")
-    )
+def _sets_in_blocks(candidates: DataFrame, least: Fraction, sets_per_block: int) -> DataFrame:
+    """One row for each group of twins, under its lowest id, with its `clique`, its `place` and its `block`."""
+    twins = candidates.groupBy("twins", "size", "shared", "min_hash")
+    sets = materialize(twins.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("members")))
+    cliques = find_cliques(sets, candidates.selectExpr("doc_id AS set_id", "shingles"), least, sets_per_block)
     room = F.ceil(F.col("shared") / SHINGLES_PER_SET)
-    placed = running_total(sets, room, "place", ["min_hash", "size", "set_id"])
+    order = ["clique", "min_hash", "size", "set_id"]
+    placed = running_total(sets.join(cliques, "set_id", "left"), room, "place", order)
     return placed.withColumn("block", F.expr(f"(place - 1) DIV {sets_per_block}"))
 
 
@@ -111,15 +113,19 @@ def _visits(sets: DataFrame, shingles: DataFrame, least: Fraction) -> DataFrame:
             "shingle",
             "set_id",
             "block",
+            "clique",
             (F.col("size") * least.numerator).alias("scaled_size"),
             reach(F.col("size"), F.col("shared") - F.col("skipped"), least).alias("reach"),
         )
     )
-    lists = entries.groupBy("shingle", F.col("block").alias("host")).agg(
-        F.min("scaled_size").alias("smallest"), F.max("reach").alias("furthest")
-    )
-    passing = lookup(entries, lists, "shingle").where("smallest <= reach AND scaled_size <= furthest")
-    return passing.select("set_id", "host").distinct()
+    bounds = F.min("scaled_size").alias("smallest"), F.max("reach").alias("furthest")
+    in_reach = "smallest <= reach AND scaled_size <= furthest"
+    # A list is first met as one row for each clique, so a clique's sets never run through its own many blocks.
+    lists = entries.withColumn("holders", F.struct("clique"))
+    met = lookup(entries, lists.groupBy("shingle", "holders").agg(*bounds), "shingle")
+    others = met.where(f"{in_reach} AND (clique = holders.clique) IS NOT TRUE").drop("smallest", "furthest")
+    by_block = lists.groupBy("shingle", "holders", F.col("block").alias("host")).agg(*bounds)
+    return lookup(others, by_block, ["shingle", "holders"]).where(in_reach).select("set_id", "host").distinct()
 
 
 def _join_tiles(sets: DataFrame, shingles: DataFrame, least: Fraction) -> DataFrame:
@@ -128,7 +134,7 @@ def _join_tiles(sets: DataFrame, shingles: DataFrame, least: Fraction) -> DataFr
 
     visitors = _visits(sets, shingles, least).join(sets, "set_id").join(shingles, "set_id")
     tile = (F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high"))
-    tiles = visitors.select(*tile, "block", "place", "set_id", "size", "members", "shingles")
+    tiles = visitors.select(*tile, "block", "place", "set_id", "size", "members", "clique", "shingles")
     spread = tiles.repartition(shuffle_partitions(sets.sparkSession), "low", "high")
     return spread.groupBy("low", "high").applyInArrow(join, "set_id bigint, links bigint, root bigint")
 
@@ -138,6 +144,9 @@ def _answers(sets: DataFrame, found: DataFrame, least: Fraction) -> DataFrame:
 
     Twins link with each other if their shared shingles alone suffice. If not, any outside link still connects them.
     """
+    in_cliques = sets.where("clique IS NOT NULL")
+    totals = in_cliques.groupBy("clique").agg(F.sum("members").alias("total"), F.min("set_id").alias("root"))
+    found = found.union(lookup(in_cliques, totals, "clique").selectExpr("set_id", "total - members", "root"))
     roots = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     outside = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     alike = F.col("size") * least.numerator <= reach(F.col("size"), F.col("shared"), least)

@@ -107,13 +107,16 @@ def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Link the sets of block `low` with those of block `high`, which may be the same block.
 
     No pair is written out. Each linked `set_id` gets the number of documents that it `links` to here, counting a
-    set as its `members`, and the lowest set that the tile connects it to, its `root`.
+    set as its `members`, and the lowest set that the tile connects it to, its `root`. Links within a clique are
+    known already and left out.
     """
     tile = tile.sort_by([("block", "ascending"), ("place", "ascending")])
     ids, sizes, members, blocks = (tile[name].to_numpy() for name in ("set_id", "size", "members", "block"))
     index = TileIndex(sizes, tile["shingles"], blocks == tile["high"][0].as_py(), threshold)
     links, roots = np.zeros(len(ids), np.int64), ids.copy()
+    cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     for probe, similar in index.links(np.flatnonzero(blocks == tile["low"][0].as_py())):
+        similar = similar[(cliques[similar] != cliques[probe]) | (cliques[probe] < 0)]
         links[probe] += members[similar].sum()
         links[similar] += members[probe]
         if (roots[similar] != roots[probe]).any():

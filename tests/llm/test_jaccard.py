@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ardoise.llm import shingles
+from ardoise.llm import jaccard, shingles
 from ardoise.llm.jaccard import drop_near_duplicates, jaccard_components
 from ardoise.llm.set_skipping import TileIndex
 from tests.compare import tuples_of
@@ -67,6 +67,16 @@ def test_hot_shingles_and_many_buckets_change_nothing(spark, monkeypatch):
     assert tuples_of(jaccard_components(documents(spark, tangled_texts()))) == all_pairs(tangled_texts(), 80, 5)
 
 
+def test_a_crowd_of_near_copies_is_settled_without_comparing_its_members(spark, monkeypatch):
+    chance, visits, plan_visits = random.Random(5), [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda *arguments: visits.append(plan_visits(*arguments)) or visits[0])
+    base, edits = prose(chance, 150), prose(chance, 20).split()
+    docs = documents(spark, [with_words(base, chance, [chance.choice(edits)]) for _ in range(3000)])
+
+    answers = tuples_of(jaccard_components(docs, sets_per_block=64), "component_id", "n_links")
+    assert answers == [(0, 2999)] * 3000 and visits[0].isEmpty()
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 3), Fraction(1)])
 def test_skipping_and_carried_overlaps_lose_no_link(threshold, monkeypatch):
     chance, carried, carry_over = random.Random(4), [], TileIndex._carry_over
