@@ -65,5 +65,9 @@ def codec(docs: DataFrame) -> Codec:
 
 
 def packed_pieces(docs: DataFrame, with_ids: bool) -> DataFrame:
-    """The pieces of `docs` with their places in training sequences of 2,048 tokens."""
-    return pack_documents(docs, codec(docs), END_OF_DOCUMENT, with_ids=with_ids)
+    """The pieces of `docs` with their places in training sequences of 2,048 tokens.
+
+    Counting words for a lexicon would read the corpus a second time, which one encoding does not repay.
+    """
+    merging_only = build_codec(docs, tokenizer_file(BPE_TOKENIZER), lexicon_words=0)
+    return pack_documents(docs, merging_only, END_OF_DOCUMENT, with_ids=with_ids)
