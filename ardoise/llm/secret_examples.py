@@ -52,6 +52,9 @@ class _LineMaker:
         unrelated = ["", self._pick(self._prose), f"src/{self._pick(self._prose)}.py"]
         path = self._pick([*unrelated * 4, *_LIVE_PATHS, *_QUIET_PATHS, *(_LIVE_PATHS if leaks else _QUIET_PATHS)])
         before, after = (" ".join(self._random.choices(self._prose, k=self._random.randrange(6))) for _ in range(2))
+        if leaks and self._random.random() < 0.2:
+            # A harmless word nearby must not excuse a leak.
+            before += " " + self._pick(_HARMLESS_NAMES.split())
         return self._pick(" \n").join([before, statement, after]), path, value
 
     def _drawn(self, alphabet: str, least: int, most: int) -> str:
