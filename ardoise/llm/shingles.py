@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ardoise.llm.arrays import (
@@ -36,7 +36,7 @@ NOTE_ONE_IN = 256
 # The bound on the list of such hot shingles that tasks are sent: about 10 MB.
 MOST_HOT_SHINGLES = 250_000
 
-_BUCKET = "bucket bigint, doc_ids array<bigint>"
+_BUCKET = "bucket int, doc_ids array<bigint>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +107,13 @@ def shared_shingles(docs: DataFrame, sizes: DataFrame, width: int, least_share:
         lists = as_lists(shingles[np.lexsort((shingles, uses, owners))], offsets_of(counts[able]))
         return pa.table({"doc_id": ids[able], "size": whole[able], "shingles": lists})
 
-    dealt = docs.mapInArrow(deal, f"{_BUCKET}, shingles array<bigint>")
-    shared = dealt.groupBy("bucket").applyInArrow(keep_shared, f"{_BUCKET}, shingles array<bigint>, uses array<int>")
-    sized = sizes.select("doc_id", "size").mapInArrow(deal_sizes, f"{_BUCKET}, sizes array<bigint>")
-    by_document = shared.groupBy("bucket").cogroup(sized.groupBy("bucket"))
-    return by_document.applyInArrow(gather, "doc_id bigint, size bigint, shingles array<bigint>")
+    def one_per_task(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+
+    dealt = one_per_task(docs.mapInArrow(deal, f"{_BUCKET}, shingles array<bigint>"))
+    shared = one_per_task(dealt.applyInArrow(keep_shared, f"{_BUCKET}, shingles array<bigint>, uses array<int>"))
+    sized = one_per_task(sizes.select("doc_id", "size").mapInArrow(deal_sizes, f"{_BUCKET}, sizes array<bigint>"))
+    return shared.cogroup(sized).applyInArrow(gather, "doc_id bigint, size bigint, shingles array<bigint>")
 
 
 def _hot_shingles(sizes: DataFrame, least_uses: float) -> KeyIndex:
@@ -134,7 +136,7 @@ def _in_buckets(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.R
     order = np.argsort(places.astype(np.min_scalar_type(buckets)), kind="stable")
     firsts = np.flatnonzero(changes(places[order]))
     lists = {name: as_lists(values[order], np.append(firsts, len(order))) for name, values in columns.items()}
-    return pa.record_batch({"bucket": places[order[firsts]], **lists})
+    return pa.record_batch({"bucket": places[order[firsts]].astype(np.int32), **lists})
 
 
 def _values(bucket: pa.Table, *columns: str) -> list[np.ndarray]:

@@ -67,6 +67,12 @@ def test_hot_shingles_and_many_buckets_change_nothing(spark, monkeypatch):
     assert tuples_of(jaccard_components(documents(spark, tangled_texts()))) == all_pairs(tangled_texts(), 80, 5)
 
 
+def test_shingles_and_sizes_are_each_shuffled_once_per_step(spark, capsys):
+    docs = documents(spark, ["a", "a"])
+    shingles.shared_shingles(docs, shingles.set_sizes(docs, 5), 5, Fraction(1)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
 def test_a_crowd_of_near_copies_is_settled_without_comparing_its_members(spark, monkeypatch):
     chance, visits, plan_visits = random.Random(5), [], jaccard._visits
     monkeypatch.setattr(jaccard, "_visits", lambda *arguments: visits.append(plan_visits(*arguments)) or visits[0])
