@@ -12,37 +12,39 @@ from pyspark.sql import functions as F
 
 from ardoise.llm.set_skipping import reach
 from ardoise.operators.joins import lookup
-from ardoise.operators.rows import keep_first
+from ardoise.operators.rows import keep_first, top_rows
 from ardoise.sources.scratch import materialize, measure
 
+VOTERS = 9
 # A set tries the centres that share any of so many lowest shingles with it. A few edits hardly ever touch them all.
 ANCHORS = 6
 
 
-def find_cliques(sets: DataFrame, shingles: DataFrame, threshold: Fraction, least_sets: int) -> DataFrame:
-    """Each `set_id` that belongs to a `clique`, given the sets' `size` and `min_hash` and their shared `shingles`.
+def with_cliques(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """Add the `clique`, or null, to sets with a `set_id`, a `size`, shared `shingles` and a `min_hash`.
 
-    Each `min_hash` of more than `least_sets` sets proposes a centre: the shingles that most of those sets have.
+    Each `min_hash` of about `crowd` sets or more proposes a centre: the shingles that most of a sample of them have.
     """
-    crowds = sets.groupBy("min_hash").agg(F.count("*").alias("crowd")).where(F.col("crowd") > least_sets)
-    crowds, seen = measure(crowds, count=F.count("*"))
+    drawn = sets.withColumn("lot", F.pmod(F.xxhash64("set_id"), F.lit(2**53)) / 2**53)
+    voters = top_rows(drawn.where(F.col("lot") < VOTERS / crowd), ["min_hash"], ["lot"], VOTERS)
+    # The larger a crowd, the lower the last lot that it needs to find its voters.
+    polls = voters.groupBy(F.col("min_hash").alias("clique")).agg(
+        F.max("lot").alias("last_lot"), F.collect_list("shingles").alias("ballots")
+    )
+    votes = polls.where(F.size("ballots") == VOTERS).withColumn("votes", F.sort_array(F.flatten("ballots")))
+    majority = F.array_distinct(F.filter("votes", lambda shingle, at: shingle == F.get("votes", at + VOTERS // 2)))
+    centres, seen = measure(votes.select("clique", "last_lot", majority.alias("centre")), count=F.count("*"))
     if not seen["count"]:
-        return sets.selectExpr("set_id", "min_hash AS clique").limit(0)
-
-    voters = lookup(sets, crowds, "min_hash").join(shingles, "set_id")
-    votes = voters.selectExpr("min_hash AS clique", "crowd", "explode(shingles) AS shingle")
-    # Fewer than twice the mean number of shingles can have a majority.
-    elected = votes.groupBy(votes.columns).count().where("2 * count > crowd")
-    centres = materialize(elected.groupBy("clique", "crowd").agg(F.collect_list("shingle").alias("centre")))
-
-    largest_first = [F.desc("crowd"), "clique"]
-    anchored = keep_first(centres.select("clique", "crowd", _anchors("centre")), ["anchor"], largest_first)
-    tried = lookup(shingles.select("set_id", _anchors("shingles")), anchored, "anchor").select("set_id", "clique")
-    trying = tried.distinct().join(sets.select("set_id", "size"), "set_id").join(shingles, "set_id")
+        return sets.withColumn("clique", F.lit(None).cast("bigint"))
+
+    largest_first = ["last_lot", "clique"]
+    anchored = keep_first(centres.select(*largest_first, _anchors("centre")), ["anchor"], largest_first)
+    tried = lookup(sets.select("set_id", _anchors("shingles")), anchored, "anchor").select("set_id", "clique")
     assured = 2 * F.size(F.array_intersect("shingles", "centre")).cast("bigint") - F.size("centre")
     is_close = F.col("size") * threshold.numerator <= reach(F.col("size"), assured, threshold)
-    close = lookup(trying, centres, "clique").where(is_close)
-    return materialize(keep_first(close, ["set_id"], largest_first).select("set_id", "clique"))
+    close = lookup(tried.repartition("set_id").distinct().join(sets, "set_id"), centres, "clique").where(is_close)
+    chosen = materialize(keep_first(close.select("set_id", *largest_first), ["set_id"], largest_first))
+    return sets.join(chosen.drop("last_lot"), "set_id", "left")
 
 
 def _anchors(shingles: str) -> Column:

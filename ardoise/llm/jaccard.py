@@ -13,22 +13,21 @@
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.llm.cliques import find_cliques
+from ardoise.llm.cliques import with_cliques
 from ardoise.llm.set_skipping import join_tile, reach
 from ardoise.llm.shingles import set_sizes, shared_shingles
 from ardoise.llm.texts import text_of
 from ardoise.operators.graph import connected_components
 from ardoise.operators.joins import lookup
-from ardoise.operators.numbering import running_total
 from ardoise.operators.rows import keep_first
 from ardoise.session import shuffle_partitions
 from ardoise.sources.scratch import materialize
 
 SETS_PER_BLOCK = 1024
-# A set of more shingles than this takes the room of several in its block.
+# A set of more shingles than this takes the room of two, four or more in its block.
 SHINGLES_PER_SET = 512
 
 
@@ -73,9 +72,12 @@ def _components(docs: DataFrame, threshold: float, width: int, sets_per_block: i
     least = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).where("doc_id IS NOT NULL")
     sizes = materialize(set_sizes(docs, width))
-    candidates = materialize(_with_keys(shared_shingles(docs, sizes, width, least)))
-    sets = materialize(_sets_in_blocks(candidates, least, sets_per_block))
-    found = materialize(_join_tiles(sets, candidates.selectExpr("doc_id AS set_id", "shingles"), least))
+    candidates = materialize(shared_shingles(docs, sizes, width, least).withColumn("twins", _twin_key()))
+    distinct = materialize(_distinct_sets(candidates))
+    sets = materialize(_in_blocks(with_cliques(distinct, least, crowd=sets_per_block), sets_per_block))
+    by_block = sets.where("clique IS NOT NULL").groupBy("clique", "block")
+    cliques = materialize(by_block.agg(F.sum("members").alias("members"), F.min("set_id").alias("first")))
+    found = materialize(_join_tiles(sets, _visits(sets, cliques, least), least).union(_within_cliques(sets, cliques)))
     answers = lookup(candidates.select("doc_id", "twins"), _answers(sets, found, least), "twins")
     return sizes.join(answers, "doc_id", "left").select(
         "doc_id",
@@ -85,68 +87,73 @@ def _components(docs: DataFrame, threshold: float, width: int, sets_per_block: i
     )
 
 
-def _with_keys(candidates: DataFrame) -> DataFrame:
-    """Add how many shingles are `shared`, a 128-bit key common to `twins`, and a `min_hash` common to most similar."""
-    halves = (F.xxhash64(F.lit(half), "size", "shingles").alias(half) for half in ("first", "second"))
-    shared = F.size("shingles").cast("bigint")
-    return candidates.withColumns({"shared": shared, "twins": F.struct(*halves), "min_hash": F.array_min("shingles")})
+def _twin_key() -> Column:
+    """128 bits that twins have in common."""
+    return F.struct(*(F.xxhash64(F.lit(half), "size", "shingles").alias(half) for half in ("first", "second")))
 
 
-def _sets_in_blocks(candidates: DataFrame, least: Fraction, sets_per_block: int) -> DataFrame:
-    """One row for each group of twins, under its lowest id, with its `clique`, its `place` and its `block`."""
-    twins = candidates.groupBy("twins", "size", "shared", "min_hash")
-    sets = materialize(twins.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("members")))
-    cliques = find_cliques(sets, candidates.selectExpr("doc_id AS set_id", "shingles"), least, sets_per_block)
-    room = F.ceil(F.col("shared") / SHINGLES_PER_SET)
-    order = ["clique", "min_hash", "size", "set_id"]
-    placed = running_total(sets.join(cliques, "set_id", "left"), room, "place", order)
-    return placed.withColumn("block", F.expr(f"(place - 1) DIV {sets_per_block}"))
+def _distinct_sets(candidates: DataFrame) -> DataFrame:
+    """One row for all `twins`, under their lowest id, with a `min_hash` that most similar sets have too."""
+    sets = candidates.groupBy("twins", "size").agg(
+        F.min("doc_id").alias("set_id"), F.count("*").alias("members"), F.first("shingles").alias("shingles")
+    )
+    return sets.withColumns({"shared": F.size("shingles").cast("bigint"), "min_hash": F.array_min("shingles")})
+
+
+def _in_blocks(sets: DataFrame, sets_per_block: int) -> DataFrame:
+    """Add each set's `place` in sorted order, and its `block`. Both must be written before they are relied on."""
+    room = F.pow(2, F.ceil(F.log2(F.ceil(F.col("shared") / SHINGLES_PER_SET))))
+    ordered = sets.withColumn("per_block", F.ceil(sets_per_block / room))
+    ordered = ordered.orderBy("per_block", "clique", "min_hash", "size", "set_id")
+    placed = ordered.withColumn("place", F.monotonically_increasing_id())
+    return placed.withColumn("block", F.expr("place - place % per_block"))
+
 
+def _visits(sets: DataFrame, cliques: DataFrame, least: Fraction) -> DataFrame:
+    """Each `set_id` with every block that it has to visit, as `host`.
 
-def _visits(sets: DataFrame, shingles: DataFrame, least: Fraction) -> DataFrame:
-    """Each `set_id` with every block that it has to visit, as `host`."""
+    A clique's index lists count as one, so its own sets pass over all its blocks at once, and others visit them all.
+    """
     least_overlap = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) DIV {least.denominator}")
     prefix = F.slice("shingles", 1, (F.col("shared") - least_overlap + 1).cast("int"))
-    exploded = sets.join(shingles, "set_id").select("*", F.posexplode(prefix).alias("skipped", "shingle"))
-    entries = materialize(
-        exploded.select(
-            "shingle",
-            "set_id",
-            "block",
-            "clique",
-            (F.col("size") * least.numerator).alias("scaled_size"),
-            reach(F.col("size"), F.col("shared") - F.col("skipped"), least).alias("reach"),
-        )
+    entries = sets.select("*", F.posexplode(prefix).alias("skipped", "shingle")).withColumns(
+        {
+            "scaled_size": F.col("size") * least.numerator,
+            "reach": reach(F.col("size"), F.col("shared") - F.col("skipped"), least),
+        }
     )
+    holders = F.col("clique").alias("host_clique"), F.when(F.col("clique").isNull(), F.col("block")).alias("host")
     bounds = F.min("scaled_size").alias("smallest"), F.max("reach").alias("furthest")
-    in_reach = "smallest <= reach AND scaled_size <= furthest"
-    # A list is first met as one row for each clique, so a clique's sets never run through its own many blocks.
-    lists = entries.withColumn("holders", F.struct("clique"))
-    met = lookup(entries, lists.groupBy("shingle", "holders").agg(*bounds), "shingle")
-    others = met.where(f"{in_reach} AND (clique = holders.clique) IS NOT TRUE").drop("smallest", "furthest")
-    by_block = lists.groupBy("shingle", "holders", F.col("block").alias("host")).agg(*bounds)
-    return lookup(others, by_block, ["shingle", "holders"]).where(in_reach).select("set_id", "host").distinct()
+    # The hint keeps the planner, which doesn't see how many entries a set has, from broadcasting them.
+    met = lookup(entries, entries.groupBy("shingle", *holders).agg(*bounds).hint("merge"), "shingle")
+    passing = met.where("smallest <= reach AND scaled_size <= furthest AND (clique = host_clique) IS NOT TRUE")
+    wanted = passing.select("set_id", "host_clique", "host").distinct()
+    in_blocks = lookup(wanted, cliques.selectExpr("clique AS host_clique", "block"), "host_clique", "left")
+    return in_blocks.selectExpr("set_id", "coalesce(host, block) AS host").repartition("set_id").distinct()
 
 
-def _join_tiles(sets: DataFrame, shingles: DataFrame, least: Fraction) -> DataFrame:
+def _join_tiles(sets: DataFrame, visits: DataFrame, least: Fraction) -> DataFrame:
     def join(tile: pa.Table) -> pa.Table:
         return join_tile(tile, least)
 
-    visitors = _visits(sets, shingles, least).join(sets, "set_id").join(shingles, "set_id")
-    tile = (F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high"))
+    tile = F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high")
+    visitors = visits.join(sets, "set_id")
     tiles = visitors.select(*tile, "block", "place", "set_id", "size", "members", "clique", "shingles")
     spread = tiles.repartition(shuffle_partitions(sets.sparkSession), "low", "high")
     return spread.groupBy("low", "high").applyInArrow(join, "set_id bigint, links bigint, root bigint")
 
 
+def _within_cliques(sets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """What the tiles would have found for the pairs that they leave out."""
+    totals = cliques.groupBy("clique").agg(F.sum("members").alias("total"), F.min("first").alias("root"))
+    return lookup(sets, totals, "clique").selectExpr("set_id", "total - members AS links", "root")
+
+
 def _answers(sets: DataFrame, found: DataFrame, least: Fraction) -> DataFrame:
     """The `component_id` and `n_links` of the twins that have links.
 
     Twins link with each other if their shared shingles alone suffice. If not, any outside link still connects them.
     """
-    in_cliques = sets.where("clique IS NOT NULL")
-    totals = in_cliques.groupBy("clique").agg(F.sum("members").alias("total"), F.min("set_id").alias("root"))
-    found = found.union(lookup(in_cliques, totals, "clique").selectExpr("set_id", "total - members", "root"))
     roots = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     outside = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     alike = F.col("size") * least.numerator <= reach(F.col("size"), F.col("shared"), least)
