@@ -16,6 +16,7 @@ from ardoise.sources.filesystem import FileSystem
 
 SCRATCH_VARIABLE = "ARDOISE_SCRATCH"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[list[tuple[FileSystem, str]] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,6 +67,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Materialise `rows`, and have Spark free the shuffle files behind them now instead of at some later time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        if before == "false":
+            settings.set(_SHUFFLE_CLEANUP, False)
+
+
 def measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialise `rows` and take the named aggregates over them in the same pass."""
     seen = Observation()

@@ -1,6 +1,7 @@
 """The file store and the scratch folder: whole changes or none, and nothing removed that isn't theirs."""
 
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from ardoise.schemas import ETAB, REVIEWS, Table
 from ardoise.sources.database import Database
 from ardoise.sources.filesystem import FileSystem
-from ardoise.sources.scratch import materialize, scratch_scope, shared_root
+from ardoise.sources.scratch import materialize, materialize_and_release, scratch_scope, shared_root
 from ardoise.sources.store import Store
 from tests.compare import tuples_of
 from tests.faults import Stopped, local_path, session_settings, stop
@@ -149,6 +150,21 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
+def test_shuffle_files_can_be_released_with_the_write(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    written, deadline = materialize_and_release(spark.range(9).repartition(2, "id")), time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and len(written.collect()) == 9
+
+    kept = spark.range(9).repartition(2, "id")
+    assert len(kept.collect()) == 9 and shuffle_files() - before
+
+
 def test_a_cluster_gets_no_local_folder_and_no_embedded_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     on_cluster = SimpleNamespace(sparkContext=context, conf={})
