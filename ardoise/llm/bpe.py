@@ -24,7 +24,7 @@ from ardoise.llm.merges import Merges
 from ardoise.llm.pretokens import PATTERN, PreTokenizer
 from ardoise.llm.texts import frequent_words, over_texts, slices, with_text_columns
 from ardoise.sources.filesystem import FileSystem
-from ardoise.sources.scratch import scratch_folder
+from ardoise.sources.scratch import shared_root
 
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = range(1, 65)
@@ -93,7 +93,8 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXIC
     entries |= {pre_tokenizer.word_for(token): [number] for token, number in special.items()}
 
     spark, name = docs.sparkSession, f"lexicon-{uuid.uuid4().hex}.bin"
-    files = FileSystem(spark, scratch_folder(spark, "lexicon"))
+    # Every executor that joins later fetches the file too, so it must outlive any scratch scope.
+    files = FileSystem(spark, shared_root(spark))
     files.publish(f"{files.root}/{name}", Lexicon.compile(entries).to_bytes())
     spark.sparkContext.addFile(files.uri(f"{files.root}/{name}"))
     by_id = {number: token for token, number in (description["model"]["vocab"] | special).items()}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.llm.arrays import KeyIndex, as_lists, distinct, from_lists, offsets_of, owners_of, sum_lists, take_lists
+from ardoise.llm.arrays import KeyIndex, as_lists, distinct, from_lists, owners_of, sum_lists, take_lists
 from ardoise.llm.samples import labelled_sample
 from ardoise.llm.shingles import shingle_sets
 from ardoise.llm.subwords import plain_words, subwords

@@ -45,5 +45,6 @@ def test_slices_and_flushes_lose_no_word(spark, monkeypatch):
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The damage is made up for the test.
     damaged = spark.sql("SELECT string(x'61ff62') AS text")
     assert damaged.select(texts.text_of()).first()[0] == "a\ufffdb"

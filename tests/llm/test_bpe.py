@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from ardoise.llm.corpus import BPE_TOKENIZER
 from ardoise.llm.lexicon import Lexicon
 from ardoise.llm.merges import LONGEST_IN_STEP, Merges, byte_alphabet
 from ardoise.llm.pretokens import PreTokenizer
+from ardoise.sources.scratch import scratch_scope, shared_root
 from tests.compare import tuples_of
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 
@@ -69,6 +71,12 @@ def test_a_codec_from_an_empty_table_encodes_repeated_rows_and_rows_without_an_i
     assert tuples_of(bpe.encode(rows, codec), "ids") == [([tokenizer.token_to_id("a</w>")],)] * 3
 
 
+def test_the_lexicon_stays_in_the_shared_folder_for_executors_that_join_later(spark):
+    with scratch_scope():
+        codec = bpe.build_codec(documents(spark, []), bpe.tokenizer_file(BPE_TOKENIZER), lexicon_words=0)
+    assert Path(shared_root(spark), codec.lexicon_file).exists()
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, codec):
     rows = spark.createDataFrame([(0, None), (1, []), (2, [None, -1, 0, 10**6, 1])], "doc_id bigint, ids array<int>")
     assert [row.decoded for row in by_id(bpe.decode(rows, codec))] == ["", "", '! "']
