@@ -220,7 +220,7 @@ class Store:
         patterns = list(map(literal, folders))
         if table.sections.keys() & table.columns:
             return reader.load(patterns, basePath=f"{self.root}/{table.name}").select(*table.columns)
-        return reader.load(patterns, recursiveFileLookup=True)
+        return reader.load(patterns)
 
     def _matches(self, table: Table, keys: DataFrame) -> dict[Section, int]:
         """How many rows each section has that equal one of `keys`. Keys that imply a section are sought only there."""
