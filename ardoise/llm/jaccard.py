@@ -24,7 +24,7 @@ from ardoise.operators.graph import connected_components
 from ardoise.operators.joins import lookup
 from ardoise.operators.rows import keep_first
 from ardoise.session import shuffle_partitions
-from ardoise.sources.scratch import materialize
+from ardoise.sources.scratch import materialize, materialize_and_release
 
 SETS_PER_BLOCK = 1024
 # A set of more shingles than this takes the room of two, four or more in its block.
@@ -72,7 +72,7 @@ def _components(docs: DataFrame, threshold: float, width: int, sets_per_block: i
     least = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).where("doc_id IS NOT NULL")
     sizes = materialize(set_sizes(docs, width))
-    candidates = materialize(shared_shingles(docs, sizes, width, least).withColumn("twins", _twin_key()))
+    candidates = materialize_and_release(shared_shingles(docs, sizes, width, least).withColumn("twins", _twin_key()))
     distinct = materialize(_distinct_sets(candidates))
     sets = materialize(_in_blocks(with_cliques(distinct, least, crowd=sets_per_block), sets_per_block))
     by_block = sets.where("clique IS NOT NULL").groupBy("clique", "block")
