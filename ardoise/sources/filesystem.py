@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # A file's path below the root, its bytes, and when it was last written, in milliseconds from 1970.
 LISTING = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+# Write options for a folder that nobody looks at before it is complete, and that so needs no _SUCCESS file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _own_folders: set[str] = set()
 

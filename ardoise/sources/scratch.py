@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ardoise.session import is_single_machine
-from ardoise.sources.filesystem import FileSystem
+from ardoise.sources.filesystem import UNMARKED, FileSystem
 
 SCRATCH_VARIABLE = "ARDOISE_SCRATCH"
 
@@ -63,7 +63,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and read them back, through `spark` if that is given."""
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**UNMARKED).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

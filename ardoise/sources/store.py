@@ -27,7 +27,7 @@ from ardoise.operators.numbering import assign_surrogate_ids
 from ardoise.operators.rows import union_all
 from ardoise.schemas import LOADED_TABLES, Table
 from ardoise.session import concurrently
-from ardoise.sources.filesystem import FileSystem, lineage, literal
+from ardoise.sources.filesystem import UNMARKED, FileSystem, lineage, literal
 
 # A value, as text, for each of a table's `sections`.
 Section = tuple[str, ...]
@@ -253,7 +253,7 @@ class Store:
         folder, seen = self._files.new_folder(f"{table.name}/write=w"), Observation()
         rows = rows.observe(seen, F.count("*").alias("rows"), *map(_highest, ids))
         ordered = rows.sortWithinPartitions(*table.sections, *table.sort_by) if table.sort_by else rows
-        writer = ordered.write.partitionBy(*table.sections).options(**_OPTIONS[table.format])
+        writer = ordered.write.partitionBy(*table.sections).options(**UNMARKED, **_OPTIONS[table.format])
         concurrently(self.spark, [partial(writer.save, folder, table.format), *([self._highest_ids] if ids else [])])
         figures = seen.get
         if not figures["rows"]:
