@@ -12,9 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# White space in an armoured key, whose line ends are spelled out where it stands in a string of JSON or code.
+_GAP = r"(?:\s|\\[nr])"
+_ARMOUR_HEADER = r"[A-Za-z-]{1,20}: [^\r\n\\]{0,120}(?:[\r\n]|\\[nr])"
+
 # Patterns that both RE2 and Python read, whose first group is the candidate. Where two overlap, the earlier wins.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=])",
+    "private_key": (
+        rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----{_GAP}*(?:{_ARMOUR_HEADER}{_GAP}*){{0,4}}"
+        rf"([A-Za-z0-9+/](?:[A-Za-z0-9+/=]|{_GAP}){{30,}}[A-Za-z0-9+/=])"
+    ),
     "web_token": r"\b(eyJ[\w-]{8,200}\.eyJ[\w-]{8,}\.[\w-]{8,})",
     "provider_key": r"\b((?:AKIA|ASIA)[A-Z0-9]{16,}|(?:AIza|gh[oprsu]_|glpat-|[rs]k_live_|sk-|xox[abprs]-)[\w-]{16,})",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{3,})@",
@@ -38,6 +45,10 @@ _PATH_KINDS = (
     re.compile(r"docs?/|example|fixture|mock|readme|sample|test"),
     re.compile(r"dist/|lock|\.min\.|\.sum|vendor"),
 )
+# The formats that say by their first characters who issued them.
+_ISSUED = re.compile(f"{RULES['web_token']}|{RULES['provider_key']}", re.ASCII)
+# The whole name just before a value, such as `public_key`.
+_NAME = re.compile(r"([\w.-]*)\W*\Z")
 _WORD = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+(?![a-z])")
 _WORD_BUCKETS, _PATH_BUCKETS = 24, 8
 _LOWER, _UPPER, _DIGIT, _OTHER = range(4)
@@ -79,19 +90,25 @@ def find_candidates(texts: pa.Array, paths: pa.Array) -> Iterator[Candidate]:
 
 
 def describe(finding: Finding, dictionary: frozenset[str]) -> list[float]:
-    """A finding's features: length, character transitions, dictionary coverage, path and neighbouring words."""
+    """A finding's features: length, character transitions, dictionary coverage, path and neighbouring words.
+
+    Transitions alone cannot tell a provider's key from any other random string, so its format is a feature too.
+    """
     value, path = finding.value, finding.path.lower()
+    name = [word.lower() for word in _WORD.findall(_NAME.search(finding.before)[1])]
     before = [word.lower() for word in _WORD.findall(finding.before)[-3:]]
     after = [word.lower() for word in _WORD.findall(finding.after)[:1]]
     return [
         len(value),
         *_transitions(value),
+        bool(_ISSUED.match(value)),
         _coverage(value.lower(), dictionary),
         *(bool(kind.search(path)) for kind in _PATH_KINDS),
         *_hashed(_WORD.findall(path), _PATH_BUCKETS),
-        *(bool(cue.search(" ".join(words))) for cue in _CUES for words in (before, before[-1:])),
+        *(bool(cue.search(" ".join(words))) for cue in _CUES for words in (before, name, before[-1:])),
         finding.before.rstrip("\"' \t").endswith((":", "=", "=>")),
         finding.after.startswith("@"),
+        "PRIVATE KEY" in finding.after,
         *_hashed(before + after, _WORD_BUCKETS),
     ]
 

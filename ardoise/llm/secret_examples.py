@@ -26,6 +26,7 @@ _SECRET_NAMES = "access_key access_token api_key apiKey auth client_secret db_pa
 _HARMLESS_NAMES = "cache_key checksum commit digest etag hash id integrity md5 public_key request_id revision sha256"
 _ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "export {}='{}'", "{} = {}")
 _PREFIXES = ("AIza", "ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-")
+_KEY_LABELS = ("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
 _LIVE_PATHS = (".env", "config/production.yml", "deploy/values.yaml", "app/settings.py")
 _QUIET_PATHS = ("README.md", "docs/setup.md", "tests/fixtures.json", "package-lock.json")
 _BASE62, _HEX = string.ascii_letters + string.digits, "0123456789abcdef"
@@ -83,12 +84,18 @@ class _LineMaker:
             value = self._random_string(24)
             return value, f"Authorization: Bearer {value}"
         if kind == "private":
-            value = "\n".join(self._drawn(_BASE62 + "+/", 64, 64) for _ in range(self._random.randint(1, 6)))
-            return value, f"-----BEGIN PRIVATE KEY-----\n{value}\n-----END PRIVATE KEY-----"
+            return self._private_key()
         chosen = self._pick(self._prose).capitalize() + self._drawn(string.digits, 3, 4) + self._pick("!#$%")
         value = self._pick([chosen, self._drawn(_BASE62 + "!#%*", 8, 20), self._drawn(_BASE62, 8, 20)])
         return value, f"postgres://app:{value}@db/main" if kind == "url" else self._assigned(_SECRET_NAMES, value)
 
+    def _private_key(self) -> tuple[str, str]:
+        label, line_end = self._pick(_KEY_LABELS), self._pick(["\n", "\n", "\r\n", "\\n"])
+        encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{self._drawn(_HEX.upper(), 32, 32)}", ""]
+        headers = self._pick([[], [], encrypted, [f"Comment: {self._pick(self._prose)}", ""]])
+        value = line_end.join(self._drawn(_BASE62 + "+/", 64, 64) for _ in range(self._random.randint(1, 6)))
+        return value, line_end.join([f"-----BEGIN {label}-----", *headers, value, f"-----END {label}-----"])
+
     def _harmless(self) -> str:
         words = self._random.choices(self._pick([CODE_WORDS, self._prose]), k=self._random.randint(2, 5))
         name = self._pick(["_".join(words), "-".join(words), "_".join(words).upper(), "".join(map(str.title, words))])
