@@ -1,6 +1,7 @@
 """The directory's read queries, for one request or for a whole log of service calls at once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ardoise.operators.joins import lookup
 from ardoise.operators.numbering import number_rows
 from ardoise.operators.rows import top_rows
 from ardoise.schemas import FLAGS, PERIODS, REVIEWS, Table
+from ardoise.session import concurrently
 from ardoise.sources.scratch import materialize
 
 LISTED_COLUMNS = ["id_etab", "nom", "adresse", "rating"]
@@ -54,12 +56,13 @@ def answer_list_calls(calls: DataFrame, etab: DataFrame) -> DataFrame:
 
     Establishments are numbered once and cut into blocks, and a call reads the blocks that its page overlaps.
     """
-    numbered = number_rows(etab.select(*LISTED_COLUMNS), "position", ["id_etab"])
+    numbering = partial(number_rows, etab.select(*LISTED_COLUMNS), "position", ["id_etab"])
+    numbered, total = concurrently(etab.sparkSession, [numbering, etab.count])
     blocks = numbered.withColumn("block", F.ceil(F.col("position") / PAGE_SIZE))
     pages = (
         list_calls(calls)
         .where("valid")
-        .withColumn("last", F.least(F.col("page_skip").cast("bigint") + F.col("page_limit"), F.lit(etab.count())))
+        .withColumn("last", F.least(F.col("page_skip").cast("bigint") + F.col("page_limit"), F.lit(total)))
         .withColumn("blocks_before", F.floor(F.col("page_skip") / PAGE_SIZE))
     )
     overlaps = count_up(pages, F.ceil(F.col("last") / PAGE_SIZE) - F.col("blocks_before"), "nth")
@@ -106,7 +109,8 @@ def establishment_documents(
     from 1, so no row grows without bound and no child is left out. Arrays are in id order and never null.
     """
     nested = {"reviews": (REVIEWS, reviews), "opening_periods": (PERIODS, periods)}
-    first, second = (_in_parts(rows, table, name, children_per_part) for name, (table, rows) in nested.items())
+    steps = (partial(_in_parts, rows, table, name, children_per_part) for name, (table, rows) in nested.items())
+    first, second = concurrently(etab.sparkSession, steps)
     children = first.join(second, ["id_etab", "part"], "full")
     documents = with_options(etab, options).join(children, "id_etab", "left").fillna({"part": 1})
     return documents.withColumns({name: F.coalesce(name, F.array()) for name in nested})

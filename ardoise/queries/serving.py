@@ -1,10 +1,12 @@
 """Answering the service's read calls."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.plans import hours, serving
 from ardoise.schemas import ETAB, LOADED_TABLES, OPTIONS, PERIODS, REVIEWS, SERVICE_CALLS
-from ardoise.session import report
+from ardoise.session import concurrently, report
 from ardoise.sources.tables import Tables
 
 
@@ -12,8 +14,10 @@ def serve_establishment_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every list call with its page of establishments. Calls with negative paging are counted and rejected."""
     tables = Tables(spark, folder)
     calls = tables[SERVICE_CALLS]
-    report("list calls", {"rejected": serving.list_calls(calls).where("NOT valid").count()})
-    return serving.answer_list_calls(calls, tables[ETAB])
+    steps = partial(serving.answer_list_calls, calls, tables[ETAB]), serving.list_calls(calls).where("NOT valid").count
+    pages, rejected = concurrently(spark, steps)
+    report("list calls", {"rejected": rejected})
+    return pages
 
 
 def establishment_with_options(spark: SparkSession, folder: str) -> DataFrame:
