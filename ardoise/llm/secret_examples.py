@@ -1,7 +1,7 @@
 """Generated findings with known labels, to train the secret scanner on until reviewed ones exist.
 
 Every credential here is random and opens nothing. Each is set in a line as it would leak, among harmless strings
-that the same rules match: hashes, ids, placeholders, references to settings, and long names.
+that the same rules match: hashes, ids, placeholders, references to settings, long names and embedded images.
 """
 
 import base64
@@ -112,5 +112,12 @@ class _LineMaker:
                 self._pick([self._pick(_PREFIXES) + filler, "AKIA" + filler.upper()]),
                 f"postgres://app:{self._pick([reference, words[0], 'password'])}@db/main",
                 self._pick([name, f"https://example.org/{'/'.join(words)}/{self._drawn(_HEX, 0, 12)}"]),
+                self._bulk(),
             ]
         )
+
+    def _bulk(self) -> str:
+        """Harmless strings as long as keys and longer, so that length alone confirms nothing."""
+        image = "data:image/png;base64," + self._drawn(_BASE62 + "+/", 70, 600)
+        pattern = self._drawn(_BASE62 + "-_+/" * 4, 2, 8) * self._random.randint(12, 100)
+        return self._pick([image, pattern, self._assigned(_HARMLESS_NAMES, self._drawn(_HEX, 96, 128))])
