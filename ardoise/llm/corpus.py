@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.llm.bpe import Codec, build_codec, tokenizer_file
+from ardoise.llm.memory import bound_batches
 from ardoise.llm.packing import pack_documents
 from ardoise.llm.quality import train_quality
 from ardoise.llm.secret_examples import generated_findings
@@ -30,11 +31,14 @@ def is_held_out() -> Column:
 
 @dataclass(frozen=True)
 class Corpus:
-    """The tables in `folder`. Only those that a job reads have to be there."""
+    """The tables in `folder`. Only those that a job reads have to be there. Opening it applies `bound_batches`."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        bound_batches(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 

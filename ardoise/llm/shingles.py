@@ -26,6 +26,7 @@ from ardoise.llm.arrays import (
     sum_lists,
     window_hashes,
 )
+from ardoise.llm.memory import releasing
 from ardoise.llm.texts import split_words, text_slices
 from ardoise.session import shuffle_partitions
 
@@ -125,7 +126,7 @@ def _hot_shingles(sizes: DataFrame, least_uses: float) -> KeyIndex:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in releasing(batches):
         for rows in text_slices(batch["text"]):
             yield batch["doc_id"][rows].to_numpy(), *shingle_sets(batch["text"][rows], width)
 

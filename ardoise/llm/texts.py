@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.llm.arrays import changes, offsets_of
+from ardoise.llm.memory import releasing
 
 # A task's working arrays are some tens of times the text in hand. A longer text is handled whole.
 SLICE_BYTES = 3 * 2**20
@@ -40,7 +41,7 @@ def over_texts(function: Callable[..., pa.Array], returns: str, *more: Column) -
     """The column that `function` makes of the column `text` and any `more`, slice by slice and once per row."""
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in text_slices(columns[0]):
                 yield function(*(column[rows] for column in columns))
@@ -129,7 +130,7 @@ def frequent_words(docs: DataFrame, split: Callable[[pa.Array], Words], lengths:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in text_slices(batch["text"]):
                 words = split(batch["text"][rows])
                 sizes = pc.binary_length(words.distinct).to_numpy()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.llm.arrays import KeyIndex, as_lists, distinct, from_lists, owners_of, sum_lists, take_lists
+from ardoise.llm.memory import releasing
 from ardoise.llm.samples import labelled_sample
 from ardoise.llm.shingles import shingle_sets
 from ardoise.llm.subwords import plain_words, subwords
@@ -136,16 +137,16 @@ def _telling_subwords(sample: DataFrame, toxic_share: float, size: int) -> KeyIn
     """The `size` subwords whose uses depart most from the `toxic_share` of all words. A text counts a word once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in text_slices(batch["text"]):
                 words = plain_words(batch["text"][rows])
                 texts, codes = _distinct_in_text(words)
-                owners, hashes = map(np.concatenate, zip(*subwords(words.distinct)))
-                kinds, kind_of = np.unique(hashes, return_inverse=True)
                 labels = batch["label"][rows].to_numpy()[texts]
-                by_word = (np.bincount(codes[labels == label], None, len(words.distinct)) for label in (0, 1))
-                clean, toxic = (np.bincount(kind_of, uses[owners]).astype(np.int64) for uses in by_word)
-                yield pa.record_batch({"subword": kinds, "clean": clean, "toxic": toxic})
+                by_word = [np.bincount(codes[labels == label], None, len(words.distinct)) for label in (0, 1)]
+                for owners, hashes in subwords(words.distinct):
+                    kinds, kind_of = np.unique(hashes, return_inverse=True)
+                    clean, toxic = (np.bincount(kind_of, uses[owners]).astype(np.int64) for uses in by_word)
+                    yield pa.record_batch({"subword": kinds, "clean": clean, "toxic": toxic})
 
     def surprise(uses: Column, share: float) -> Column:
         return 2 * uses * F.log(F.greatest(uses, F.lit(1)) / ((clean + toxic) * share))
