@@ -6,15 +6,17 @@ it points and not for who points at it (Krishnan and Raj, "Web Spam Detection wi
 """
 
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.operators.joins import lookup
-from ardoise.sources.scratch import materialize
+from ardoise.sources.scratch import materialize, measure
 
 DAMPING = 0.85
-STEPS = 10
+# The most by which all scores together may differ from those of an endless walk.
+TOLERANCE = 1e-6
 
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -43,22 +45,41 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.where("source != '' AND target != '' AND source != target").distinct()
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
-    """The `trust` and `distrust` of each `host` within `steps` links of the `seeds`, a `host` and whether `trusted`.
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int | None = None) -> DataFrame:
+    """The `trust` and `distrust` that each `host` gets from the `seeds`, a `host` and whether `trusted`.
 
     Each seed starts one unit of its kind, so scores do not shrink as the graph grows. In a step, a host passes
     `damping` of its score on in equal shares; what reaches a dead end is lost. Repeated edges and seeds count once,
     and those with a null are ignored. A hub's edges are split over tasks, and shares are summed before each shuffle.
+
+    The walk goes on until the scores are within `TOLERANCE` of their limit, unless a number of `steps` is asked for.
+    What goes back and forth within a site fades slowly but evenly, by `damping` squared in two steps, so its rest is
+    added as a geometric series (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003). The *drift*
+    of the last step from that pattern bounds the error on any graph.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and below 1")
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, receiver)"
     walks = materialize(edges.select("source", "target").dropna().distinct().selectExpr(both_ways))
     giver = ["trusted", "host"]
     degrees = walks.groupBy(giver).agg((damping / F.count("*")).alias("share"))
     shares = materialize(lookup(walks, degrees, giver))
-    scores = restarts = materialize(seeds.select(giver).dropna().distinct().withColumn("score", F.lit(1 - damping)))
-    for _ in range(steps):
-        passed = lookup(shares, scores, giver).selectExpr("trusted", "receiver AS host", "score * share AS score")
-        scores = materialize(passed.unionByName(restarts).groupBy(giver).agg(F.sum("score").alias("score")))
+    starts = seeds.select(giver).dropna().distinct().withColumn("score", F.lit(1.0 - damping))
+    # `last` and `before` are what the last step and the one before it added to a score.
+    scores = materialize(starts.selectExpr("*", "score AS last", "0D AS before"))
+    fading = damping**2
+    for step in count(1) if steps is None else range(1, steps + 1):
+        given = lookup(shares, scores.where("last > 0"), giver)
+        passed = given.selectExpr("trusted", "receiver AS host", "last * share AS last")
+        passed = passed.selectExpr("*", "last AS score", "0D AS before", "last AS drift")
+        held = scores.withColumns({"last": F.lit(0.0), "before": F.col("last"), "drift": -fading * F.col("before")})
+        sums = (F.sum(name).alias(name) for name in ("score", "last", "before", "drift"))
+        scores, seen = measure(passed.unionByName(held).groupBy(giver).agg(*sums), drift=F.sum(F.abs("drift")))
+        error = (seen["drift"] or 0) * damping / ((1 - damping) * (1 - fading))
+        if steps is None and step >= 2 and error <= TOLERANCE:
+            rest = (F.col("last") + F.col("before")) * fading / (1 - fading)
+            scores = scores.withColumn("score", F.col("score") + rest)
+            break
     kinds = {"trust": F.col("trusted"), "distrust": ~F.col("trusted")}
     # Rounding keeps the order in which Spark happened to add the shares from deciding a tie.
     totals = (F.round(F.sum(F.col("score") * kind.cast("int")), 12).alias(name) for name, kind in kinds.items())

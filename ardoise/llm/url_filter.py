@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.llm.link_graph import STEPS, host_edges, host_of, path_of, propagate
+from ardoise.llm.link_graph import host_edges, host_of, path_of, propagate
 from ardoise.operators.joins import lookup
 from ardoise.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def judge_urls(
     rules: Sequence[Rule],
     seeds: DataFrame | None = None,
     least_distrust: float = LEAST_DISTRUST,
-    steps: int = STEPS,
+    steps: int | None = None,
 ) -> DataFrame:
     """For each page: `page_id`, `host`, `path`, the `rule` that fits, the `verdict`, `trust` and `distrust`.
 

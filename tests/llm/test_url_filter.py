@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from ardoise.llm.link_graph import host_edges, propagate
+from ardoise.llm.link_graph import TOLERANCE, host_edges, propagate
 from ardoise.llm.queries import URL_RULES
 from ardoise.llm.url_filter import Rule, judge_urls
 from tests.compare import tuples_of
@@ -85,5 +85,26 @@ def test_scores_equal_a_matrix_iteration(spark):
         assert [found[host][name] if host in found else 0 for host in range(40)] == pytest.approx(scores, abs=1e-11)
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = spark.createDataFrame([(at, *linking(f"h{at}.test", f"h{at - 1}.test")) for at in range(1, 19)], PAGES)
+    judged = tuples_of(judge_urls(pages, [Rule("block", "h0.test", "/")]), "page_id", "verdict", "distrust")
+    assert judged == [(at, "block" if at <= 16 else "allow", pytest.approx(0.15 * 0.85**at)) for at in range(1, 19)]
+
+
+@pytest.mark.parametrize(
+    ("edges", "damping"), [("01 10 02 20 03 30", 0.85), ("01 12 20 23", 0.4)], ids=["site", "ring with a dead end"]
+)
+def test_scores_are_those_of_an_endless_walk(spark, edges, damping):
+    graph = spark.createDataFrame(list(map(tuple, edges.split())), "source string, target string")
+    seeds = spark.createDataFrame([("1", True), ("3", False)], "host string, trusted boolean")
+    found = sorted(propagate(graph, seeds, damping).collect())
+
+    links = np.array([[f"{source}{target}" in edges for target in range(4)] for source in range(4)])
+    for name, walk, start in (("trust", links, 1), ("distrust", links.T, 3)):
+        passing = damping * walk.T / np.maximum(walk.sum(axis=1), 1)
+        limit = np.linalg.solve(np.eye(4) - passing, (1 - damping) * np.eye(4)[start])
+        assert np.abs(limit - [row[name] for row in found]).sum() <= TOLERANCE
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), [], steps=1).isEmpty()
