@@ -4,26 +4,28 @@ A sequence has three capacities: tokens, documents, and attention cost, which is
 lengths when attention stays within a document. Pieces are placed longest first, each in the sequence that scores
 best among those with room in all three (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011).
 
-Pieces are hashed into groups of a fixed size that are packed independently. Every group is a random draw of the
-corpus, so none is hot, and splitting costs about one partly filled sequence in several thousand.
+The result is that of one best fit over all pieces. Pieces of one length are alike, so the layout is planned from the
+count of each length, a table whose size does not grow with the corpus. Each piece then finds its place in the plan
+by its turn among those of its length.
 """
 
 import math
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.llm.arrays import as_lists, from_lists, offsets_of, spans
 from ardoise.llm.bpe import Codec
 from ardoise.llm.texts import over_texts
-from ardoise.session import shuffle_partitions
-from ardoise.sources.scratch import measure
+from ardoise.operators.joins import lookup
+from ardoise.sources.scratch import materialize
 
 PIECES_PER_GROUP = 8192
 
@@ -56,6 +58,20 @@ class Packing:
         return min(self.tokens, math.isqrt(int(self.capacity[2])))
 
 
+class Placement(NamedTuple):
+    """The pieces of a `length` with turns `first` to `last` go, `each` at a time, to the sequences from `sequence` on.
+
+    All of these sequences hold `filled` tokens by then.
+    """
+
+    length: int
+    first: int
+    last: int
+    each: int
+    sequence: int
+    filled: int
+
+
 def cut_pieces(docs: DataFrame, codec: Codec, length: int, end_id: int, with_ids: bool = True) -> DataFrame:
     """Encode each document, add `end_id`, and cut it into pieces of `length` ids, of which the last may be shorter.
 
@@ -83,28 +99,31 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing(), group_size: int
     """Add a `sequence_id`, and an `offset` that is gapless from 0, to rows with a `length`.
 
     Every row is placed, repeated ones each time, and a null length takes no tokens. Equal lengths are placed in the
-    order in which they were read. A piece that no sequence could hold is an error.
+    order in which they were read. A piece that no sequence could hold is an error. The pieces of a length look up
+    their places in groups of `group_size`, so that no length is a hot key; the result does not depend on it.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    # The row numbers are written, so a retried task finds the same groups in the same order.
-    numbered, seen = measure(
-        pieces.withColumn("offset", F.monotonically_increasing_id()), rows=F.count("*"), longest=F.max("length")
+    numbered, stretches = _in_stretches(pieces)
+    counts = sorted(map(tuple, stretches.groupBy("_length").sum("rows").collect()), reverse=True)
+    if counts and counts[0][0] > packing.longest_piece:
+        raise ValueError(f"a piece of {counts[0][0]} tokens fits no sequence")
+    planned = np.fromiter(plan_best_fit(counts, packing), (np.int64, len(Placement._fields)))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), [f"_{name}" for name in Placement._fields]))
+    # The plan is put in terms of row numbers first, so that the pieces, which may be large, are joined only once.
+    slots = (
+        stretches.join(F.broadcast(plan), "_length")
+        .selectExpr("*", "greatest(low, _first - _shift) AS _low", "least(low + rows - 1, _last - _shift) AS _high")
+        .where("_low <= _high")
+        .selectExpr("*", f"explode(sequence(_low DIV {group_size}, _high DIV {group_size})) AS _group")
+        .drop("low", "rows")
+    )
+    grouped = numbered.selectExpr("*", f"_row DIV {group_size} AS _group")
+    placed = lookup(grouped, slots, ["_length", "_group"]).where("_row BETWEEN _low AND _high")
+    return placed.select(
+        *pieces.columns,
+        F.expr("_sequence + (_row + _shift - _first) DIV _each AS sequence_id"),
+        F.expr("_filled + (_row + _shift - _first) % _each * _length AS offset"),
     )
-    if (seen["longest"] or 0) > packing.longest_piece:
-        raise ValueError(f"a piece of {seen['longest']} tokens fits no sequence")
-    groups = max(math.ceil(seen["rows"] / group_size), 1)
-    grouped = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), F.lit(groups)))
-
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("offset", "ascending")])
-        sequences, offsets = best_fit(group["length"].fill_null(0).to_numpy(), packing)
-        ids = sequences * groups + group["sequence_id"][0].as_py()
-        rest = group.drop_columns(["offset", "sequence_id"])
-        return rest.append_column("offset", [offsets]).append_column("sequence_id", [ids])
-
-    spread = grouped.repartition(shuffle_partitions(pieces.sparkSession), "sequence_id")
-    packed = spread.groupBy("sequence_id").applyInArrow(pack, grouped.schema)
-    return packed.select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(
@@ -125,20 +144,66 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def best_fit(lengths: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each piece, placed in the given order. Ties go to the oldest sequence."""
-    capacity = packing.capacity
-    weights = np.array(packing.weights) / capacity**2
-    room = np.repeat(capacity[:, None], len(lengths), axis=1)
+    room = np.repeat(packing.capacity[:, None], len(lengths), axis=1)
     sequences, offsets, opened = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
     for piece, length in enumerate(lengths.tolist()):
         demand = np.array([length, 1, length * length], np.float64)
-        fitting = np.flatnonzero((room[:, :opened] >= demand[:, None]).all(axis=0))
-        free = room.take(fitting, axis=1)
-        if not len(fitting):
+        if (chosen := _best_room(room[:, :opened], demand, packing)) is None:
             chosen, opened = opened, opened + 1
-        elif packing.rule == "norm":
-            chosen = fitting[(weights @ (free - demand[:, None]) ** 2).argmin()]
-        else:
-            chosen = fitting[((weights * demand) @ free).argmax()]
         sequences[piece], offsets[piece] = chosen, packing.tokens - room[0, chosen]
         room[:, chosen] -= demand
     return sequences, offsets
+
+
+def plan_best_fit(counts: Iterable[tuple[int, int]], packing: Packing) -> Iterator[Placement]:
+    """What `best_fit` does with so many pieces of each length, without going through them one by one.
+
+    Neighbouring sequences with the same contents form a run, and take their pieces in one step. A run is split only
+    where the pieces of a length give out, so there are at most two runs for each length.
+    """
+    room, bounds = np.empty((3, 0)), [0]
+    for length, count in counts:
+        demand, turn = np.array([length, 1, length * length], np.float64), 0
+        # By `dot`, a piece makes its sequence a worse choice for the next one. Otherwise it stays the best until full.
+        takes_turns = packing.rule == "dot" and np.dot(packing.weights, demand) > 0
+        while left := count - turn:
+            run = _best_room(room, demand, packing)
+            free = packing.capacity if run is None else room[:, run]
+            fitting = int((free[demand > 0] // demand[demand > 0]).min())
+            each = 1 if takes_turns and run is not None else min(fitting, left)
+            if run is None:
+                run = room.shape[1]
+            end = bounds[run] + left // each
+            if run == room.shape[1] or end < bounds[run + 1]:
+                room = np.insert(room, run, free, axis=1)
+                bounds.insert(run + 1, end)
+            placed = each * (bounds[run + 1] - bounds[run])
+            yield Placement(length, turn, turn + placed - 1, each, bounds[run], packing.tokens - int(room[0, run]))
+            room[:, run] -= each * demand
+            turn += placed
+
+
+def _best_room(room: np.ndarray, demand: np.ndarray, packing: Packing) -> int | None:
+    """The first of the columns of `room` that suit `demand` best, or None if it fits in none."""
+    fitting = np.flatnonzero((room >= demand[:, None]).all(axis=0))
+    if not len(fitting):
+        return None
+    weights, free = np.array(packing.weights) / packing.capacity**2, room.take(fitting, axis=1)
+    if packing.rule == "norm":
+        return int(fitting[(weights @ (free - demand[:, None]) ** 2).argmin()])
+    return int(fitting[((weights * demand) @ free).argmax()])
+
+
+def _in_stretches(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces with a `_length` and a `_row` number, and the stretches of so many `rows` of one length from `low` on.
+
+    A row number plus its stretch's `_shift` is the piece's turn, from 0, among all those of its length.
+    """
+    row = F.monotonically_increasing_id()
+    read = pieces.withColumns({"_length": F.zeroifnull("length").cast("bigint"), "_row": row})
+    in_order = read.sortWithinPartitions("_length", "_row").withColumns({"_row": row, "_part": F.spark_partition_id()})
+    # The row numbers are written, so a retried task finds the same turns.
+    numbered = materialize(in_order)
+    stretches = numbered.groupBy("_length", "_part").agg(F.count("*").alias("rows"), F.min("_row").alias("low"))
+    earlier = F.sum("rows").over(Window.partitionBy("_length").orderBy("_part")) - F.col("rows")
+    return numbered, materialize(stretches.withColumn("_shift", earlier - F.col("low")).drop("_part"))

@@ -76,6 +76,17 @@ def test_a_group_costs_at_most_a_sequence_even_if_a_third_of_the_rows_are_one_ro
     assert undivided <= 1.003 * sum(length for _, length in rows) / 2048
 
 
+@pytest.mark.parametrize("packing", [Packing(), *PACKINGS], ids=["default", "norm", "dot"])
+def test_the_layout_is_that_of_one_best_fit_over_all_pieces(spark, packing):
+    chance = random.Random(2)
+    lengths = [chance.choice([chance.randint(0, packing.longest_piece), 7, 30]) for _ in range(1500)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id bigint, length bigint")
+    packed = pack_pieces(pieces, packing, group_size=100)
+    order = np.argsort(np.negative(lengths), kind="stable")
+    expected = zip(order, *best_fit(np.array(lengths)[order], packing))
+    assert sorted(tuples_of(packed, "doc_id", "sequence_id", "offset")) == sorted(expected)
+
+
 def test_empty_tables_null_lengths_and_oversized_pieces(spark, codec):
     assert pack_documents(documents(spark, []), codec, 0).isEmpty()
     lengths = spark.createDataFrame([(None,), (5,)], "length bigint")
