@@ -1,23 +1,22 @@
 """Free-text search over all that is written about the establishments, for a whole log of searches at once.
 
 Ranking is BM25 (Robertson and Zaragoza, 2009), and the answers are those that scoring every establishment would give.
-A common word should not pair every search with every establishment, so work is skipped as in MaxScore (Turtle and
-Flood, 1995). Each word nominates its *champions*, the establishments in which it weighs most. The best nominees set a
-*floor*, a score that the last answer is sure to reach. Every establishment that could reach it too is then scored.
+Each word keeps its *champions*, the establishments in which it weighs most. They give a search its first *floor*, a
+score that its last answer is sure to reach, and `operators.ranking` finds the best of all that reach it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import words
-from ardoise.operators.expansion import fan_out
 from ardoise.operators.joins import lookup
+from ardoise.operators.ranking import best_matches
 from ardoise.operators.rows import top_rows
 from ardoise.plans.profiles import word_counts
 from ardoise.plans.reviews import unblocked
 from ardoise.schemas import ETAB, REVIEWS, TOMBSTONE, Table
 from ardoise.session import Counts, concurrently, report
-from ardoise.sources.scratch import materialize, measure, scratch_scope
+from ardoise.sources.scratch import materialize, measure, scratch_scope, shuffles_released
 from ardoise.sources.store import Store
 
 POSTINGS = Table("search_postings", {"word": "string", "id_etab": "bigint", "weight": "bigint"})
@@ -26,9 +25,8 @@ CHAMPIONS = Table("search_champions", POSTINGS.columns)
 STANDBYS = Table("search_standbys", {"id_etab": "bigint"})
 
 ANSWERS = 10
-# More champions and nominees raise the floor, and so save work. They do not change which matches are returned.
+# Answers up to this length start with a floor, which saves work. It does not change which matches are returned.
 CHAMPIONS_PER_WORD = 100
-NOMINEES_PER_ANSWER = 5
 # BM25's k1 and b. Both are low, so that having all the words counts for more than repeating one or being brief.
 SATURATION, LENGTH_PENALTY = 0.5, 0.3
 # Weights are whole millionths, so their sum does not depend on the order of adding.
@@ -38,8 +36,9 @@ UNIT = 1_000_000
 def build_index(store: Store) -> Counts:
     """Index each establishment's name, address, descriptions and unerased reviews. Run it again after an erasure."""
     described = store.read(ETAB).withColumn("description", F.concat_ws(" ", "nom", "adresse", "description"))
-    with scratch_scope(), store.transaction():
-        counts = materialize(word_counts(described, unblocked(store.read(REVIEWS), store.read(TOMBSTONE))))
+    with scratch_scope(), shuffles_released(store.spark), store.transaction():
+        reviews = materialize(unblocked(store.read(REVIEWS), store.read(TOMBSTONE)).select("id_etab", "original_text"))
+        counts = materialize(word_counts(described, reviews))
         lengths, seen = measure(
             counts.groupBy("id_etab").agg(F.sum("n").alias("length")), indexed=F.count("*"), mean=F.avg("length")
         )
@@ -64,39 +63,18 @@ def answer_searches(calls: DataFrame, store: Store, limit: int = ANSWERS) -> Dat
         raise LookupError(f"no search index has been built in {store.root}")
     worded = calls.select("call_id", F.array_sort(F.array_distinct(words("query_text"))).alias("words")).distinct()
     searches = materialize(worded.withColumn("search", F.unhex(F.md5(F.array_join("words", " ")))))
-    postings, champions = store.read(POSTINGS), store.read(CHAMPIONS)
-    ceilings = champions.groupBy("word").agg(F.max("weight").alias("ceiling"))
+    champions = top_rows(store.read(CHAMPIONS).distinct(), ["word"], [F.desc("weight")], limit)
+    floors = champions.groupBy("word").agg(F.max(F.when(F.col("rank") == limit, F.col("weight"))).alias("floor"))
     asked = searches.select("search", F.explode("words").alias("word")).distinct()
-    terms = materialize(lookup(asked, ceilings, "word"))
-    answered = terms.select("search").distinct()
-    report("search", {"unanswered": lookup(searches, answered, "search", "left_anti").count()})
+    terms = lookup(asked, floors, "word").groupBy("search")
+    answered = materialize(terms.agg(F.collect_list("word").alias("words"), F.max("floor").alias("floor")))
+    report("search", {"unanswered": lookup(searches, answered.select("search"), "search", "left_anti").count()})
 
-    def weights_of(pairs: DataFrame) -> DataFrame:
-        wanted = lookup(pairs.select("search", "id_etab"), terms, "search")
-        return lookup(wanted, postings, ["word", "id_etab"]).select("search", "id_etab", "weight")
-
-    nominees = _best(lookup(terms, champions, "word"), NOMINEES_PER_ANSWER * limit)
-    floors = _best(weights_of(nominees), limit).where(F.col("rank") == limit).selectExpr("search", "total AS floor")
+    matches = best_matches(answered, store.read(POSTINGS).withColumnRenamed("id_etab", "id"), limit)
     standbys = store.read(STANDBYS).orderBy("id_etab").limit(limit).agg(F.collect_list("id_etab")).scalar()
     fillers = answered.withColumn("ids", standbys).select("search", F.explode("ids"), F.lit(0))
-    answers = _best(weights_of(_contenders(terms, floors, postings)).union(fillers), limit)
+    filled = matches.selectExpr("search", "id AS id_etab", "total").union(fillers)
+    totals = filled.groupBy("search", "id_etab").agg(F.max("total").alias("total"))
+    answers = top_rows(totals, ["search"], [F.desc("total"), "id_etab"], limit)
     score = (F.col("total") / UNIT).alias("score")
     return lookup(searches, answers, "search").select("call_id", "rank", "id_etab", score)
-
-
-def _best(weights: DataFrame, count: int) -> DataFrame:
-    totals = weights.groupBy("search", "id_etab").agg(F.sum("weight").alias("total"))
-    return top_rows(totals, ["search"], [F.desc("total"), "id_etab"], count)
-
-
-def _contenders(terms: DataFrame, floors: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each `search` with every `id_etab` that could reach its floor, or with all its matches if it has no floor.
-
-    The words of a search go in order of their `ceiling`, the most that they weigh anywhere, so the rare ones come
-    first. An establishment scores at most its weight for the first word that it has, plus the later words' ceilings.
-    """
-    later = Window.partitionBy("search").orderBy(F.desc("ceiling"), "word").rowsBetween(1, Window.unboundedFollowing)
-    needed = F.zeroifnull("floor") - F.zeroifnull(F.sum("ceiling").over(later))
-    bounded = lookup(terms, floors, "search", "left").withColumn("needed", needed)
-    leads = materialize(bounded.where("ceiling >= needed").select("search", "word", "needed"))
-    return fan_out(leads, postings, "word").where("weight >= needed").select("search", "id_etab").distinct()

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 from ardoise.learning.search_index import CHAMPIONS_PER_WORD, POSTINGS, UNIT, answer_searches, build_index
 from ardoise.schemas import ETAB, REVIEWS, SEARCH_CALLS, TOMBSTONE
 from tests.compare import tuples_of
+from tests.faults import session_settings
 
 
 def indexed(tables, descriptions, texts):
@@ -17,6 +19,23 @@ def indexed(tables, descriptions, texts):
     return inputs[SEARCH_CALLS], store
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_common_words_do_not_send_every_matching_pair_through_a_shuffle(spark, tables):
+    vocabulary = "bar pizza vin midi soir mer four bio pain sel riz eau".split()
+    texts, holders = [" ".join(asked) for asked in combinations(vocabulary, 4)], 2000
+    calls, store = indexed(tables, [" ".join(vocabulary)] * holders, texts)
+    before = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = tuples_of(answer_searches(calls, store), "rank", "id_etab")
+    assert Counter(answers) == {(rank, rank): len(texts) for rank in range(1, 11)}
+    assert 0 < shuffled_bytes(spark) - before < len(texts) * holders
+
+
 def test_the_best_match_need_not_be_a_champion_of_any_word(tables):
     descriptions = ["pizza", "terrasse"] * (CHAMPIONS_PER_WORD + 1) + ["pizza terrasse"]
     answers = answer_searches(*indexed(tables, descriptions, ["pizza terrasse"]))
