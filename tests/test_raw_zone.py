@@ -91,6 +91,30 @@ def test_an_import_reads_each_file_once_and_goes_on_after_a_stop(spark, storage,
     assert tuples_of(zone.files(PLACE_SOURCE), "file_path", "body") == sorted((files | late).items())
 
 
+def test_an_import_takes_far_fewer_tasks_than_it_has_files(spark, storage, zone):
+    loose, tracker = LooseFiles(spark, storage[1]), spark.sparkContext.statusTracker()
+    files, before = {}, set(tracker.getJobIdsForGroup())
+    for arrival in ("early", "late"):
+        new = {f"raw/API_google/2025-01-01/{'_' * (n % 10 == 0)}{arrival}{n}.json": str(n) for n in range(500)}
+        lay_out(new, storage[0])
+        files |= new
+        assert import_files(loose, zone)[PLACE_SOURCE] == {"found": len(files), "added": 500, "unusable": 500}
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - before for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) < len(files) / 5
+    assert tuples_of(zone.files(PLACE_SOURCE), "file_path", "body") == sorted(files.items())
+
+
+def test_a_folder_larger_than_a_batch_gives_each_sound_file_once(spark, storage, zone):
+    loose, files = LooseFiles(spark, storage[1]), {}
+    strays = ("notes.txt", ".json", "below/a.json", "k=v/a.json")
+    lay_out({f"raw/API_google/2025-01-01/{name}": "{}" for name in strays}, storage[0])
+    for keys in (("a", "_b=c", "_metadata"), ("d", ".e", "f")):
+        files |= {f"raw/API_google/2025-01-01/{key}.json": key for key in keys}
+        lay_out(files, storage[0])
+        assert import_files(loose, zone, files_per_batch=2)[PLACE_SOURCE]["added"] == 3
+    assert tuples_of(zone.files(PLACE_SOURCE), "file_path", "body") == sorted(files.items())
+
+
 def test_a_scan_writes_no_clear_author(spark, tables):
     zone = tables(place_files=[snapshot("a", 1, "p", reviews=[review("Quentin", "Bof")])]).raw_zone()
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
