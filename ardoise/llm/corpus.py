@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.llm.bpe import Codec, build_codec, tokenizer_file
-from ardoise.llm.memory import bound_batches
 from ardoise.llm.packing import pack_documents
 from ardoise.llm.quality import train_quality
 from ardoise.llm.secret_examples import generated_findings
 from ardoise.llm.secret_scan import SecretModel, corpus_dictionary, train_secret_model
 from ardoise.llm.toxicity import ToxicityModel, train_toxicity
 from ardoise.llm.trees import Trees
+from ardoise.session import bound_batches
 
 BPE_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0

@@ -1,4 +1,4 @@
-"""Keeping down what an executor holds outside Spark's heap: Arrow batches, and its Python workers."""
+"""Keeping down what an executor's Python workers hold between tasks."""
 
 import ctypes
 import platform
@@ -6,23 +6,9 @@ from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-BATCH_BYTES = 6 * 2**20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python `BATCH_BYTES` at a time, unless the session names a size of its own.
-
-    A batch is held several times over on its way. A longer row still travels whole, and no result depends on this.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
 
 def releasing(batches: Iterable[T]) -> Iterator[T]:
     """A task's batches. After the last, freed memory goes back to the system, or the idle worker would keep it."""

@@ -2,7 +2,8 @@
 
 import pyarrow as pa
 
-from ardoise.llm.memory import BATCH_BYTES, bound_batches, releasing
+from ardoise.llm.memory import releasing
+from ardoise.session import BATCH_BYTES, bound_batches
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
