refresh_directory: search the reviews once when erasing

Symptom: An erasure read and shuffled the whole reviews table three times: to count the matches, to find their sections, and to rewrite those.
Evidence: At ten times sf0.1, finding the sections read 544,671 rows and shuffled 37.2 MB to learn what the count just before it had already written down.
Fix: Store.delete accepts a tally of the matching rows, and the erasure hands it the one it has. Sections without an erased review are still left alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1172 -> 794 s, shuffle 5.97 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.32 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 4414 -> 3066 s, shuffle 44.15 -> 40.39 GB, spill 0.26 -> 0.26 GB, read 27.39 -> 25.86 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 1779 -> 1779 MB; with hot keys, at 1 GB of input CPU 901 -> 1098 s, shuffle 6.10 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.36 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -47,10 +47,11 @@ class Written:
     count: int
 
 
-def sections_of(table: Table, rows: DataFrame) -> dict[Section, int]:
-    """The sections that rows fall in, each with its number of rows."""
+def sections_of(table: Table, rows: DataFrame, weight: str | None = None) -> dict[Section, int]:
+    """The sections that rows fall in, each with its number of rows or with the sum of their `weight`."""
     values = (F.expr(f"coalesce(string({rule}), '')") for rule in table.sections.values())
-    return {tuple(section): count for *section, count in rows.groupBy(*values).count().collect() if count}
+    counted = rows.groupBy(*values).agg(F.sum(weight) if weight else F.count("*"))
+    return {tuple(section): count for *section, count in counted.collect() if count}
 
 
 class Store:
@@ -195,9 +196,13 @@ class Store:
         fresh = rows.select(*table.columns)
         return self.rewrite(table, keys, lambda held: absent_from(held, keys).unionByName(fresh))
 
-    def delete(self, table: Table, keys: DataFrame) -> int:
-        """Delete the rows that equal a row of `keys` in its columns, and return their number."""
-        matches = self._matches(table, keys)
+    def delete(self, table: Table, keys: DataFrame, tally: DataFrame | None = None) -> int:
+        """Delete the rows that equal a row of `keys` in its columns, and return their number.
+
+        A caller that has counted them already spares the table a search by giving its `tally`: the `n_rows` stored
+        for all of `keys` at least, by their columns and those that tell a section.
+        """
+        matches = self._matches(table, keys, tally)
         if folders := self.paths(table, matches):
             self._write(table, absent_from(self._scan(table, folders), keys), replaces=lambda written: folders)
         return sum(matches.values())
@@ -222,10 +227,12 @@ class Store:
             return reader.load(patterns, basePath=f"{self.root}/{table.name}").select(*table.columns)
         return reader.load(patterns)
 
-    def _matches(self, table: Table, keys: DataFrame) -> dict[Section, int]:
+    def _matches(self, table: Table, keys: DataFrame, tally: DataFrame | None = None) -> dict[Section, int]:
         """How many rows each section has that equal one of `keys`. Keys that imply a section are sought only there."""
         if not self.paths(table):
             return {}
+        if tally is not None:
+            return sections_of(table, present_in(tally, keys), "n_rows")
         implied = sections_of(table, keys) if table.is_placed_by(keys.columns) else None
         return sections_of(table, present_in(self.read(table, implied), keys))
 
