@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ardoise.plans import raw_upkeep
+from ardoise.plans import acquisition, raw_upkeep
 from ardoise.plans.raw_import import import_files
 from ardoise.plans.refresh import acquire
 from ardoise.schemas import LISTING_SOURCE, PLACE_FILES, PLACE_SOURCE, SERVICE_CALLS, TOMBSTONE
@@ -154,6 +154,38 @@ def test_landing_writes_whole_documents_and_only_what_is_missing(tables, zone):
     assert json.loads(listed) == {"nom": "#Bar", "adresse": "Tours", "tel": ["02"], "description": None}
 
 
+@pytest.fixture
+def partly_landed(tables):
+    """Businesses that have landed in both sources, in either and in none, and one without a file key."""
+    keys = {name: f"{name}_-_Tours-_-bar" for name in "ABCD"}
+    shown = {**page(results(*(item(name, "Tours") for name in "ABCD"))), "page_id": 1}
+    return tables(
+        result_pages=[shown, shown, page(results(item("E", "Tours")), activity=None), page(None)],
+        place_searches=[search(f"{name} Tours", [name]) for name in "ABCD"],
+        place_details=[details(name, document(name, name)) for name in "ABCD"],
+        listing_files=[*(listing(keys[name], 1) for name in "AAB"), listing(keys["D"], 2)],
+        place_files=[snapshot(keys[name], 1, name) for name in "AC"],
+    )
+
+
+def test_each_source_lands_what_it_lacks(partly_landed):
+    landing = acquire(partly_landed, partly_landed.raw_zone())
+    assert landing.counts == {"existing": 4, "landed": 5, "rejected": 1}
+    assert tuples_of(landing.records, "nom", "source", "google_place_id") == [
+        ("B", PLACE_SOURCE, "places/B"),
+        ("C", LISTING_SOURCE, None),
+        ("D", PLACE_SOURCE, "places/D"),
+        ("D", LISTING_SOURCE, None),
+    ]
+
+
+def test_a_business_is_staged_once_for_both_sources(partly_landed, monkeypatch):
+    staged, measure = [], acquisition.measure
+    monkeypatch.setattr(acquisition, "measure", lambda rows, **sums: staged.append(rows) or measure(rows, **sums))
+    acquire(partly_landed, partly_landed.raw_zone())
+    assert [rows.count() for rows in staged] == [5]
+
+
 def test_compacting_a_date_again_leaves_the_others_untouched(tables, zone):
     files = [snapshot("a", 1, "p"), snapshot("a", 2, "p"), raw_file(PLACE_SOURCE, "broken", 2, "{")]
     assert raw_upkeep.compact(tables(place_files=files).raw_zone(), zone) == {"read": 3, "written": 2, "left_out": 1}
