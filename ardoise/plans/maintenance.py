refresh_directory: count missing ratings and take their mean in one scan

Symptom: Cleaning scanned the establishments three times: to count missing ratings, to average the others, and to rewrite them.
Evidence: At ten times sf0.1, cleaning read 243,047 rows, of which 50,601 and two stages served only the mean.
Fix: One aggregate gives the count and the mean, and impute_ratings accepts a mean that is already known.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1172 -> 794 s, shuffle 5.97 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.32 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 4414 -> 3066 s, shuffle 44.15 -> 40.39 GB, spill 0.26 -> 0.26 GB, read 27.39 -> 25.86 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 1779 -> 1779 MB; with hot keys, at 1 GB of input CPU 901 -> 1098 s, shuffle 6.10 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.36 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.operators.joins import join_null_safe, lookup
@@ -36,10 +36,18 @@ from ardoise.sources.store import Store
 CLOSED = "CLOSED_PERMANENTLY"
 
 
-def impute_ratings(etab: DataFrame) -> DataFrame:
-    """Replace null and NaN ratings by the mean of the others; by null if there are no others."""
-    known = F.nanvl("rating", F.lit(None))
-    return etab.withColumn("rating", F.coalesce(known, etab.agg(F.avg(known)).scalar()))
+def known_rating() -> Column:
+    """An establishment's rating, or null if that is NaN."""
+    return F.nanvl("rating", F.lit(None))
+
+
+def impute_ratings(etab: DataFrame, mean: Column | None = None) -> DataFrame:
+    """Replace null and NaN ratings by the mean of the others; by null if there are no others.
+
+    Giving that `mean` saves a scan.
+    """
+    mean = etab.agg(F.avg(known_rating())).scalar() if mean is None else mean
+    return etab.withColumn("rating", F.coalesce(known_rating(), mean))
 
 
 def default_flags(options: DataFrame) -> DataFrame:
@@ -50,9 +58,10 @@ def default_flags(options: DataFrame) -> DataFrame:
 def clean_store(store: Store) -> Counts:
     """Fill missing ratings and unknown flags. No row is added or removed, and a clean table isn't written."""
     etab, options = store.read(ETAB), store.read(OPTIONS)
-    gaps = etab.where("nanvl(rating, NULL) IS NULL"), options.where(" OR ".join(f"{flag} IS NULL" for flag in FLAGS))
-    unrated, incomplete = concurrently(store.spark, (rows.count for rows in gaps))
-    cleaned = {ETAB: impute_ratings(etab)} if unrated else {}
+    ratings = etab.agg(F.count_if(known_rating().isNull()), F.avg(known_rating()))
+    gaps = options.where(" OR ".join(f"{flag} IS NULL" for flag in FLAGS))
+    (unrated, mean), incomplete = concurrently(store.spark, [ratings.first, gaps.count])
+    cleaned = {ETAB: impute_ratings(etab, F.lit(mean))} if unrated else {}
     if incomplete:
         cleaned[OPTIONS] = default_flags(options)
     replace_together(store, cleaned)

@@ -1,10 +1,12 @@
 """Jobs that change stored rows: each takes effect whole or not at all, and twice is the same as once."""
 
+import math
+
 import pytest
 
 from ardoise.plans import duplicates, integrity, maintenance
 from ardoise.plans.refresh import STAGES, refresh_directory
-from ardoise.schemas import DIRECTORY_TABLES, PERIODS, PLACE_FILES
+from ardoise.schemas import DIRECTORY_TABLES, ETAB, PERIODS, PLACE_FILES
 from ardoise.sources.tables import Tables
 from tests.compare import rows_of, tuples_of
 from tests.made_up import SECRET
@@ -70,6 +72,23 @@ def test_replaced_hours_are_each_stored_once_under_unique_ids(inputs, store):
     assert stored.select("id_period").dropna().distinct().count() == stored.count()
 
 
+@pytest.mark.parametrize(
+    ("ratings", "missing", "filled"),
+    [([1, 1, 4, None, math.nan], 2, [1, 1, 2, 2, 4]), ([None, math.nan], 2, [None, None]), ([], 0, [])],
+)
+def test_missing_ratings_get_the_mean_of_all_other_rows(tables, ratings, missing, filled):
+    store = tables(etab=[{"id_etab": 1, "rating": rating} for rating in ratings]).store(ETAB)
+    assert tuples_of(maintenance.impute_ratings(store.read(ETAB)), "rating") == list(zip(filled))
+    assert maintenance.clean_store(store)["missing_ratings"] == missing
+    assert tuples_of(store.read(ETAB), "rating") == list(zip(filled))
+
+
+def test_cleaning_takes_no_scan_of_its_own_for_the_mean(tables, monkeypatch, capsys):
+    monkeypatch.setattr(maintenance, "replace_together", lambda store, contents: contents[ETAB].explain())
+    maintenance.clean_store(tables(etab=[{"rating": 4}, {}]).store(ETAB))
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_a_refresh_stage_by_stage_leaves_nothing_for_a_whole_one(inputs, store):
     zone = inputs.raw_zone(spread=False)
     for stage in STAGES:
