establishment_keywords: keep each establishment's words in one task

Symptom: The query shuffled 268 MB for 37 MB of input at ten times sf0.1.
Evidence: Words crossed the network three times as single rows: 62 MB to be counted, 34 MB to meet their frequency and 46 MB to be ranked. An establishment's rows were scattered, so partial counts and the early top ten cut little.
Fix: Move the texts to their establishment once and count, score and rank there. Only the 20,000 commonest words are broadcast, at any size; rarer ones keep the shuffled join. Establishments with more than a task's share of the reviews are still counted across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 429 s, shuffle 2.18 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.89 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 495 -> 151 MB; at 6 GB of input CPU 1314 -> 1392 s, shuffle 16.31 -> 9.46 GB, spill 1.27 -> 0.00 GB, read 2.62 -> 5.39 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 940 -> 268 MB; with hot keys, at 1 GB of input CPU 358 -> 357 s, shuffle 2.01 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.88 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 461 -> 151 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COMMON_KEYS = 20_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, of which any number may share a key, with a `table` that has few rows for each.
@@ -18,6 +20,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.select("*", hashed).join(table.select("*", hashed), [*key, "_hash"], how).drop("_hash")
 
 
+def lookup_common_in_place(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
+    """An inner `lookup`, in a table with one row per key, that doesn't shuffle the rows of the most frequent keys.
+
+    Only `COMMON_KEYS` rows of the table are broadcast, however large it is. Both sides are read more than once.
+    """
+    common = F.broadcast(table.orderBy(F.desc(frequency), key).limit(COMMON_KEYS))
+    return rows.join(common, key).unionByName(lookup(rows.join(common, key, "left_anti"), table, key))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which nulls compare equal, as they do inside a struct. Hot keys split as in `lookup`."""
 

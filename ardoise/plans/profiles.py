@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.canonical import words
 from ardoise.operators.expansion import with_elements
-from ardoise.operators.joins import lookup
+from ardoise.operators.joins import lookup_common_in_place
 from ardoise.operators.rows import top_rows
 from ardoise.operators.similarity import most_similar_sets
 from ardoise.plans.erasure import rebuild_derived, refresh_derived
@@ -13,7 +13,8 @@ from ardoise.plans.reports import true_flags
 from ardoise.plans.reviews import remaining_reviews
 from ardoise.plans.serving import rows_of
 from ardoise.schemas import BY_ESTABLISHMENT, ETAB, REVIEWS, Table
-from ardoise.sources.scratch import materialize
+from ardoise.session import shuffle_partitions
+from ardoise.sources.scratch import materialize_unmerged, measure
 from ardoise.sources.store import Store
 
 PROFILES = Table("profiles", {"id_etab": "bigint", "word": "string", "n": "bigint"}, **BY_ESTABLISHMENT)
@@ -29,17 +30,32 @@ def amenity_terms() -> Column:
     return F.transform(true_flags(), lambda flag: F.concat(F.lit("+"), flag))
 
 
-def word_counts(etab: DataFrame, reviews: DataFrame) -> DataFrame:
-    """How often, `n`, each `word` occurs in an establishment's own text and in its reviews."""
+def word_counts(etab: DataFrame, reviews: DataFrame, gathered: bool = False) -> DataFrame:
+    """How often, `n`, each `word` occurs in an establishment's own text and in its reviews.
+
+    If `gathered`, each establishment's texts go to one task, which moves far less than their words would and
+    leaves its counts together. That suits only establishments that aren't crowded.
+    """
     texts = etab.select("id_etab", own_text().alias("text")).union(reviews.select("id_etab", "original_text"))
+    texts, ids = texts.dropna().withColumn("words", words("text")), etab.select("id_etab")
+    if gathered:
+        # A task has far fewer ids to hash than it has counts to sort.
+        texts, ids = _gather(texts), ids.hint("shuffle_hash")
     return (
-        with_elements(texts.dropna().withColumn("words", words("text")), "words", "word")
+        with_elements(texts, "words", "word")
         .groupBy("id_etab", "word")
         .agg(F.count("*").alias("n"))
-        .join(etab.select("id_etab"), "id_etab")
+        .join(ids, "id_etab")
     )
 
 
+def crowded_establishments(reviews: DataFrame) -> list[int]:
+    """The ids that hold more than one task's share of the reviews. They are always fewer than the tasks."""
+    sizes = reviews.groupBy("id_etab").count().dropna()
+    share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(reviews.sparkSession)
+    return [row.id_etab for row in sizes.where(F.col("count") > share).collect()]
+
+
 def build_profiles(store: Store) -> DataFrame:
     """Write and return the word profiles of all establishments."""
     rebuild_derived(store, PROFILES, word_counts(store.read(ETAB), store.read(REVIEWS)))
@@ -57,11 +73,22 @@ def refresh_profiles(store: Store) -> DataFrame:
 
 
 def keywords(etab: DataFrame, reviews: DataFrame, tombstone: DataFrame, limit: int = 10) -> DataFrame:
-    """The words that best set each establishment apart, by TF-IDF over its text and remaining reviews."""
-    counts = materialize(word_counts(etab, remaining_reviews(reviews, tombstone)))
-    described = counts.agg(F.count_distinct("id_etab")).scalar()
-    rarity = counts.groupBy("word").count().select("word", F.log(described / F.col("count")).alias("rarity"))
-    scored = lookup(counts, rarity, "word").withColumn("score", F.col("n") * F.col("rarity"))
+    """The words that best set each establishment apart, by TF-IDF over its text and remaining reviews.
+
+    Unless an establishment is crowded, its words stay together until they are ranked, and only the rare and the
+    best ones are shuffled.
+    """
+
+    def counted(chosen: Column, gathered: bool) -> DataFrame:
+        return word_counts(etab.where(chosen), remaining_reviews(reviews.where(chosen), tombstone), gathered)
+
+    is_crowded = F.col("id_etab").isin(crowded_establishments(reviews))
+    counts = materialize_unmerged(counted(~is_crowded, gathered=True).union(counted(is_crowded, gathered=False)))
+    totals = counts.groupingSets([["word"], ["id_etab"]], "word", "id_etab").count()
+    totals, seen = measure(totals, described=F.count("id_etab"))
+    holders = totals.where("word IS NOT NULL").select("word", "count")
+    rarity = F.log(seen["described"] / F.col("count"))
+    scored = lookup_common_in_place(counts, holders, "word", "count").withColumn("score", F.col("n") * rarity)
     # Scores that differ only by floating-point noise, beyond nine decimals, are ranked by word.
     best = top_rows(scored, ["id_etab"], [F.rint(F.col("score") * 1e9).desc(), "word"], limit)
     return best.select("id_etab", "rank", "word", "n", "score")
@@ -74,3 +101,14 @@ def similar_establishments(etab: DataFrame, options: DataFrame, limit: int = 5)
         F.col("id_etab").alias("id"), F.concat("words", amenity_terms()).alias("items")
     )
     return most_similar_sets(traits, limit).selectExpr("id AS id_etab", "other AS similar_id", "similarity")
+
+
+def _gather(texts: DataFrame) -> DataFrame:
+    """Bring the `words` of each establishment to one task.
+
+    They travel as text, which is far smaller than an array. The number of tasks is named, or adaptive execution
+    would merge them by that small size.
+    """
+    lines = texts.select("id_etab", F.concat_ws(" ", "words").alias("line"))
+    gathered = lines.repartition(shuffle_partitions(texts.sparkSession), "id_etab")
+    return gathered.selectExpr("id_etab", "split(nullif(line, ''), ' ') AS words")

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ardoise.session import is_single_machine
+from ardoise.session import is_single_machine, with_settings
 from ardoise.sources.filesystem import UNMARKED, FileSystem
 
 SCRATCH_VARIABLE = "ARDOISE_SCRATCH"
@@ -67,6 +67,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_unmerged(rows: DataFrame) -> DataFrame:
+    """Materialise `rows` so that no task reads back more of them than one task wrote.
+
+    Spark merges files by their size, which would give one task far too many rows that compress well.
+    """
+    spark = rows.sparkSession
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    written = materialize(rows, with_settings(spark, {"spark.sql.files.openCostInBytes": whole_task}))
+    # A union belongs to the session of its first part.
+    return spark.createDataFrame([], rows.schema).limit(0).union(written)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files behind each write made inside when it ends, instead of at some later time."""
