@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ardoise.functions.json_text import STRICT, without_elements
@@ -124,11 +124,13 @@ def scrub(
     held = pseudonymize(inspect_place_files(place_files, ["reviews"]), secret).select(
         "file_path", "reason", F.posexplode_outer("reviews.author").alias("index", "review_key")
     )
+    seen = Observation()
     findings = (
         lookup(held, erased, "review_key", "left")
         .where("erased OR reason IS NOT NULL")
         .groupBy("file_path", "reason")
         .agg(F.collect_list(F.when(F.col("reason").isNull(), F.col("index") + 1)).alias("removed"))
+        .observe(seen, F.sum(F.size("removed")).alias("removed"), F.count("reason").alias("unscrubbed"))
     )
     with scrubbed.store.transaction():
         findings = scrubbed.store.replace(SCRUB_LOG, findings).rows
@@ -137,7 +139,7 @@ def scrub(
         snapshots = loadable(with_file_key(place_files, PLACE_SOURCE).join(findings, "file_path", "left"))
         body = F.coalesce(without_elements(changing, "reviews", "removed"), "body")
         written = scrubbed.rewrite_dates(snapshots.withColumn("body", body))
-    removed, unscrubbed = findings.agg(F.sum(F.size("removed")), F.count("reason")).first()
+    removed, unscrubbed = seen.get["removed"], seen.get["unscrubbed"]
     return report("scrub", {"written": written, "reviews_removed": removed or 0, "unscrubbed": unscrubbed})
 
 

@@ -229,6 +229,37 @@ def test_scrubbing_leaves_no_erased_author_and_is_then_done(tables, zone):
     assert bodies(zone, PLACE_SOURCE) == once
 
 
+def test_scrubbing_does_not_read_its_log_again_for_the_figures(tables, zone, monkeypatch):
+    rewrite_dates = zone.rewrite_dates
+
+    def rewrite_then_damage_log(records):
+        written = rewrite_dates(records)
+        for file in zone.store.read(raw_upkeep.SCRUB_LOG).inputFiles():
+            local_path(file).write_text("made-up damage")
+        return written
+
+    monkeypatch.setattr(zone, "rewrite_dates", rewrite_then_damage_log)
+    files = [snapshot("a", 1, "p", reviews=[review("Quentin", "Bof")])]
+    inputs = tables(place_files=files, service_calls=[erase_call("quentin", "bof")])
+    counts = raw_upkeep.scrub(inputs[PLACE_FILES], inputs[TOMBSTONE], inputs[SERVICE_CALLS], zone, SECRET)
+    assert counts == {"written": 1, "reviews_removed": 1, "unscrubbed": 0}
+
+
+@pytest.mark.parametrize(
+    ("files", "written", "removed", "unscrubbed"),
+    [
+        ([], 0, 0, 0),
+        ([snapshot("a", 1, "p"), snapshot("b", 1, "q", reviews=[review(None, None)])], 2, 0, 0),
+        ([snapshot("a", 1, "p", reviews=[review("Al", "Bof")] * 2), raw_file(PLACE_SOURCE, "b", 1, None)] * 2, 2, 4, 1),
+    ],
+    ids=["empty", "nothing erased", "repeats"],
+)
+def test_scrubbing_counts_odd_files(tables, zone, files, written, removed, unscrubbed):
+    inputs = tables(place_files=files, service_calls=[erase_call("al", "bof"), erase_call(None, None)] * 2)
+    counts = raw_upkeep.scrub(inputs[PLACE_FILES], inputs[TOMBSTONE], inputs[SERVICE_CALLS], zone, SECRET)
+    assert counts == {"written": written, "reviews_removed": removed, "unscrubbed": unscrubbed}
+
+
 def test_daily_summaries_serve_any_range_of_dates(tables, store):
     files = [snapshot(key, on, key, reviews=[review(key, str(on))]) for on in (1, 2, 3) for key in "abcd"[:on]]
     raw_upkeep.summarize_coverage(tables(place_files=files)[PLACE_FILES], store, SECRET)
